@@ -1,11 +1,17 @@
-"""Naming intermediate values inside one column expression."""
+"""Bringing constants and intermediate values into one column expression."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """An array constant. It enters the plan as one text, where `lit` would add an expression per element."""
+    return F.parse_json(F.lit(json.dumps(list(values)))).cast(f"array<{element_type}>")
+
+
 def once(body: Callable[..., Column], *values: Column) -> Column:
     """`body(*values)`, with each value computed once per row.
 

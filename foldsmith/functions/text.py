@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldsmith.functions.binding import once
+from foldsmith.functions.binding import constant_array, once
 
 # Character classes: common Chinese characters; the marks that end a clause; the marks that end a sentence.
 CHINESE = "一-龥"
@@ -81,24 +81,22 @@ def longest_common_substring(first: Column, second: Column) -> Column:
     return once(by_length, first, second)
 
 
-def word_list(words: Sequence[str]) -> Column:
-    """A constant `array<string>`."""
-    return F.lit(list(words)).cast("array<string>")
-
-
 def keyword_positions(text: Column, words: Sequence[str]) -> Column:
     """For each keyword, the offset from 0 of its first occurrence as a substring, or -1."""
-    return once(lambda text: F.transform(word_list(words), lambda word: F.instr(text, word) - 1), text)
+    keywords = constant_array(words, "string")
+    return once(lambda text: F.transform(keywords, lambda word: F.instr(text, word) - 1), text)
 
 
 def keyword_flags(text: Column, words: Sequence[str]) -> Column:
     """For each keyword, 1 if it occurs as a substring and 0 if not."""
-    return once(lambda text: F.transform(word_list(words), lambda word: text.contains(word).cast("int")), text)
+    keywords = constant_array(words, "string")
+    return once(lambda text: F.transform(keywords, lambda word: text.contains(word).cast("int")), text)
 
 
 def keywords_found(text: Column, words: Sequence[str]) -> Column:
     """The keywords that occur as substrings."""
-    return once(lambda text: F.filter(word_list(words), lambda word: text.contains(word)), text)
+    keywords = constant_array(words, "string")
+    return once(lambda text: F.filter(keywords, lambda word: text.contains(word)), text)
 
 
 def flag_count(flags: Column) -> Column:

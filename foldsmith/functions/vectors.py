@@ -22,9 +22,14 @@ def mean(vector: Column) -> Column:
     return F.try_divide(total(vector), F.size(vector))
 
 
+def sum_of_squares(vector: Column) -> Column:
+    """The sum of the squared entries."""
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, entry: so_far + entry * entry)
+
+
 def norm(vector: Column) -> Column:
     """The Euclidean length."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, entry: so_far + entry * entry))
+    return F.sqrt(sum_of_squares(vector))
 
 
 def cosine_similarity(left: Column, right: Column) -> Column:

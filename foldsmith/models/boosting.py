@@ -99,17 +99,16 @@ def fit_boosted_trees(rows: DataFrame, held_out: Column, settings: TreeSettings)
     return BoostedTrees(dict(enumerate(trees[: best + 1])), curve[best])
 
 
-def cross_fit_trees(rows: DataFrame, settings: TreeSettings, folds: int = FOLDS) -> tuple[DataFrame, TreeModels]:
-    """Fit one model per `fold` of an assembled table. Returns the stored rows with `score` for `features`, and them.
-
-    A labelled row's score is the probability from the model that grew no tree on it; any other's is the mean.
-    """
-    rows = materialize(rows)
+def cross_fit_trees(rows: DataFrame, settings: TreeSettings, folds: int = FOLDS) -> TreeModels:
+    """Fit one model per `fold` of a stored, assembled table; that fold grows no tree and decides when to stop."""
     fits = [partial(fit_boosted_trees, rows, F.col("fold") == fold, settings) for fold in range(folds)]
     fitted = concurrently(rows.sparkSession, fits)
-    models = TreeModels(FeatureSpace.of_column(rows).names, {fold: each.trees for fold, each in enumerate(fitted)})
-    scored = rows.withColumn("score", own_fold(models.probabilities(F.col("features"))))
-    return materialize(scored.drop("features")), models
+    return TreeModels(FeatureSpace.of_column(rows).names, {fold: each.trees for fold, each in enumerate(fitted)})
+
+
+def cross_fitted_scores(rows: DataFrame, models: TreeModels) -> DataFrame:
+    """The rows, stored, with `score` in place of `features`: the own fold's probability, or else the models' mean."""
+    return materialize(rows.withColumn("score", own_fold(models.probabilities(F.col("features")))).drop("features"))
 
 
 def _as_model(space: FeatureSpace, trees: Sequence[Tree]) -> TreeModels:

@@ -12,6 +12,7 @@ from foldsmith.operators.encoders import Encoding
 from foldsmith.operators.lookup import store
 from foldsmith.operators.ordering import top_rows
 from foldsmith.operators.profiling import melt
+from foldsmith.sources.folders import materialize
 
 # MLlib's trees reject missing values. One below every real value lets a tree split them off or keep them low.
 MISSING = -1e30
@@ -55,10 +56,11 @@ def numbers(columns: Sequence[str]) -> Column:
 def assemble(df: DataFrame, keep: Sequence[str], categorical: Sequence[str] = ()) -> DataFrame:
     """The columns in `keep`, and all others as the array `features`, described by its `FeatureSpace` metadata.
 
-    An array column, equally long in all rows, gives one feature per entry. The `categorical` columns are numbered
-    by falling frequency from 1; null, and the rare values beyond `MAX_CATEGORY_VALUES`, share the number 0.
+    The table is stored first, as training reads it many times. An array column, equally long in all rows, gives one
+    feature per entry. The `categorical` columns are numbered from 1 by falling frequency, with null as a value;
+    the rare values beyond `MAX_CATEGORY_VALUES` share the number 0.
     """
-    sizes = {}
+    df, sizes = materialize(df), {}
     if categorical:
         df, sizes = _number_categories(df, categorical)
     inputs = [each for each in df.schema if each.name not in keep]
@@ -74,8 +76,9 @@ def assemble(df: DataFrame, keep: Sequence[str], categorical: Sequence[str] = ()
 
 
 def _number_categories(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
-    texts = {name: F.col(name).cast("string") for name in columns}
-    counts = melt(df, texts).dropna().groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
+    # Inside a struct, null is a value that groups and joins like any other.
+    texts = {name: F.struct(F.col(name).cast("string").alias("text")) for name in columns}
+    counts = melt(df, texts).groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
     entries = store(top_rows(counts, MAX_CATEGORY_VALUES, F.col("n_rows"), "category", "number", by=["column_name"]))
     highest = dict(entries.table.groupBy("column_name").agg(F.max("number")).collect())
     replaced = {name: F.coalesce(f"{name}_number", F.lit(0)) for name in columns}

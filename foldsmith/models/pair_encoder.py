@@ -1,5 +1,6 @@
 """Tuning a text encoder so that the cosine between two texts tracks their label."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -13,6 +14,8 @@ from foldsmith.operators.batches import as_matrix, map_vectors, row_product, sum
 from foldsmith.operators.lookup import collect_small
 from foldsmith.sources.tables import small_table
 
+# A sweep over one batch takes at most this many steps, of at least this many pairs each.
+_STEPS_PER_BATCH = 100
 _PAIRS_PER_STEP = 16
 
 
@@ -60,8 +63,9 @@ def _descend(layer: np.ndarray, learning_rate: float, batch: pa.RecordBatch) ->
     """The layer after one sweep over the batch, weighted by the batch's size."""
     left, right = (_with_ones(as_matrix(side, len(layer) - 1)) for side in batch.columns[:2])
     labels = batch["label"].to_numpy()
-    for start in range(0, len(batch), _PAIRS_PER_STEP):
-        step = slice(start, start + _PAIRS_PER_STEP)
+    size = max(math.ceil(len(batch) / _STEPS_PER_BATCH), _PAIRS_PER_STEP)
+    for start in range(0, len(batch), size):
+        step = slice(start, start + size)
         gradient = _gradient(layer, left[step], right[step], labels[step])
         # The cosine turns sharply around a vector near zero, so a step's length is limited.
         layer = layer - learning_rate * gradient / max(np.linalg.norm(gradient), 1.0)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.operators.batches import as_lists, as_matrix, map_vectors, row_product, sum_batches
+from foldsmith.sources.folders import materialize
 
 # Eigenvalues below this share of the largest are rounding noise: they lie beyond the matrix's rank.
 _RANK_TOLERANCE = 1e-12
@@ -29,15 +30,14 @@ class Projection:
         """The coordinates of a dense vector."""
         return map_vectors(vector, len(self.directions), lambda rows: row_product(rows - self.centre, self.directions))
 
-    def of_sparse(self, index: Column, weight: Column) -> Column:
-        """The uncentred coordinates of a sparse vector."""
+    def of_sparse(self, entries: Column) -> Column:
+        """The uncentred coordinates of a sparse vector, given as structs with `index` and `weight`."""
 
         @F.arrow_udf("array<double>")
-        def project(indexes: pa.Array, weights: pa.Array) -> pa.Array:
-            rows, columns, values = _entries(indexes, weights)
-            return as_lists(_sparse_product(rows, columns, values, self.directions, len(indexes)))
+        def project(vectors: pa.Array) -> pa.Array:
+            return as_lists(_sparse_product(*_cells(vectors), self.directions, len(vectors)))
 
-        return project(index, weight)
+        return project(entries)
 
 
 @dataclass(frozen=True)
@@ -79,48 +79,56 @@ def moments(df: DataFrame, widths: Mapping[str, int]) -> dict[str, Moments]:
 
 
 def sparse_truncated_svd(
-    df: DataFrame, width: int, components: int, *, tolerance: float = 0.005, max_passes: int = 30, seed: int = 0
+    df: DataFrame, entries: Column, width: int, components: int, *, tolerance: float = 0.002, seed: int = 0
 ) -> Projection:
-    """The leading right singular directions of a stored matrix with the array columns `index` and `weight`.
+    """The leading right singular directions of the rows given by `entries`, structs with `index` and `weight`.
 
     This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass over the rows refines three
     times as many directions as are wanted, until the energy that they capture grows by less than `tolerance`.
     That takes a handful of passes, where the Lanczos method behind MLlib's SVD takes one per vector product.
     """
     basis = np.random.default_rng(seed).standard_normal((width, min(3 * components, width)))
-    matrix, captured = df.select("index", "weight"), 0.0
-    for _ in range(max_passes):
+    matrix = materialize(df.select(F.transform(entries, _index_and_weight).alias("entries")))
+    captured = 0.0
+    while True:
         basis = np.linalg.qr(basis).Q
         image = _gram_product(matrix, basis)
         energies, rotation = _eigen(basis.T @ image)
         directions, basis = basis @ rotation, image
         before, captured = captured, energies[:components].sum()
         if captured - before <= tolerance * captured:
-            break
-    return Projection(_exactly(_with_fixed_signs(directions), components))
+            return Projection(_exactly(_with_fixed_signs(directions), components))
+
+
+def _index_and_weight(entry: Column) -> Column:
+    return F.struct(entry["index"].alias("index"), entry["weight"].alias("weight"))
 
 
 def _gram_product(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
     """`A'A basis`, without ever forming `A'A`."""
 
     def product(batch: pa.RecordBatch) -> np.ndarray:
-        rows, columns, values = _entries(batch["index"], batch["weight"])
+        rows, columns, values = _cells(batch[0])
         coordinates = _sparse_product(rows, columns, values, basis, len(batch))
         return _sparse_product(columns, rows, values, coordinates, len(basis))
 
     return sum_batches(matrix, product, basis.shape)
 
 
-def _entries(indexes: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows = np.repeat(np.arange(len(indexes)), indexes.value_lengths().to_numpy())
-    return rows, indexes.flatten().to_numpy().astype(np.intp), weights.flatten().to_numpy()
+def _cells(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and value of each entry of some sparse vectors."""
+    entries = vectors.flatten()
+    columns, values = entries.field("index").to_numpy().astype(np.intp), entries.field("weight").to_numpy()
+    return vectors.value_parent_indices().to_numpy(), columns, values
 
 
 def _sparse_product(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int
 ) -> np.ndarray:
-    products = [np.bincount(rows, values * column[columns], height) for column in np.ascontiguousarray(dense.T)]
-    return np.stack(products, axis=1, dtype=np.float64)
+    product = np.empty((dense.shape[1], height))
+    for position, column in enumerate(np.ascontiguousarray(dense.T)):
+        product[position] = np.bincount(rows, values * column[columns], height)
+    return product.T
 
 
 def _eigen(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,12 +5,13 @@ by a category, since one gender or one city may hold a large part of all rows.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldsmith.functions.binding import once
 from foldsmith.operators.folds import FOLDS, own_fold
 from foldsmith.operators.lookup import Measured, lookup, store
 from foldsmith.operators.ordering import number_rows
@@ -21,6 +22,10 @@ OTHER = "-1"
 
 _ENTRY = ["column_name", "category"]
 
+# Spark fuses a chain of broadcast joins into one generated method, and the JVM does not compile methods that
+# are too long. A lambda function cannot be fused, so one after every few joins ends the method.
+_JOINS_PER_METHOD = 10
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -32,19 +37,31 @@ class Encoding:
 
     categories: Mapping[str, Column]
     entries: Measured
+    suffixes: Mapping[str, str] = field(default_factory=dict)
+
+    def renamed(self, **suffixes: str) -> Self:
+        """The same encoding, with other names for some statistics in its output."""
+        return replace(self, suffixes=suffixes)
 
-    def apply(self, df: DataFrame, **suffixes: str) -> DataFrame:
-        """Add `<name>_<statistic>` for every category, null for unknown values. `suffixes` renames statistics."""
-        statistics = [column for column in self.entries.table.columns if column not in (*_ENTRY, "n_rows")]
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Add `<name>_<statistic>` for every category and statistic; null for values that the encoding lacks."""
+        return apply_encodings(df, [self])
 
-        def entries_of(name: str, table: DataFrame) -> DataFrame:
-            outputs = [f"`{each}` AS `{name}_{suffixes.get(each, each)}`" for each in statistics]
-            return table.where(F.col("column_name") == name).selectExpr("category AS _category", "n_rows", *outputs)
 
-        for name, category in self.categories.items():
-            entries = self.entries.part(partial(entries_of, name))
-            df = lookup(df.withColumn("_category", category), entries, ["_category"], frequency="n_rows")
-        return df.drop("_category")
+def apply_encodings(df: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
+    """Apply several encodings. Rows stay packed in a few structs during the joins, and are widened once at the end."""
+    packed, outputs = df, []
+    lookups = [(encoding, name) for encoding in encodings for name in encoding.categories]
+    for number, (encoding, name) in enumerate(lookups, start=1):
+        statistics = [column for column in encoding.entries.table.columns if column not in (*_ENTRY, "n_rows")]
+        columns = [F.col("category").alias("_category"), "n_rows", F.struct(*statistics).alias(f"_found_{number}")]
+        entries = encoding.entries.part(F.col("column_name") == name, columns)
+        category = encoding.categories[name]
+        if number % _JOINS_PER_METHOD == 0:
+            category = once(lambda value: value, category)
+        packed = lookup(packed.withColumn("_category", category), entries, ["_category"], frequency="n_rows")
+        outputs += [f"_found_{number}.`{each}` AS `{name}_{encoding.suffixes.get(each, each)}`" for each in statistics]
+    return packed.selectExpr(*[f"`{column}`" for column in df.columns], *outputs)
 
 
 def category_text(name: str) -> Column:
@@ -118,10 +135,9 @@ def out_of_fold_encoding(df: DataFrame, columns: Sequence[str], folds: int = FOL
     return Encoding(named(columns), store(_summarise(df, named(columns), rate=F.array(*outside))))
 
 
-def apply_out_of_fold(df: DataFrame, encoding: Encoding) -> DataFrame:
-    """Add `<name>_rate`: the rate outside the row's own fold, or the mean of all folds' rates if it has none."""
-    rates = [f"{name}_rate" for name in encoding.categories]
-    return encoding.apply(df).withColumns({name: own_fold(F.col(name)) for name in rates})
+def with_own_fold_rates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """After an `out_of_fold_encoding`: keep the rate outside the row's fold, or the rates' mean if it has none."""
+    return df.withColumns({f"{name}_rate": own_fold(F.col(f"{name}_rate")) for name in columns})
 
 
 def _summarise(df: DataFrame, categories: Mapping[str, Column], **statistics: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.labels import is_labelled
 from foldsmith.functions.vectors import mean
-from foldsmith.operators.ordering import running_totals
+from foldsmith.operators.ordering import number_rows
 from foldsmith.session import shuffle_partitions
 
 FOLDS = 5
@@ -18,15 +18,10 @@ HOLDOUT = "holdout"
 UNLABELLED = "unlabelled"
 
 
-def deal_folds(df: DataFrame, key: str, seed: int, folds: int = FOLDS) -> DataFrame:
-    """`(key, label, fold)` for the labelled rows; within a label, the folds' sizes differ by at most one."""
-    shuffled = _shuffle(df, key, seed, F.col("label"))
-    return shuffled.select(key, "label", ((F.col("running_rows") - 1) % folds).cast("int").alias("fold"))
-
-
 def with_folds(df: DataFrame, key: str, seed: int, folds: int = FOLDS) -> DataFrame:
-    """Add the `fold` of `deal_folds`, null for unlabelled rows."""
-    return df.join(deal_folds(df, key, seed, folds).drop("label"), key, "left")
+    """Add `fold`, null for unlabelled rows. Within a label, the folds' sizes differ by at most one."""
+    fold = F.when(is_labelled(), F.col("_turn") % folds).cast("int")
+    return _with_turns(df, key, seed, F.col("label")).select(*df.columns, fold.alias("fold"))
 
 
 def own_fold(per_fold: Column) -> Column:
@@ -34,16 +29,10 @@ def own_fold(per_fold: Column) -> Column:
     return F.when(F.isnull("fold"), mean(per_fold)).otherwise(F.get(per_fold, F.col("fold")))
 
 
-def hold_out(df: DataFrame, key: str, seed: int, one_in: int = 5) -> DataFrame:
-    """`(key, label, role)` for the labelled rows: one in `one_in`, rounded up, is 'holdout' and the rest 'fit'."""
-    shuffled = _shuffle(df, key, seed, is_labelled())
-    is_held_out = (F.col("running_rows") - 1) % one_in == 0
-    return shuffled.select(key, "label", F.when(is_held_out, HOLDOUT).otherwise(FIT).alias("role"))
-
-
 def with_roles(df: DataFrame, key: str, seed: int, one_in: int = 5) -> DataFrame:
-    """Add the `role` of `hold_out`, 'unlabelled' for rows without a label."""
-    return df.join(hold_out(df, key, seed, one_in).drop("label"), key, "left").fillna(UNLABELLED, "role")
+    """Add `role`: 'holdout' for one in `one_in` labelled rows, rounded up, 'fit' for the others, or 'unlabelled'."""
+    role = F.when(~is_labelled(), UNLABELLED).when(F.col("_turn") % one_in == 0, HOLDOUT).otherwise(FIT)
+    return _with_turns(df, key, seed, is_labelled()).select(*df.columns, role.alias("role"))
 
 
 def class_sizes(df: DataFrame) -> tuple[int, int]:
@@ -59,11 +48,8 @@ def balance_weights(df: DataFrame) -> DataFrame:
     return df.where(is_labelled()).withColumns({"class_size": size, "weight": weight})
 
 
-def _shuffle(df: DataFrame, key: str, seed: int, stratum: Column) -> DataFrame:
-    """Number the labelled rows of each stratum in hash order. The hash's leading bits make even, ordered buckets."""
-    draw = F.xxhash64(F.lit(seed).cast("bigint"), key)
-    drawn = df.where(is_labelled()).select(
-        key, "label", stratum.alias("stratum"), draw.alias("draw"), F.lit(1).alias("rows")
-    )
+def _with_turns(df: DataFrame, key: str, seed: int, stratum: Column) -> DataFrame:
+    """Add `_turn`, a row's place from 0 in its stratum by hash. The hash's leading bits make even, ordered buckets."""
+    drawn = df.withColumns({"_stratum": stratum, "_draw": F.xxhash64(F.lit(seed).cast("bigint"), key)})
     bucket_bits = (8 * shuffle_partitions(df.sparkSession)).bit_length()
-    return running_totals(drawn, ["stratum"], ["draw", key], ["rows"], bucket=F.shiftright("draw", 64 - bucket_bits))
+    return number_rows(drawn, ["_stratum"], ["_draw", key], "_turn", bucket=F.shiftright("_draw", 64 - bucket_bits))

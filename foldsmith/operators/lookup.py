@@ -4,7 +4,7 @@ A table is broadcast only after its size has been measured. A larger one is join
 salted over as many tasks as its share of the rows calls for.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -35,9 +35,10 @@ class Measured:
         """Whether the table is small enough to broadcast."""
         return self.size <= broadcast_limit(self.table.sparkSession)
 
-    def part(self, narrow: Callable[[DataFrame], DataFrame]) -> "Measured":
-        """Some of the table's rows or columns. They are measured again only if the whole does not fit."""
-        return Measured(narrow(self.table), self.size) if self.fits else measure(narrow(self.table))
+    def part(self, condition: Column, columns: Sequence[Column | str]) -> "Measured":
+        """Some of the table's rows and columns. They are measured again only if the whole does not fit."""
+        narrowed = self.table.where(condition).select(*columns)
+        return Measured(narrowed, self.size) if self.fits else measure(narrowed)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

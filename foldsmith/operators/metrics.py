@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldsmith.functions.binding import constant_array
 from foldsmith.functions.labels import apply_threshold, f1_score, is_labelled, share
 from foldsmith.operators.ordering import running_totals
 from foldsmith.operators.ranking import average_rank
@@ -76,7 +77,7 @@ def approximate_auc(df: DataFrame, by: Sequence[str], quantiles: int = 2_000) ->
     Each class is stood in for by evenly spaced quantiles of its scores, and the AUC is taken between those.
     Either stand-in misses its distribution by less than `1 / quantiles`, so the AUC is off by less than twice that.
     """
-    levels = F.expr(f"array({', '.join(f'{(step + 0.5) / quantiles}D' for step in range(quantiles))})")
+    levels = constant_array([(step + 0.5) / quantiles for step in range(quantiles)], "double")
     sketches = df.where(is_labelled()).groupBy(*by, "label").agg(
         F.count("*").alias("size"), F.percentile_approx("score", levels, 5 * quantiles).alias("scores")
     )

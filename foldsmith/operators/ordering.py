@@ -43,14 +43,20 @@ def running_totals(
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts}
     # The join and the window share one shuffle of the rows.
-    return df.join(offsets.hint("shuffle_hash"), place).withColumns(running).drop(*place)
+    return df.join(offsets, place).withColumns(running).drop(*place)
 
 
 def number_rows(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str, *, start: int = 0
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    *,
+    start: int = 0,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add a gapless `bigint` row number within each group, counting from `start`."""
-    counted = running_totals(df.withColumn("_row", F.lit(1)), by, order, ["_row"])
+    counted = running_totals(df.withColumn("_row", F.lit(1)), by, order, ["_row"], bucket=bucket)
     return counted.select(*df.columns, (F.col("running__row") + (start - 1)).alias(name))
 
 

@@ -1,6 +1,7 @@
 """TextRank (Mihalcea and Tarau, 2004): PageRank over the words that occur near each other, one graph per label."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -58,19 +59,18 @@ def pagerank(pairs: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     alone = F.col("word_a") == F.col("word_b")
     words = pairs.where(alone).select("label", F.col("word_a").alias("word"))
     vertices = store(number_rows(words, [], ["label", "word"], "vertex"))
-    size = vertices.table.count()
-    require_small(8 * size, "the words' ranks")
+    sizes = [size for _, size in sorted(words.groupBy("label").count().collect())]
+    require_small(8 * sum(sizes), "the words' ranks")
 
     edges = pairs.where(~alone)
     for end in "ab":
-        ends = vertices.part(lambda table: table.toDF("label", f"word_{end}", end))
+        ends = replace(vertices, table=vertices.table.toDF("label", f"word_{end}", end))
         edges = lookup(edges, ends, ["label", f"word_{end}"])
-    ranks = _solve_ranks(materialize(edges.select("a", "b")), size, tolerance)
+    ranks = _solve_ranks(materialize(edges.select("a", "b")), sum(sizes), tolerance)
 
-    ranked = pairs.sparkSession.createDataFrame(pa.table({"vertex": np.arange(size), "rank": ranks}))
-    ranked = vertices.table.join(ranked, "vertex")
-    scales = ranked.groupBy("label").agg(F.sum("rank").alias("scale"))
-    return ranked.join(scales, "label").select("label", "word", (F.col("rank") / F.col("scale")).alias("weight"))
+    graph = np.repeat(np.arange(len(sizes)), sizes)
+    weights = pa.table({"vertex": np.arange(len(ranks)), "weight": ranks / np.bincount(graph, ranks)[graph]})
+    return vertices.table.join(pairs.sparkSession.createDataFrame(weights), "vertex").drop("vertex")
 
 
 def top_keywords(df: DataFrame, text: Column, lexicon: Lexicon, k: int = 100) -> DataFrame:
@@ -85,7 +85,7 @@ def _solve_ranks(edges: DataFrame, size: int, tolerance: float) -> np.ndarray:
 
     That is PageRank up to scale, since the weight of words without neighbours is spread evenly. Divided by the root
     of the degree, the system of an undirected graph is symmetric, so conjugate gradients apply. They need about
-    25 passes where the power method may need 150.
+    30 passes where the power method may need 150.
     """
     root = np.sqrt(np.maximum(_neighbour_sums(edges, np.ones(size)), 1))
     solution, residual = np.zeros(size), 1 / root

@@ -3,6 +3,7 @@
 Every function takes a stored table with `label` and `score`, since it reads the table more than once.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ def publish_median_cut(scored: DataFrame, output: JobFolder) -> tuple[DataFrame,
     predicted = F.col("category_id")
     f1, positive_share = decided.agg(f1_of(predicted), F.avg(F.when(~is_labelled(), predicted))).first()
     output.report("decision", out_of_fold_f1=f1, predicted_positive_share=positive_share)
-    write_user_predictions(decided, output, f"predictions_{f1:.5f}".replace("_0.", "_").replace(".", ""))
+    digits = np.format_float_positional(f1, trim="0").removeprefix("0.")
+    write_user_predictions(decided, output, f"predictions_{digits}")
     return decided, f1
 
 

@@ -1,6 +1,6 @@
 """Corpus-wide report features, and the table that brings all report features together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.labels import is_labelled
@@ -9,7 +9,7 @@ from foldsmith.operators import copying, keywords, textrank
 from foldsmith.operators.decomposition import sparse_truncated_svd
 from foldsmith.operators.encoders import target_encoding
 from foldsmith.operators.segmentation import Lexicon
-from foldsmith.operators.tfidf import VOCABULARY_SIZE, terms_of, tfidf
+from foldsmith.operators.tfidf import TfIdf, terms_of
 from foldsmith.plans.reports.inputs import read_lexicon, read_reports
 from foldsmith.plans.reports.keywords import keywords_by_label, with_flag_components, with_word_list_features
 from foldsmith.plans.reports.words import tokenized_reports, with_spaced_text
@@ -45,13 +45,14 @@ REPORT_FEATURES = (
 
 def report_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each of the 10,000 most frequent terms in each report that has it."""
-    rows = tfidf(tokenized_reports(spark, data_dir), "id", terms_of(F.col("tokens")))
-    return rows.select("id", F.inline(F.arrays_zip("term", "tf", "idf", "weight")))
+    documents = _documents(spark, data_dir)
+    return documents.select("id", F.inline(TfIdf.fit(documents, "terms").weights(F.col("terms")))).drop("index")
 
 
 def report_tfidf_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's TF-IDF vector reduced to 16 dense features."""
-    return _tfidf_components(tokenized_reports(spark, data_dir))
+    documents = _documents(spark, data_dir)
+    return documents.select("id", _fit_tfidf_components(documents).alias("content_tfidf"))
 
 
 def report_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,19 +76,20 @@ def report_feature_table(spark: SparkSession, data_dir: str, output_dir: str | N
 def report_features(reports: DataFrame, lexicon: Lexicon, keyword_lists: DataFrame) -> DataFrame:
     """A stored table of `id`, `label` and the `REPORT_FEATURES`, fitted on both splits together.
 
-    The work on single rows is done once and stored; the corpus-wide fits read only the columns that they need.
+    The work on single rows is done once and stored; the corpus-wide fits read only the columns that they need,
+    and what they find is applied by projection, so the reports themselves are not shuffled.
     """
 
     def exclusive_keywords() -> dict[int, list[str]]:
         top_words = textrank.top_keywords(reports, F.col("content"), lexicon)
         return keywords_by_label(materialize(keywords.exclusive_words(top_words)))
 
-    def other_features() -> tuple[DataFrame, DataFrame]:
+    def other_features() -> tuple[DataFrame, Column]:
         analysed = materialize(_row_features(reports, lexicon, keyword_lists))
-        return analysed, _tfidf_components(analysed)
+        return analysed, _fit_tfidf_components(analysed)
 
     words, (analysed, components) = concurrently(reports.sparkSession, [exclusive_keywords, other_features])
-    featured = with_flag_components(analysed, words).join(components, "id")
+    featured = with_flag_components(analysed, words).withColumn("content_tfidf", components)
     return materialize(featured.select("id", "label", *REPORT_FEATURES))
 
 
@@ -96,16 +98,22 @@ def _row_features(reports: DataFrame, lexicon: Lexicon, keyword_lists: DataFrame
     tokenized = lexicon.tokenize(tagged, F.col("level_4"), "standard_tokens").withColumn("tokens", F.col("tagged.word"))
     compared = copying.with_own_words(copying.with_pair_features(tokenized), "tagged")
     featured = with_spaced_text(with_word_list_features(compared, keyword_lists))
-    return featured.select("id", "label", "content", "tokens", *[n for n in REPORT_FEATURES if n in featured.columns])
+    finished = [name for name in REPORT_FEATURES if name in featured.columns]
+    return featured.select("id", "label", "content", terms_of(F.col("tokens")).alias("terms"), *finished)
 
 
-def _tfidf_components(tokenized: DataFrame) -> DataFrame:
-    matrix = materialize(tfidf(tokenized, "id", terms_of(F.col("tokens"))).select("id", "index", "weight"))
-    projection = sparse_truncated_svd(matrix, VOCABULARY_SIZE, TFIDF_COMPONENTS)
-    return matrix.select("id", projection.of_sparse(F.col("index"), F.col("weight")).alias("content_tfidf"))
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(tokenized_reports(spark, data_dir).select("id", terms_of(F.col("tokens")).alias("terms")))
+
+
+def _fit_tfidf_components(documents: DataFrame) -> Column:
+    """Fit on the stored column `terms`, and return the expression that turns it into components."""
+    tfidf = TfIdf.fit(documents, "terms")
+    sparse_row = tfidf.weights(F.col("terms"))
+    return sparse_truncated_svd(documents, sparse_row, len(tfidf.terms), TFIDF_COMPONENTS).of_sparse(sparse_row)
 
 
 def _with_level_features(reports: DataFrame) -> DataFrame:
-    encoded = target_encoding(reports, LEVELS).apply(reports, rate="risk_score")
+    encoded = target_encoding(reports, LEVELS).renamed(rate="risk_score").apply(reports)
     lengths = {f"{level}_strlen": F.length(text_of(level)) for level in LEVELS}
     return encoded.withColumns(lengths).fillna(-1, [f"{level}_code" for level in LEVELS])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldsmith.functions.labels import is_labelled
 from foldsmith.operators import folds
 from foldsmith.sources.tables import read_table
 
@@ -14,14 +15,18 @@ HOLDOUT_SEED = 1
 
 def stratified_folds(spark: SparkSession, data_dir: str, seed: int = FOLD_SEED) -> DataFrame:
     """The labelled reports dealt into five shuffled folds that keep the class ratio."""
-    return folds.deal_folds(read_table(spark, data_dir, "hazard_reports"), "id", seed)
+    return folds.with_folds(_labelled(spark, data_dir), "id", seed)
 
 
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = HOLDOUT_SEED) -> DataFrame:
     """The labelled reports split at random into a fifth that is held out and the rest to fit on."""
-    return folds.hold_out(read_table(spark, data_dir, "hazard_reports"), "id", seed)
+    return folds.with_roles(_labelled(spark, data_dir), "id", seed)
 
 
 def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weight per labelled report that makes the rare class count as much as the common one."""
-    return folds.balance_weights(read_table(spark, data_dir, "hazard_reports").select("id", "label"))
+    return folds.balance_weights(_labelled(spark, data_dir))
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "hazard_reports").where(is_labelled()).select("id", "label")

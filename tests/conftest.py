@@ -7,16 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from foldsmith.operators.lookup import BROADCAST_LIMIT_SETTING
 from foldsmith.session import build_session
-from tests.support import session_settings
-
-# Under these settings, small tables take the paths that large ones would: no broadcasts, and many buckets.
-AS_IF_LARGE = {
-    BROADCAST_LIMIT_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.odd_tables import ODD_TABLES
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +35,22 @@ def small_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
+
+
+@pytest.fixture(scope="session")
+def unlabelled_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Only reports and users without a label, and no log, uploads, dictionary, keywords or vectors."""
+    return write_tables(
+        tmp_path_factory.mktemp("unlabelled"),
+        hazard_reports=[row for row in ODD_TABLES["hazard_reports"] if row[-1] is None],
+        user_profiles=[row for row in ODD_TABLES["user_profiles"] if row[1] is None],
+        **{name: ODD_TABLES[name] for name in ("report_scores", "user_scores", "saved_trees")},
+    )
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, AS_IF_LARGE):

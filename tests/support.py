@@ -1,10 +1,11 @@
 """Helpers for building small inputs and for comparing results."""
 
 import csv
+import io
 import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -16,8 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldsmith.operators.lookup import BROADCAST_LIMIT_SETTING
 from foldsmith.sources.tables import SCHEMAS
 
+# Under these settings, small tables take the paths that large ones would: no broadcasts, and many buckets.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -100,6 +109,33 @@ def f1(labels: pd.Series, predicted: pd.Series) -> float:
     return 2 * (labels * predicted).sum() / max((labels + predicted).sum(), 1)
 
 
+def assert_balanced_folds(rows: pd.DataFrame) -> None:
+    """Exactly the labelled rows have a fold, and within a label the five folds' sizes differ by at most one."""
+    assert rows.fold.isna().equals(rows.label.isna())
+    for _, folds in rows.groupby("label").fold:
+        sizes = np.bincount(folds.astype(int), minlength=5)
+        assert len(sizes) == 5 and np.ptp(sizes) <= 1
+
+
+def best_threshold(rows: pd.DataFrame, candidates: Sequence[float]) -> float:
+    """The first candidate with the highest F1, by trying them all; 0 if none has a positive F1."""
+    scores = [f1(rows.label, rows.score >= candidate) for candidate in candidates]
+    return candidates[int(np.argmax(scores))] if max(scores, default=0) > 0 else 0.0
+
+
+def range_candidates(rows: pd.DataFrame) -> list[float]:
+    """Steps of 0.1 from the lowest labelled score to just below the highest."""
+    low, high = rows.dropna(subset="label").score.agg(["min", "max"]).fillna(0.0)
+    return [low + step / 10 for step in range(int((high - low) * 10) + 2) if low + step / 10 < high]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def _values(row: dict) -> list:
     return list(row.values())
 
