@@ -8,13 +8,13 @@ the held-out rows are replayed tree by tree, and the search ends once the patien
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.labels import is_labelled, probability
@@ -28,7 +28,10 @@ from foldsmith.sources.folders import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
+# Each block bins the data anew, so blocks grow with the model, by a share that limits the trees grown in vain.
 _MIN_BLOCK = 25
+_BLOCK_SHARE = 0.2
+
 _NUMERIC_BINS = 32
 
 
@@ -56,8 +59,8 @@ class TreeSettings:
 
     @property
     def depth(self) -> int:
-        """MLlib grows whole levels, so this is the greatest depth at which a full tree keeps to both limits."""
-        return min(self.max_depth, int(math.log2(self.num_leaves)))
+        """The levels that MLlib grows: enough to reach the limit of leaves, to which each tree is then pruned."""
+        return min(self.max_depth, math.ceil(math.log2(self.num_leaves)))
 
 
 @dataclass(frozen=True)
@@ -90,7 +93,7 @@ def fit_boosted_trees(rows: DataFrame, held_out: Column, settings: TreeSettings)
     curve: list[float | None] = []
     block = 2 * settings.patience
     while block and len(trees) < settings.num_trees:
-        block = min(max(block, _MIN_BLOCK), settings.num_trees - len(trees))
+        block = min(max(block, _MIN_BLOCK, int(_BLOCK_SHARE * len(trees))), settings.num_trees - len(trees))
         trees += _grow_block(training, weight, space, trees, block, settings)
         curve += measure(trees, len(curve))
         block = steps_to_go(curve, settings.patience)
@@ -137,30 +140,37 @@ def _grow_block(
         ).fit(weighted)
     finally:
         weighted.unpersist()
-    return list(_read_trees(model, training, space, settings))
+    saved = _saved_trees(model, training.sparkSession)
+    # MLlib's first tree is a full step. It has to stay one, since the other trees fit only what it left over.
+    return [_to_tree(saved[no], rate, no == 0, space, settings) for no, rate in enumerate(model.treeWeights)]
 
 
-def _read_trees(
-    model: GBTClassificationModel, training: DataFrame, space: FeatureSpace, settings: TreeSettings
-) -> Iterator[Tree]:
-    """A model's trees, from its saved form: Python has no other access to their nodes."""
-    path = scratch_path(training.sparkSession)
+def _saved_trees(model: GBTClassificationModel, spark: SparkSession) -> dict[int, dict[int, Row]]:
+    """A model's nodes by tree and id, from its saved form: Python has no other access to them."""
+    path = scratch_path(spark)
     model.save(path)
-    rows = training.sparkSession.read.parquet(f"{path}/data").collect()
-    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in rows}
-    for tree_id, tree_weight in enumerate(model.treeWeights):
-        tree, pending = {}, [(1, saved[tree_id, 0])]
-        while pending:
-            node_no, node = pending.pop()
-            if node.leftChild < 0:
-                # MLlib's trees add up to half the log-odds.
-                value = 2 * tree_weight * node.prediction
-                tree[node_no] = Node(leaf_value=value * _shrinkage(node, tree_id == 0, settings))
-                continue
-            feature, test = space.names[node.split.featureIndex], node.split.leftCategoriesOrThreshold
-            tree[node_no] = Node(feature, test[0]) if node.split.numCategories < 0 else Node(feature, left_categories=test)
-            pending += [(2 * node_no, saved[tree_id, node.leftChild]), (2 * node_no + 1, saved[tree_id, node.rightChild])]
-        yield tree
+    saved: dict[int, dict[int, Row]] = {}
+    for tree_id, node in spark.read.parquet(f"{path}/data").collect():
+        saved.setdefault(tree_id, {})[node.id] = node
+    return saved
+
+
+def _to_tree(
+    saved: Mapping[int, Row], rate: float, is_first: bool, space: FeatureSpace, settings: TreeSettings
+) -> Tree:
+    """Take over a saved tree's splits, the most useful first, until the limit of leaves is reached."""
+    tree, leaves = {}, {1: saved[0]}
+    while len(leaves) < settings.num_leaves and (splits := [no for no, node in leaves.items() if node.leftChild >= 0]):
+        # MLlib's gain is per unit of weight, and the first of a node's statistics is its weight.
+        node_no = max(splits, key=lambda no: leaves[no].gain * leaves[no].impurityStats[0])
+        node = leaves.pop(node_no)
+        feature, test = space.names[node.split.featureIndex], node.split.leftCategoriesOrThreshold
+        tree[node_no] = Node(feature, test[0]) if node.split.numCategories < 0 else Node(feature, left_categories=test)
+        leaves |= {2 * node_no: saved[node.leftChild], 2 * node_no + 1: saved[node.rightChild]}
+    for node_no, leaf in leaves.items():
+        # MLlib's trees add up to half the log-odds.
+        tree[node_no] = Node(leaf_value=2 * rate * leaf.prediction * _shrinkage(leaf, is_first, settings))
+    return tree
 
 
 def _shrinkage(leaf: Row, in_first_tree: bool, settings: TreeSettings) -> float:

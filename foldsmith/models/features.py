@@ -17,7 +17,9 @@ from foldsmith.sources.folders import materialize
 # MLlib's trees reject missing values. One below every real value lets a tree split them off or keep them low.
 MISSING = -1e30
 
-# A tree keeps a counter for each value of an unordered category, so only this many values are told apart.
+# A tree may group an unordered category's values freely, and would learn the labels of rare ones by heart. So a
+# value needs this many rows to be told apart. The tree also keeps a counter per value, which limits their number.
+MIN_CATEGORY_ROWS = 100
 MAX_CATEGORY_VALUES = 1_000
 
 
@@ -53,16 +55,18 @@ def numbers(columns: Sequence[str]) -> Column:
     return F.array(*columns).cast("array<double>")
 
 
-def assemble(df: DataFrame, keep: Sequence[str], categorical: Sequence[str] = ()) -> DataFrame:
+def assemble(
+    df: DataFrame, keep: Sequence[str], categorical: Sequence[str] = (), min_category_rows: int = MIN_CATEGORY_ROWS
+) -> DataFrame:
     """The columns in `keep`, and all others as the array `features`, described by its `FeatureSpace` metadata.
 
     The table is stored first, as training reads it many times. An array column, equally long in all rows, gives one
     feature per entry. The `categorical` columns are numbered from 1 by falling frequency, with null as a value;
-    the rare values beyond `MAX_CATEGORY_VALUES` share the number 0.
+    rare values share the number 0.
     """
     df, sizes = materialize(df), {}
     if categorical:
-        df, sizes = _number_categories(df, categorical)
+        df, sizes = _number_categories(df, categorical, min_category_rows)
     inputs = [each for each in df.schema if each.name not in keep]
     scalars = [each.name for each in inputs if not isinstance(each.dataType, ArrayType)]
     arrays = [each.name for each in inputs if isinstance(each.dataType, ArrayType)]
@@ -75,11 +79,12 @@ def assemble(df: DataFrame, keep: Sequence[str], categorical: Sequence[str] = ()
     return df.select(*keep, features.alias("features", metadata=FeatureSpace(names, sizes).metadata))
 
 
-def _number_categories(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+def _number_categories(df: DataFrame, columns: Sequence[str], min_rows: int) -> tuple[DataFrame, dict[str, int]]:
     # Inside a struct, null is a value that groups and joins like any other.
     texts = {name: F.struct(F.col(name).cast("string").alias("text")) for name in columns}
     counts = melt(df, texts).groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
-    entries = store(top_rows(counts, MAX_CATEGORY_VALUES, F.col("n_rows"), "category", "number", by=["column_name"]))
+    common = counts.where(F.col("n_rows") >= min_rows)
+    entries = store(top_rows(common, MAX_CATEGORY_VALUES, F.col("n_rows"), "category", "number", by=["column_name"]))
     highest = dict(entries.table.groupBy("column_name").agg(F.max("number")).collect())
     replaced = {name: F.coalesce(f"{name}_number", F.lit(0)) for name in columns}
     numbered = Encoding(texts, entries).apply(df).withColumns(replaced).select(*df.columns)

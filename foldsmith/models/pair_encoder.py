@@ -8,7 +8,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldsmith.operators.batches import as_matrix, map_vectors, row_product, sum_batches
 from foldsmith.operators.lookup import collect_small

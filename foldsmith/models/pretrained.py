@@ -55,7 +55,7 @@ class TextModel:
         distinct = keyed.select("_digest", text.alias("text")).distinct()
         cut = distinct.select("_digest", F.posexplode(windows(plain_tokens(F.col("text")), self.window, self._stride)))
         tasks = max(df.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(df.sparkSession))
-        pieces = cut.select("_digest", "pos", F.array_join("col", "").alias("piece")).repartition(tasks, "_digest", "pos")
+        pieces = cut.withColumn("piece", F.array_join("col", "")).repartition(tasks, "_digest", "pos")
 
         predict = predict_batch_udf(self.load, return_type=ArrayType(DoubleType()), batch_size=self.batch_size)
         outputs = pieces.select("_digest", array_to_vector(predict("piece")).alias("outputs"))
@@ -83,7 +83,7 @@ def _load_onnx(model_file: str, tokenizer_file: str) -> Predict:
 
     def predict(texts: Sequence[str]) -> np.ndarray:
         encoded = tokenizer.encode_batch(list(texts))
-        inputs = {name: np.array([getattr(each, field) for each in encoded], np.int64) for name, field in fields.items()}
+        inputs = {name: np.array([getattr(each, part) for each in encoded], np.int64) for name, part in fields.items()}
         outputs = session.run(None, {each.name: inputs[each.name] for each in session.get_inputs()})[0]
         if outputs.ndim == 3:
             mask = inputs["attention_mask"][:, :, None]

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from typing import Literal, NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.labels import apply_threshold, probability
-from foldsmith.operators.batches import map_vectors
+from foldsmith.operators.batches import as_matrix, map_vectors
 from foldsmith.operators.lookup import collect_small
 from foldsmith.operators.metrics import accuracy_of, roc_auc
 from foldsmith.operators.ordering import top_rows
@@ -84,10 +85,11 @@ class TreeModels:
     def margins(self, values: Column) -> Column:
         """Each model's log-odds, by ascending fold."""
 
-        def final_sums(rows: np.ndarray) -> np.ndarray:
-            return np.reshape([outputs.sum(axis=0) for outputs in self._outputs(rows)], (len(self.folds), len(rows))).T
+        def sums(rows: np.ndarray) -> np.ndarray:
+            by_fold = {fold: margins for fold, _, margins in self._running_sums(rows)}
+            return np.reshape(list(by_fold.values()), (len(by_fold), len(rows))).T
 
-        return map_vectors(values, len(self.features), final_sums)
+        return map_vectors(values, len(self.features), sums)
 
     def probabilities(self, values: Column) -> Column:
         """Each model's probability of class 1, by ascending fold."""
@@ -101,12 +103,15 @@ class TreeModels:
         All models and trees are measured in one job.
         """
 
-        def running_sums(rows: np.ndarray) -> np.ndarray:
-            sums = [outputs.cumsum(axis=0)[skip:] for outputs in self._outputs(rows)]
-            return np.vstack([np.empty((0, len(rows))), *sums]).T
+        def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums = self._running_sums(as_matrix(batch["values"], len(self.features)))
+                for stage, margins in enumerate(margins for _, position, margins in sums if position >= skip):
+                    stages = np.full(len(batch), stage, np.int32)
+                    yield pa.record_batch({"stage": stages, "label": batch["label"], "score": margins})
 
-        margins = map_vectors(values, len(self.features), running_sums)
-        staged = labelled.select("label", F.posexplode(margins).alias("stage", "score"))
+        inputs = labelled.select(F.col("label").cast("int"), values.alias("values"))
+        staged = inputs.mapInArrow(replay, "stage int, label int, score double")
         if metric == "auc":
             measured = roc_auc(staged, ["stage"])
         else:
@@ -114,18 +119,18 @@ class TreeModels:
         by_stage, stages = dict(measured.collect()), itertools.count()
         return {fold: [by_stage.get(next(stages)) for _ in list(trees)[skip:]] for fold, trees in self.folds.items()}
 
-    def _outputs(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """For each model, a matrix with what each tree gives each row."""
+    def _running_sums(self, rows: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """The fold, the tree's position in it and the rows' log-odds so far, one tree at a time."""
         columns = dict(zip(self.features, np.ascontiguousarray(rows.T)))
-        for trees in self.folds.values():
-            outputs = np.empty((len(trees), len(rows)))
+        for fold, trees in self.folds.items():
+            margins = np.zeros(len(rows))
             for position, tree in enumerate(trees.values()):
-                outputs[position] = _walk(tree, 1, columns)
-            yield outputs
+                margins = margins + _walk(tree, 1, columns)
+                yield fold, position, margins
 
 
 def _walk(tree: Tree, node_no: int, columns: Mapping[str, np.ndarray]) -> np.ndarray | float:
-    """What a subtree gives each row. A missing node, an unknown feature or a null number gives 0."""
+    """What a subtree gives each row. A missing node, an unknown feature or a null in the node gives 0."""
     node = tree.get(node_no, Node())
     if node.feature is None:
         return node.leaf_value or 0.0

@@ -27,7 +27,7 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def row_product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """`rows @ matrix`, but unlike a BLAS product it rounds equal rows equally wherever they stand in the batch."""
+    """`rows @ matrix`, but unlike a BLAS product it gives equal rows equal results wherever they stand in the batch."""
     return np.einsum("ij,jk->ik", rows, matrix)
 
 

@@ -45,7 +45,8 @@ def frequent_words(counts: DataFrame, bad_words: int = 30, common_words: int = 1
     ))
 
     def top(name: str, k: int) -> DataFrame:
-        return top_rows(totals.select("word", F.col(name).alias("occurrences")).dropna(), k, occurrences, "word", "rank")
+        occurring = totals.select("word", F.col(name).alias("occurrences")).dropna()
+        return top_rows(occurring, k, occurrences, "word", "rank")
 
     bad = top("in_bad", bad_words).withColumn("list_name", F.lit(BAD_LIST))
     good = top("in_all", common_words).join(bad, "word", "left_anti").withColumn("list_name", F.lit(GOOD_LIST))

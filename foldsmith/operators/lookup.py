@@ -18,7 +18,7 @@ BROADCAST_LIMIT_SETTING = "spark.foldsmith.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 # The most that a fitted model or a keyword list may take up in memory.
-COLLECT_LIMIT = 256 << 20
+COLLECT_LIMIT = 64 << 20
 
 _WORD = 8
 

@@ -23,7 +23,7 @@ __all__ = ["report_tfidf", "report_tfidf_svd", "report_level_features", "report_
 TFIDF_COMPONENTS = 16
 
 LEVELS = ("level_1", "level_2", "level_3", "level_4")
-# A single standard has too few reports for its rate of bad ones to be more than the row's own label.
+# Level 4 has no risk score: many standards have so few reports that it would give the row's own label away.
 LEVEL_FEATURES = (
     *[f"{level}_risk_score" for level in LEVELS[:3]],
     *[f"{level}_strlen" for level in LEVELS],

@@ -121,7 +121,8 @@ def with_word_list_features(reports: DataFrame, keyword_lists: DataFrame) -> Dat
 
 def with_keyword_flags(reports: DataFrame, words: Mapping[int, Sequence[str]]) -> DataFrame:
     """Add `flags_<label>` and their number, `content_<label>_cnt`."""
-    flagged = reports.withColumns({f"flags_{label}": keyword_flags(text_of("content"), words[label]) for label in words})
+    content = text_of("content")
+    flagged = reports.withColumns({f"flags_{label}": keyword_flags(content, words[label]) for label in words})
     return flagged.withColumns({f"content_{label}_cnt": flag_count(F.col(f"flags_{label}")) for label in words})
 
 

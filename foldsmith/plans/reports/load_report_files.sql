@@ -25,7 +25,8 @@ WITH split_up AS (
         upload_id,
         replace(file_name, '.csv', '') AS split,
         try_cast(f[1] AS BIGINT) AS id,
-        nullif(f[2], '') AS level_1, nullif(f[3], '') AS level_2, nullif(f[4], '') AS level_3, nullif(f[5], '') AS level_4,
+        nullif(f[2], '') AS level_1, nullif(f[3], '') AS level_2,
+        nullif(f[4], '') AS level_3, nullif(f[5], '') AS level_4,
         f[6] AS content,
         try_cast(f[7] AS INT) AS label
     FROM judged

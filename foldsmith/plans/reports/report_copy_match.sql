@@ -11,9 +11,10 @@ WITH cleaned AS (
     FROM hazard_reports
 ), equal_characters AS (
     SELECT id, i, i - j AS shift, i - row_number() OVER (PARTITION BY id, i - j ORDER BY i) AS run
-    FROM (SELECT id, unnest(range(length(shorter))) AS i, unnest(regexp_extract_all(shorter, '.')) AS letter FROM cleaned)
-    JOIN (SELECT id, unnest(range(length(longer))) AS j, unnest(regexp_extract_all(longer, '.')) AS letter FROM cleaned)
+    FROM (SELECT id, unnest(range(length(shorter))) AS i, unnest(string_split(shorter, '')) AS letter FROM cleaned)
+    JOIN (SELECT id, unnest(range(length(longer))) AS j, unnest(string_split(longer, '')) AS letter FROM cleaned)
     USING (id, letter)
+    WHERE letter <> ''
 ), longest AS (
     SELECT id, min(i) AS start, count(*) AS size
     FROM equal_characters

@@ -18,7 +18,8 @@ WITH margins AS (
 ), unbeaten AS (
     SELECT
         *,
-        auc = max(auc) OVER (PARTITION BY fold ORDER BY tree_no ROWS BETWEEN UNBOUNDED PRECEDING AND 10 FOLLOWING) AS holds
+        auc = max(auc)
+            OVER (PARTITION BY fold ORDER BY tree_no ROWS BETWEEN UNBOUNDED PRECEDING AND 10 FOLLOWING) AS holds
     FROM curve
 )
 SELECT fold, tree_no, auc, min(tree_no) FILTER (holds) OVER (PARTITION BY fold) AS best_tree_no

@@ -10,7 +10,9 @@ WITH RECURSIVE report_values AS MATERIALIZED (
     SELECT id, fold, tree_no, 2 * walks.node_no + (value > threshold)::INT
     FROM walks JOIN saved_trees USING (fold, tree_no, node_no) JOIN report_values USING (id, feature)
 ), leaves AS (
-    SELECT id, fold, tree_no, leaf_value FROM walks JOIN saved_trees USING (fold, tree_no, node_no) WHERE feature IS NULL
+    SELECT id, fold, tree_no, leaf_value
+    FROM walks JOIN saved_trees USING (fold, tree_no, node_no)
+    WHERE feature IS NULL
 )
 SELECT starts.*, coalesce(leaf_value, 0) AS output
 FROM starts LEFT JOIN leaves USING (id, fold, tree_no)

@@ -1,6 +1,7 @@
 -- Plain power iteration. After 180 steps, the error is below 0.85 ^ 180, or 2e-13.
 WITH RECURSIVE edges AS MATERIALIZED (
-    SELECT label, unnest([word_a, word_b]) AS word, unnest([word_b, word_a]) AS neighbour FROM {{word_cooccurrence_edges}}
+    SELECT label, unnest([word_a, word_b]) AS word, unnest([word_b, word_a]) AS neighbour
+    FROM {{word_cooccurrence_edges}}
 ), vertices AS MATERIALIZED (
     SELECT label, word, count(neighbour) AS degree, count(*) OVER (PARTITION BY label) AS n
     FROM (SELECT DISTINCT label, word FROM {{keyword_candidates}}) LEFT JOIN edges USING (label, word)
@@ -18,7 +19,10 @@ WITH RECURSIVE edges AS MATERIALIZED (
     LEFT JOIN (SELECT label, sum(weight) AS stranded FROM ranks WHERE degree = 0 GROUP BY label) USING (label)
     WHERE step < 180
 )
-SELECT label, word, (row_number() OVER (PARTITION BY label ORDER BY round(weight, 9) DESC, word))::INT AS word_rank, weight
+SELECT
+    label, word,
+    (row_number() OVER (PARTITION BY label ORDER BY round(weight, 9) DESC, word))::INT AS word_rank,
+    weight
 FROM ranks
 WHERE step = 180
 QUALIFY word_rank <= 100

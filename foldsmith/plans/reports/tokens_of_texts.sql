@@ -10,7 +10,8 @@ WITH places AS (
             ROWS BETWEEN CURRENT ROW AND (SELECT coalesce(max(length(word)), 0) FROM lexicon) FOLLOWING
         ) AS ahead,
         coalesce(
-            min(place) FILTER (NOT regexp_matches(letter, '[A-Za-z0-9]')) OVER (PARTITION BY text_no ORDER BY place DESC),
+            min(place) FILTER (NOT regexp_matches(letter, '[A-Za-z0-9]'))
+                OVER (PARTITION BY text_no ORDER BY place DESC),
             max(place) OVER (PARTITION BY text_no) + 1
         ) - place AS ascii_run
     FROM places

@@ -23,7 +23,8 @@ WITH split_up AS (
             WHEN f IS NULL THEN 'bad_record'
             WHEN NOT regexp_full_match(coalesce(f[1], ''), '[0-9]{1,18}') THEN 'bad_id'
             WHEN split = 'train' AND coalesce(f[2], '') NOT IN ('0', '1') THEN 'bad_label'
-            WHEN NOT (regexp_full_match(f[3], '[0-9]+(\.0)?') AND regexp_full_match(f[4], '[0-9]+(\.0)?')) THEN 'bad_code'
+            WHEN NOT (regexp_full_match(f[3], '[0-9]+(\.0)?') AND regexp_full_match(f[4], '[0-9]+(\.0)?'))
+                THEN 'bad_code'
             ELSE 'ok'
         END AS status
     FROM aligned

@@ -1,7 +1,7 @@
 SELECT
     pid, label,
-    coalesce(CASE WHEN count(DISTINCT label IS NULL) OVER (PARTITION BY province) = 2 THEN province END, '-1') AS province,
-    coalesce(CASE WHEN count(DISTINCT label IS NULL) OVER (PARTITION BY city) = 2 THEN city END, '-1') AS city,
-    coalesce(CASE WHEN count(DISTINCT label IS NULL) OVER (PARTITION BY model) = 2 THEN model END, '-1') AS model,
-    coalesce(CASE WHEN count(DISTINCT label IS NULL) OVER (PARTITION BY make) = 2 THEN make END, '-1') AS make
+    coalesce(if(count(DISTINCT label IS NULL) OVER (PARTITION BY province) = 2, province, NULL), '-1') AS province,
+    coalesce(if(count(DISTINCT label IS NULL) OVER (PARTITION BY city) = 2, city, NULL), '-1') AS city,
+    coalesce(if(count(DISTINCT label IS NULL) OVER (PARTITION BY model) = 2, model, NULL), '-1') AS model,
+    coalesce(if(count(DISTINCT label IS NULL) OVER (PARTITION BY make) = 2, make, NULL), '-1') AS make
 FROM user_profiles

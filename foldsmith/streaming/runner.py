@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame
 from foldsmith.sources.outputs import JobFolder
 from foldsmith.sources.stored_table import StoredTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, checkpointed as changes rather than as whole files, and without a read before each write.
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def run_batches(
@@ -24,15 +30,15 @@ def run_batches(
     """
     settings = stream.sparkSession.conf
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    choose_store = large_state and settings.get(_STATE_STORE_SETTING, None) is None
-    if choose_store:
-        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    unset = [name for name in _LARGE_STATE_SETTINGS if large_state and settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, _LARGE_STATE_SETTINGS[name])
     try:
         # A query takes a copy of the session's settings when it starts.
         query = writer.start(checkpointLocation=output.path("checkpoint"))
     finally:
-        if choose_store:
-            settings.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            settings.unset(name)
     try:
         query.awaitTermination()
     finally:

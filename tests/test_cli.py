@@ -22,7 +22,9 @@ def test_a_job_writes_its_files_and_its_result(spark, odd_dir, tmp_path):
     assert sorted(path.name for path in (tmp_path / "files").iterdir()) == ["test_corpus", "train_corpus"]
 
 
-@pytest.mark.parametrize("arguments", [["unknown", "data"], ["label_balance"], ["label_balance", "data", "--output-dir", "x"]])
+@pytest.mark.parametrize(
+    "arguments", [["unknown", "data"], ["label_balance"], ["label_balance", "data", "--output-dir", "x"]]
+)
 def test_wrong_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         main(arguments)

@@ -64,9 +64,9 @@ def test_loading_separates_valid_from_bad_records(spark, odd_dir, tmp_path, load
 
 
 def test_merging_in_any_order_or_twice_gives_the_same_users(spark, odd_dir, tmp_path):
-    records = ODD_TABLES["user_uploads"]
+    users, records = ODD_TABLES["user_profiles"], ODD_TABLES["user_uploads"]
     for number, delivery in enumerate([records[5:], records[1:5], records[1:5], records[:1]]):
-        data_dir = write_tables(tmp_path / str(number), user_profiles=ODD_TABLES["user_profiles"], user_uploads=delivery)
+        data_dir = write_tables(tmp_path / str(number), user_profiles=users, user_uploads=delivery)
         merged = merge_user_uploads(spark, data_dir, str(tmp_path / "store"))
     assert_same_table(merged, run_sql(specification("merge_user_uploads"), odd_dir))
     quarantine = uploads.quarantine_table(JobFolder(spark, str(tmp_path / "store"))).read()
@@ -82,7 +82,8 @@ def test_corpus_files_hold_the_returned_rows(spark, odd_dir, tmp_path):
 def test_each_scorer_gets_its_own_files(spark, odd_dir, tmp_path):
     pooled = pool_report_scores(spark, odd_dir, str(tmp_path))
     for scorer in ("text", "pair", "another"):
-        assert_csv(tmp_path / "scores" / f"scorer={scorer}", pooled.where(pooled.scorer == scorer).select("id", "score"))
+        expected = pooled.where(pooled.scorer == scorer).select("id", "score")
+        assert_csv(tmp_path / "scores" / f"scorer={scorer}", expected)
 
 
 def test_user_predictions_carry_the_f1_in_their_name(spark, tiny_dir, tmp_path):

@@ -32,7 +32,8 @@ def check(evaluate, function, types, cases):
 
 
 def test_only_json_arrays_of_integers_parse(evaluate):
-    malformed = [None, "", "7", "[1,]", "[1", "[1]]", "[1]\nx", "[01]", "[+1]", "[1.0]", '["1"]', "[null]", "[[1]]", "[１]"]
+    malformed = [None, "", "7", "[1,]", "[1", "[1]]", "[1]\nx"]
+    malformed += ["[01]", "[+1]", "[1.0]", '["1"]', "[null]", "[[1]]", "[１]"]
     check(evaluate, lists.parse_integers, ["string"], [
         ("[1, 2]", [1, 2]),
         ("[]", []),
@@ -118,7 +119,7 @@ def test_longest_common_substring_against_all_substrings(evaluate, pairs):
 def test_keywords_match_literally(evaluate):
     words = ["过期", ".", '"\\', "𠀀"]
     check(evaluate, lambda each: text.keyword_positions(each, words), ["string"], [('𠀀火器过期"\\', [3, -1, 5, 0])])
-    check(evaluate, lambda each: text.flag_count(text.keyword_flags(each, ["a", "ab", "z"])), ["string"], [("aa ab", 2)])
+    check(evaluate, lambda each: text.flag_count(text.keyword_flags(each, words)), ["string"], [("过期.过期", 2)])
     check(evaluate, lambda each: text.keyword_flags(each, []), ["string"], [("a", [])])
     check(evaluate, lambda each: text.listed_word_count(each, ["a", "b"]), ["array<string>"], [(["a", "a", "ab"], 1)])
 

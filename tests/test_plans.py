@@ -71,7 +71,9 @@ def test_lists_are_parsed_once(plans_of, name, parses):
     assert plans_of(name)[-1].count("from_json(") == parses
 
 
-@pytest.mark.parametrize("name", ["report_tokens", "report_token_windows", "word_counts_by_label", "word_cooccurrence_edges"])
+@pytest.mark.parametrize(
+    "name", ["report_tokens", "report_token_windows", "word_counts_by_label", "word_cooccurrence_edges"]
+)
 def test_texts_are_cut_once(plans_of, name):
     assert plans_of(name)[-1].count("tokenize(") == 1
 

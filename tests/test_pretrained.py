@@ -21,7 +21,8 @@ def reports(spark):
 
 
 def test_scores_average_windows_that_reach_the_end(reports, either_size):
-    assert rows_of(score_reports(reports, counting_model(5)).select("id", "score")) == [(1, 1), (2, 1), (3, 0), (4, 0.5)]
+    scored = score_reports(reports, counting_model(5))
+    assert rows_of(scored.select("id", "score")) == [(1, 1), (2, 1), (3, 0), (4, 0.5)]
 
 
 def test_both_texts_are_embedded(reports):
@@ -39,10 +40,12 @@ def message(*fields):
     def varint(number):
         return bytes([number] if number < 128 else [number & 127 | 128, number >> 7])
 
-    return b"".join(
-        varint(number << 3) + varint(value) if isinstance(value, int) else varint(number << 3 | 2) + varint(len(value)) + value
-        for number, value in fields
-    )
+    def encoded(number, value):
+        if isinstance(value, int):
+            return varint(number << 3) + varint(value)
+        return varint(number << 3 | 2) + varint(len(value)) + value
+
+    return b"".join(encoded(*field) for field in fields)
 
 
 def embedding_graph(table):
@@ -54,7 +57,8 @@ def embedding_graph(table):
 
     node = message((1, b"table"), (1, b"input_ids"), (2, b"vectors"), (4, b"Gather"))
     weights = message(*[(1, size) for size in table.shape], (2, float32), (8, b"table"), (9, table.tobytes()))
-    graph = message((1, node), (2, b"lookup"), (5, weights), (11, value(b"input_ids", int64)), (12, value(b"vectors", float32)))
+    inputs, outputs = value(b"input_ids", int64), value(b"vectors", float32)
+    graph = message((1, node), (2, b"lookup"), (5, weights), (11, inputs), (12, outputs))
     return message((1, 8), (7, graph), (8, message((2, 13))))
 
 

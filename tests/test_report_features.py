@@ -117,10 +117,11 @@ def test_pair_embeddings(spark, data_dir, tmp_path):
     for side in ("l4", "ct"):
         assert_leading_coordinates(matrix(found[f"{side}_emb"]), matrix(vectors[f"{side}_vec"]), 1 - 1e-9)
 
-    (header, train), (same_header, test) = (read_csv_folder(tmp_path / f"{split}_features") for split in ("train", "test"))
+    header, train = read_csv_folder(tmp_path / "train_features")
+    same_header, test = read_csv_folder(tmp_path / "test_features")
     assert header == same_header == ["id", *[f"{side}_emb_{n}" for side in ("l4", "ct") for n in range(16)], "cos_sim"]
     written = np.array(sorted(train + test, key=lambda record: int(record[0])), dtype=float)
-    np.testing.assert_array_equal(written, np.c_[found.index, matrix(found.l4_emb), matrix(found.ct_emb), found.cos_sim])
+    assert (written == np.c_[found.index, matrix(found.l4_emb), matrix(found.ct_emb), found.cos_sim]).all()
 
 
 def test_keyword_components(spark, data_dir):
@@ -140,7 +141,8 @@ def test_informative_components(spark, data_dir):
     for label, variance in ((0, 0.8), (1, 0.95)):
         slots = rated[rated.list_name == label].slot.tolist()
         assert (found[f"n_selected_{label}"] == len(slots)).all()
-        assert_principal_components(matrix(found[f"content_pr{label}"]), matrix(flags[f"flags_{label}"])[:, slots], variance)
+        selected = matrix(flags[f"flags_{label}"])[:, slots]
+        assert_principal_components(matrix(found[f"content_pr{label}"]), selected, variance)
 
 
 def test_feature_table_brings_the_single_jobs_together(spark, data_dir, tmp_path):

@@ -54,16 +54,16 @@ def test_time_statistics_keep_their_precision(spark, source):
 
 
 def test_indexes_from_the_limit_up_are_dropped(spark):
-    lists = spark.createDataFrame([(1, ["c", "b", "a", "b"]), (2, ["c"]), (3, ["a"]), (4, [])], "key int, items array<string>")
+    lists = spark.createDataFrame([(1, ["c", "b", "a", "b"]), (2, ["c"]), (3, ["a"]), (4, [])], ["key", "items"])
     vocabulary = sequences.build_vocabulary(lists, F.col("items"))
     indexed = sequences.index_sequences(lists, "key", F.col("items"), vocabulary, index_limit=3)
     assert rows_of(indexed) == [(1, [2, 1, 2]), (2, []), (3, [1]), (4, [])]
 
 
 def test_unknown_items_do_not_dilute_the_mean(spark):
-    vectors = ItemVectors.of(spark.createDataFrame([("a", [2.0, 4.0]), ("zero", [0.0, 0.0])], ["word", "vec"]), "word", 2)
+    vectors = spark.createDataFrame([("a", [2.0, 4.0]), ("zero", [0.0, 0.0])], ["word", "vec"])
     lists = spark.createDataFrame([(1, ["a", "z"]), (2, ["z"]), (3, ["a", "zero"])], ["key", "items"])
-    pooled = mean_pool(lists, ["key"], F.col("items"), vectors)
+    pooled = mean_pool(lists, ["key"], F.col("items"), ItemVectors.of(vectors, "word", 2))
     assert rows_of(pooled) == [(1, 1, [2.0, 4.0]), (2, 0, [0.0, 0.0]), (3, 2, [1.0, 2.0])]
 
 
