@@ -44,27 +44,31 @@ class TextModel:
         names = [path.rsplit("/", 1)[-1] for path in (model_file, tokenizer_file)]
         return cls(lambda: _load_onnx(*map(SparkFiles.get, names)), window)
 
-    def apply(self, df: DataFrame, text: Column, name: str) -> DataFrame:
-        """Add the model's outputs for `text` as array `name`, averaged over overlapping windows that cover it.
+    def apply(self, df: DataFrame, **texts: Column) -> DataFrame:
+        """Add the model's outputs for each named text as an array, averaged over overlapping windows that cover it.
 
-        Inference costs far more than a shuffle, so each distinct text is run once and its windows are dealt out
-        evenly; a very long text does not hold up one task.
+        Inference costs far more than a shuffle, so each distinct text is run once, in whichever column it stands.
         """
-        text = F.coalesce(text, F.lit(""))
-        keyed = df.withColumn("_digest", F.sha2(text, 256))
-        distinct = keyed.select("_digest", text.alias("text")).distinct()
-        cut = distinct.select("_digest", F.posexplode(windows(plain_tokens(F.col("text")), self.window, self._stride)))
-        tasks = max(df.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(df.sparkSession))
-        pieces = cut.withColumn("piece", F.array_join("col", "")).repartition(tasks, "_digest", "pos")
+        texts = {name: F.coalesce(text, F.lit("")) for name, text in texts.items()}
+        distinct = df.select(F.explode(F.array(*texts.values())).alias("text")).groupBy("text").count()
+        outputs = store(self._outputs(distinct.withColumn("_digest", F.sha2("text", 256)), ["_digest", "count"]))
+        for name, text in texts.items():
+            df = lookup(df.withColumn("_digest", F.sha2(text, 256)), outputs, ["_digest"], frequency="count")
+            df = df.withColumnRenamed("_outputs", name).drop("_digest")
+        return df
+
+    def _outputs(self, texts: DataFrame, keys: list[str]) -> DataFrame:
+        """The windows are dealt out evenly, so that a very long text does not hold up one task."""
+        spark = texts.sparkSession
+        cut = windows(plain_tokens(F.col("text")), self.window, stride=max(self.window * 4 // 5, 1))
+        pieces = texts.select(*keys, F.posexplode(cut).alias("window_no", "tokens"))
+        pieces = pieces.select(*keys, "window_no", F.array_join("tokens", "").alias("piece"))
+        tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
         predict = predict_batch_udf(self.load, return_type=ArrayType(DoubleType()), batch_size=self.batch_size)
-        outputs = pieces.select("_digest", array_to_vector(predict("piece")).alias("outputs"))
-        averaged = outputs.groupBy("_digest").agg(vector_to_array(Summarizer.mean(F.col("outputs"))).alias(name))
-        return lookup(keyed, store(averaged), ["_digest"]).drop("_digest")
-
-    @property
-    def _stride(self) -> int:
-        return max(self.window * 4 // 5, 1)
+        outputs = pieces.repartition(tasks, *keys, "window_no").withColumn("_outputs", predict("piece"))
+        averaged = vector_to_array(Summarizer.mean(array_to_vector(F.col("_outputs"))))
+        return outputs.groupBy(*keys).agg(averaged.alias("_outputs"))
 
 
 def _load_onnx(model_file: str, tokenizer_file: str) -> Predict:

@@ -2,7 +2,9 @@
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from foldsmith.sources.tables import small_table
 
 _VALUES_PER_TASK = 2_000_000
 
@@ -13,3 +15,11 @@ def training_partitions(spark: SparkSession, values: int) -> int:
     The count grows with the data. Beyond it, starting a task would take longer than the task's work.
     """
     return max(math.ceil(values / _VALUES_PER_TASK), 2)
+
+
+def prior_examples(spark: SparkSession) -> DataFrame:
+    """`(label, fold)` for one example of each class, in no fold and so in every fit.
+
+    With neutral features they act as a weak prior: no fit is empty, and an absent class gives no infinite score.
+    """
+    return small_table(spark, [(0, -1), (1, -1)], "label int, fold int")

@@ -118,7 +118,8 @@ def _size_of(value: Column, kind: T.DataType) -> Column:
     elif isinstance(kind, T.StructType):
         content = sum((_size_of(value[field.name], field.dataType) for field in kind), nothing)
     elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        content = F.array_size(value).cast("long") * _WORD
+        is_narrow = isinstance(kind.elementType, (T.FloatType, T.IntegerType))
+        content = F.array_size(value).cast("long") * (_WORD // 2 if is_narrow else _WORD)
     elif isinstance(kind, T.ArrayType):
         content = F.aggregate(value, nothing, lambda size, entry: size + _size_of(entry, kind.elementType))
     else:

@@ -37,13 +37,15 @@ def running_totals(
     all_buckets = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = df.groupBy(*place).agg(*[F.sum(name).alias(name) for name in amounts]).select(
         *place,
-        *[F.coalesce(F.sum(name).over(earlier_buckets), F.lit(0)).alias(f"running_{name}") for name in amounts],
+        *[F.coalesce(F.sum(name).over(earlier_buckets), F.lit(0)).alias(f"_before_{name}") for name in amounts],
         *[F.sum(name).over(all_buckets).alias(f"total_{name}") for name in amounts],
     )
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts}
-    # The join and the window share one shuffle of the rows.
-    return df.join(offsets, place).withColumns(running).drop(*place)
+    within = df.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in amounts})
+    # A merge join reuses the window's shuffle and sort. Left to its estimates, Spark may broadcast the rows instead.
+    joined = within.join(offsets.hint("merge"), place)
+    running = {f"running_{name}": F.col(f"_before_{name}") + F.col(f"running_{name}") for name in amounts}
+    return joined.withColumns(running).drop(*place, *[f"_before_{name}" for name in amounts])
 
 
 def number_rows(

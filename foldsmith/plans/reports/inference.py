@@ -9,11 +9,10 @@ from foldsmith.models.pretrained import TextModel
 
 def embed_reports(reports: DataFrame, encoder: TextModel) -> DataFrame:
     """Add a sentence encoder's `l4_vec` for the standard, `ct_vec` for the report, and their cosine `cos_sim`."""
-    encoded = encoder.apply(encoder.apply(reports, F.col("content"), "ct_vec"), F.col("level_4"), "l4_vec")
-    similarity = cosine_similarity(F.col("l4_vec"), F.col("ct_vec"))
-    return encoded.select(*reports.columns, "l4_vec", "ct_vec", similarity.alias("cos_sim"))
+    encoded = encoder.apply(reports, l4_vec=F.col("level_4"), ct_vec=F.col("content"))
+    return encoded.withColumn("cos_sim", cosine_similarity(F.col("l4_vec"), F.col("ct_vec")))
 
 
 def score_reports(reports: DataFrame, classifier: TextModel) -> DataFrame:
     """Add `score`: a classifier's last output, that for a bad report, averaged over the report's windows."""
-    return classifier.apply(reports, F.col("content"), "score").withColumn("score", F.element_at("score", -1))
+    return classifier.apply(reports, score=F.col("content")).withColumn("score", F.element_at("score", -1))

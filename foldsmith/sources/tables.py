@@ -41,13 +41,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, keyed by its first column, for work that is heavy per row.
-
-    A table with fewer file splits than the cluster has cores is dealt out by key. Larger ones are not shuffled.
-    """
+    """Read a table, keyed by its first column, for work that is heavy per row."""
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() < cores else table
+    return spread(table, table.columns[0])
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal the rows out by key if they come from fewer file splits than there are cores; larger inputs stay put."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from foldsmith.plans.reports.saved_trees import read_saved_trees, with_tree_scor
 from foldsmith.sources import uploads
 from foldsmith.sources.outputs import JobFolder
 from foldsmith.sources.stored_table import StoredTable
-from foldsmith.sources.tables import stream_table
+from foldsmith.sources.tables import spread, stream_table
 from foldsmith.streaming.runner import keep_current, run_batches
 
 __all__ = ["stream_report_scoring", "stream_level_bad_rates"]
@@ -30,7 +30,7 @@ def stream_report_scoring(
     lexicon, models = read_lexicon(spark, data_dir), read_saved_trees(spark, data_dir)
 
     def score(delivered: DataFrame, number: int) -> None:
-        records = uploads.check_reports(delivered).persist()
+        records = uploads.check_reports(spread(delivered, "upload_id")).persist()
         try:
             quarantine.commit(number, uploads.rejected(records))
             features = with_pair_features(with_pair_tokens(uploads.accepted(records), lexicon))

@@ -44,6 +44,10 @@ def test_numbering_shares_one_group_among_tasks(table, as_if_large):
     assert found.task.nunique() > 3
 
 
+def test_rows_that_look_small_are_not_broadcast(spark):
+    assert "Broadcast" not in plan_of(folds.with_folds(spark.range(9).withColumn("label", F.col("id") % 2), "id", 1))
+
+
 def test_average_ranks_match_pandas(table, sample, either_size):
     assert by_id(ranking.average_rank(table)).score_rank.tolist() == sample.score.rank().tolist()
 

@@ -71,5 +71,5 @@ def test_onnx_token_vectors_are_averaged_without_the_padding(spark, reports, tmp
     (tmp_path / "model.onnx").write_bytes(embedding_graph(np.array([[9, 9], [6, 0], [0, 6]], np.float32)))
 
     model = TextModel.from_onnx(spark, str(tmp_path / "model.onnx"), str(tmp_path / "tokenizer.json"))
-    found = model.apply(reports, F.col("content"), "vec").select("id", "vec")
+    found = model.apply(reports, vec=F.col("content")).select("id", "vec")
     assert rows_of(found) == [(1, [0, 6]), (2, [0, 6]), (3, [0, 0]), (4, [5, 1])]
