@@ -74,8 +74,8 @@ class Lexicon:
 
     def _entries_in(self, texts: DataFrame) -> DataFrame:
         """For each text's digest, the dictionary entries that are substrings of it."""
-        longest = self._entries.table.agg(F.max(F.length("word"))).first()[0]
-        lookaheads = [F.lit(f"(?s)(?=(.{{{length}}})).") for length in range(1, longest + 1)]
+        lengths = self._entries.table.agg(F.collect_set(F.length("word"))).first()[0]
+        lookaheads = [F.lit(f"(?s)(?=(.{{{length}}})).") for length in lengths]
         substrings = F.array_distinct(F.concat(*[F.regexp_extract_all("_text", each, 1) for each in lookaheads]))
         hits = lookup(texts.select("_digest", F.explode(substrings).alias("word")), self._entries, ["word"], "inner")
         return materialize(hits.groupBy("_digest").agg(F.collect_list(F.struct("word", "pos_tag")).alias("_entries")))

@@ -65,9 +65,9 @@ def report_feature_table(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Writes the tables `train_features` and `test_features`, which have the same columns.
     """
+    output = JobFolder.create(spark, output_dir, "report_feature_table")
     lists = read_table(spark, data_dir, "keyword_lists")
     features = report_features(read_reports(spark, data_dir), read_lexicon(spark, data_dir), lists)
-    output = JobFolder.open(spark, output_dir, "report_feature_table")
     output.write_table("train_features", features.where(is_labelled()))
     output.write_table("test_features", features.where(~is_labelled()))
     return features

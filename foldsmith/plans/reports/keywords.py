@@ -56,7 +56,7 @@ def refreeze_keyword_features(spark: SparkSession, data_dir: str, output_dir: st
 
     Writes the table `keyword_lists`, which can take the place of the input table of that name.
     """
-    output = JobFolder.open(spark, output_dir, "refreeze_keyword_features")
+    output = JobFolder.create(spark, output_dir, "refreeze_keyword_features")
     return _word_list_features(spark, data_dir, output.write_table("keyword_lists", label_keywords(spark, data_dir)))
 
 

@@ -54,7 +54,7 @@ def publish_user_predictions(spark: SparkSession, data_dir: str, output_dir: str
 
     Writes the CSV folder `predictions_<digits of the F1>` and the report `decision`.
     """
-    output = JobFolder.open(spark, output_dir, "publish_user_predictions")
+    output = JobFolder.create(spark, output_dir, "publish_user_predictions")
     decided, f1 = publish_median_cut(materialize(_scored_users(spark, data_dir)), output)
     to_score = decided.where(~is_labelled())
     return to_score.select(F.col("pid").alias("user_id"), "category_id", F.lit(f1).alias("oof_f1"))

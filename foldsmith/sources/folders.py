@@ -56,12 +56,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def folder_names(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders directly under `parent`; none if it does not exist."""
+def list_names(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of what lies directly under `parent`; none if it does not exist."""
     system, location = _locate(spark, parent)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

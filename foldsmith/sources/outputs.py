@@ -20,6 +20,13 @@ class JobFolder:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def create(cls, spark: SparkSession, output_dir: str | None, job: str) -> Self:
+        """Like `open`, for a job that cannot resume: a folder in use is refused now, not after hours of work."""
+        if output_dir and folders.list_names(spark, output_dir):
+            raise FileExistsError(f"{job} needs a new or empty output folder, but {output_dir} is in use")
+        return cls.open(spark, output_dir, job)
+
     @classmethod
     def open(cls, spark: SparkSession, output_dir: str | None, job: str) -> Self:
         """Use `output_dir`, or else a new folder named after the job inside the shared folder."""
@@ -46,7 +53,8 @@ class JobFolder:
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and keep them as `<name>.json`."""
         log.info("%s: %s", name, figures)
-        folders.write_text(self.spark, self.path(f"{name}.json"), json.dumps(figures, ensure_ascii=False, indent=2))
+        text = json.dumps(figures, ensure_ascii=False, indent=2)
+        folders.write_text(self.spark, self.path(f"{name}.json"), f"{text}\n")
 
     def read_report(self, name: str) -> dict[str, Any]:
         """The figures reported earlier under `name`."""
@@ -68,7 +76,7 @@ class JobFolder:
 
     def finished_stage(self, name: str) -> "JobFolder | None":
         """The folder of the attempt that finished a stage, if there is one."""
-        for attempt in folders.folder_names(self.spark, self.path(name)):
+        for attempt in folders.list_names(self.spark, self.path(name)):
             if folders.is_finished(self.spark, self.path(f"{name}/{attempt}")):
                 return JobFolder(self.spark, self.path(f"{name}/{attempt}"))
         return None

@@ -12,7 +12,7 @@ from foldsmith.plans.scores.reports import pool_report_scores, publish_report_pr
 from foldsmith.plans.scores.users import publish_user_predictions
 from foldsmith.plans.users.deliveries import load_user_files, merge_user_uploads
 from foldsmith.plans.users.tags import export_tag_corpus
-from foldsmith.sources import csv_files, folders, uploads
+from foldsmith.sources import csv_files, folders
 from foldsmith.sources.outputs import JobFolder
 from foldsmith.sources.stored_table import StoredTable
 from foldsmith.specifications import specification
@@ -64,12 +64,13 @@ def test_loading_separates_valid_from_bad_records(spark, odd_dir, tmp_path, load
 
 
 def test_merging_in_any_order_or_twice_gives_the_same_users(spark, odd_dir, tmp_path):
-    users, records = ODD_TABLES["user_profiles"], ODD_TABLES["user_uploads"]
+    profiles, records = ODD_TABLES["user_profiles"], ODD_TABLES["user_uploads"]
     for number, delivery in enumerate([records[5:], records[1:5], records[1:5], records[:1]]):
-        data_dir = write_tables(tmp_path / str(number), user_profiles=users, user_uploads=delivery)
+        data_dir = write_tables(tmp_path / str(number), user_profiles=profiles, user_uploads=delivery)
         merged = merge_user_uploads(spark, data_dir, str(tmp_path / "store"))
-    assert_same_table(merged, run_sql(specification("merge_user_uploads"), odd_dir))
-    quarantine = uploads.quarantine_table(JobFolder(spark, str(tmp_path / "store"))).read()
+    for users in (merged, StoredTable.open(spark, str(tmp_path / "store" / "users")).read()):
+        assert_same_table(users, run_sql(specification("merge_user_uploads"), odd_dir))
+    quarantine = StoredTable.open(spark, str(tmp_path / "store" / "quarantine")).read()
     assert [row[0] for row in rows_of(quarantine)] == [3, 6, 7, 8, 9, 10, 11]
 
 
@@ -111,8 +112,10 @@ def test_new_word_lists_are_saved(spark, odd_dir, tmp_path):
 def test_existing_outputs_are_never_replaced(spark, odd_dir, tmp_path):
     (tmp_path / "train_corpus").mkdir()
     (tmp_path / "train_corpus" / "earlier.txt").write_text("kept")
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError, match="is in use"):
         export_tag_corpus(spark, odd_dir, str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        JobFolder(spark, str(tmp_path)).write_csv("train_corpus", spark.range(1))
     assert (tmp_path / "train_corpus" / "earlier.txt").read_text() == "kept"
 
 
@@ -151,7 +154,7 @@ class TestStoredTable:
         table = StoredTable(spark, str(tmp_path), self.SCHEMA)
         assert rows_of(table.read()) == []
         assert [table.commit(number, self.rows(spark, (1, "a"))) for number in (0, 0, 1)] == [True, False, True]
-        assert rows_of(table.read()) == [(1, "a"), (1, "a")]
+        assert rows_of(table.read()) == rows_of(StoredTable.open(spark, str(tmp_path)).read()) == [(1, "a"), (1, "a")]
 
     def test_an_interrupted_commit_is_invisible(self, spark, tmp_path):
         table = StoredTable(spark, str(tmp_path), self.SCHEMA)
@@ -160,6 +163,13 @@ class TestStoredTable:
         assert table.commit(0, self.rows(spark, (1, "whole")))
         assert rows_of(table.read()) == [(1, "whole")]
 
+    def test_a_table_opened_at_a_snapshot_knows_its_key(self, spark, tmp_path):
+        table = StoredTable(spark, str(tmp_path), self.SCHEMA, ["key"], snapshot_every=1)
+        for number in (0, 1):
+            table.commit(number, self.rows(spark, (number, "old")))
+        StoredTable.open(spark, str(tmp_path)).commit(2, self.rows(spark, (1, "new")))
+        assert rows_of(StoredTable.open(spark, str(tmp_path)).read()) == [(0, "old"), (1, "new")]
+
     def test_snapshots_bound_what_is_read_and_keep_the_latest_rows(self, spark, tmp_path):
         table = StoredTable(spark, str(tmp_path), self.SCHEMA, ["key"], snapshot_every=2)
         for number, row in enumerate([(1, "a"), (2, "b"), (2, "c"), (3, "d"), (3, None), (4, "e")]):

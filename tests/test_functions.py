@@ -32,6 +32,7 @@ def check(evaluate, function, types, cases):
 
 
 def test_only_json_arrays_of_integers_parse(evaluate):
+    # These corrupted lists are made up for the test.
     malformed = [None, "", "7", "[1,]", "[1", "[1]]", "[1]\nx"]
     malformed += ["[01]", "[+1]", "[1.0]", '["1"]', "[null]", "[[1]]", "[１]"]
     check(evaluate, lists.parse_integers, ["string"], [

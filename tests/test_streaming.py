@@ -5,8 +5,6 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from foldsmith.sources import uploads
-from foldsmith.sources.outputs import JobFolder
 from foldsmith.sources.stored_table import StoredTable
 from foldsmith.specifications import specification
 from foldsmith.streaming.reports import stream_level_bad_rates, stream_report_scoring
@@ -68,4 +66,4 @@ def test_bad_records_are_quarantined(spark, odd_dir, tmp_path):
         FROM report_uploads JOIN ({specification("load_report_files")}) USING (upload_id)
         WHERE status <> 'ok'
     """, odd_dir)
-    assert_same_table(uploads.quarantine_table(JobFolder(spark, str(tmp_path))).read(), expected)
+    assert_same_table(StoredTable.open(spark, str(tmp_path / "quarantine")).read(), expected)
