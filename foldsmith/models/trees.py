@@ -100,7 +100,7 @@ class TreeModels:
     ) -> dict[int, list[float | None]]:
         """For each model, the exact `metric` after every tree but the first `skip`; None where it is undefined.
 
-        All models and trees are measured in one job.
+        All models and trees are measured in one pass over the rows.
         """
 
         def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

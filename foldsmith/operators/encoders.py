@@ -49,7 +49,7 @@ class Encoding:
 
 
 def apply_encodings(df: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
-    """Apply several encodings. Rows stay packed in a few structs during the joins, and are widened once at the end."""
+    """Apply several encodings. Each join adds one struct, and the rows are widened only once, at the end."""
     packed, outputs = df, []
     lookups = [(encoding, name) for encoding in encodings for name in encoding.categories]
     for number, (encoding, name) in enumerate(lookups, start=1):

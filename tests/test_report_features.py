@@ -12,7 +12,7 @@ from foldsmith.plans.reports.encodings import report_pair_embedding_features
 from foldsmith.plans.reports.features import report_feature_table, report_tfidf_svd
 from foldsmith.plans.reports.keywords import informative_keyword_components, keyword_flag_components
 from foldsmith.specifications import specification
-from tests.support import read_csv_folder, rows_of, run_sql
+from tests.support import AS_IF_LARGE, read_csv_folder, rows_of, run_sql, session_settings
 
 
 @pytest.fixture(params=["odd_dir", "tiny_dir", "unlabelled_dir"])
@@ -110,6 +110,13 @@ def test_tfidf_components(request, spark, folder):
     assert_leading_coordinates(matrix(found.content_tfidf), tfidf_matrix(data_dir, found.index), 0.99)
 
 
+def test_components_do_not_depend_on_batches_or_on_where_sums_are_added(spark, tiny_dir):
+    usual = by_id(report_tfidf_svd(spark, tiny_dir))
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        in_pieces = by_id(report_tfidf_svd(spark, tiny_dir))
+    np.testing.assert_allclose(matrix(in_pieces.content_tfidf), matrix(usual.content_tfidf), atol=1e-9)
+
+
 def test_pair_embeddings(spark, data_dir, tmp_path):
     found = by_id(report_pair_embedding_features(spark, data_dir, str(tmp_path)))
     vectors = specified("encode_report_pairs", data_dir)
