@@ -4,8 +4,9 @@ A table is broadcast only after its size has been measured. A larger one is join
 salted over as many tasks as its share of the rows calls for.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +26,24 @@ _WORD = 8
 
 @dataclass(frozen=True)
 class Measured:
-    """A stored table together with a bound on its uncompressed size in bytes."""
+    """A stored table together with a bound on its uncompressed size in bytes.
+
+    `limit` may hold its broadcast to fewer bytes than the session allows.
+    """
 
     table: DataFrame
     size: int
+    limit: float = math.inf
 
     @property
     def fits(self) -> bool:
         """Whether the table is small enough to broadcast."""
-        return self.size <= broadcast_limit(self.table.sparkSession)
+        return self.size <= min(self.limit, broadcast_limit(self.table.sparkSession))
 
     def part(self, condition: Column, columns: Sequence[Column | str]) -> "Measured":
         """Some of the table's rows and columns. They are measured again only if the whole does not fit."""
         narrowed = self.table.where(condition).select(*columns)
-        return Measured(narrowed, self.size) if self.fits else measure(narrowed)
+        return replace(self, table=narrowed) if self.fits else measure(narrowed, self.limit)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -46,10 +51,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def measure(table: DataFrame) -> Measured:
+def measure(table: DataFrame, limit: float = math.inf) -> Measured:
     """Measure a table that is cheap to read again."""
     row_size = sum((_size_of(table[field.name], field.dataType) for field in table.schema), F.lit(2 * _WORD))
-    return Measured(table, table.agg(F.sum(row_size)).first()[0] or 0)
+    return Measured(table, table.agg(F.sum(row_size)).first()[0] or 0, limit)
 
 
 def store(table: DataFrame) -> Measured:

@@ -1,7 +1,8 @@
 """Creating a Spark session, and sharing one between independent pieces of work."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,38 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, and then put the earlier ones back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def per_worker(spark: SparkSession, source: Any, build: Callable[[Any], Any]) -> Callable[[], Any]:
+    """Broadcast `source`, plain data of a known size, and return a function that gives `build(source)` in a task.
+
+    A Python worker builds the object once and keeps it, with any caches it has filled, for its later tasks.
+    """
+    shipped = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> Any:
+        held = shipped.value
+        if "built" not in held:
+            held["built"] = build(held["source"])
+        return held["built"]
+
+    return built
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

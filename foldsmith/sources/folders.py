@@ -36,17 +36,17 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder}/data"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `df` once into the shared folder and read it from there.
 
     This cuts the lineage, outlives any executor, and lets each later reader prune columns.
     """
-    return write_table(df, scratch_path(df.sparkSession))
+    return write_table(df, scratch_path(df.sparkSession), compression)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write `df` as Parquet to a path that must not exist yet, and return the written table."""
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

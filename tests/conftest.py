@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from foldsmith.session import build_session
+from foldsmith.session import build_session, session_settings
 from tests.odd_tables import ODD_TABLES
-from tests.support import AS_IF_LARGE, session_settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")

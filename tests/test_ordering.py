@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from foldsmith.operators import folds, ordering, ranking
 from foldsmith.plans.reports.splits import holdout_split, stratified_folds
-from tests.support import AS_IF_LARGE, assert_balanced_folds, plan_of, rows_of, session_settings
+from foldsmith.session import session_settings
+from tests.support import AS_IF_LARGE, assert_balanced_folds, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from foldsmith.cli import find_jobs
+from foldsmith.session import session_settings
 from foldsmith.sources import folders
-from tests.support import plan_of, session_settings
+from tests.support import plan_of
 
 JOBS = find_jobs()
 

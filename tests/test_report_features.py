@@ -11,8 +11,9 @@ from foldsmith.operators.tfidf import TfIdf
 from foldsmith.plans.reports.encodings import report_pair_embedding_features
 from foldsmith.plans.reports.features import report_feature_table, report_tfidf_svd
 from foldsmith.plans.reports.keywords import informative_keyword_components, keyword_flag_components
+from foldsmith.session import session_settings
 from foldsmith.specifications import specification
-from tests.support import AS_IF_LARGE, read_csv_folder, rows_of, run_sql, session_settings
+from tests.support import AS_IF_LARGE, read_csv_folder, rows_of, run_sql
 
 
 @pytest.fixture(params=["odd_dir", "tiny_dir", "unlabelled_dir"])

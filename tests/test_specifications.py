@@ -5,8 +5,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from foldsmith.cli import find_jobs
+from foldsmith.session import session_settings
 from foldsmith.specifications import specification, specification_files
-from tests.support import AS_IF_LARGE, assert_same_table, run_sql, session_settings
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql
 
 JOBS = find_jobs()
 SPECIFIED = sorted(JOBS.keys() & specification_files().keys())
