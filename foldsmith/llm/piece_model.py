@@ -8,6 +8,7 @@ nothing. Its encoding is instead the only one in which merging would leave every
 so there a step scores 0 if it keeps that rule and is impossible otherwise. Either way the ids are the library's.
 """
 
+import heapq
 import math
 import struct
 from collections import defaultdict
@@ -72,48 +73,43 @@ class Segmenter:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
-        self._may_follow = lru_cache(1 << 17)(self._survives_merging)
+        self._characters = {piece for piece in model.ids if len(piece) == 1}
+        self._unknown_gain = 0.0 if model.is_bpe else min(model.scores.values()) - _UNKNOWN_PENALTY
+        self._may_follow = lru_cache(1 << 18)(self._survives_merging)
         self._automaton = ahocorasick.Automaton()
-        for piece in model.ids:
-            self._automaton.add_word(piece, piece)
+        for piece, score in model.scores.items():
+            self._automaton.add_word(piece, (piece, len(piece), 0.0 if model.is_bpe else score))
         self._automaton.make_automaton()
 
     def encode(self, string: str) -> list[int]:
-        """The ids of the best pieces. A character that is no piece becomes its bytes, or else the unknown id."""
-        model, ids = self._model, []
-        for piece in self.pieces(string):
+        """The ids along the best path. A character that is no piece becomes its bytes, or else the unknown id."""
+        model, last = self._model, self._last_pieces(string)
+        ids, end = [], len(string) - 1
+        while piece := last[end]:
             if piece in model.ids:
                 ids.append(model.ids[piece])
+            elif model.byte_ids:
+                ids += [model.byte_ids[byte] for byte in reversed(piece.encode())]
             else:
-                ids += [model.byte_ids[byte] for byte in piece.encode()] if model.byte_ids else [model.unknown_id]
-        return ids
-
-    def pieces(self, string: str) -> list[str]:
-        """The pieces, and unknown characters, along the best path. Of equally good last pieces the longest wins."""
-        scores, is_bpe = self._model.scores, self._model.is_bpe
-        best, last = [0.0] + [-math.inf] * len(string), [""] * (len(string) + 1)
-
-        def relax(stop: int, piece: str) -> None:
-            start = stop - len(piece)
-            score = best[start] if is_bpe else best[start] + scores.get(piece, self._unknown_score)
-            if score > best[stop] and (not is_bpe or self._may_follow(last[start], piece)):
-                best[stop], last[stop] = score, piece
+                ids.append(model.unknown_id)
+            end -= len(piece)
+        return ids[::-1]
 
+    def _last_pieces(self, string: str) -> list[str]:
+        """For each position, the piece that ends the best path to it, the longest of equals; then '' for the start."""
         matches = self._automaton.iter(string)
-        end, piece = next(matches, (-1, ""))
-        for place, character in enumerate(string):
-            while end == place:
-                relax(place + 1, piece)
-                end, piece = next(matches, (-1, ""))
-            if character not in scores:
-                relax(place + 1, character)
-
-        path, stop = [], len(string)
-        while stop:
-            path.append(last[stop])
-            stop -= len(last[stop])
-        return path[::-1]
+        if not self._characters.issuperset(string):
+            unknown = (place for place, character in enumerate(string) if character not in self._characters)
+            steps = ((place, (string[place], 1, self._unknown_gain)) for place in unknown)
+            matches = heapq.merge(matches, steps, key=lambda match: match[0])
+
+        is_free, may_follow = not self._model.is_bpe, self._may_follow
+        best, last = [-math.inf] * len(string) + [0.0], [""] * (len(string) + 1)
+        for end, (piece, size, gain) in matches:
+            score = best[end - size] + gain
+            if score > best[end] and (is_free or may_follow(last[end - size], piece)):
+                best[end], last[end] = score, piece
+        return last
 
     def _survives_merging(self, before: str, piece: str) -> bool:
         return self._merge(before + piece) == ([before, piece] if before else [piece])
