@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Working arrays take many times the bytes of their texts, so a batch is worked through in slices of about this size.
 SLICE_BYTES = 2 << 20
+# A lookup widens each byte to an index, so it goes in steps that stay in the processor's cache.
+_LOOKUP_STEP = 1 << 13
 
 
 class Chunks(NamedTuple):
@@ -72,6 +74,18 @@ def split_words(texts: pa.Array) -> Chunks:
     return filled_chunks(pc.ascii_split_whitespace(texts))
 
 
+def cut_between(data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> Chunks:
+    """Cut texts, given as by `text_bytes`, between any two bytes for which the 256 by 256 table `is_cut` says so."""
+    is_start = np.zeros(len(data) + 1, bool)
+    for start in range(0, len(data) - 1, _LOOKUP_STEP):
+        part = data[start : start + _LOOKUP_STEP + 1]
+        is_start[start + 1 : start + len(part)] = is_cut.take(part[:-1].astype(np.uint16) << 8 | part[1:])
+    is_start[offsets] = True
+    starts = np.flatnonzero(is_start)
+    chunks = as_binary(data, starts).view(pa.string()).dictionary_encode()
+    return Chunks(chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(starts, offsets))
+
+
 def filled_chunks(lists: pa.Array) -> Chunks:
     """The non-empty strings of each list."""
     encoded = lists.flatten().dictionary_encode()

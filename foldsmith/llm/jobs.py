@@ -10,7 +10,7 @@ from foldsmith.llm.language import LanguageModel
 from foldsmith.llm.line_dedup import dedup_lines
 from foldsmith.llm.near_dedup import near_duplicates
 from foldsmith.llm.neighbours import nearest_neighbours
-from foldsmith.llm.packing import pack
+from foldsmith.llm.packing import assemble_sequences, pack
 from foldsmith.llm.pieces import encode_pieces
 from foldsmith.llm.quality import QualityModel
 from foldsmith.llm.shingles import Similarity
@@ -31,7 +31,7 @@ __all__ = [
     "shard_documents",
 ]
 
-WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
+WORD_TOKENIZER, END_ID, PAD_ID = "word_bpe_49k.json", 2, 0
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 64
 TOKEN_LIMIT = 2048
@@ -39,9 +39,15 @@ NEIGHBOURS, QUERY_EVERY = 5, 50
 MIN_QUALITY = 0.3
 
 
-def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 4,096 tokens: one row per piece, with its place, checksum and ids."""
-    return packed_pieces(read_input(spark, data_dir, "documents"))
+def pack_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens: one row per piece, with its place and a checksum of its ids.
+
+    With an `output_dir`, the padded sequences themselves are written there.
+    """
+    pieces = packed_pieces(read_input(spark, data_dir, "documents"))
+    if output_dir:
+        assemble_sequences(pieces, PAD_ID).write.parquet(output_dir)
+    return pieces.drop("ids")
 
 
 def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

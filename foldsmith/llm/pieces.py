@@ -64,16 +64,16 @@ class Codec:
     def __init__(self, source: bytes) -> None:
         self._model = model = PieceModel(source)
         self._normalize = sentencepiece.SentencePieceProcessor(model_proto=source).normalize
-        self._is_cut = ~model.joinable_bytes().ravel()
+        self._is_cut = ~model.joinable_bytes()
         segmenter = Segmenter(model)
-        self._cache = ChunkCache(lambda chunks: map(segmenter.encode, chunks))
+        self._cache = ChunkCache(lambda chunks: [segmenter.encode(chunk) for chunk in chunks])
         self._surfaces = pa.array(model.surfaces, pa.large_binary())
         self._after_space = {number for piece, number in model.ids.items() if piece.startswith(SPACE)}
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of texts that are not null. A run of unknown characters shares one unknown id."""
         normalized = pa.array([self._normalize(text) for text in texts.to_pylist()], pa.large_string())
-        ids, offsets = self._cache.encode(self._chunks(*arrays.text_bytes(normalized)))
+        ids, offsets = self._cache.encode(arrays.cut_between(*arrays.text_bytes(normalized), self._is_cut))
         is_unknown = ids == self._model.unknown_id
         repeats = np.setdiff1d(np.flatnonzero(is_unknown[1:] & is_unknown[:-1]) + 1, offsets)
         return np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets)
@@ -83,14 +83,6 @@ class Codec:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unknown_id)
         return pa.array([self._text(run) for run in np.split(ids, offsets[1:])[:-1]], pa.string())
 
-    def _chunks(self, data: np.ndarray, offsets: np.ndarray) -> arrays.Chunks:
-        is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = self._is_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_start[offsets] = True
-        starts = np.flatnonzero(is_start)
-        chunks = arrays.as_binary(data, starts).view(pa.string()).dictionary_encode()
-        return arrays.Chunks(chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(starts, offsets))
-
     def _text(self, ids: np.ndarray) -> str:
         written = arrays.text_bytes(self._surfaces.take(ids))[0][self._added_spaces(ids) :].tobytes()
         try:

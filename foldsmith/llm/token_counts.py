@@ -71,7 +71,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: CountCache) -> Da
 
 def content_digest(text: Column, tokenizer: Tokenizer) -> Column:
     """SHA-256 of a text. White space is normalised first, unless it could change this tokenizer's count."""
-    if tokenizer.is_wordwise:
+    if tokenizer.word_cutter:
         text = F.trim(F.regexp_replace(text, _IRREGULAR_SPACE, " "))
     return F.unhex(F.sha2(text, 256))
 

@@ -3,21 +3,22 @@
 import hashlib
 import json
 import os
-import struct
-from collections.abc import Callable, Iterable, Sequence
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from foldsmith.llm.arrays import Chunks, offsets_of, split_words, text_bytes
+from foldsmith.llm.arrays import Chunks, as_binary, cut_between, hash_strings, offsets_of, text_bytes
 from foldsmith.operators.lookup import require_small
 from foldsmith.session import per_worker
 
@@ -25,25 +26,20 @@ ID_TYPE = np.dtype("<u4")
 
 # The ids of several texts one after the other, and the offsets of the texts in them.
 Encoded = tuple[np.ndarray, np.ndarray]
-EncodeStrings = Callable[[list[str]], Iterable[Sequence[int]]]
+EncodeStrings = Callable[[list[str]], list[list[int]]]
 
 # Steps of a tokenizer file that neither look across white space nor let it reach the model.
-_WORDWISE_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
-_WORDWISE_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-]
+_LOWERCASE = {"type": "Lowercase"}
+_WORDWISE_NORMALIZERS = [_LOWERCASE, {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+_BY_CHARACTER_CLASS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_WORDWISE_SPLITTERS = [_BY_CHARACTER_CLASS, {"type": "Whitespace"}, {"type": "WhitespaceSplit"}]
+# These steps leave a run of these letters whole and unchanged.
+_PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -77,84 +73,143 @@ class Tokenizer:
         return hashlib.sha256(f"{library.__name__} {library.__version__}\n".encode() + self.source).hexdigest()
 
     @cached_property
-    def is_wordwise(self) -> bool:
-        """Whether a text's ids are known to be those of its words, whatever white space lies between them."""
+    def word_cutter(self) -> "WordCutter | None":
+        """How to cut texts into words, if a text's ids are known to be those of its words whatever space parts them."""
         if not self.is_json:
-            return False
+            return None
         settings = json.loads(self.source)
         normalizer, splitter = settings.get("normalizer"), settings.get("pre_tokenizer") or {}
         normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
         first_splitter, *later_splitters = splitter.get("pretokenizers") or [splitter]
-        return (
+        added = settings.get("added_tokens", [])
+        is_wordwise = (
             all(step in _WORDWISE_NORMALIZERS for step in normalizers)
             and first_splitter in _WORDWISE_SPLITTERS
-            and all(step["type"] == "ByteLevel" for step in later_splitters)
-            and all(token["content"].split() == [token["content"]] for token in settings.get("added_tokens", []))
+            and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later_splitters)
+            and all(token["content"].split() == [token["content"]] for token in added)
+            and not any(token["single_word"] or token["normalized"] or token["content"].isalpha() for token in added)
             and not settings["model"].get("dropout")
         )
+        specials = [token["content"].encode() for token in added]
+        cutter = WordCutter(specials, _LOWERCASE in normalizers, first_splitter == _BY_CHARACTER_CLASS)
+        return cutter if is_wordwise else None
 
     def on_executors(self, spark: SparkSession) -> Callable[[pa.Array], Encoded]:
-        """A function for tasks that encodes a slice of texts. A wordwise tokenizer sees each distinct word once."""
-        load = _load_json if self.is_json else _load_model
-        if self.is_wordwise:
-            cache = per_worker(spark, self.source, lambda source: ChunkCache(load(source)))
-            return lambda texts: cache().encode(split_words(texts))
-        library = per_worker(spark, self.source, load)
-
-        def encode_whole(texts: pa.Array) -> Encoded:
-            ids = library()(texts.to_pylist())
-            return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(np.fromiter(map(len, ids), np.int64))
-
-        return encode_whole
+        """A function for tasks that encodes a slice of texts. With a `word_cutter`, the library sees only new words."""
+        cutter = self.word_cutter
+        if cutter is None:
+            library = per_worker(spark, self.source, _json_encoder if self.is_json else _model_encoder)
+            return lambda texts: _concatenated(library()(texts.to_pylist()))
+        cache = per_worker(spark, self.source, lambda source: ChunkCache(_word_encoder(source)))
+        return lambda texts: cache().encode(cutter.cut(texts))
+
+
+class WordCutter:
+    """Cuts texts where a tokenizer would, and evens out what it ignores, so that few distinct chunks are left."""
+
+    def __init__(self, specials: Sequence[bytes], ignores_case: bool, splits_classes: bool) -> None:
+        self._specials, self._ignores_case = specials, ignores_case
+        space, letters, digits, marks = (
+            list(members.encode()) for members in (" ", string.ascii_letters, string.digits, string.punctuation)
+        )
+        self._is_cut = np.zeros((256, 256), bool)
+        self._is_cut[:, space] = True
+        if splits_classes:
+            self._is_cut[:, digits] = self._is_cut[np.ix_(letters + digits, marks)] = True
+        for special in specials:
+            for pair in pairwise(special):
+                self._is_cut[pair] = False
+
+    def cut(self, texts: pa.Array) -> Chunks:
+        """The chunks of a slice of texts."""
+        data, offsets = text_bytes(texts)
+        spaced = data.tobytes().translate(bytes.maketrans(b"\x09\x0a\x0b\x0c\x0d", b"     "))
+        data, lowered = np.frombuffer(spaced, np.uint8), bytearray(spaced).lower()
+        # Special tokens are found before the case is folded, and a letter is composed with a combining mark before
+        # it too. No such mark starts with a byte below 0xCC.
+        if self._ignores_case and not any(special.lower() in lowered for special in self._specials):
+            before_marks, folded = np.flatnonzero(data[1:] >= 0xCC), np.frombuffer(lowered, np.uint8)
+            folded[before_marks] = data[before_marks]
+            data = folded
+        return cut_between(data, offsets, self._is_cut)
 
 
 class ChunkCache:
-    """Encodes chunked texts, remembering the ids of the short chunks that it met most recently.
+    """Encodes chunked texts, remembering the ids of the chunks that it has met. At `capacity` bytes it starts afresh.
 
-    When `capacity` chunks are remembered, they become the older generation and the one before is forgotten.
+    Chunks are found by their sorted hashes and then compared, all on arrays, which is far cheaper than a dictionary.
     """
 
-    LONGEST_REMEMBERED = 48
-    CHUNKS_PER_CALL = 4096
+    CHUNKS_PER_CALL = 512
 
-    def __init__(self, encode_strings: EncodeStrings, capacity: int = 300_000) -> None:
+    def __init__(self, encode_strings: EncodeStrings, capacity: int = 64 << 20) -> None:
         self._encode_strings = encode_strings
         self._capacity = capacity
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, chunks: Chunks) -> Encoded:
         """The ids of each text: those of its chunks in order."""
-        distinct = pa.array(self._ids_of(chunks.distinct.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        data, offsets = text_bytes(distinct.take(chunks.codes))
+        if sum(part.nbytes for part in (self._chunks, self._ids, self._hashes, self._rows)) > self._capacity:
+            self._forget()
+        rows = self._rows_of(chunks.distinct)
+        data, offsets = text_bytes(self._ids.take(rows).cast(pa.large_binary()).take(chunks.codes))
         return data.view(ID_TYPE), offsets[chunks.offsets] // ID_TYPE.itemsize
 
-    def _ids_of(self, strings: list[str]) -> list[bytes]:
-        if len(self._recent) >= self._capacity:
-            self._older, self._recent = self._recent, {}
-        found = list(map(self._recent.get, strings))
-        absent = [place for place, ids in enumerate(found) if ids is None]
-        for place in absent:
-            found[place] = self._older.get(strings[place])
-        new = [place for place in absent if found[place] is None]
-        for start in range(0, len(new), self.CHUNKS_PER_CALL):
-            places = new[start : start + self.CHUNKS_PER_CALL]
-            for place, ids in zip(places, self._encode_strings([strings[place] for place in places]), strict=True):
-                found[place] = struct.pack(f"<{len(ids)}I", *ids)
-        short = (place for place in absent if len(strings[place]) <= self.LONGEST_REMEMBERED)
-        self._recent.update((strings[place], found[place]) for place in short)
-        return found
-
-
-def _load_json(source: bytes) -> EncodeStrings:
+    def _forget(self) -> None:
+        """Keep only the empty chunk, under the largest hash, where every search can end."""
+        self._chunks, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
+        hashes = hash_strings(distinct)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows = np.empty(len(order), np.int32)
+        rows[order] = self._rows[places]
+        is_new = pc.not_equal(self._chunks.take(rows), distinct).to_numpy(zero_copy_only=False)[order]
+        new, places = order[is_new], places[is_new]
+
+        rows[new] = len(self._chunks) + np.arange(len(new))
+        chunks, step = distinct.take(new), self.CHUNKS_PER_CALL
+        encoded = (self._encode_strings(chunks[start : start + step].to_pylist()) for start in range(0, len(new), step))
+        self._ids = pa.concat_arrays([self._ids, *(as_binary(*_concatenated(ids)) for ids in encoded)])
+        self._chunks = pa.concat_arrays([self._chunks, chunks])
+        self._hashes, self._rows = np.insert(self._hashes, places, hashes[new]), np.insert(self._rows, places, rows[new])
+        return rows
+
+
+def _concatenated(ids: list[list[int]]) -> Encoded:
+    return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(np.fromiter(map(len, ids), np.int64))
+
+
+def _load_json(source: bytes) -> tokenizers.Tokenizer:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     library = tokenizers.Tokenizer.from_buffer(source)
     library.no_truncation()
     library.no_padding()
+    return library
+
+
+def _json_encoder(source: bytes) -> EncodeStrings:
+    library = _load_json(source)
     return lambda strings: [encoded.ids for encoded in library.encode_batch_fast(strings, add_special_tokens=False)]
 
 
-def _load_model(source: bytes) -> EncodeStrings:
+def _word_encoder(source: bytes) -> EncodeStrings:
+    """For the chunks of a `WordCutter`. A plain word goes straight to the library's model, at a third of the cost."""
+    library = _load_json(source)
+    tokenize = library.model.tokenize
+    spelling = {ord(letter): library.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in _PLAIN_LETTERS}
+
+    def encode(word: str) -> list[int]:
+        if word and not word.strip(_PLAIN_LETTERS):
+            return [token.id for token in tokenize(word if word.isascii() else word.translate(spelling))]
+        return library.encode(word, add_special_tokens=False).ids
+
+    return lambda chunks: [encode(chunk.lstrip(" ")) for chunk in chunks]
+
+
+def _model_encoder(source: bytes) -> EncodeStrings:
     library = sentencepiece.SentencePieceProcessor(model_proto=source)
     return lambda strings: library.encode(strings, num_threads=1)
