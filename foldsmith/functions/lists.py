@@ -10,6 +10,7 @@ from foldsmith.functions.text import matches
 _SPACE = r"[ \t\r\n]*+"
 _INTEGER = r"-?+(?:0|[1-9][0-9]*+)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_BIGINT_DIGITS = 19
 
 # Models read long texts in windows of this many tokens, each starting four fifths of a window after the last.
 WINDOW_LENGTH = 128
@@ -24,10 +25,12 @@ def parse_integers(text: Column) -> Column:
 def parse_truncated(text: Column) -> Column:
     """A JSON array of numbers as `array<bigint>`, each truncated; null for any other text or a value out of range.
 
-    Fractions and exponents go through decimals, since a double would round some of them up to the next integer.
+    The digits are cut as text: a double or a decimal would round some fractions up, and could take minutes to expand
+    a huge exponent.
     """
-    whole = F.from_json(text, "array<decimal(38,19)>").try_cast("array<bigint>")
-    in_range = once(lambda values: F.when(~F.exists(values, F.isnull), values), whole)
+    entries = F.split(F.regexp_replace(text, r"[\[\] \t\r\n]|\.[0-9]++(?![eE])", ""), ",")
+    whole = F.transform(entries, lambda entry: F.when(F.lower(entry).contains("e"), _shift_point(entry)).otherwise(entry))
+    in_range = once(lambda values: F.when(~F.exists(values, F.isnull), values), whole.try_cast("array<bigint>"))
     return F.coalesce(parse_integers(text), F.when(_is_array_of(text, _NUMBER), in_range))
 
 
@@ -90,6 +93,20 @@ def windows(items: Column, length: int = WINDOW_LENGTH, stride: int = WINDOW_STR
     return once(cut, items)
 
 
+def _shift_point(number: Column) -> Column:
+    """The whole part of a number with an exponent, as text. One of more than 19 digits is cut to 20, and so stays too large."""
+
+    def whole_part(mantissa: Column, exponent: Column) -> Column:
+        digits = F.translate(mantissa, "-.", "")
+        significant = F.ltrim(digits, F.lit("0"))
+        before_point = F.length(F.ltrim(F.substring_index(mantissa, ".", 1), F.lit("-")))
+        places = before_point - F.length(digits) + F.length(significant) + exponent.cast("double")
+        kept = F.rpad(significant, F.least(F.greatest(places, F.lit(0)), F.lit(_BIGINT_DIGITS + 1)).cast("int"), "0")
+        return F.concat(F.when(mantissa.startswith("-"), "-0").otherwise("0"), kept)
+
+    return once(whole_part, *[F.substring_index(F.lower(number), "e", side) for side in (1, -1)])
+
+
 def _is_array_of(text: Column, entry: str) -> Column:
     """Spark's JSON reader also takes nulls, quoted numbers and trailing text, so the form is checked first."""
     return matches(text, rf"{_SPACE}\[{_SPACE}(?:{entry}{_SPACE}(?:,{_SPACE}{entry}{_SPACE})*+)?+\]{_SPACE}")

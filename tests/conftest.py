@@ -14,7 +14,13 @@ from tests.support import AS_IF_LARGE, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    session = build_session("local[*]", {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        # The tests run thousands of small, similar queries, whose cost is mostly compiling and fresh memory.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=512m",
+    })
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

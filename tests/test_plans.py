@@ -16,7 +16,7 @@ JOBS = find_jobs()
 def plans_of(spark, odd_dir, monkeypatch):
     """The plans of a job's result and of every table that it writes on the way, without automatic broadcasts."""
     plans, write_table = [], folders.write_table
-    monkeypatch.setattr(folders, "write_table", lambda df, path: plans.append(plan_of(df)) or write_table(df, path))
+    monkeypatch.setattr(folders, "write_table", lambda df, *rest: plans.append(plan_of(df)) or write_table(df, *rest))
 
     def run(name):
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -66,7 +66,7 @@ def test_no_window_spans_a_whole_group_and_no_join_pairs_all_rows(plans_of, name
 
 @pytest.mark.parametrize(
     ("name", "parses"),
-    [("user_tag_events", 3), ("user_time_stats", 3), ("user_recent_tags", 3), ("tag_list_length_density", 1)],
+    [("user_tag_events", 2), ("user_time_stats", 2), ("user_recent_tags", 2), ("tag_list_length_density", 1)],
 )
 def test_lists_are_parsed_once(plans_of, name, parses):
     assert plans_of(name)[-1].count("from_json(") == parses
