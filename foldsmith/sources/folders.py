@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,33 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession), compression)
 
 
+class RollingTable:
+    """The latest version of an intermediate table. Each new version, and leaving the `with` block, frees the last."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._path: str | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._move_to(None)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Like `materialize`. The new version may be computed from the last, which cannot be read afterwards."""
+        path = scratch_path(self._spark)
+        written = write_table(df, path)
+        self._move_to(path)
+        return written
+
+    def _move_to(self, path: str | None) -> None:
+        if self._path:
+            system, location = _locate(self._spark, self._path)
+            system.delete(location.getParent(), True)
+        self._path = path
+
+
 def write_table(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write `df` as Parquet to a path that must not exist yet, and return the written table."""
     df.write.parquet(path, compression=compression)
@@ -76,12 +104,34 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
         write_text(spark, f"{folder}/_SUCCESS", "")
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that must not exist yet."""
+    system, location = _locate(spark, target)
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
+def ship_file(spark: SparkSession, path: str) -> str:
+    """Have Spark copy a file to every executor, and return the name, unlike any other, to ask `SparkFiles` for."""
+    copy = new_path(scratch_path(spark), "file")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    hadoop.FileUtil.copy(*_locate(spark, path), *_locate(spark, copy), False, spark._jsc.hadoopConfiguration())
+    system, location = _locate(spark, copy)
+    spark.sparkContext.addFile(system.makeQualified(location).toString())
+    return location.getName()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file that must not exist yet."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -50,6 +50,13 @@ class JobFolder:
         """Write a folder of CSV files, each with a header."""
         csv_files.write_csv(df, self.path(name), partition_by=partition_by)
 
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Have `write` make an output under another name, which becomes `name` when it is whole; skipped if that exists."""
+        if name not in folders.list_names(self.spark, self.root):
+            draft = folders.new_path(self.root, f"_{name}")
+            write(draft.rpartition("/")[2])
+            folders.rename(self.spark, draft, self.path(name))
+
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and keep them as `<name>.json`."""
         log.info("%s: %s", name, figures)

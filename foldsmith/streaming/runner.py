@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from foldsmith.session import session_settings
 from foldsmith.sources.outputs import JobFolder
 from foldsmith.sources.stored_table import StoredTable
 
@@ -28,17 +29,12 @@ def run_batches(
 
     With `large_state`, state is kept on disk rather than on the heap, unless the session has made its own choice.
     """
-    settings = stream.sparkSession.conf
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    unset = [name for name in _LARGE_STATE_SETTINGS if large_state and settings.get(name, None) is None]
-    for name in unset:
-        settings.set(name, _LARGE_STATE_SETTINGS[name])
-    try:
-        # A query takes a copy of the session's settings when it starts.
+    unset = {name: value for name, value in _LARGE_STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    # A query takes a copy of the session's settings when it starts.
+    with session_settings(spark, unset if large_state else {}):
         query = writer.start(checkpointLocation=output.path("checkpoint"))
-    finally:
-        for name in unset:
-            settings.unset(name)
     try:
         query.awaitTermination()
     finally:

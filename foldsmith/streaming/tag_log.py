@@ -3,15 +3,19 @@
 Events arrive days late and are delivered again at any time, and none may be dropped, so there is no watermark.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from foldsmith.operators.time_stats import time_moments
 from foldsmith.plans.users.history import RECENT_TAGS, timed_events
 from foldsmith.sources.outputs import JobFolder
 from foldsmith.sources.stored_table import StoredTable
 from foldsmith.sources.tables import stream_table
-from foldsmith.streaming.runner import keep_current, run_batches
+from foldsmith.streaming.runner import keep_current
 
 __all__ = ["stream_user_time_stats", "stream_recent_tags"]
 
@@ -19,7 +23,9 @@ _TIME_STATS = (
     "pid bigint, time_count bigint, distinct_times bigint, time_min bigint, time_max bigint, "
     "time_mean double, time_var double"
 )
-_RECENT_EVENTS = "pid bigint, events array<struct<event_ms: bigint, event_id: bigint, tagid: bigint>>"
+_RECENT_TAGS = "pid bigint, recent_tags array<bigint>, last_ms bigint"
+# An event's fields in the order in which events are sorted; the state holds a list of each.
+_EVENT = ["event_ms", "event_id", "tagid"]
 
 
 def stream_user_time_stats(
@@ -47,27 +53,34 @@ def stream_user_time_stats(
 def stream_recent_tags(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Each user's ten most recent tags by event time, latest first, kept in the table `recent_events`.
+    """Each user's ten most recent tags by event time, latest first, kept in the table `recent_tags`.
 
-    The stored ten events are all the state there is: a copy of one of them is recognised, and a copy of an older
-    one loses again.
+    Those ten events are all the state there is: a copy of one of them is recognised, and a copy of an older one loses
+    again. A micro-batch touches only the users in it, and commits only those whose ten have changed.
     """
+    events = stream_table(spark, data_dir, "tag_log", files_per_batch).select("pid", *_EVENT).dropna()
+    state = ", ".join(f"{name} array<bigint>" for name in _EVENT)
+    changed = events.mapInPandas(_latest_per_batch, events.schema).groupBy("pid").applyInPandasWithState(
+        _update_recent, _RECENT_TAGS, state, "update", GroupStateTimeout.NoTimeout
+    )
     output = JobFolder.open(spark, output_dir, "stream_recent_tags")
-    table = StoredTable(spark, output.path("recent_events"), _RECENT_EVENTS, ["pid"])
+    table = StoredTable(spark, output.path("recent_tags"), _RECENT_TAGS, ["pid"])
+    keep_current(changed, output, table, large_state=True)
+    return table.read()
 
-    def merge(arrived: DataFrame, number: int) -> None:
-        stored = table.read(keys=arrived.select("pid").distinct()).select("pid", F.inline("events"))
-        table.commit(number, _latest_events(arrived.unionByName(stored)))
 
-    events = stream_table(spark, data_dir, "tag_log", files_per_batch).select("pid", "event_ms", "event_id", "tagid")
-    run_batches(events.dropna(), output, merge)
-    latest = F.col("events")[0]["event_ms"]
-    return table.read().select("pid", F.col("events.tagid").alias("recent_tags"), latest.alias("last_ms"))
+def _latest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep ten events per user before the shuffle by user, so that a busy account sends few rows."""
+    for events in batches:
+        yield events.drop_duplicates().sort_values(_EVENT).groupby("pid").tail(RECENT_TAGS)
 
 
-def _latest_events(events: DataFrame) -> DataFrame:
-    """Each task keeps ten events per user before the shuffle by user, so a busy account sends few rows."""
-    rank = F.row_number().over(Window.partitionBy("pid").orderBy(F.desc("event_ms"), F.desc("event_id")))
-    latest = events.distinct().withColumn("rank", rank).where(F.col("rank") <= RECENT_TAGS)
-    gathered = F.collect_list(F.struct("event_ms", "event_id", "tagid"))
-    return latest.groupBy("pid").agg(F.sort_array(gathered, asc=False).alias("events"))
+def _update_recent(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = latest = list(zip(*state.get)) if state.exists else []
+    for events in batches:
+        arrived = zip(*(events[name].tolist() for name in _EVENT))
+        latest = sorted({*latest, *arrived}, reverse=True)[:RECENT_TAGS]
+    if latest != before:
+        times, ids, tags = map(list, zip(*latest))
+        state.update((times, ids, tags))
+        yield pd.DataFrame({"pid": key, "recent_tags": [tags], "last_ms": times[:1]})

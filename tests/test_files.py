@@ -12,20 +12,13 @@ from foldsmith.plans.scores.reports import pool_report_scores, publish_report_pr
 from foldsmith.plans.scores.users import publish_user_predictions
 from foldsmith.plans.users.deliveries import load_user_files, merge_user_uploads
 from foldsmith.plans.users.tags import export_tag_corpus
+from foldsmith.session import session_settings
 from foldsmith.sources import csv_files, folders
 from foldsmith.sources.outputs import JobFolder
 from foldsmith.sources.stored_table import StoredTable
 from foldsmith.specifications import specification
 from tests.odd_tables import ODD_TABLES
-from tests.support import (
-    assert_same_table,
-    read_csv_folder,
-    read_report,
-    rows_of,
-    run_sql,
-    session_settings,
-    write_tables,
-)
+from tests.support import assert_same_table, plan_of, read_csv_folder, read_report, rows_of, run_sql, write_tables
 
 
 def as_text(df):
@@ -74,6 +67,14 @@ def test_merging_in_any_order_or_twice_gives_the_same_users(spark, odd_dir, tmp_
     assert [row[0] for row in rows_of(quarantine)] == [3, 6, 7, 8, 9, 10, 11]
 
 
+def test_a_rerun_without_new_uploads_commits_nothing_and_reading_sorts_nothing(spark, odd_dir, tmp_path):
+    merge_user_uploads(spark, odd_dir, str(tmp_path))
+    commits = sorted(tmp_path.glob("*/*"))
+    merged = merge_user_uploads(spark, odd_dir, str(tmp_path))
+    assert sorted(tmp_path.glob("*/*")) == commits
+    assert "Aggregate" not in plan_of(merged)
+
+
 def test_corpus_files_hold_the_returned_rows(spark, odd_dir, tmp_path):
     corpus = export_tag_corpus(spark, odd_dir, str(tmp_path))
     assert_csv(tmp_path / "train_corpus", corpus.where("label IS NOT NULL"))
@@ -126,6 +127,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     assert stored.inputFiles() and all(str(tmp_path) in path for path in stored.inputFiles())
 
 
+def test_a_rolling_table_keeps_only_its_latest_version(spark):
+    with folders.RollingTable(spark) as table:
+        first = table.replace(spark.range(3))
+        second = table.replace(first.selectExpr("id + 1 AS id"))
+        places = [Path(version.inputFiles()[0].removeprefix("file:")).parents[1] for version in (first, second)]
+        assert rows_of(second) == [(1,), (2,), (3,)] and [place.exists() for place in places] == [False, True]
+    assert not places[1].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

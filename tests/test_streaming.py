@@ -59,6 +59,18 @@ def test_shuffled_files_and_stops_do_not_change_the_result(spark, odd_dir, tmp_p
     assert_same_table(run(), expected)
 
 
+def test_a_micro_batch_of_recent_tags_commits_only_the_users_that_it_changes(spark, tmp_path, monkeypatch):
+    deliveries = [[(1, 7, 70, 1_000, None), (2, 8, 80, 1_000, None)], [(1, 7, 70, 1_000, None), (3, 8, 81, 500, None)]]
+    reads, read = [], StoredTable.read
+    monkeypatch.setattr(StoredTable, "read", lambda table: reads.append(table) or read(table))
+    for number, events in enumerate(deliveries):
+        write_rows(tmp_path / "tag_log.parquet" / f"{number}.parquet", "tag_log", events)
+        stream_recent_tags(spark, str(tmp_path), str(tmp_path / "output"))
+    latest = spark.read.parquet(str(max((tmp_path / "output" / "recent_tags").iterdir())))
+    assert [row[:3] for row in latest.collect()] == [(8, [80, 81], 1_000)]
+    assert len(reads) == len(deliveries)
+
+
 def test_bad_records_are_quarantined(spark, odd_dir, tmp_path):
     stream_report_scoring(spark, odd_dir, str(tmp_path))
     expected = run_sql(f"""
