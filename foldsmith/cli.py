@@ -3,17 +3,22 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from foldsmith import plans, streaming
 from foldsmith.session import build_session
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def find_jobs() -> dict[str, Job]:
     """All jobs by name. A module lists its jobs in `__all__`."""
     jobs = {}
     for package in (plans, streaming):
@@ -23,14 +28,17 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job named on the command line; without one, list them all."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = argparse.ArgumentParser(prog="foldsmith", description="Run one job. Without arguments, list them all.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="job")
     parser.add_argument("data_dir", nargs="?", help="the folder that holds the input tables")
     parser.add_argument("--output-dir", help="where a job that writes files, models or reports puts them")
     parser.add_argument("--result", help="write the returned table to this new Parquet folder instead of showing it")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, or one of its settings"
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
 
@@ -43,12 +51,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("the data folder is missing")
     if options.output_dir and "output_dir" not in inspect.signature(job).parameters:
         parser.error(f"{options.job} writes no files of its own; use --result to keep its table")
+    try:
+        parameters = job_parameters(job, options.set)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldsmith").setLevel(logging.INFO)
     outputs = {"output_dir": options.output_dir} if options.output_dir else {}
-    result = job(build_session(options.master), options.data_dir, **outputs)
+    result = job(build_session(options.master), options.data_dir, **outputs, **parameters)
     if options.result:
         result.write.parquet(options.result)
     else:
         result.show()
+
+
+def job_parameters(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
+    """Keyword arguments for a job from texts like `patience=20`. A value is JSON, or else a plain string."""
+    optional = list(inspect.signature(job).parameters.values())[2:]
+    defaults, chosen = {parameter.name: parameter.default for parameter in optional}, {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        try:
+            value = json.loads(text)
+        except ValueError:
+            value = text
+        settings = (defaults | chosen).get("settings")
+        if name in defaults:
+            chosen[name] = value
+        elif hasattr(settings, name):
+            chosen["settings"] = replace(settings, **{name: value})
+        else:
+            raise ValueError(f"{job.__name__} has no parameter or setting called {name}")
+    return chosen

@@ -1,10 +1,12 @@
 """Applying a neural text model that was trained elsewhere."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -15,7 +17,8 @@ from pyspark.sql.types import ArrayType, DoubleType
 from foldsmith.functions.lists import WINDOW_LENGTH, windows
 from foldsmith.functions.text import plain_tokens
 from foldsmith.operators.lookup import lookup, store
-from foldsmith.session import shuffle_partitions
+from foldsmith.session import per_worker, shuffle_partitions
+from foldsmith.sources.folders import ship_file
 
 Predict = Callable[[Sequence[str]], np.ndarray]
 
@@ -24,28 +27,44 @@ Predict = Callable[[Sequence[str]], np.ndarray]
 class TextModel:
     """A model that gives one row of numbers per text: a sentence vector, or one output per class.
 
-    `load` runs once in each Python worker and returns the function that predicts for a batch of texts. The model
-    never sees more than `window` tokens at once, counting each character outside ASCII words as one.
+    `cut` turns a text into the overlapping windows that cover it, each a string that fits the model. `load` runs once
+    in each Python worker and returns the function that predicts for a batch of such windows.
     """
 
     load: Callable[[], Predict]
-    window: int = WINDOW_LENGTH
+    cut: Callable[[Column], Column]
     batch_size: int = 64
 
+    @classmethod
+    def from_function(cls, load: Callable[[], Predict], window: int = WINDOW_LENGTH) -> Self:
+        """A model that reads plain text: `window` tokens at most, counting each character outside ASCII words as one."""
+
+        def cut(text: Column) -> Column:
+            stretches = windows(plain_tokens(text), window, stride=max(window * 4 // 5, 1))
+            return F.transform(stretches, lambda tokens: F.array_join(tokens, ""))
+
+        return cls(load, cut)
+
     @classmethod
     def from_onnx(cls, spark: SparkSession, model_file: str, tokenizer_file: str, window: int = WINDOW_LENGTH) -> Self:
-        """An ONNX graph with its `tokenizers` JSON file. Spark copies both files to the executors.
+        """An ONNX graph with its `tokenizers` JSON file, on any file system that Spark reads.
 
-        The graph may take `input_ids`, `attention_mask` and `token_type_ids`. If its first output has one row per
-        token, those rows are averaged.
+        The model's own tokenizer cuts the windows, so none has more than `window` ids, special ones included. The graph
+        may take `input_ids`, `attention_mask` and `token_type_ids`. If its first output has one row per token, those
+        rows are averaged.
         """
-        for path in (model_file, tokenizer_file):
-            spark.sparkContext.addFile(path)
-        names = [path.rsplit("/", 1)[-1] for path in (model_file, tokenizer_file)]
-        return cls(lambda: _load_onnx(*map(SparkFiles.get, names)), window)
+        graph, vocabulary = ship_file(spark, model_file), ship_file(spark, tokenizer_file)
+        tokenizer = per_worker(spark, vocabulary, lambda name: _load_tokenizer(name, window))
+
+        @F.arrow_udf("array<string>")
+        def cut(texts: pa.Array) -> pa.Array:
+            encoded = (tokenizer()[0].encode(text) for text in texts.to_pylist())
+            return pa.array([[json.dumps(part.ids) for part in (first, *first.overflowing)] for first in encoded])
+
+        return cls(lambda: _load_graph(graph, pad_id=tokenizer()[1]), cut)
 
     def apply(self, df: DataFrame, **texts: Column) -> DataFrame:
-        """Add the model's outputs for each named text as an array, averaged over overlapping windows that cover it.
+        """Add the model's outputs for each named text as an array, averaged over the text's windows.
 
         Inference costs far more than a shuffle, so each distinct text is run once, in whichever column it stands.
         """
@@ -60,9 +79,8 @@ class TextModel:
     def _outputs(self, texts: DataFrame, keys: list[str]) -> DataFrame:
         """The windows are dealt out evenly, so that a very long text does not hold up one task."""
         spark = texts.sparkSession
-        cut = windows(plain_tokens(F.col("text")), self.window, stride=max(self.window * 4 // 5, 1))
-        pieces = texts.select(*keys, F.posexplode(cut).alias("window_no", "tokens"))
-        pieces = pieces.select(*keys, "window_no", F.array_join("tokens", "").alias("piece"))
+        pieces = texts.withColumn("_windows", self.cut(F.col("text")))
+        pieces = pieces.select(*keys, F.posexplode_outer("_windows").alias("window_no", "piece"))
         tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
         predict = predict_batch_udf(self.load, return_type=ArrayType(DoubleType()), batch_size=self.batch_size)
@@ -71,27 +89,35 @@ class TextModel:
         return outputs.groupBy(*keys).agg(averaged.alias("_outputs"))
 
 
-def _load_onnx(model_file: str, tokenizer_file: str) -> Predict:
-    # Both libraries are optional, and only executors need them.
-    import onnxruntime
+def _load_tokenizer(name: str, window: int) -> tuple:
+    """A shipped tokenizer that hands on what overflows a window in further ones, and the id that it pads with."""
+    # This library and onnxruntime are optional, and only executors need them.
     import tokenizers
 
+    tokenizer = tokenizers.Tokenizer.from_file(SparkFiles.get(name))
+    pad_id = (tokenizer.padding or {}).get("pad_id", 0)
+    tokenizer.no_padding()
+    tokenizer.enable_truncation(window, stride=(window - tokenizer.num_special_tokens_to_add(False)) // 5)
+    return tokenizer, pad_id
+
+
+def _load_graph(name: str, pad_id: int) -> Predict:
+    import onnxruntime
+
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(model_file, options)
-    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    if tokenizer.padding is None:
-        tokenizer.enable_padding()
-    fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-
-    def predict(texts: Sequence[str]) -> np.ndarray:
-        encoded = tokenizer.encode_batch(list(texts))
-        inputs = {name: np.array([getattr(each, part) for each in encoded], np.int64) for name, part in fields.items()}
-        outputs = session.run(None, {each.name: inputs[each.name] for each in session.get_inputs()})[0]
+    session = onnxruntime.InferenceSession(SparkFiles.get(name), options)
+
+    def predict(pieces: Sequence[str]) -> np.ndarray:
+        rows = [json.loads(piece) for piece in pieces]
+        lengths = np.array([len(row) for row in rows])
+        mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
+        ids = np.full(mask.shape, pad_id, np.int64)
+        ids[mask] = [number for row in rows for number in row]
+        inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+        outputs = session.run(None, {each.name: inputs[each.name] for each in session.get_inputs()})[0].astype(np.float64)
         if outputs.ndim == 3:
-            mask = inputs["attention_mask"][:, :, None]
-            outputs = (outputs * mask).sum(axis=1) / np.maximum(mask.sum(axis=1), 1)
-        return outputs.astype(np.float64)
+            outputs = (outputs * mask[:, :, None]).sum(axis=1) / np.maximum(lengths, 1)[:, None]
+        return outputs
 
     return predict

@@ -1,10 +1,39 @@
-"""Running a caller's pretrained text model over the reports and their standards."""
+"""Running a caller's pretrained text models over the reports and their standards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.functions.lists import WINDOW_LENGTH
 from foldsmith.functions.vectors import cosine_similarity
 from foldsmith.models.pretrained import TextModel
+from foldsmith.sources.tables import read_table
+
+__all__ = ["apply_pretrained_models"]
+
+
+def apply_pretrained_models(
+    spark: SparkSession,
+    data_dir: str,
+    encoder_dir: str | None = None,
+    classifier_dir: str | None = None,
+    window: int = WINDOW_LENGTH,
+) -> DataFrame:
+    """Each report's vectors and cosine under your sentence encoder, its score under your classifier, or both.
+
+    Each folder holds `model.onnx` and `tokenizer.json`; `window` is the most ids that the models take at once.
+    """
+    if not (encoder_dir or classifier_dir):
+        raise ValueError("name an encoder_dir, a classifier_dir or both")
+
+    def load(folder: str) -> TextModel:
+        return TextModel.from_onnx(spark, f"{folder}/model.onnx", f"{folder}/tokenizer.json", window)
+
+    reports = read_table(spark, data_dir, "hazard_reports").select("id", "level_4", "content")
+    if encoder_dir:
+        reports = embed_reports(reports, load(encoder_dir))
+    if classifier_dir:
+        reports = score_reports(reports, load(classifier_dir))
+    return reports.drop("level_4", "content")
 
 
 def embed_reports(reports: DataFrame, encoder: TextModel) -> DataFrame:

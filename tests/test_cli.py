@@ -5,7 +5,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from foldsmith.cli import find_jobs, main
+from foldsmith.cli import find_jobs, job_parameters, main
 
 
 def test_all_jobs_are_listed_and_documented(capsys):
@@ -22,6 +22,13 @@ def test_a_job_writes_its_files_and_its_result(spark, odd_dir, tmp_path):
     assert sorted(path.name for path in (tmp_path / "files").iterdir()) == ["test_corpus", "train_corpus"]
 
 
+def test_parameters_and_settings_can_be_set():
+    chosen = job_parameters(find_jobs()["score_new_users"], ["patience=7", "model_dir=/models/a=b", "metric=auc"])
+    assert (chosen["model_dir"], chosen["settings"].patience, chosen["settings"].metric) == ("/models/a=b", 7, "auc")
+    with pytest.raises(ValueError, match="misspelt"):
+        job_parameters(find_jobs()["score_new_users"], ["misspelt=1"])
+
+
 @pytest.mark.parametrize(
     "arguments", [["unknown", "data"], ["label_balance"], ["label_balance", "data", "--output-dir", "x"]]
 )

@@ -1,17 +1,19 @@
 """A caller's model is applied to whole texts, whether it is a Python function or an ONNX graph."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from foldsmith.models.pretrained import TextModel
-from foldsmith.plans.reports.inference import embed_reports, score_reports
-from tests.support import rows_of
+from foldsmith.plans.reports.inference import apply_pretrained_models, embed_reports, score_reports
+from tests.support import rows_of, write_tables
 
 
 def counting_model(window):
     """Gives each window's length and how often it holds '坏'."""
-    return TextModel(lambda: lambda texts: np.array([[len(each), each.count("坏")] for each in texts], float), window)
+    return TextModel.from_function(lambda: lambda texts: np.array([[len(t), t.count("坏")] for t in texts], float), window)
 
 
 @pytest.fixture
@@ -73,3 +75,31 @@ def test_onnx_token_vectors_are_averaged_without_the_padding(spark, reports, tmp
     model = TextModel.from_onnx(spark, str(tmp_path / "model.onnx"), str(tmp_path / "tokenizer.json"))
     found = model.apply(reports, vec=F.col("content")).select("id", "vec")
     assert rows_of(found) == [(1, [0, 6]), (2, [0, 6]), (3, [0, 0]), (4, [5, 1])]
+
+
+@pytest.fixture
+def subword_models(tmp_path):
+    """Two models under equal file names, whose tokenizer cuts a word into its letters and adds a start mark."""
+    pytest.importorskip("onnxruntime")
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.BPE({"[CLS]": 0, "a": 1, "b": 2}, []))
+    tokenizer.post_processor = tokenizers.processors.TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 0)])
+    for name, table in (("encoder", [[0, 0], [4, 0], [0, 4]]), ("classifier", [[0], [0], [8]])):
+        (tmp_path / name).mkdir()
+        tokenizer.save(str(tmp_path / name / "tokenizer.json"))
+        (tmp_path / name / "model.onnx").write_bytes(embedding_graph(np.array(table, np.float32)))
+    return str(tmp_path / "encoder"), str(tmp_path / "classifier")
+
+
+def test_the_job_runs_two_models_with_equal_file_names(spark, subword_models, tmp_path):
+    data_dir = write_tables(tmp_path / "data", hazard_reports=[(1, None, None, None, "aaa", "abb", None)])
+    found = apply_pretrained_models(spark, data_dir, *subword_models)
+    assert rows_of(found) == [(1, [3, 0], [1, 2], pytest.approx(5**-0.5), 4)]
+
+
+def test_the_windows_of_a_long_word_fit_the_model_and_cover_it(spark, subword_models):
+    folder = subword_models[0]
+    model = TextModel.from_onnx(spark, f"{folder}/model.onnx", f"{folder}/tokenizer.json", window=11)
+    cut = [json.loads(ids) for ids in spark.range(1).select(model.cut(F.lit("a" * 500 + "b"))).first()[0]]
+    assert all(len(ids) <= 11 and ids[0] == 0 for ids in cut)
+    assert cut[0][1:3] + [number for ids in cut for number in ids[3:]] == [1] * 500 + [2]
