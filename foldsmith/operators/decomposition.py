@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.operators.batches import as_lists, as_matrix, map_vectors, row_product, sum_batches
-from foldsmith.sources.folders import materialize
 
 # Eigenvalues below this share of the largest are rounding noise: they lie beyond the matrix's rank.
 _RANK_TOLERANCE = 1e-12
@@ -81,14 +80,14 @@ def moments(df: DataFrame, widths: Mapping[str, int]) -> dict[str, Moments]:
 def sparse_truncated_svd(
     df: DataFrame, entries: Column, width: int, components: int, *, tolerance: float = 0.002, seed: int = 0
 ) -> Projection:
-    """The leading right singular directions of the rows given by `entries`, structs with `index` and `weight`.
+    """The leading right singular directions of a stored table's rows `entries`, structs with `index` and `weight`.
 
     This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass over the rows refines three
     times as many directions as are wanted, until the energy that they capture grows by less than `tolerance`.
     That takes a handful of passes, where the Lanczos method behind MLlib's SVD takes one per vector product.
     """
     basis = np.random.default_rng(seed).standard_normal((width, min(3 * components, width)))
-    matrix = materialize(df.select(F.transform(entries, _index_and_weight).alias("entries")))
+    matrix = df.select(entries)
     captured = 0.0
     while True:
         basis = np.linalg.qr(basis).Q
@@ -100,10 +99,6 @@ def sparse_truncated_svd(
             return Projection(_exactly(_with_fixed_signs(directions), components))
 
 
-def _index_and_weight(entry: Column) -> Column:
-    return F.struct(entry["index"].alias("index"), entry["weight"].alias("weight"))
-
-
 def _gram_product(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
     """`A'A basis`, without ever forming `A'A`."""
 

@@ -6,6 +6,7 @@ by a category, since one gender or one city may hold a large part of all rows.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,11 @@ class Encoding:
     entries: Measured
     suffixes: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def statistics(self) -> list[str]:
+        """The names of the statistics in `entries`."""
+        return [name for name in self.entries.table.columns if name not in (*_ENTRY, "n_rows")]
+
     def renamed(self, **suffixes: str) -> Self:
         """The same encoding, with other names for some statistics in its output."""
         return replace(self, suffixes=suffixes)
@@ -49,18 +55,31 @@ class Encoding:
 
 
 def apply_encodings(df: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
-    """Apply several encodings. Each join adds one struct, and the rows are widened only once, at the end."""
-    packed, outputs = df, []
-    lookups = [(encoding, name) for encoding in encodings for name in encoding.categories]
-    for number, (encoding, name) in enumerate(lookups, start=1):
-        statistics = [column for column in encoding.entries.table.columns if column not in (*_ENTRY, "n_rows")]
-        columns = [F.col("category").alias("_category"), "n_rows", F.struct(*statistics).alias(f"_found_{number}")]
-        entries = encoding.entries.part(F.col("column_name") == name, columns)
+    """Apply several encodings. Each join adds one struct, and the rows are widened only once, at the end.
+
+    Encodings whose categories all belong to the first one, and were fitted on the same rows, share its lookups.
+    """
+    first, *others = encodings
+    riders = [encoding for encoding in others if encoding.categories.keys() <= first.categories.keys()]
+    if riders:
+        tables = [first.entries.table, *[rider.entries.table.drop("n_rows") for rider in riders]]
+        first = replace(first, entries=store(reduce(lambda left, right: left.join(right, _ENTRY, "left"), tables)))
+    sources = {name: encoding for encoding in [*others, first] for name in encoding.categories}
+
+    packed = df
+    for number, (name, encoding) in enumerate(sources.items(), start=1):
+        found = F.struct(*encoding.statistics).alias(f"_found_{name}")
+        entries = encoding.entries.part(F.col("column_name") == name, [F.col("category").alias("_category"), "n_rows", found])
         category = encoding.categories[name]
         if number % _JOINS_PER_METHOD == 0:
             category = once(lambda value: value, category)
         packed = lookup(packed.withColumn("_category", category), entries, ["_category"], frequency="n_rows")
-        outputs += [f"_found_{number}.`{each}` AS `{name}_{encoding.suffixes.get(each, each)}`" for each in statistics]
+    outputs = [
+        f"`_found_{name}`.`{each}` AS `{name}_{encoding.suffixes.get(each, each)}`"
+        for encoding in encodings
+        for name in encoding.categories
+        for each in encoding.statistics
+    ]
     return packed.selectExpr(*[f"`{column}`" for column in df.columns], *outputs)
 
 

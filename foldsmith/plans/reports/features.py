@@ -11,7 +11,12 @@ from foldsmith.operators.encoders import target_encoding
 from foldsmith.operators.segmentation import Lexicon
 from foldsmith.operators.tfidf import TfIdf, terms_of
 from foldsmith.plans.reports.inputs import read_lexicon, read_reports
-from foldsmith.plans.reports.keywords import keywords_by_label, with_flag_components, with_word_list_features
+from foldsmith.plans.reports.keywords import (
+    fit_flag_components,
+    keywords_by_label,
+    with_keyword_flags,
+    with_word_list_features,
+)
 from foldsmith.plans.reports.words import tokenized_reports, with_spaced_text
 from foldsmith.session import concurrently
 from foldsmith.sources.folders import materialize
@@ -52,7 +57,8 @@ def report_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_tfidf_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's TF-IDF vector reduced to 16 dense features."""
     documents = _documents(spark, data_dir)
-    return documents.select("id", _fit_tfidf_components(documents).alias("content_tfidf"))
+    weighted = materialize(documents.select("id", _fit_weights(documents)))
+    return weighted.select("id", _fit_tfidf_components(weighted).alias("content_tfidf"))
 
 
 def report_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +92,14 @@ def report_features(reports: DataFrame, lexicon: Lexicon, keyword_lists: DataFra
 
     def other_features() -> tuple[DataFrame, Column]:
         analysed = materialize(_row_features(reports, lexicon, keyword_lists))
-        return analysed, _fit_tfidf_components(analysed)
-
-    words, (analysed, components) = concurrently(reports.sparkSession, [exclusive_keywords, other_features])
-    featured = with_flag_components(analysed, words).withColumn("content_tfidf", components)
+        return analysed, _fit_weights(analysed)
+
+    spark = reports.sparkSession
+    words, (analysed, weights) = concurrently(spark, [exclusive_keywords, other_features])
+    vectors = materialize(with_keyword_flags(analysed, words).select("*", weights).drop("content", "terms"))
+    fits = [lambda: fit_flag_components(vectors, words), lambda: _fit_tfidf_components(vectors)]
+    flag_components, tfidf_components = concurrently(spark, fits)
+    featured = vectors.withColumns({**flag_components, "content_tfidf": tfidf_components})
     return materialize(featured.select("id", "label", *REPORT_FEATURES))
 
 
@@ -106,11 +116,17 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(tokenized_reports(spark, data_dir).select("id", terms_of(F.col("tokens")).alias("terms")))
 
 
-def _fit_tfidf_components(documents: DataFrame) -> Column:
-    """Fit on the stored column `terms`, and return the expression that turns it into components."""
+def _fit_weights(documents: DataFrame) -> Column:
+    """Fit on the stored column `terms`, and return the sparse vector `weights`, whose metadata gives its width."""
     tfidf = TfIdf.fit(documents, "terms")
-    sparse_row = tfidf.weights(F.col("terms"))
-    return sparse_truncated_svd(documents, sparse_row, len(tfidf.terms), TFIDF_COMPONENTS).of_sparse(sparse_row)
+    cells = F.transform(tfidf.weights(F.col("terms")), lambda cell: F.struct(cell["index"], cell["weight"]))
+    return cells.cast("array<struct<index: int, weight: double>>").alias("weights", metadata={"width": len(tfidf.terms)})
+
+
+def _fit_tfidf_components(weighted: DataFrame) -> Column:
+    """Fit on the stored column `weights`, and return the expression that turns it into components."""
+    weights, width = F.col("weights"), weighted.schema["weights"].metadata["width"]
+    return sparse_truncated_svd(weighted, weights, width, TFIDF_COMPONENTS).of_sparse(weights)
 
 
 def _with_level_features(reports: DataFrame) -> DataFrame:

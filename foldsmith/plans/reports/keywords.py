@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.text import flag_count, keyword_flags, keyword_positions, listed_word_count, text_of
@@ -129,13 +129,20 @@ def with_keyword_flags(reports: DataFrame, words: Mapping[int, Sequence[str]]) -
 def with_flag_components(
     reports: DataFrame, words: Mapping[int, Sequence[str]], variance: Mapping[int, float] = FLAG_VARIANCE
 ) -> DataFrame:
-    """Add the keyword flags and their principal components, `content_pr<label>`, fitted on these reports."""
-    flagged = with_keyword_flags(reports, words)
+    """`id`, the keyword flags and their principal components, `content_pr<label>`, fitted on these reports."""
+    flagged = materialize(with_keyword_flags(reports.select("id", "content"), words).drop("content"))
+    return flagged.withColumns(fit_flag_components(flagged, words, variance))
+
+
+def fit_flag_components(
+    flagged: DataFrame, words: Mapping[int, Sequence[str]], variance: Mapping[int, float] = FLAG_VARIANCE
+) -> dict[str, Column]:
+    """Fit on stored keyword flags, and return the expressions `content_pr<label>` that turn them into components."""
     fitted = moments(flagged, {f"flags_{label}": len(words[label]) for label in words})
-    return flagged.withColumns({
+    return {
         f"content_pr{label}": fitted[f"flags_{label}"].principal_components(variance[label]).of(F.col(f"flags_{label}"))
         for label in words
-    })
+    }
 
 
 def _word_list_features(spark: SparkSession, data_dir: str, keyword_lists: DataFrame) -> DataFrame:
