@@ -1,112 +1,74 @@
-"""Gradient-boosted trees with early stopping by patience, on top of MLlib's `GBTClassifier`.
+"""Gradient-boosted trees with a limit of leaves, penalties and early stopping by patience, none of which MLlib has.
 
-MLlib can only stop at the first tree that fails to help, and cannot add trees to a model. So trees are grown in
-blocks. A block is fitted with each row weighted by how wrong the model so far is about it; the log-odds of such a
-fit are what that model still lacks (Fithian and Hastie, 2014), so its trees are simply appended. After each block
-the held-out rows are replayed tree by tree, and the search ends once the patience is used up.
+The features are binned once, and each row carries its current log-odds. MLlib searches candidate trees for a block of
+rounds on the residuals at the block's start. Each round then sums the residuals that the rounds before it have left,
+and chooses, prunes and weighs its tree by those. Several models, such as a cross-fit's, share these passes.
 """
 
+import itertools
 import logging
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldsmith.functions.binding import constant_array
 from foldsmith.functions.labels import is_labelled, probability
-from foldsmith.models.features import FeatureSpace
+from foldsmith.models.curves import measure_stages
+from foldsmith.models.features import Binning, FeatureSpace
 from foldsmith.models.stopping import best_step, steps_to_go
 from foldsmith.models.training import training_partitions
-from foldsmith.models.trees import Metric, Node, Tree, TreeModels
-from foldsmith.operators.folds import FOLDS, class_sizes, own_fold
+from foldsmith.models.tree_search import BINS, TreeSettings, search_trees, take_step
+from foldsmith.models.trees import Node, Tree, TreeModels, tree_outputs
+from foldsmith.operators.batches import as_lists, as_matrix, sum_batches
+from foldsmith.operators.folds import FOLDS, own_fold
 from foldsmith.session import concurrently
-from foldsmith.sources.folders import materialize, scratch_path
+from foldsmith.sources.folders import RollingTable, materialize
 
 log = logging.getLogger(__name__)
 
-# Each block bins the data anew, so blocks grow with the model, by a share that limits the trees grown in vain.
-_MIN_BLOCK = 25
-_BLOCK_SHARE = 0.2
-
-_NUMERIC_BINS = 32
+# A row that the model is sure of still has this much curvature, which keeps its residual's weight finite.
+_MIN_CURVATURE = 1e-6
+# The curvature added to each value of a category when the values are put in order, so rare ones land in the middle.
+_CATEGORY_SMOOTHING = 10.0
 
 
 @dataclass(frozen=True)
-class TreeSettings:
-    """How trees are grown. Trees, leaves and depth are upper limits.
+class BoostedTrees:
+    """The trees up to the best one, and the metric on both sets of rows after every round that was grown.
 
-    Growth ends after `patience` trees without a better held-out `metric`. `balanced` gives both classes the same
-    total weight. `l1` and `l2` are penalties on the leaf values, applied to each block once it is grown.
+    A curve holds None where its rows do not define the metric.
     """
 
-    learning_rate: float = 0.1
-    num_trees: int = 10_000
-    num_leaves: int = 31
-    max_depth: int = 30
-    row_share: float = 1.0
-    column_share: float = 1.0
-    l1: float = 0.0
-    l2: float = 0.0
-    min_rows_per_leaf: int = 20
-    balanced: bool = False
-    metric: Metric = "auc"
-    patience: int = 50
-    seed: int = 0
+    trees: Mapping[int, Tree]
+    training_curve: Sequence[float | None]
+    held_out_curve: Sequence[float | None]
 
     @property
-    def depth(self) -> int:
-        """The levels that MLlib grows: enough to reach the limit of leaves, to which each tree is then pruned."""
-        return min(self.max_depth, math.ceil(math.log2(self.num_leaves)))
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """The trees up to the best one, and the held-out metric there; None if the held-out rows do not define it."""
-
-    trees: Mapping[int, Tree]
-    held_out_quality: float | None
+    def held_out_quality(self) -> float | None:
+        """The held-out metric of the kept trees."""
+        return self.held_out_curve[len(self.trees) - 1]
 
 
 def fit_boosted_trees(rows: DataFrame, held_out: Column, settings: TreeSettings) -> BoostedTrees:
     """Fit on the labelled rows of a stored, assembled table that are not `held_out`, and stop by those that are."""
-    space = FeatureSpace.of_column(rows)
-    training, validation = rows.where(is_labelled() & ~held_out), rows.where(is_labelled() & held_out)
-    negatives, positives = class_sizes(training)
-    tasks = training_partitions(rows.sparkSession, (negatives + positives) * len(space.names))
-    training, validation = training.coalesce(tasks), validation.coalesce(tasks)
-
-    def measure(trees: Sequence[Tree], first: int) -> list[float | None]:
-        return _as_model(space, trees).learning_curves(validation, F.col("features"), settings.metric, first)[0]
-
-    if not (negatives and positives):
-        prior = {1: Node(leaf_value=math.log((positives + 1) / (negatives + 1)))}
-        return BoostedTrees({0: prior}, measure([prior], 0)[0])
-
-    weight = F.lit(1.0)
-    if settings.balanced:
-        weight = max(negatives, positives) / F.when(F.col("label") == 1, positives).otherwise(negatives)
-    trees: list[Tree] = []
-    curve: list[float | None] = []
-    block = 2 * settings.patience
-    while block and len(trees) < settings.num_trees:
-        block = min(max(block, _MIN_BLOCK, int(_BLOCK_SHARE * len(trees))), settings.num_trees - len(trees))
-        trees += _grow_block(training, weight, space, trees, block, settings)
-        curve += measure(trees, len(curve))
-        block = steps_to_go(curve, settings.patience)
-    best = best_step(curve, settings.patience)
-    log.info("kept %d of %d trees, held-out %s %s", best + 1, len(trees), settings.metric, curve[best])
-    return BoostedTrees(dict(enumerate(trees[: best + 1])), curve[best])
-
-
-def cross_fit_trees(rows: DataFrame, settings: TreeSettings, folds: int = FOLDS) -> TreeModels:
+    return fit_together(rows, [(held_out, settings)])[0]
+
+
+def cross_fit_trees(rows: DataFrame, settings: TreeSettings, folds: int = FOLDS) -> list[BoostedTrees]:
     """Fit one model per `fold` of a stored, assembled table; that fold grows no tree and decides when to stop."""
-    fits = [partial(fit_boosted_trees, rows, F.col("fold") == fold, settings) for fold in range(folds)]
-    fitted = concurrently(rows.sparkSession, fits)
-    return TreeModels(FeatureSpace.of_column(rows).names, {fold: each.trees for fold, each in enumerate(fitted)})
+    return fit_together(rows, [(F.col("fold") == fold, settings) for fold in range(folds)])
+
+
+def as_models(rows: DataFrame, fits: Sequence[BoostedTrees]) -> TreeModels:
+    """The kept trees of some fits on `rows`, numbered as folds, for scoring and saving."""
+    return TreeModels(FeatureSpace.of_column(rows).names, {fold: fit.trees for fold, fit in enumerate(fits)})
 
 
 def cross_fitted_scores(rows: DataFrame, models: TreeModels) -> DataFrame:
@@ -114,73 +76,243 @@ def cross_fitted_scores(rows: DataFrame, models: TreeModels) -> DataFrame:
     return materialize(rows.withColumn("score", own_fold(models.probabilities(F.col("features")))).drop("features"))
 
 
-def _as_model(space: FeatureSpace, trees: Sequence[Tree]) -> TreeModels:
-    return TreeModels(space.names, {0: dict(enumerate(trees))})
+def fit_together(rows: DataFrame, requests: Sequence[tuple[Column, TreeSettings]]) -> list[BoostedTrees]:
+    """`fit_boosted_trees` for several pairs of held-out rows and settings, which must agree on the metric."""
+    if len({settings.metric for _, settings in requests}) != 1:
+        raise ValueError("models that are fitted together must share their metric")
+    spark, labelled = rows.sparkSession, rows.where(is_labelled())
+    sizes = [F.count_if(~held_out & (F.col("label") == label)) for held_out, _ in requests for label in (0, 1)]
+    total, *sizes = labelled.agg(F.count("*"), *sizes).first()
+    fits = [_Fit(settings, *sizes[2 * number : 2 * number + 2]) for number, (_, settings) in enumerate(requests)]
+
+    draw = F.xxhash64(*rows.drop("label").columns)
+    binning = Binning.fit(labelled, total, draw, BINS)
+    start = labelled.select(
+        F.col("label").cast("int"),
+        draw.alias("draw"),
+        F.array(*[held_out for held_out, _ in requests]).alias("held_out"),
+        binning.apply(F.col("features")).alias("bins"),
+        F.lit([fit.prior for fit in fits]).alias("margins"),
+    )
+    tasks = training_partitions(spark, total * len(binning.space.names))
+    with RollingTable(spark) as table:
+        state = table.replace(start.repartition(tasks, "draw").sortWithinPartitions("draw"))
+        while any(fit.rounds_wanted for fit in fits):
+            state = _grow_block(state, table, fits, binning)
+    return [fit.result() for fit in fits]
+
+
+@dataclass
+class _Fit:
+    """A model in the making."""
+
+    settings: TreeSettings
+    negatives: int
+    positives: int
+    trees: list[Tree] = field(default_factory=list)
+    training_curve: list[float | None] = field(default_factory=list)
+    held_out_curve: list[float | None] = field(default_factory=list)
+
+    @property
+    def class_weights(self) -> tuple[float, float]:
+        larger = max(self.negatives, self.positives)
+        is_balanced = self.settings.balanced and self.negatives and self.positives
+        return (larger / self.negatives, larger / self.positives) if is_balanced else (1.0, 1.0)
+
+    @property
+    def prior(self) -> float:
+        """The initial log-odds, which become part of the first tree."""
+        negatives, positives = np.multiply(self.class_weights, (self.negatives, self.positives))
+        return math.log((positives + 1) / (negatives + 1))
+
+    @property
+    def rounds_wanted(self) -> int:
+        curve = self.held_out_curve
+        if curve and (curve[0] is None or not steps_to_go(curve, self.settings.patience)):
+            return 0
+        return min(self.settings.search_every, self.settings.patience, self.settings.num_trees - len(self.trees))
+
+    def result(self) -> BoostedTrees:
+        kept = best_step(self.held_out_curve, self.settings.patience) + 1
+        log.info("kept %d of %d trees, held-out quality %s", kept, len(self.trees), self.held_out_curve[kept - 1])
+        grown = slice(kept + self.settings.patience)
+        return BoostedTrees(dict(enumerate(self.trees[:kept])), self.training_curve[grown], self.held_out_curve[grown])
+
 
+@dataclass(frozen=True)
+class _Progress:
+    """What a task needs to follow one model through a block.
+
+    `slots` are the places of the model's candidates in the column `leaves`, and `steps` holds each finished round's
+    slot and its values by leaf.
+    """
 
-def _grow_block(
-    training: DataFrame, weight: Column, space: FeatureSpace, trees: Sequence[Tree], size: int, settings: TreeSettings
-) -> list[Tree]:
-    if trees:
-        margin = _as_model(space, trees).margins(F.col("features"))[0]
-        weight = weight * 2 * F.abs(F.col("label") - probability(margin))
-    features = array_to_vector(F.col("features")).alias("features", metadata=space.metadata)
-    weighted = training.select("label", features, weight.alias("weight")).persist()
+    number: int
+    class_weights: tuple[float, float]
+    slots: Sequence[int] = ()
+    steps: list[tuple[int, np.ndarray]] = field(default_factory=list)
+
+    def leaves(self, batch: pa.RecordBatch) -> np.ndarray:
+        packed = batch["leaves"]
+        offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset :]
+        numbers = np.frombuffer(packed.buffers()[2][offsets[0] : offsets[len(packed)]], np.uint16)
+        return numbers.reshape(len(packed), -1).T
+
+    def margins(self, batch: pa.RecordBatch) -> list[np.ndarray]:
+        """The rows' log-odds before the block and after each finished round."""
+        margins = [self._own(batch["margins"])]
+        for slot, by_leaf in self.steps:
+            margins.append(margins[-1] + by_leaf[self.leaves(batch)[slot]])
+        return margins
+
+    def sums(self, batch: pa.RecordBatch, groupings: np.ndarray, size: int, drawn: np.ndarray | bool = True) -> np.ndarray:
+        """For each grouping, the residual, curvature and number of the drawn training rows in its `size` groups."""
+        labels, chances = batch["label"].to_numpy(), np.exp(-np.logaddexp(0, -self.margins(batch)[-1]))
+        counts = ~self._own(batch["held_out"]) & drawn
+        weights = np.take(self.class_weights, labels) * counts
+        amounts = weights * (labels - chances), weights * np.maximum(chances * (1 - chances), _MIN_CURVATURE), counts
+        return np.array([[np.bincount(groups, each, size) for each in amounts] for groups in groupings]).swapaxes(1, 2)
+
+    def stages(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """After each round, the labels and log-odds of the training rows and then of the held-out ones."""
+        labels, held_out = batch["label"].to_numpy(), self._own(batch["held_out"])
+        for margins in self.margins(batch)[1:]:
+            yield labels[~held_out], margins[~held_out]
+            yield labels[held_out], margins[held_out]
+
+    def _own(self, per_model: pa.Array) -> np.ndarray:
+        return per_model.flatten().to_numpy(zero_copy_only=False).reshape(len(per_model), -1)[:, self.number]
+
+
+def _grow_block(state: DataFrame, table: RollingTable, fits: Sequence[_Fit], binning: Binning) -> DataFrame:
+    """Add a block of rounds to each unfinished fit, and return the rows with their new log-odds."""
+    state = state.persist()
     try:
-        model = GBTClassifier(
-            weightCol="weight",
-            maxIter=size,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.depth,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.column_share)),
-            minInstancesPerNode=settings.min_rows_per_leaf,
-            maxBins=max([_NUMERIC_BINS, *space.categories.values()]),
-            seed=settings.seed + len(trees),
-        ).fit(weighted)
+        orders = _category_orders(state, fits, binning.space)
+        searches = [partial(_search, state, number, fit, orders[number]) for number, fit in enumerate(fits)]
+        candidates = concurrently(state.sparkSession, searches)
+        routed = table.replace(state.withColumn("leaves", _leaves(sum(candidates, []), len(binning.space.names))))
     finally:
-        weighted.unpersist()
-    saved = _saved_trees(model, training.sparkSession)
-    # MLlib's first tree is a full step. It has to stay one, since the other trees fit only what it left over.
-    return [_to_tree(saved[no], rate, no == 0, space, settings) for no, rate in enumerate(model.treeWeights)]
-
-
-def _saved_trees(model: GBTClassificationModel, spark: SparkSession) -> dict[int, dict[int, Row]]:
-    """A model's nodes by tree and id, from its saved form: Python has no other access to them."""
-    path = scratch_path(spark)
-    model.save(path)
-    saved: dict[int, dict[int, Row]] = {}
-    for tree_id, node in spark.read.parquet(f"{path}/data").collect():
-        saved.setdefault(tree_id, {})[node.id] = node
-    return saved
-
-
-def _to_tree(
-    saved: Mapping[int, Row], rate: float, is_first: bool, space: FeatureSpace, settings: TreeSettings
-) -> Tree:
-    """Take over a saved tree's splits, the most useful first, until the limit of leaves is reached."""
-    tree, leaves = {}, {1: saved[0]}
-    while len(leaves) < settings.num_leaves and (splits := [no for no, node in leaves.items() if node.leftChild >= 0]):
-        # MLlib's gain is per unit of weight, and the first of a node's statistics is its weight.
-        node_no = max(splits, key=lambda no: leaves[no].gain * leaves[no].impurityStats[0])
-        node = leaves.pop(node_no)
-        feature, test = space.names[node.split.featureIndex], node.split.leftCategoriesOrThreshold
-        tree[node_no] = Node(feature, test[0]) if node.split.numCategories < 0 else Node(feature, left_categories=test)
-        leaves |= {2 * node_no: saved[node.leftChild], 2 * node_no + 1: saved[node.rightChild]}
-    for node_no, leaf in leaves.items():
-        # MLlib's trees add up to half the log-odds.
-        tree[node_no] = Node(leaf_value=2 * rate * leaf.prediction * _shrinkage(leaf, is_first, settings))
-    return tree
-
-
-def _shrinkage(leaf: Row, in_first_tree: bool, settings: TreeSettings) -> float:
-    """The factor by which the penalties shrink a leaf: `(|G| - l1) / |G| * H / (H + l2)`.
-
-    `G` and `H` are the sums of the rows' residuals and squared residuals. MLlib's targets are twice the residuals
-    in a model's first tree, and four times in the others.
+        state.unpersist()
+
+    rounds, slots = [fit.rounds_wanted for fit in fits], itertools.count()
+    block = [
+        _Progress(number, fit.class_weights, [next(slots) for _ in candidates[number]]) for number, fit in enumerate(fits)
+    ]
+    narrow, most_leaves = routed.drop("bins"), max(len(tree) for trees in candidates for tree in trees) // 2 + 1
+    for round_no in range(max(rounds)):
+        growing = [(fit, progress) for fit, progress in zip(fits, block) if round_no < rounds[progress.number]]
+        for (fit, progress), sums in zip(growing, _leaf_sums(narrow, growing, most_leaves), strict=True):
+            steps = [take_step(*offer, fit.settings) for offer in zip(candidates[progress.number], sums, strict=True)]
+            slot, step = max(zip(progress.slots, steps), key=lambda choice: choice[1].gain)
+            progress.steps.append((slot, step.by_leaf))
+            fit.trees.append(_in_raw_terms(step.tree, binning, 0.0 if fit.trees else fit.prior))
+
+    def stages(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return (stage for progress in block for stage in progress.stages(batch))
+
+    measured = iter(measure_stages(narrow, stages, 2 * sum(rounds), fits[0].settings.metric))
+    for fit, grown in zip(fits, rounds):
+        for _ in range(grown):
+            fit.training_curve.append(next(measured))
+            fit.held_out_curve.append(next(measured))
+
+    @F.arrow_udf("array<double>")
+    def advance(margins: pa.Array, leaves: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"margins": margins, "leaves": leaves})
+        return as_lists(np.column_stack([progress.margins(batch)[-1] for progress in block]))
+
+    return routed.withColumn("margins", advance("margins", "leaves")).drop("leaves")
+
+
+def _category_orders(state: DataFrame, fits: Sequence[_Fit], space: FeatureSpace) -> list[dict[int, np.ndarray]]:
+    """For each model and each unordered feature's position: the smoothed mean residual of every value.
+
+    The best way to part a category's values in two is a cut in this order (Fisher, 1958).
     """
-    scale = 2 if in_first_tree else 4
-    gradient, curvature = abs(leaf.impurityStats[1]) / scale, leaf.impurityStats[2] / scale**2
-    if gradient <= settings.l1 or not curvature:
-        return 0.0
-    return (1 - settings.l1 / gradient) * curvature / (curvature + settings.l2)
+    positions = [space.names.index(name) for name in space.categories]
+    if not positions:
+        return [{} for _ in fits]
+    size, width = max(space.categories.values()), len(space.names)
+    models = [_Progress(number, fit.class_weights) for number, fit in enumerate(fits)]
+
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        codes = as_matrix(batch["bins"], width)[:, positions].astype(np.intp)
+        return np.array([model.sums(batch, codes.T, size) for model in models])
+
+    sums = sum_batches(state, summarise, (len(fits), len(positions), size, 3))
+    return [
+        {position: means[:n_values] for position, means, n_values in zip(positions, by_feature, space.categories.values())}
+        for by_feature in sums[..., 0] / (sums[..., 1] + _CATEGORY_SMOOTHING)
+    ]
+
+
+def _search(state: DataFrame, number: int, fit: _Fit, orders: Mapping[int, np.ndarray]) -> list[Tree]:
+    """Candidates for a model's next rounds. Weighted by curvature, least squares ranks splits as Newton's method does."""
+    if not (fit.rounds_wanted and fit.negatives and fit.positives):
+        return [{1: Node(leaf_value=0)}]
+    features = F.col("bins").cast("array<double>")
+    for position, order in orders.items():
+        ordered = F.array(F.get(constant_array(order.tolist(), "double"), F.col("bins")[position]))
+        features = F.concat(F.slice(features, 1, position), ordered, F.slice("bins", position + 2, F.size("bins")))
+    chance = probability(F.col("margins")[number])
+    curvature = F.greatest(chance * (1 - chance), F.lit(_MIN_CURVATURE))
+    residuals = state.where(~F.col("held_out")[number]).select(
+        array_to_vector(features).alias("features"),
+        ((F.col("label") - chance) / curvature).alias("label"),
+        (curvature * F.get(F.lit(list(fit.class_weights)), "label")).alias("weight"),
+    )
+
+    def by_codes(node: Node) -> Node:
+        if node.feature not in orders:
+            return node
+        codes = np.flatnonzero(orders[node.feature] <= node.threshold)
+        return Node(node.feature, left_categories=codes.astype(float).tolist())
+
+    found = search_trees(residuals, fit.settings, fit.settings.seed + len(fit.trees))
+    return [{node_no: by_codes(node) for node_no, node in tree.items()} for tree in found]
+
+
+def _leaves(candidates: Sequence[Tree], width: int) -> Column:
+    """The leaf of each row in each candidate, packed as 16-bit numbers."""
+
+    @F.arrow_udf("binary")
+    def route(bins: pa.Array) -> pa.Array:
+        columns = dict(enumerate(np.ascontiguousarray(as_matrix(bins, width).T)))
+        leaves = np.column_stack([tree_outputs(tree, columns, len(bins)) for tree in candidates]).astype(np.uint16)
+        packed = pa.Array.from_buffers(pa.binary(2 * len(candidates)), len(bins), [None, pa.py_buffer(leaves.tobytes())])
+        return packed.cast(pa.binary())
+
+    return route("bins")
+
+
+def _leaf_sums(rows: DataFrame, growing: Sequence[tuple[_Fit, _Progress]], size: int) -> list[np.ndarray]:
+    """Each model's sums by candidate and leaf for its next round, over the rows that a hash draws for it."""
+    rounds = []
+    for fit, progress in growing:
+        multiplier = np.random.default_rng([fit.settings.seed, len(fit.trees)]).integers(1 << 64, dtype=np.uint64) | 1
+        rounds.append((progress, multiplier, fit.settings.row_share))
+
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        draws = batch["draw"].to_numpy().view(np.uint64)
+        return np.concatenate([
+            progress.sums(batch, progress.leaves(batch)[progress.slots], size, draws * multiplier <= share * 2.0**64)
+            for progress, multiplier, share in rounds
+        ])
+
+    *cuts, total = np.cumsum([len(progress.slots) for _, progress in growing])
+    return np.split(sum_batches(rows, summarise, (total, size, 3)), cuts)
+
+
+def _in_raw_terms(tree: Tree, binning: Binning, offset: float) -> Tree:
+    """A tree over bins as one over the named features' own values, with `offset` added to its leaves."""
+
+    def translate(node: Node) -> Node:
+        if node.feature is None:
+            return Node(leaf_value=offset + node.leaf_value)
+        name = binning.space.names[node.feature]
+        if node.left_categories is not None:
+            return node._replace(feature=name)
+        return Node(name, float(binning.edges[node.feature][math.floor(node.threshold)]))
+
+    return {node_no: translate(node) for node_no, node in tree.items()}

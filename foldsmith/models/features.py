@@ -1,26 +1,27 @@
 """Assembling the columns of a feature table into the one array that a model reads."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from foldsmith.operators.batches import as_matrix, map_vectors
 from foldsmith.operators.encoders import Encoding
-from foldsmith.operators.lookup import store
-from foldsmith.operators.ordering import top_rows
+from foldsmith.operators.lookup import measure, require_small
+from foldsmith.operators.ordering import number_rows
 from foldsmith.operators.profiling import melt
 from foldsmith.sources.folders import materialize
 
 # MLlib's trees reject missing values. One below every real value lets a tree split them off or keep them low.
 MISSING = -1e30
 
-# A tree may group an unordered category's values freely, and would learn the labels of rare ones by heart. So a
-# value needs this many rows to be told apart. The tree also keeps a counter per value, which limits their number.
-MIN_CATEGORY_ROWS = 100
-MAX_CATEGORY_VALUES = 1_000
+# The bounds between a feature's bins are quantiles of about this many rows at most.
+BIN_SAMPLE_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -50,23 +51,65 @@ class FeatureSpace:
         return {"ml_attr": {"attrs": attributes, "num_attrs": len(self.names)}}
 
 
+@dataclass(frozen=True)
+class Binning:
+    """Ascending `edges` for each ordered feature's position. A value's bin is the number of edges below it."""
+
+    space: FeatureSpace
+    edges: Mapping[int, np.ndarray]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, n_rows: int, draw: Column, bins: int) -> Self:
+        """Find up to `bins` bins of even size per feature, in the rows that the hash `draw` picks."""
+        space = FeatureSpace.of_column(rows)
+        sample = rows.where(F.pmod(draw, F.lit(math.ceil(n_rows / BIN_SAMPLE_ROWS) or 1)) == 0).select("features")
+        edges = {}
+        for position, values in enumerate(as_matrix(sample.toArrow()[0].combine_chunks(), len(space.names)).T):
+            if space.names[position] not in space.categories:
+                distinct, counts = np.unique(values[np.isfinite(values)], return_counts=True)
+                # A very common value is given no more than one bin, which leaves the others to the rest.
+                filled = np.cumsum(np.minimum(counts, len(values) / bins))
+                cuts = np.arange(max(len(distinct) - 1, 0))
+                if len(distinct) > bins:
+                    cuts = np.intersect1d(cuts, np.searchsorted(filled, np.arange(1, bins) * filled[-1] / bins))
+                edges[position] = (distinct[cuts] + distinct[cuts + 1]) / 2
+        return cls(space, edges)
+
+    def apply(self, features: Column) -> Column:
+        """The bin of each ordered feature; unordered ones keep their codes."""
+
+        def to_bins(rows: np.ndarray) -> np.ndarray:
+            binned = rows.copy()
+            for position, edges in self.edges.items():
+                binned[:, position] = np.searchsorted(edges, rows[:, position])
+            return binned
+
+        return map_vectors(features, len(self.space.names), to_bins).cast("array<int>")
+
+
 def numbers(columns: Sequence[str]) -> Column:
     """Numeric columns as one `array<double>`."""
     return F.array(*columns).cast("array<double>")
 
 
+def category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stored table that gives every value of the columns, null included, its own `number` from 1."""
+    counts = melt(df, _categories(columns)).groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
+    return materialize(number_rows(counts, ["column_name"], ["category"], "number", start=1))
+
+
 def assemble(
-    df: DataFrame, keep: Sequence[str], categorical: Sequence[str] = (), min_category_rows: int = MIN_CATEGORY_ROWS
+    df: DataFrame, keep: Sequence[str], categorical: Sequence[str] = (), codes: DataFrame | None = None
 ) -> DataFrame:
     """The columns in `keep`, and all others as the array `features`, described by its `FeatureSpace` metadata.
 
     The table is stored first, as training reads it many times. An array column, equally long in all rows, gives one
-    feature per entry. The `categorical` columns are numbered from 1 by falling frequency, with null as a value;
-    rare values share the number 0.
+    feature per entry. The `categorical` columns are numbered by `codes`, by default this table's own
+    `category_codes`; a value that has none becomes 0.
     """
     df, sizes = materialize(df), {}
     if categorical:
-        df, sizes = _number_categories(df, categorical, min_category_rows)
+        df, sizes = _number_categories(df, categorical, category_codes(df, categorical) if codes is None else codes)
     inputs = [each for each in df.schema if each.name not in keep]
     scalars = [each.name for each in inputs if not isinstance(each.dataType, ArrayType)]
     arrays = [each.name for each in inputs if isinstance(each.dataType, ArrayType)]
@@ -79,13 +122,14 @@ def assemble(
     return df.select(*keep, features.alias("features", metadata=FeatureSpace(names, sizes).metadata))
 
 
-def _number_categories(df: DataFrame, columns: Sequence[str], min_rows: int) -> tuple[DataFrame, dict[str, int]]:
-    # Inside a struct, null is a value that groups and joins like any other.
-    texts = {name: F.struct(F.col(name).cast("string").alias("text")) for name in columns}
-    counts = melt(df, texts).groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
-    common = counts.where(F.col("n_rows") >= min_rows)
-    entries = store(top_rows(common, MAX_CATEGORY_VALUES, F.col("n_rows"), "category", "number", by=["column_name"]))
-    highest = dict(entries.table.groupBy("column_name").agg(F.max("number")).collect())
+def _categories(columns: Sequence[str]) -> dict[str, Column]:
+    """Inside a struct, null is a value that groups and joins like any other."""
+    return {name: F.struct(F.col(name).cast("string").alias("text")) for name in columns}
+
+
+def _number_categories(df: DataFrame, columns: Sequence[str], codes: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    highest = dict(codes.groupBy("column_name").agg(F.max("number")).collect())
+    require_small(8 * sum(highest.values()), "a number for each value of the unordered categories")
     replaced = {name: F.coalesce(f"{name}_number", F.lit(0)) for name in columns}
-    numbered = Encoding(texts, entries).apply(df).withColumns(replaced).select(*df.columns)
-    return numbered, {name: highest.get(name, 1) + 1 for name in columns}
+    numbered = Encoding(_categories(columns), measure(codes)).apply(df).withColumns(replaced).select(*df.columns)
+    return numbered, {name: highest.get(name, 0) + 1 for name in columns}

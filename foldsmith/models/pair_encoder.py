@@ -8,13 +8,15 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldsmith.operators.batches import as_matrix, map_vectors, row_product, sum_batches
 from foldsmith.operators.lookup import collect_small
+from foldsmith.sources.folders import materialize
 from foldsmith.sources.tables import small_table
 
-# A sweep over one batch takes at most this many steps, of at least this many pairs each.
-_STEPS_PER_BATCH = 100
+# Pairs are dealt by hash into groups of about this many, and a sweep over a group takes steps of this many.
+_PAIRS_PER_GROUP = 2_000
 _PAIRS_PER_STEP = 16
 
 
@@ -30,14 +32,16 @@ class PairEncoder:
     ) -> Self:
         """Minimise the squared error between the pairs' cosine and `label`, starting from the unchanged vectors.
 
-        In each pass, every batch of the stored table `pairs` runs gradient descent from the current layer, and the
-        outcomes are averaged (Zinkevich and others, 2010). Only layers are exchanged, never rows.
+        In each pass, every group of pairs runs gradient descent from the current layer, and the outcomes are averaged
+        (Zinkevich and others, 2010). Groups and their order go by hashes, so the layout of `pairs` does not matter.
         """
-        layer = np.eye(width + 1, width)
-        examples = pairs.select(left, right, "label")
-        count = examples.count()
+        layer, count = np.eye(width + 1, width), pairs.count()
+        draw = F.xxhash64(*pairs.columns)
+        members = F.sort_array(F.collect_list(F.struct(draw, left, right, "label"))).alias("members")
+        dealt = pairs.groupBy(F.pmod(draw, F.lit(math.ceil(count / _PAIRS_PER_GROUP) or 1)))
+        groups = materialize(dealt.agg(members).select("members"))
         for _ in range(passes if count else 0):
-            layer = sum_batches(examples, partial(_descend, layer, learning_rate), layer.shape) / count
+            layer = sum_batches(groups, partial(_sweep_groups, layer, learning_rate), layer.shape) / count
         return cls(layer)
 
     @classmethod
@@ -58,17 +62,20 @@ def _with_ones(rows: np.ndarray) -> np.ndarray:
     return np.hstack([rows, np.ones((len(rows), 1))])
 
 
-def _descend(layer: np.ndarray, learning_rate: float, batch: pa.RecordBatch) -> np.ndarray:
-    """The layer after one sweep over the batch, weighted by the batch's size."""
-    left, right = (_with_ones(as_matrix(side, len(layer) - 1)) for side in batch.columns[:2])
-    labels = batch["label"].to_numpy()
-    size = max(math.ceil(len(batch) / _STEPS_PER_BATCH), _PAIRS_PER_STEP)
-    for start in range(0, len(batch), size):
-        step = slice(start, start + size)
+def _sweep_groups(layer: np.ndarray, learning_rate: float, groups: pa.RecordBatch) -> np.ndarray:
+    return sum(len(group) * _descend(layer, learning_rate, group.values) for group in groups["members"])
+
+
+def _descend(layer: np.ndarray, learning_rate: float, group: pa.StructArray) -> np.ndarray:
+    """The layer after one sweep over a group."""
+    _, *sides, labels = group.flatten()
+    (left, right), labels = (_with_ones(as_matrix(side, len(layer) - 1)) for side in sides), labels.to_numpy()
+    for start in range(0, len(group), _PAIRS_PER_STEP):
+        step = slice(start, start + _PAIRS_PER_STEP)
         gradient = _gradient(layer, left[step], right[step], labels[step])
         # The cosine turns sharply around a vector near zero, so a step's length is limited.
         layer = layer - learning_rate * gradient / max(np.linalg.norm(gradient), 1.0)
-    return layer * len(batch)
+    return layer
 
 
 def _gradient(layer: np.ndarray, left: np.ndarray, right: np.ndarray, labels: np.ndarray) -> np.ndarray:

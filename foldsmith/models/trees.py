@@ -5,33 +5,31 @@ has the children `2n` and `2n + 1`. A node with a `feature` sends values up to i
 `left_categories`, to the left. Any other node is a leaf, whose `leaf_value` adds to the log-odds of class 1.
 """
 
-import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal, NamedTuple, Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldsmith.functions.labels import apply_threshold, probability
+from foldsmith.functions.labels import probability
+from foldsmith.models.curves import Metric, measure_stages
 from foldsmith.operators.batches import as_matrix, map_vectors
 from foldsmith.operators.lookup import collect_small
-from foldsmith.operators.metrics import accuracy_of, roc_auc
 from foldsmith.operators.ordering import top_rows
+from foldsmith.sources.folders import materialize
 from foldsmith.sources.outputs import JobFolder
 from foldsmith.sources.tables import SCHEMAS, small_table
 
 NODE_SCHEMA = f"{SCHEMAS['saved_trees']}, left_categories array<double>"
 
-Metric = Literal["auc", "accuracy"]
-
 
 class Node(NamedTuple):
     """A split or a leaf."""
 
-    feature: str | None = None
+    feature: str | int | None = None
     threshold: float | None = None
     leaf_value: float | None = None
     left_categories: Sequence[float] | None = None
@@ -86,7 +84,7 @@ class TreeModels:
         """Each model's log-odds, by ascending fold."""
 
         def sums(rows: np.ndarray) -> np.ndarray:
-            by_fold = {fold: margins for fold, _, margins in self._running_sums(rows)}
+            by_fold = dict(self._running_sums(rows))
             return np.reshape(list(by_fold.values()), (len(by_fold), len(rows))).T
 
         return map_vectors(values, len(self.features), sums)
@@ -95,50 +93,40 @@ class TreeModels:
         """Each model's probability of class 1, by ascending fold."""
         return F.transform(self.margins(values), probability)
 
-    def learning_curves(
-        self, labelled: DataFrame, values: Column, metric: Metric, skip: int = 0
-    ) -> dict[int, list[float | None]]:
-        """For each model, the exact `metric` after every tree but the first `skip`; None where it is undefined.
-
-        All models and trees are measured in one pass over the rows.
-        """
-
-        def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sums = self._running_sums(as_matrix(batch["values"], len(self.features)))
-                for stage, margins in enumerate(margins for _, position, margins in sums if position >= skip):
-                    stages = np.full(len(batch), stage, np.int32)
-                    yield pa.record_batch({"stage": stages, "label": batch["label"], "score": margins})
-
-        inputs = labelled.select(F.col("label").cast("int"), values.alias("values"))
-        staged = inputs.mapInArrow(replay, "stage int, label int, score double")
-        if metric == "auc":
-            measured = roc_auc(staged, ["stage"])
-        else:
-            measured = staged.groupBy("stage").agg(accuracy_of(apply_threshold(F.col("score"), 0.0)))
-        by_stage, stages = dict(measured.collect()), itertools.count()
-        return {fold: [by_stage.get(next(stages)) for _ in list(trees)[skip:]] for fold, trees in self.folds.items()}
-
-    def _running_sums(self, rows: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """The fold, the tree's position in it and the rows' log-odds so far, one tree at a time."""
+    def learning_curves(self, labelled: DataFrame, values: Column, metric: Metric) -> dict[int, list[float | None]]:
+        """For each model, the exact `metric` after every tree; None where it is undefined."""
+
+        def stages(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            labels, rows = batch["label"].to_numpy(), as_matrix(batch["values"], len(self.features))
+            return ((labels, margins) for _, margins in self._running_sums(rows))
+
+        inputs = materialize(labelled.select(F.col("label").cast("int"), values.alias("values")))
+        measured = iter(measure_stages(inputs, stages, sum(map(len, self.folds.values())), metric))
+        return {fold: [next(measured) for _ in trees] for fold, trees in self.folds.items()}
+
+    def _running_sums(self, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The fold and the rows' log-odds so far, one tree at a time."""
         columns = dict(zip(self.features, np.ascontiguousarray(rows.T)))
         for fold, trees in self.folds.items():
             margins = np.zeros(len(rows))
-            for position, tree in enumerate(trees.values()):
-                margins = margins + _walk(tree, 1, columns)
-                yield fold, position, margins
-
-
-def _walk(tree: Tree, node_no: int, columns: Mapping[str, np.ndarray]) -> np.ndarray | float:
-    """What a subtree gives each row. A missing node, an unknown feature or a null in the node gives 0."""
-    node = tree.get(node_no, Node())
-    if node.feature is None:
-        return node.leaf_value or 0.0
-    if node.feature not in columns or (node.threshold is None and node.left_categories is None):
-        return 0.0
-    values = columns[node.feature]
-    goes_left = values <= node.threshold if node.left_categories is None else np.isin(values, node.left_categories)
-    return np.where(goes_left, _walk(tree, 2 * node_no, columns), _walk(tree, 2 * node_no + 1, columns))
+            for tree in trees.values():
+                margins = margins + tree_outputs(tree, columns, len(rows))
+                yield fold, margins
+
+
+def tree_outputs(tree: Tree, columns: Mapping[str | int, np.ndarray], n_rows: int) -> np.ndarray:
+    """What a tree gives each row. A missing node, an unknown feature or a null in the node gives 0."""
+    outputs, waiting = np.zeros(n_rows), [(1, np.arange(n_rows))]
+    while waiting:
+        node_no, rows = waiting.pop()
+        node = tree.get(node_no, Node())
+        if node.feature is None:
+            outputs[rows] = node.leaf_value or 0.0
+        elif node.feature in columns and (node.threshold is not None or node.left_categories is not None):
+            values = columns[node.feature][rows]
+            is_left = values <= node.threshold if node.left_categories is None else np.isin(values, node.left_categories)
+            waiting += [(2 * node_no, rows.compress(is_left)), (2 * node_no + 1, rows.compress(~is_left))]
+    return outputs
 
 
 def split_importance(nodes: DataFrame, features: Sequence[str] = ()) -> DataFrame:

@@ -26,17 +26,21 @@ class ItemVectors:
 
 def mean_pool(df: DataFrame, keys: Sequence[str], items: Column, vectors: ItemVectors) -> DataFrame:
     """`(*keys, known, vec)`: how many of a row's items have a vector, and their mean; zeros if none has."""
-    return weighted_pool(df.select(*keys, F.explode_outer(items).alias("item")), keys, F.lit(1.0), vectors)
+    return weighted_pool(df.select(*keys, F.explode_outer(items).alias("item")), keys, [F.lit(1.0)], vectors)
 
 
-def weighted_pool(entries: DataFrame, keys: Sequence[str], weight: Column, vectors: ItemVectors) -> DataFrame:
-    """Like `mean_pool`, for one row per `item` and with weights. Unknown items enter neither sum nor divisor.
+def weighted_pool(entries: DataFrame, keys: Sequence[str], weights: Sequence[Column], vectors: ItemVectors) -> DataFrame:
+    """Like `mean_pool`, for one row per `item`; `vec` holds the means under each of the `weights`, end to end.
 
-    With one plain sum per position, a list is reduced in the task that reads it and only its mean is shuffled.
+    Unknown items enter neither sum nor divisor. With one plain sum per position, a list is reduced in the task that
+    reads it and only its means are shuffled.
     """
-    found = lookup(entries, vectors.entries, ["item"]).withColumn("_weight", F.when(F.isnotnull("vec"), weight))
-    means = (f"coalesce(try_divide(sum(_weight * vec[{i}]), sum(_weight)), 0D)" for i in range(vectors.width))
-    return found.groupBy(*keys).agg(F.count("_weight").alias("known"), F.expr(f"array({', '.join(means)}) AS vec"))
+    named = {f"_weight_{number}": F.when(F.isnotnull("vec"), weight) for number, weight in enumerate(weights)}
+    found = lookup(entries, vectors.entries, ["item"]).withColumns(named)
+    means = (
+        f"coalesce(try_divide(sum({name} * vec[{i}]), sum({name})), 0D)" for name in named for i in range(vectors.width)
+    )
+    return found.groupBy(*keys).agg(F.count("vec").alias("known"), F.expr(f"array({', '.join(means)}) AS vec"))
 
 
 def usable_outputs(outputs: DataFrame, value: str) -> DataFrame:

@@ -38,7 +38,7 @@ def publish_median_cut(scored: DataFrame, output: JobFolder) -> tuple[DataFrame,
     predicted = F.col("category_id")
     f1, positive_share = decided.agg(f1_of(predicted), F.avg(F.when(~is_labelled(), predicted))).first()
     output.report("decision", out_of_fold_f1=f1, predicted_positive_share=positive_share)
-    digits = np.format_float_positional(f1, trim="0").removeprefix("0.")
+    digits = np.format_float_positional(f1, trim="0").partition(".")[2]
     write_user_predictions(decided, output, f"predictions_{digits}")
     return decided, f1
 
@@ -48,9 +48,9 @@ def write_user_predictions(decided: DataFrame, output: JobFolder, name: str = "p
     output.write_csv(name, decided.where(~is_labelled()).select(F.col("pid").alias("user_id"), "category_id"))
 
 
-def write_report_predictions(decided: DataFrame, output: JobFolder) -> None:
-    """Write the unlabelled reports to the CSV folder `predictions` with the header `id,label`."""
-    output.write_csv("predictions", decided.where(~is_labelled()).select("id", F.col("predicted").alias("label")))
+def write_report_predictions(decided: DataFrame, output: JobFolder, name: str = "predictions") -> None:
+    """Write the unlabelled reports as CSV with the header `id,label`."""
+    output.write_csv(name, decided.where(~is_labelled()).select("id", F.col("predicted").alias("label")))
 
 
 def write_scores(scored: DataFrame, output: JobFolder, key: str, *scores: str) -> None:
