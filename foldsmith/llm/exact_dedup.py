@@ -220,7 +220,9 @@ def _combine(docs: DataFrame, key_bits: int) -> DataFrame:
             yield from _batches(records, _RECORD)
 
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.length(text).alias("length"), text.cast("binary").alias("text"))
+    rows = docs.select(
+        F.col("doc_id").cast("bigint"), F.length(text).alias("length"), text.cast("binary").alias("text")
+    )
     return rows.mapInArrow(combine_batches, from_arrow_schema(_RECORD))
 
 

@@ -51,12 +51,16 @@ def pack_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the documents as 64 shards, and list where each one went, with the size and checksum of the written text."""
+    """Write the documents as 64 shards, and list where each went, with the size and checksum of the written text."""
     assigned = sharding.assign_shards(read_input(spark, data_dir, "documents"), sharding.lookup_table(SHARDS))
     written = sharding.write_shards(assigned, output_dir or scratch_path(spark))
     text = F.coalesce("text", F.lit("")).cast("binary")
     return written.select(
-        "doc_id", "shard", "slot", F.octet_length(text).cast("bigint").alias("n_bytes"), F.crc32(text).alias("text_crc32")
+        "doc_id",
+        "shard",
+        "slot",
+        F.octet_length(text).cast("bigint").alias("n_bytes"),
+        F.crc32(text).alias("text_crc32"),
     )
 
 
@@ -89,7 +93,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a network that has not seen a held-out quarter."""
     docs, held_out = read_input(spark, data_dir, "documents"), _in_fold(2, of=4)
     found = LanguageModel.fit(docs.where(~held_out)).predict(spark, F.col("text"))
-    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+    predicted = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return predicted.select("doc_id", "held_out", "found.*")
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.functions.text import has_letter
 from foldsmith.llm import arrays
 from foldsmith.operators.batches import row_product
 from foldsmith.operators.ordering import top_rows
@@ -21,7 +22,6 @@ from foldsmith.session import per_worker
 
 UNDETERMINED = "und"
 
-_LETTER = r"\p{L}"
 # This byte occurs in no UTF-8 text, so it can fill the windows that reach beyond the end of one.
 _PADDING = 0xFF
 # The responses of this many windows stay in the processor's cache.
@@ -94,7 +94,7 @@ class LanguageModel:
             pooled = max_pool(tables(), cut_windows(data, starts, remaining, window + 2 * len(tables()) - 1))
             shares = remaining.clip(1, window)[:, None]
             chances = np.add.reduceat(_classify(pooled, weights) * shares, firsts[:-1])
-            is_written = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+            is_written = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
             winners = pa.array(names).take(np.where(is_written, chances.argmax(axis=1), len(names) - 1))
             scores = np.where(is_written, chances.max(axis=1) / chances.sum(axis=1), 0.0)
             return pa.StructArray.from_arrays([winners, scores], ["lang_pred", "score"])
@@ -102,11 +102,6 @@ class LanguageModel:
         return arrays.map_texts(predict_slice, "lang_pred string, score double", text)
 
 
-def has_letter(text: Column) -> Column:
-    """Whether a text could be in any language at all; null for a null text."""
-    return text.rlike(_LETTER)
-
-
 def cut_windows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
     """A row of `length` bytes from each start, padded from that row's size on."""
     windows = sliding_window_view(np.pad(data, (0, length)), length)[starts]

@@ -113,7 +113,7 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity, block_rows:
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """`bucket`, its `size` and `doc_id` for the buckets of several sets. Of buckets with the same members, one stays."""
+    """`bucket`, its `size` and `doc_id` for the buckets of several sets. Of those with the same members, one stays."""
     entries = sets.select("doc_id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("roster"))
     buckets = shared.where(F.col("size") > 1).groupBy("size", "roster").agg(F.min("bucket").alias("bucket"))
@@ -201,14 +201,14 @@ def _closest_in_tile(members: pa.StructArray, similarity: Similarity, limit: int
 
 
 def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The proposed pairs whose full sets are similar. A document has few partners, but may be a partner of very many."""
+    """The proposed pairs whose full sets are similar. A document has few partners, but may be that of very many."""
 
     @F.arrow_udf("boolean")
     def are_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
         return pa.array([similarity.holds(one.as_py(), other.as_py()) for one, other in zip(ones, others)], pa.bool_())
 
     ends = F.least("doc_id", "partner"), F.greatest("doc_id", "partner")
-    pairs = proposals.groupBy(*ends).agg(F.max("doc_id").alias("doc_id"), F.max_by("partner", "doc_id").alias("partner"))
+    pairs = proposals.groupBy(*ends).agg(*[F.max_by(name, "doc_id").alias(name) for name in ("doc_id", "partner")])
     partner_texts = measured(texts.toDF("partner", "partner_text"))
     both = lookup(pairs.select("doc_id", "partner"), partner_texts, ["partner"], "inner").join(texts, "doc_id")
     is_link = are_similar(F.col("text").cast("binary"), F.col("partner_text").cast("binary"))

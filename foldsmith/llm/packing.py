@@ -93,5 +93,6 @@ def _tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
 def _partition_starts(tokenized: DataFrame) -> DataFrame:
     """The number of ids before each partition: sixteen bytes for each task of the first pass."""
     totals = tokenized.groupBy("partition").agg(F.sum("doc_tokens").alias("total")).toArrow().sort_by("partition")
-    starts = pa.table({"partition": totals["partition"], "partition_start": offsets_of(totals["total"].to_numpy())[:-1]})
+    before = offsets_of(totals["total"].to_numpy())[:-1]
+    starts = pa.table({"partition": totals["partition"], "partition_start": before})
     return tokenized.sparkSession.createDataFrame(starts)

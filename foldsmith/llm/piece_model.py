@@ -44,7 +44,7 @@ class PieceModel:
         model_kind = trainer.get(_MODEL_KIND, _UNIGRAM)
         is_plain = set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE} and not trainer.get(_SPACE_AS_SUFFIX)
         if model_kind not in (_UNIGRAM, _BPE) or not is_plain:
-            raise ValueError("expected a unigram or BPE model with prefixed spaces and no user-defined or unused pieces")
+            raise ValueError("expected a unigram or BPE model without suffixed spaces, user-defined or unused pieces")
 
         self.is_bpe = model_kind == _BPE
         self.unknown_id = kinds.index(_UNKNOWN)
@@ -115,7 +115,7 @@ class Segmenter:
         return self._merge(before + piece) == ([before, piece] if before else [piece])
 
     def _merge(self, string: str) -> list[str]:
-        """What BPE makes of the few characters of two pieces: the best-ranked pair merges first, the leftmost of equals."""
+        """What BPE makes of two pieces' characters: the best-ranked pair merges first, the leftmost of equals."""
         scores, symbols = self._model.scores, list(string)
         while merges := [(-scores[a + b], place) for place, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
             _, place = min(merges)

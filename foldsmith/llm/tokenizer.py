@@ -174,7 +174,8 @@ class ChunkCache:
         encoded = (self._encode_strings(chunks[start : start + step].to_pylist()) for start in range(0, len(new), step))
         self._ids = pa.concat_arrays([self._ids, *(as_binary(*_concatenated(ids)) for ids in encoded)])
         self._chunks = pa.concat_arrays([self._chunks, chunks])
-        self._hashes, self._rows = np.insert(self._hashes, places, hashes[new]), np.insert(self._rows, places, rows[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, rows[new])
         return rows
 
 

@@ -33,7 +33,7 @@ def documents(spark: SparkSession, rows: Sequence[Sequence], more_columns: str =
 
 
 def with_odd_rows(texts: Sequence[str | None]) -> list[tuple[int | None, str | None]]:
-    """The texts and `ODD_TEXTS` numbered from 0, then a repeated row, a second text for id 0 and a row without an id."""
+    """The texts and `ODD_TEXTS` numbered from 0, then a repeated row, a second text for id 0 and a row without id."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
     return [*rows, rows[-2], (0, None), (None, "a row without an id")]
 

@@ -40,7 +40,8 @@ def brute_force(texts, max_distance, min_length):
                 links.append((line_no, *firsts[line], 0))
             elif line.strip(" \t\r\x0b\x0c"):
                 for other, place in firsts.items():
-                    may_be_close = abs(len(line) - len(other)) <= max_distance and min(len(line), len(other)) >= min_length
+                    shorter, longer = sorted([len(line), len(other)])
+                    may_be_close = longer - shorter <= max_distance and shorter >= min_length
                     if may_be_close and (distance := levenshtein(line, other)) <= max_distance:
                         links.append((line_no, *place, distance))
                 firsts[line] = (doc_id, line_no)

@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from foldsmith.llm import jobs
 from foldsmith.llm.neighbours import SearchSettings, SegmentIndex, nearest_neighbours
@@ -34,7 +33,8 @@ def test_recall_over_many_segments_and_blocks(spark):
     clustered = random.normal(size=(40, 32)).repeat(10, axis=0) + random.normal(0, 0.05, (400, 32))
     vectors = np.vstack([clustered, random.normal(size=(1600, 32))]) * random.uniform(0.1, 10, (2000, 1))
     table = vector_table(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(table, table.where("vec_id % 25 = 0"), 5, SearchSettings(segment_rows=700, block_queries=30))
+    settings = SearchSettings(segment_rows=700, block_queries=30)
+    found = nearest_neighbours(table, table.where("vec_id % 25 = 0"), 5, settings)
     assert_mostly_nearest(found.toPandas(), vectors, range(0, 2000, 25), 5)
 
 

@@ -21,7 +21,9 @@ UNIGRAM_SCORES = {"▁": -1.0, "a": -2.1, "b": -2.33, "ab": -3.57, "ba": -4.9, "
 
 
 def piece_record(text, score, kind):
-    body = b"\x0a" + bytes([len(text.encode())]) + text.encode() + b"\x15" + np.float32(score).tobytes() + bytes([24, kind])
+    """A piece as the model file holds it; each field starts with a byte that gives its number and type."""
+    name = text.encode()
+    body = bytes([0x0A, len(name)]) + name + b"\x15" + np.float32(score).tobytes() + bytes([0x18, kind])
     return b"\x0a" + bytes([len(body)]) + body
 
 
@@ -73,7 +75,7 @@ def test_unknown_characters_and_extra_spaces_are_handled_as_in_the_library():
     codec, library = Codec(UNIGRAM), SentencePieceProcessor(model_proto=UNIGRAM)
     texts = ["", "  abab   ba ", "xyz", "x", "acccb?", "中 中"]
     assert encode_all(codec, texts) == library.encode(texts)
-    assert codec.decode(*codec.encode(pa.array(texts))).to_pylist() == [library.decode(library.encode(t)) for t in texts]
+    assert codec.decode(*codec.encode(pa.array(texts))).to_pylist() == list(map(library.decode, library.encode(texts)))
 
 
 def test_a_model_with_user_defined_pieces_is_refused(spark):
