@@ -10,10 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.functions.text import has_letter
 from foldsmith.llm import jobs
 from foldsmith.llm.corpus import keep_documents, read_input, stored
 from foldsmith.llm.exact_dedup import exact_duplicates
-from foldsmith.llm.language import LanguageModel, has_letter
+from foldsmith.llm.language import LanguageModel
 from foldsmith.llm.near_dedup import near_duplicates
 
 # Low enough for a text that is evenly mixed from two known languages.
@@ -26,7 +27,9 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     A text that is null or has no letter goes. If no document names a language, all the others stay.
     """
     model, text = LanguageModel.fit(docs), F.col("text")
-    return docs.where(model.predict(spark, text)["score"] >= MIN_LANGUAGE_SCORE if model.languages else has_letter(text))
+    if not model.languages:
+        return docs.where(has_letter(text))
+    return docs.where(model.predict(spark, text)["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
