@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
     parser.add_argument("--output-dir", help="where a job that writes files, models or reports puts them")
     parser.add_argument("--result", help="write the returned table to this new Parquet folder instead of showing it")
     parser.add_argument(
-        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, or one of its settings"
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="one of the job's parameters or settings"
     )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)

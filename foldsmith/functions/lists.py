@@ -29,7 +29,7 @@ def parse_truncated(text: Column) -> Column:
     a huge exponent.
     """
     entries = F.split(F.regexp_replace(text, r"[\[\] \t\r\n]|\.[0-9]++(?![eE])", ""), ",")
-    whole = F.transform(entries, lambda entry: F.when(F.lower(entry).contains("e"), _shift_point(entry)).otherwise(entry))
+    whole = F.transform(entries, lambda each: F.when(F.lower(each).contains("e"), _shift_point(each)).otherwise(each))
     in_range = once(lambda values: F.when(~F.exists(values, F.isnull), values), whole.try_cast("array<bigint>"))
     return F.coalesce(parse_integers(text), F.when(_is_array_of(text, _NUMBER), in_range))
 
@@ -94,7 +94,7 @@ def windows(items: Column, length: int = WINDOW_LENGTH, stride: int = WINDOW_STR
 
 
 def _shift_point(number: Column) -> Column:
-    """The whole part of a number with an exponent, as text. One of more than 19 digits is cut to 20, and so stays too large."""
+    """The whole part of a number with an exponent, as text. It is cut to 20 digits, which are still too many."""
 
     def whole_part(mantissa: Column, exponent: Column) -> Column:
         digits = F.translate(mantissa, "-.", "")

@@ -165,7 +165,9 @@ class _Progress:
             margins.append(margins[-1] + by_leaf[self.leaves(batch)[slot]])
         return margins
 
-    def sums(self, batch: pa.RecordBatch, groupings: np.ndarray, size: int, drawn: np.ndarray | bool = True) -> np.ndarray:
+    def sums(
+        self, batch: pa.RecordBatch, groupings: np.ndarray, size: int, drawn: np.ndarray | bool = True
+    ) -> np.ndarray:
         """For each grouping, the residual, curvature and number of the drawn training rows in its `size` groups."""
         labels, chances = batch["label"].to_numpy(), np.exp(-np.logaddexp(0, -self.margins(batch)[-1]))
         counts = ~self._own(batch["held_out"]) & drawn
@@ -197,7 +199,8 @@ def _grow_block(state: DataFrame, table: RollingTable, fits: Sequence[_Fit], bin
 
     rounds, slots = [fit.rounds_wanted for fit in fits], itertools.count()
     block = [
-        _Progress(number, fit.class_weights, [next(slots) for _ in candidates[number]]) for number, fit in enumerate(fits)
+        _Progress(number, fit.class_weights, [next(slots) for _ in candidates[number]])
+        for number, fit in enumerate(fits)
     ]
     narrow, most_leaves = routed.drop("bins"), max(len(tree) for trees in candidates for tree in trees) // 2 + 1
     for round_no in range(max(rounds)):
@@ -242,13 +245,13 @@ def _category_orders(state: DataFrame, fits: Sequence[_Fit], space: FeatureSpace
 
     sums = sum_batches(state, summarise, (len(fits), len(positions), size, 3))
     return [
-        {position: means[:n_values] for position, means, n_values in zip(positions, by_feature, space.categories.values())}
+        {position: means[:count] for position, means, count in zip(positions, by_feature, space.categories.values())}
         for by_feature in sums[..., 0] / (sums[..., 1] + _CATEGORY_SMOOTHING)
     ]
 
 
 def _search(state: DataFrame, number: int, fit: _Fit, orders: Mapping[int, np.ndarray]) -> list[Tree]:
-    """Candidates for a model's next rounds. Weighted by curvature, least squares ranks splits as Newton's method does."""
+    """Candidates for a model's next rounds. Weighted by curvature, least squares ranks splits by their Newton gain."""
     if not (fit.rounds_wanted and fit.negatives and fit.positives):
         return [{1: Node(leaf_value=0)}]
     features = F.col("bins").cast("array<double>")
@@ -280,7 +283,8 @@ def _leaves(candidates: Sequence[Tree], width: int) -> Column:
     def route(bins: pa.Array) -> pa.Array:
         columns = dict(enumerate(np.ascontiguousarray(as_matrix(bins, width).T)))
         leaves = np.column_stack([tree_outputs(tree, columns, len(bins)) for tree in candidates]).astype(np.uint16)
-        packed = pa.Array.from_buffers(pa.binary(2 * len(candidates)), len(bins), [None, pa.py_buffer(leaves.tobytes())])
+        buffers = [None, pa.py_buffer(leaves.tobytes())]
+        packed = pa.Array.from_buffers(pa.binary(2 * len(candidates)), len(bins), buffers)
         return packed.cast(pa.binary())
 
     return route("bins")

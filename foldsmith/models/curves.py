@@ -49,13 +49,14 @@ def _ordered_pairs(rows: DataFrame, stages: Stages, count: int) -> np.ndarray:
                 yield pa.record_batch([*place, *lists], ["stage", "range", "margins", "positives", "negatives"])
 
     def count_range(tallies: pa.Table) -> pa.Table:
-        _, positives, negatives = _tally(*[column.combine_chunks().flatten().to_numpy() for column in tallies.columns[2:]])
+        _, positives, negatives = _tally(*[each.combine_chunks().flatten().to_numpy() for each in tallies.columns[2:]])
         wins = positives @ (np.cumsum(negatives) - negatives / 2)
         figures = pa.array([[wins, positives.sum(), negatives.sum()]], pa.list_(pa.float64()))
         return tallies.select(["stage", "range"])[:1].append_column("figures", figures)
 
     place = "stage bigint, range bigint"
-    tallies = rows.mapInArrow(tally, f"{place}, margins array<double>, positives array<double>, negatives array<double>")
+    counts = "margins array<double>, positives array<double>, negatives array<double>"
+    tallies = rows.mapInArrow(tally, f"{place}, {counts}")
     counted = tallies.groupBy("stage", "range").applyInArrow(count_range, f"{place}, figures array<double>")
     totals = np.zeros((count, 3))
     for stage, _, (wins, positives, negatives) in sorted(counted.collect()):

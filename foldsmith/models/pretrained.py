@@ -37,7 +37,7 @@ class TextModel:
 
     @classmethod
     def from_function(cls, load: Callable[[], Predict], window: int = WINDOW_LENGTH) -> Self:
-        """A model that reads plain text: `window` tokens at most, counting each character outside ASCII words as one."""
+        """A model that reads plain text of `window` tokens at most; each character outside ASCII words is one."""
 
         def cut(text: Column) -> Column:
             stretches = windows(plain_tokens(text), window, stride=max(window * 4 // 5, 1))
@@ -115,7 +115,8 @@ def _load_graph(name: str, pad_id: int) -> Predict:
         ids = np.full(mask.shape, pad_id, np.int64)
         ids[mask] = [number for row in rows for number in row]
         inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-        outputs = session.run(None, {each.name: inputs[each.name] for each in session.get_inputs()})[0].astype(np.float64)
+        wanted = {each.name: inputs[each.name] for each in session.get_inputs()}
+        outputs = session.run(None, wanted)[0].astype(np.float64)
         if outputs.ndim == 3:
             outputs = (outputs * mask[:, :, None]).sum(axis=1) / np.maximum(lengths, 1)[:, None]
         return outputs

@@ -59,7 +59,7 @@ class Step(NamedTuple):
 
 
 def search_trees(residuals: DataFrame, settings: TreeSettings, seed: int) -> list[Tree]:
-    """Fit the candidate regression trees to `(features, label, weight)` in shared passes, each on its own draw of the rows.
+    """Fit the candidates to `(features, label, weight)` in shared passes, each on its own draw of the rows.
 
     A split names its feature by position, and a leaf's value is its number from left to right.
     """
@@ -90,7 +90,8 @@ def take_step(candidate: Tree, leaf_sums: np.ndarray, settings: TreeSettings) ->
     sums = {}
     for node_no in sorted(candidate, reverse=True):
         node = candidate[node_no]
-        sums[node_no] = leaf_sums[node.leaf_value] if node.feature is None else sums[2 * node_no] + sums[2 * node_no + 1]
+        is_leaf = node.feature is None
+        sums[node_no] = leaf_sums[node.leaf_value] if is_leaf else sums[2 * node_no] + sums[2 * node_no + 1]
 
     def newton(node_no: int) -> tuple[float, float]:
         residual, curvature, _ = sums[node_no].tolist()

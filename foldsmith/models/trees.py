@@ -124,7 +124,8 @@ def tree_outputs(tree: Tree, columns: Mapping[str | int, np.ndarray], n_rows: in
             outputs[rows] = node.leaf_value or 0.0
         elif node.feature in columns and (node.threshold is not None or node.left_categories is not None):
             values = columns[node.feature][rows]
-            is_left = values <= node.threshold if node.left_categories is None else np.isin(values, node.left_categories)
+            codes = node.left_categories
+            is_left = values <= node.threshold if codes is None else np.isin(values, codes)
             waiting += [(2 * node_no, rows.compress(is_left)), (2 * node_no + 1, rows.compress(~is_left))]
     return outputs
 

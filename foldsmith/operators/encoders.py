@@ -69,7 +69,8 @@ def apply_encodings(df: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
     packed = df
     for number, (name, encoding) in enumerate(sources.items(), start=1):
         found = F.struct(*encoding.statistics).alias(f"_found_{name}")
-        entries = encoding.entries.part(F.col("column_name") == name, [F.col("category").alias("_category"), "n_rows", found])
+        columns = [F.col("category").alias("_category"), "n_rows", found]
+        entries = encoding.entries.part(F.col("column_name") == name, columns)
         category = encoding.categories[name]
         if number % _JOINS_PER_METHOD == 0:
             category = once(lambda value: value, category)

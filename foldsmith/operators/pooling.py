@@ -29,7 +29,9 @@ def mean_pool(df: DataFrame, keys: Sequence[str], items: Column, vectors: ItemVe
     return weighted_pool(df.select(*keys, F.explode_outer(items).alias("item")), keys, [F.lit(1.0)], vectors)
 
 
-def weighted_pool(entries: DataFrame, keys: Sequence[str], weights: Sequence[Column], vectors: ItemVectors) -> DataFrame:
+def weighted_pool(
+    entries: DataFrame, keys: Sequence[str], weights: Sequence[Column], vectors: ItemVectors
+) -> DataFrame:
     """Like `mean_pool`, for one row per `item`; `vec` holds the means under each of the `weights`, end to end.
 
     Unknown items enter neither sum nor divisor. With one plain sum per position, a list is reduced in the task that

@@ -120,7 +120,8 @@ def _fit_weights(documents: DataFrame) -> Column:
     """Fit on the stored column `terms`, and return the sparse vector `weights`, whose metadata gives its width."""
     tfidf = TfIdf.fit(documents, "terms")
     cells = F.transform(tfidf.weights(F.col("terms")), lambda cell: F.struct(cell["index"], cell["weight"]))
-    return cells.cast("array<struct<index: int, weight: double>>").alias("weights", metadata={"width": len(tfidf.terms)})
+    weights = cells.cast("array<struct<index: int, weight: double>>")
+    return weights.alias("weights", metadata={"width": len(tfidf.terms)})
 
 
 def _fit_tfidf_components(weighted: DataFrame) -> Column:

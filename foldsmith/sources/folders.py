@@ -138,10 +138,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

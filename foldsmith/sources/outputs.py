@@ -51,7 +51,7 @@ class JobFolder:
         csv_files.write_csv(df, self.path(name), partition_by=partition_by)
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
-        """Have `write` make an output under another name, which becomes `name` when it is whole; skipped if that exists."""
+        """Unless `name` exists, have `write` make an output under another name, and rename it once it is whole."""
         if name not in folders.list_names(self.spark, self.root):
             draft = folders.new_path(self.root, f"_{name}")
             write(draft.rpartition("/")[2])

@@ -50,7 +50,8 @@ def test_numbers_truncate_exactly(evaluate):
         ("[1700000000000.9999999]", [1_700_000_000_000]),
         ("[9007199254740993, 0.5]", [2**53 + 1, 0]),
         ("[1700000000000.99999999999999999999, 1.70000000000099999999999999999999e12]", [1_700_000_000_000] * 2),
-        ("[-0.5, -12.9e-1, 0.00123E+5, 9.223372036854775807e18, -9223372036854775808.9]", [0, -1, 123, 2**63 - 1, -(2**63)]),
+        ("[-0.5, -12.9e-1, 0.00123E+5]", [0, -1, 123]),
+        ("[9.223372036854775807e18, -9223372036854775808.9]", [2**63 - 1, -(2**63)]),
         (f"[1e-20000000, 0e20000000, 0.0e99, 5e-{'9' * 400}, 1e{'0' * 40}2, 0.{'0' * 40}7e41]", [0, 0, 0, 0, 100, 7]),
         ("[1e20000000]", None),
         (f"[-1e{'9' * 400}]", None),

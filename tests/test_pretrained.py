@@ -13,7 +13,9 @@ from tests.support import rows_of, write_tables
 
 def counting_model(window):
     """Gives each window's length and how often it holds '坏'."""
-    return TextModel.from_function(lambda: lambda texts: np.array([[len(t), t.count("坏")] for t in texts], float), window)
+    return TextModel.from_function(
+        lambda: lambda texts: np.array([[len(each), each.count("坏")] for each in texts], float), window
+    )
 
 
 @pytest.fixture
