@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.llm.arrays import map_texts
+from foldsmith.llm.arrays import as_runs, map_texts
 from foldsmith.llm.components import connected_components
 from foldsmith.llm.corpus import attach, measured, stored, unique_documents
 from foldsmith.llm.shingles import PROFILE_TYPE, Similarity, fold_sketches
@@ -24,6 +24,8 @@ from foldsmith.operators.ordering import top_rows
 BLOCK_ROWS = 1024
 
 _FIRST_QUOTA, _QUOTA_GROWTH = 2, 8
+# With more blocks of unconnected members than this, counting their shingles is cheaper than comparing the blocks.
+_CROWDED_BLOCKS = 4
 
 NEAR_DUPLICATES_SQL = r"""
 WITH RECURSIVE words AS (
@@ -102,13 +104,16 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity, block_rows:
 
         held_back = proposals.where(F.col("rank") > quota).select("doc_id", "rank")
         labelled = attach(attach(members, components, "left"), held_back, "left").select(
-            "bucket", "size", "doc_id", _component(), (is_partly_seen | F.col("rank").isNotNull()).alias("unsettled")
+            "bucket", "doc_id", _component(), (is_partly_seen | F.col("rank").isNotNull()).alias("unsettled")
         )
-        buckets = _open_buckets(labelled)
-        if buckets.isEmpty():
+        remaining = _in_open_buckets(labelled)
+        crowded = F.col("outsiders") > _CROWDED_BLOCKS * block_rows
+        if not remaining.where(crowded).isEmpty():
+            thinned = _without_loners(remaining.where(crowded), texts, similarity)
+            remaining = _in_open_buckets(thinned.unionByName(remaining.where(~crowded)).select(*labelled.columns))
+        if remaining.isEmpty():
             return components
-        remaining = stored(lookup(labelled, measured(buckets), ["bucket"], "inner", frequency="members"))
-        members = remaining.select("bucket", "size", "doc_id")
+        members = remaining.select("bucket", "doc_id")
         tiles, is_partly_seen, quota = _pairs_of_blocks(remaining, block_rows), F.lit(False), quota * _QUOTA_GROWTH
 
 
@@ -121,16 +126,42 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     return stored(lookup(entries, measured(counted), ["bucket"], "inner", frequency="members"))
 
 
-def _open_buckets(labelled: DataFrame) -> DataFrame:
-    """The unsettled buckets that span several components, with the largest one and the number of other members."""
-    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.max("unsettled").alias("unsettled"))
+def _in_open_buckets(members: DataFrame) -> DataFrame:
+    """The members of unsettled buckets that span several components, stored.
+
+    Each gets its bucket's `size`, `largest` component and number of `outsiders`, who are not in that one.
+    """
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.max("unsettled").alias("unsettled"))
     buckets = parts.groupBy("bucket").agg(
         F.sum("n").alias("members"),
+        F.sum("n").alias("size"),
         (F.sum("n") - F.max("n")).alias("outsiders"),
         F.max_by("component", "n").alias("largest"),
         F.max("unsettled").alias("unsettled"),
     )
-    return stored(buckets.where(F.col("unsettled") & (F.col("outsiders") > 0)).drop("unsettled"))
+    still_open = stored(buckets.where(F.col("unsettled") & (F.col("outsiders") > 0)).drop("unsettled"))
+    return stored(lookup(members, measured(still_open), ["bucket"], "inner", frequency="members"))
+
+
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the members that have too many shingles of their own to be similar to any other member.
+
+    A passage that very many documents share crowds them into one bucket without making them near copies.
+    """
+
+    def hashed_sets(part: pa.Array) -> pa.Array:
+        shingles, offsets = similarity.hashed_sets(part)
+        return as_runs(shingles.view(np.int64), offsets)
+
+    hashes = map_texts(hashed_sets, "array<bigint>", F.col("text")).alias("hashes")
+    sets = attach(texts, stored(members.select("doc_id").distinct()), "left_semi").select("doc_id", hashes)
+    entries = sets.select("doc_id", F.array_size("hashes").alias("n"), F.explode_outer("hashes").alias("shingle"))
+    holders = entries.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.max("doc_id").alias("doc_id"), F.max("n").alias("n")
+    )
+    own = holders.where(F.col("holders") == 1).groupBy("doc_id", "n").count()
+    loners = own.where(100 * (F.col("n") - F.col("count")) < similarity.percent * F.col("n").cast("bigint"))
+    return attach(members, stored(loners.select("doc_id")), "left_anti")
 
 
 def _blocks(members: DataFrame, block_rows: int) -> DataFrame:

@@ -72,6 +72,15 @@ def test_links_behind_many_false_proposals_are_found(spark, monkeypatch):
     assert [doc_id for doc_id, *_, kept in expected if not kept] == [24]
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_block_by_block(spark, monkeypatch):
+    tiled, pairs_of_blocks = [], near_dedup._pairs_of_blocks
+    monkeypatch.setattr(near_dedup, "_pairs_of_blocks", lambda *args: tiled.append(args[0]) or pairs_of_blocks(*args))
+    texts = [counted(0, 100) + " " + counted(200 * seed, 200 * seed + 28) for seed in range(1, 200)]
+    rows = list(enumerate([*texts, *[variant(text, 1, 1) for text in texts[:5]]]))
+    assert rows_of(near_duplicates(documents(spark, rows), block_rows=2)) == brute_force(dict(rows), 80)
+    assert tiled[0].where("size > 10").isEmpty()
+
+
 def test_minima_and_maxima_estimate_the_similarity_without_bias_and_with_less_variance():
     similarity = Similarity()
     texts = [counted(start, start + 6) for first in range(0, 4_000, 10) for start in (first, first + 1)]
