@@ -1,11 +1,16 @@
-"""Reading documents, storing intermediate tables, and joining facts to documents."""
+"""Reading documents, storing intermediate tables and models, and joining facts to documents."""
 
+import io
+from dataclasses import asdict
+from typing import Self
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.operators.lookup import Measured, measure
 from foldsmith.session import session_settings
-from foldsmith.sources.folders import materialize
+from foldsmith.sources.folders import materialize, read_bytes, write_bytes
 
 # Facts about documents grow with the corpus, so they are broadcast only while they measure at most this many bytes.
 FACT_BROADCAST_LIMIT = 8 << 20
@@ -13,6 +18,23 @@ FACT_BROADCAST_LIMIT = 8 << 20
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+class SavedAsArrays:
+    """Saving and loading for a dataclass whose fields are numbers, numeric arrays and tuples of names."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one NumPy archive to a path that must not exist yet."""
+        archive = io.BytesIO()
+        fields = {name: np.array(value, str) if type(value) is tuple else value for name, value in asdict(self).items()}
+        np.savez_compressed(archive, **fields)
+        write_bytes(spark, path, archive.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what `save` wrote, in any session."""
+        arrays = np.load(io.BytesIO(read_bytes(spark, path))).items()
+        return cls(**{name: tuple(array.tolist()) if array.dtype.kind == "U" else array[()] for name, array in arrays})
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder of a table, with whatever columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

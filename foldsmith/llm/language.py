@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.text import has_letter
 from foldsmith.llm import arrays
+from foldsmith.llm.corpus import SavedAsArrays
 from foldsmith.operators.batches import row_product
 from foldsmith.operators.ordering import top_rows
 from foldsmith.session import per_worker
@@ -49,7 +50,7 @@ class LanguageSettings:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(SavedAsArrays):
     """A trained network.
 
     `filters[tap, byte, filter]` is what a byte adds to a filter's response when it stands `tap` places into the

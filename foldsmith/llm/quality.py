@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldsmith.llm import arrays
-from foldsmith.llm.corpus import unique_documents
+from foldsmith.llm.corpus import SavedAsArrays, unique_documents
 from foldsmith.session import per_worker
 
 # The feature vector holds these blocks, in this order.
@@ -69,7 +69,7 @@ class SparseRows(NamedTuple):
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(SavedAsArrays):
     """A fitted machine. Each row of `parameters` holds a feature's weight and then its factors."""
 
     bias: float
