@@ -54,7 +54,9 @@ def dedup_lines(
         "distance",
     )
     by_document = _copies(occurrences, distinct).union(similar).groupBy("place.doc_id")
-    return _remove(attach(texts, stored(by_document.agg(F.sort_array(F.collect_list(link)).alias("links"))), "left"))
+    links = stored(by_document.agg(F.sort_array(F.collect_list(link)).alias("links")))
+    # Most documents have links, so these are never few enough to be worth measuring for a broadcast.
+    return _remove(texts.join(links.hint("shuffle_hash"), "doc_id", "left"))
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
