@@ -11,6 +11,7 @@ from foldsmith.functions.binding import once
 from foldsmith.llm import edit_distance
 from foldsmith.llm.corpus import attach, measured, stored, unique_documents
 from foldsmith.operators.lookup import lookup
+from foldsmith.session import session_settings
 
 MAX_DISTANCE = 2
 MIN_LENGTH = 10
@@ -18,6 +19,8 @@ MIN_LENGTH = 10
 BLOCK_ROWS = 4096
 
 _WHITE_SPACE = "\x20\x09\x0b\x0c\x0d"
+# The JVM does not compile longer methods than this, and Spark would fuse all of a line's keys into one.
+_COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def dedup_lines(
@@ -38,11 +41,10 @@ def dedup_lines(
     texts = unique_documents(docs.select("doc_id", "text"))
     occurrences = _occurrences(texts)
     keys = edit_distance.segment_keys(F.col("line"), F.col("length"), max_distance)
-    distinct = stored(
-        occurrences.withColumn("keys", F.when(F.col("length") >= min_length, keys))
-        .groupBy("digest", "check")
-        .agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys"))
-    )
+    by_content = occurrences.withColumn("keys", F.when(F.col("length") >= min_length, keys)).groupBy("digest", "check")
+    summary = F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys")
+    with session_settings(docs.sparkSession, _COMPILABLE):
+        distinct = stored(by_content.agg(*summary))
 
     meetings = _meetings(distinct, max_distance)
     lines = _read_lines(texts, meetings)
@@ -62,7 +64,7 @@ def dedup_lines(
 def _occurrences(texts: DataFrame) -> DataFrame:
     """The lines that are not blank, each with its `place` and two hashes that together identify its content."""
     lines = texts.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
-    return lines.where(F.btrim("line", F.lit(_WHITE_SPACE)) != "").select(
+    return lines.where(F.ltrim("line", F.lit(_WHITE_SPACE)) != "").select(
         F.struct("doc_id", "line_no").alias("place"),
         "line",
         F.length("line").alias("length"),
