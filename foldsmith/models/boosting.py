@@ -96,9 +96,10 @@ def fit_together(rows: DataFrame, requests: Sequence[tuple[Column, TreeSettings]
     )
     tasks = training_partitions(spark, total * len(binning.space.names))
     with RollingTable(spark) as table:
-        state = table.replace(start.repartition(tasks, "draw").sortWithinPartitions("draw"))
+        state = table.replace(start)
         while any(fit.rounds_wanted for fit in fits):
-            state = _grow_block(state, table, fits, binning)
+            # MLlib draws rows by their place, which would otherwise depend on the sizes of the stored files.
+            state = _grow_block(state.repartition(tasks, "draw").sortWithinPartitions("draw"), table, fits, binning)
     return [fit.result() for fit in fits]
 
 
