@@ -23,7 +23,7 @@ from foldsmith.operators.ordering import top_rows
 # A task compares two blocks of a bucket at a time, each of about this many documents at most.
 BLOCK_ROWS = 1024
 
-_FIRST_QUOTA, _QUOTA_GROWTH = 2, 8
+_FIRST_QUOTA, _QUOTA_GROWTH = 2, 32
 # With more blocks of unconnected members than this, counting their shingles is cheaper than comparing the blocks.
 _CROWDED_BLOCKS = 4
 
@@ -93,28 +93,27 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity, block_rows:
     sketches = stored(attach(sets.select("doc_id", "n_shingles", "sketch"), involved, "left_semi"))
     texts = stored(attach(texts, involved, "left_semi"))
 
-    components = involved.select("doc_id", F.col("doc_id").alias("component")).limit(0)
-    # Comparing within blocks takes linear time, and connects a large group of near copies all but completely.
-    tiles, is_partly_seen, quota = _blocks(members, block_rows), F.col("size") > block_rows, _FIRST_QUOTA
-    while True:
+    def examine(tiles: DataFrame, components: DataFrame, quota: int) -> tuple[DataFrame, DataFrame]:
+        """The components after confirming `quota` proposals per document, and the documents that had more."""
         proposals = stored(_propose(tiles.join(sketches, "doc_id"), similarity, quota + 1))
         links = _confirm(proposals.where(F.col("rank") <= quota), texts, similarity)
         if not links.isEmpty():
             components = connected_components(components.union(links)).toDF("doc_id", "component")
+        return components, proposals.where(F.col("rank") > quota).select("doc_id", F.lit(True).alias("held_back"))
 
-        held_back = proposals.where(F.col("rank") > quota).select("doc_id", "rank")
-        labelled = attach(attach(members, components, "left"), held_back, "left").select(
-            "bucket", "doc_id", _component(), (is_partly_seen | F.col("rank").isNotNull()).alias("unsettled")
-        )
-        remaining = _in_open_buckets(labelled)
-        crowded = F.col("outsiders") > _CROWDED_BLOCKS * block_rows
-        if not remaining.where(crowded).isEmpty():
-            thinned = _without_loners(remaining.where(crowded), texts, similarity)
-            remaining = _in_open_buckets(thinned.unionByName(remaining.where(~crowded)).select(*labelled.columns))
-        if remaining.isEmpty():
-            return components
-        members = remaining.select("bucket", "doc_id")
-        tiles, is_partly_seen, quota = _pairs_of_blocks(remaining, block_rows), F.lit(False), quota * _QUOTA_GROWTH
+    # Comparing within blocks takes linear time, and connects a large group of near copies all but completely.
+    unlinked, quota = involved.withColumn("component", F.col("doc_id")).limit(0), _FIRST_QUOTA
+    components, held_back = examine(_blocks(members, block_rows), unlinked, quota)
+    remaining = _in_open_buckets(_labelled(members, components, held_back, F.col("size") > block_rows))
+    if not remaining.isEmpty():
+        remaining = _in_open_buckets(_merged(_without_loners(remaining, texts, similarity, block_rows)))
+    while not remaining.isEmpty():
+        quota *= _QUOTA_GROWTH
+        components, held_back = examine(_pairs_of_blocks(remaining, block_rows), components, quota)
+        if held_back.isEmpty():
+            break
+        remaining = _in_open_buckets(_labelled(remaining, components, held_back, F.lit(False)))
+    return components
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
@@ -126,6 +125,20 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     return stored(lookup(entries, measured(counted), ["bucket"], "inner", frequency="members"))
 
 
+def _labelled(members: DataFrame, components: DataFrame, held_back: DataFrame, is_partly_seen: Column) -> DataFrame:
+    """The members with their `component`, and `unsettled` if they may have links that nothing has looked at yet."""
+    facts = components.join(held_back, "doc_id", "full")
+    known = attach(members.select("bucket", "doc_id", is_partly_seen.alias("unsettled")), stored(facts), "left")
+    return known.select("bucket", "doc_id", _component(), F.coalesce("held_back", "unsettled").alias("unsettled"))
+
+
+def _merged(members: DataFrame) -> DataFrame:
+    """Join the buckets that one component dominates. A group fills one per band, with much the same members."""
+    is_dominated = 2 * F.col("outsiders") < F.col("size")
+    bucket = F.when(is_dominated, F.xxhash64("largest")).otherwise(F.col("bucket")).alias("bucket")
+    return members.select(bucket, "doc_id", "component").distinct().withColumn("unsettled", F.lit(True))
+
+
 def _in_open_buckets(members: DataFrame) -> DataFrame:
     """The members of unsettled buckets that span several components, stored.
 
@@ -143,25 +156,29 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
     return stored(lookup(members, measured(still_open), ["bucket"], "inner", frequency="members"))
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the members that have too many shingles of their own to be similar to any other member.
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    """Take out of the crowded buckets whoever has too many shingles of their own to be similar to anyone in them.
 
     A passage that very many documents share crowds them into one bucket without making them near copies.
     """
+    is_crowded = F.col("outsiders") > _CROWDED_BLOCKS * block_rows
+    crowd = members.where(is_crowded)
+    if crowd.isEmpty():
+        return members
 
     def hashed_sets(part: pa.Array) -> pa.Array:
         shingles, offsets = similarity.hashed_sets(part)
         return as_runs(shingles.view(np.int64), offsets)
 
     hashes = map_texts(hashed_sets, "array<bigint>", F.col("text")).alias("hashes")
-    sets = attach(texts, stored(members.select("doc_id").distinct()), "left_semi").select("doc_id", hashes)
+    sets = attach(texts, stored(crowd.select("doc_id").distinct()), "left_semi").select("doc_id", hashes)
     entries = sets.select("doc_id", F.array_size("hashes").alias("n"), F.explode_outer("hashes").alias("shingle"))
     holders = entries.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.max("doc_id").alias("doc_id"), F.max("n").alias("n")
     )
     own = holders.where(F.col("holders") == 1).groupBy("doc_id", "n").count()
     loners = own.where(100 * (F.col("n") - F.col("count")) < similarity.percent * F.col("n").cast("bigint"))
-    return attach(members, stored(loners.select("doc_id")), "left_anti")
+    return attach(crowd, stored(loners.select("doc_id")), "left_anti").unionByName(members.where(~is_crowded))
 
 
 def _blocks(members: DataFrame, block_rows: int) -> DataFrame:

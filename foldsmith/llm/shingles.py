@@ -16,7 +16,7 @@ from foldsmith.llm import arrays
 
 PROFILE_TYPE = "n_shingles bigint, set_digest binary, bands array<bigint>, sketch binary"
 
-_LEAST_SKETCH_BITS = 512
+_LEAST_SKETCH_BITS = 1024
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
