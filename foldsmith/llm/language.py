@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.text import has_letter
 from foldsmith.llm import arrays
-from foldsmith.llm.corpus import SavedAsArrays
+from foldsmith.llm.corpus import SavedAsArrays, measured, stored
 from foldsmith.operators.batches import row_product
-from foldsmith.operators.ordering import top_rows
+from foldsmith.operators.lookup import lookup
 from foldsmith.session import per_worker
 
 UNDETERMINED = "und"
@@ -33,8 +33,8 @@ _WINDOWS_PER_BATCH = 512
 class LanguageSettings:
     """The shape of the network, and how it is trained by Adam on a bounded sample.
 
-    The sample is one excerpt of `excerpt_bytes` from each of at most `examples_per_language` documents per language,
-    and from at most `max_examples` documents in all.
+    The sample is one excerpt of `excerpt_bytes` from each of about `examples_per_language` documents per language,
+    and never from more than `max_examples` documents in all.
     """
 
     widths: tuple[int, ...] = (2, 3, 4)
@@ -158,13 +158,18 @@ def _classify(pooled: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _draw_excerpts(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
-    labelled = docs.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    drawn = labelled.select("lang", "text", F.xxhash64("doc_id", "text", F.lit(settings.seed)).alias("draw"))
+    """Each language's size sets the share of it that is drawn, so no task has to see a whole language."""
+    labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", F.col("lang").cast("string"))
+    sizes = stored(labelled.groupBy("lang").count().withColumn("size", F.col("count")))
+    draw = F.xxhash64("doc_id", "text", F.lit(settings.seed))
+    is_drawn = (F.pmod(draw, "size") < settings.examples_per_language) & has_letter(F.col("text"))
+    drawn = lookup(labelled, measured(sizes), ["lang"], "inner", frequency="count").where(is_drawn)
+
     starts = F.greatest(F.octet_length("text") - settings.excerpt_bytes, F.lit(0)) + 1
-    excerpt = F.substring(F.col("text").cast("binary"), F.pmod("draw", starts).cast("int") + 1, settings.excerpt_bytes)
-    excerpts = drawn.select(F.col("lang").cast("string"), "draw", excerpt.alias("excerpt"))
-    ranked = top_rows(excerpts, settings.examples_per_language, F.col("draw"), "excerpt", "turn", by=["lang"])
-    return ranked.orderBy("turn", "lang").limit(settings.max_examples).toArrow()
+    start = F.pmod(F.xxhash64(draw), starts).cast("int") + 1
+    excerpt = F.substring(F.col("text").cast("binary"), start, settings.excerpt_bytes)
+    excerpts = drawn.select(draw.alias("draw"), "lang", excerpt.alias("excerpt")).distinct()
+    return excerpts.orderBy(*excerpts.columns).limit(settings.max_examples).toArrow()
 
 
 def _train(

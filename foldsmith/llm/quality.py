@@ -93,7 +93,8 @@ class QualityModel(SavedAsArrays):
         docs = docs.select(*dict.fromkeys(["doc_id", "text", *metadata]))
         targets = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("target"))
         present = targets.join(docs.select("doc_id"), "doc_id", "left_semi")
-        drawn = present.orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id").limit(settings.max_examples)
+        draw = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(present.count() or 1))
+        drawn = present.where(draw < settings.max_examples).orderBy(draw, "doc_id").limit(settings.max_examples)
         sample = drawn.toArrow().sort_by("doc_id")
         if not len(sample):
             return cls(0.0, np.zeros((FEATURES, 1 + settings.rank), np.float32), tuple(metadata))
