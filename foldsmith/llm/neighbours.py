@@ -23,6 +23,8 @@ from foldsmith.operators.batches import as_matrix
 from foldsmith.operators.ordering import top_rows
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# Each sorted array is divided into this many pages, and a window takes in every page that it touches.
+_PAGES = 128
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,10 @@ def nearest_neighbours(
 
 
 class SegmentIndex:
-    """The sorted projections of some vectors of one length."""
+    """The sorted projections of some vectors of one length.
+
+    Before each page stands a bitmap of the vectors that precede it, so two bitmaps give all vectors in a window.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: SearchSettings) -> None:
         self._ids, self._settings, self._threshold = ids, settings, settings.threshold
@@ -81,31 +86,30 @@ class SegmentIndex:
         # The sorted arrays lie one after the other on a number line, so one search finds the windows in all of them.
         self._widest = 2 * np.linalg.norm(self._directions, axis=1).max() + 1
         self._origins = 2 * self._widest * np.arange(settings.projections)
-        self._line = (np.take_along_axis(projected, order, axis=1) + self._origins[:, None]).ravel()
-        self._rows = order.ravel().astype(np.min_scalar_type(len(ids)))
+        line = np.take_along_axis(projected, order, axis=1) + self._origins[:, None]
+
+        pages = np.arange(len(ids)) // math.ceil(len(ids) / _PAGES)
+        firsts = np.flatnonzero(np.diff(pages, prepend=-1))
+        self._page_lows, self._page_highs = line[:, firsts].ravel(), line[:, np.roll(firsts, -1) - 1].ravel()
+        bitmaps = np.zeros((len(self._page_lows) + 1, math.ceil(len(ids) / 64)), "<u8")
+        for number, rows in enumerate(order):
+            words = (1 + number * len(firsts) + pages) * bitmaps.shape[1] + rows // 64
+            np.add.at(bitmaps.ravel(), words, np.uint64(1) << (rows % 64).astype(np.uint64))
+        self._before = np.bitwise_xor.accumulate(bitmaps, out=bitmaps)
 
     def search(self, query_id: int, query: np.ndarray, k: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the best vectors found once `k` lie within the radius, or that has grown to `reach`."""
         (query,), (norm,) = _rescaled(query[None])
         centres = self._directions @ (query / norm) + self._origins
-        low = high = np.searchsorted(self._line, centres)
-        collisions = np.zeros(len(self._ids), np.int64)
         unverified = self._ids != query_id
         ids, scores = np.empty(0, np.int64), np.empty(0)
         radius = min(self._settings.first_radius, reach)
         while unverified.any():
-            half_width = min(self._settings.window * radius, self._widest)
-            lower = np.searchsorted(self._line, centres - half_width)
-            higher = np.searchsorted(self._line, centres + half_width, "right")
-            gained = zip([*lower.tolist(), *high.tolist()], [*low.tolist(), *higher.tolist()], strict=True)
-            entering = np.concatenate([self._rows[start:stop] for start, stop in gained])
-            collisions += np.bincount(entering, minlength=len(collisions))
-            low, high = lower, higher
-
+            collisions = self._collisions(centres, min(self._settings.window * radius, self._widest))
             rows = np.flatnonzero(unverified & (collisions >= self._threshold))
             unverified[rows] = False
             # Unlike a BLAS product, this gives equal vectors equal cosines wherever they stand.
-            cosines = (self._vectors[rows] * query).sum(axis=1) / (self._norms[rows] * norm)
+            cosines = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query) / (self._norms[rows] * norm)
             ids, scores = np.concatenate([ids, self._ids[rows]]), np.concatenate([scores, cosines])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
@@ -116,6 +120,14 @@ class SegmentIndex:
             radius = min(radius * self._settings.growth, needed)
         return ids, scores
 
+    def _collisions(self, centres: np.ndarray, half_width: float) -> np.ndarray:
+        """In how many of the windows each vector lies."""
+        first = np.searchsorted(self._page_highs, centres - half_width)
+        beyond = np.searchsorted(self._page_lows, centres + half_width, "right")
+        windows = (self._before[first] ^ self._before[beyond]).view(np.uint8)
+        inside = np.unpackbits(windows, axis=1, count=len(self._ids), bitorder="little")
+        return inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+
 
 def _usable(table: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
