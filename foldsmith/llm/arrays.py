@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take many times the bytes of their texts, so a batch is worked through in slices of about this size.
 SLICE_BYTES = 2 << 20
+# Spark's own default lets a batch of texts take 64 MB, of which the JVM and the worker each hold several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
 # A lookup widens each byte to an index, so it goes in steps that stay in the processor's cache.
 _LOOKUP_STEP = 1 << 13
 
@@ -29,6 +31,12 @@ class Chunks(NamedTuple):
         return hash_strings(self.distinct)[self.codes]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches from now on, unless it has made its own choice."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column, *others: Column) -> Column:
     """A column computed by `function` from slices of whole texts, with null as '', and of the other columns."""
 
@@ -38,6 +46,7 @@ def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column,
         parts = [function(part, *(column[rows] for column in rest)) for rows, part in text_slices(texts)]
         return pa.concat_arrays(parts)
 
+    limit_batches(SparkSession.active())
     return map_slices(text, *others)
 
 

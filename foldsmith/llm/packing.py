@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.llm.arrays import as_binary, offsets_of, text_slices
+from foldsmith.llm.arrays import as_binary, limit_batches, offsets_of, text_slices
 from foldsmith.llm.corpus import stored
 from foldsmith.llm.tokenizer import ID_TYPE, Tokenizer
 
@@ -69,6 +69,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = SE
 
 
 def _tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
+    limit_batches(docs.sparkSession)
     encode = tokenizer.on_executors(docs.sparkSession)
 
     def tokenize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
