@@ -3,6 +3,9 @@
 A directory maps the leading bits of a text's hash key to a bucket. An overfull bucket is split by one more bit, and
 the directory doubles when a bucket already uses all of its bits. Each bucket, a range of keys, belongs to one task,
 which chains the entries that share a key and tells them apart by their bytes. No verdict rests on a hash.
+
+No split can part the copies of one text. They are merged in each batch, and those of a very common text once more in
+salted groups, so that an owner gets few of them however many there are.
 """
 
 import hashlib
@@ -19,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from foldsmith.llm.corpus import stored, unique_documents
+from foldsmith.llm.corpus import measured, stored, unique_documents
+from foldsmith.operators.lookup import lookup
 from foldsmith.session import shuffle_partitions
 from foldsmith.sources import folders
 
@@ -125,14 +129,13 @@ class HashIndex:
         Rows without an id take no part, and rows that share one count as one document.
         """
         records = stored(_combine(unique_documents(docs.select("doc_id", "text")), self.key_bits), "zstd")
+        offers, relays = self._relay_common_texts(records)
         generation, earlier = len(self._generations()), self.entries()
-        directory = self._grow(self.directory(), records, earlier, generation)
+        directory = self._grow(self.directory(), offers, earlier, generation)
 
         slots = directory.table(self.spark)
         touched = F.broadcast(slots.where(F.col("generation") == generation).select("slot", "bucket"))
-        offered = records.select(*earlier.columns, F.lit(True).alias("is_new")).unionByName(
-            earlier.withColumn("is_new", F.lit(False))
-        )
+        offered = offers.unionByName(earlier.withColumn("is_new", F.lit(False)))
         routed = offered.withColumn("slot", _prefix(directory.depth)).join(touched, "slot").drop("slot")
         merged = routed.groupBy("bucket").applyInArrow(_merge_bucket, from_arrow_schema(_ENTRY))
 
@@ -143,6 +146,9 @@ class HashIndex:
         folders.mark_finished(self.spark, folder)
 
         verdicts = entries.select(F.explode("records").alias("record"), "keep_id", "group_size")
+        if relays is not None:
+            relayed = F.explode(F.coalesce("records", F.array("record")))
+            verdicts = verdicts.join(relays, "record", "left").withColumn("record", relayed).drop("records")
         members = records.select(F.col("keep_id").alias("record"), "text_sha256", "doc_ids").join(verdicts, "record")
         return members.withColumn("doc_id", F.explode("doc_ids")).select(
             "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
@@ -172,6 +178,28 @@ class HashIndex:
         paths = [f"{self.path}/{name}" for name in folders.list_names(self.spark, self.path)]
         return [path for path in paths if folders.is_finished(self.spark, path)]
 
+    def _relay_common_texts(self, records: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """What to offer the owners, and, if any were merged on the way, the `records` that each such `record` covers.
+
+        The `n` records of a key that would overfill a bucket by itself are merged in about `sqrt(n)` groups, so neither
+        a group nor the owner reads more than about `sqrt(n)` of them.
+        """
+
+        def as_offers(table: DataFrame) -> DataFrame:
+            return table.select(*_ENTRY.names[:-1], F.lit(True).alias("is_new"))
+
+        keys = records.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.col("size") + _ENTRY_BYTES).alias("load"))
+        is_common = (F.col("load") > self.bucket_bytes) & (F.col("n") > 1)
+        common = measured(stored(keys.where(is_common).select("key", "n", F.floor(F.sqrt("n")).alias("salts"))))
+        offers = as_offers(records)
+        if not common.size:
+            return offers, None
+
+        crowd, rest = (lookup(offers, common, ["key"], how, frequency="n") for how in ("inner", "left_anti"))
+        salted = crowd.withColumn("salt", F.pmod(F.xxhash64("keep_id"), "salts"))
+        merged = stored(salted.groupBy("key", "salt").applyInArrow(_merge_bucket, from_arrow_schema(_ENTRY)), "zstd")
+        return rest.unionByName(as_offers(merged)), merged.select(F.col("keep_id").alias("record"), "records")
+
     def _grow(self, directory: Directory, records: DataFrame, earlier: DataFrame, generation: int) -> Directory:
         """Make room for the records, and point the buckets that get any to the new generation."""
         offered = records.select("key", "size", F.lit(1).alias("new")).union(earlier.select("key", "size", F.lit(0)))

@@ -9,6 +9,7 @@ import pytest
 
 from foldsmith.llm import jobs
 from foldsmith.llm.exact_dedup import EXACT_DUPLICATES_SQL, Directory, HashIndex, exact_duplicates
+from foldsmith.session import session_settings
 from foldsmith.sources import folders
 from tests.llm.corpora import by_id, documents, prose, with_odd_rows
 from tests.support import assert_same_table, rows_of
@@ -31,6 +32,19 @@ def test_groups_equal_brute_force_even_if_most_keys_collide(spark, tmp_path, key
     assert rows_of(found) == list(brute_force(by_id(rows)))
 
 
+def test_the_owner_of_a_very_common_text_reads_few_of_its_copies(spark, tmp_path, either_size):
+    rows = with_odd_rows([*TEXTS[:50], *["a very common text" + " " * (copy % 7) for copy in range(400)]])
+    index = HashIndex(spark, str(tmp_path), bucket_bytes=4_000)
+    # With one row to a batch, every copy is a record of its own, as in a corpus of very many batches.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert rows_of(index.insert(documents(spark, rows))) == list(brute_force(by_id(rows)))
+    entries = spark.read.parquet(f"{tmp_path}/*/buckets")
+    assert entries.selectExpr("max(size(records))").first()[0] <= 20
+
+    later = index.insert(documents(spark, [(-1, "avery common text")]))
+    assert rows_of(later.drop("text_sha256")) == [(-1, 56, 401, False)]
+
+
 def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
     grown = Directory.empty(1).split(np.array([1, 1, 1, 1, 9, 1, 2, 2]), capacity=4)
     assert grown.local_depths.tolist() == [1, 1, 1, 1, 3, 3, 2, 2]
