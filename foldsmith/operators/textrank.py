@@ -100,8 +100,14 @@ def _solve_ranks(edges: DataFrame, size: int, tolerance: float) -> np.ndarray:
 
 
 def _neighbour_sums(edges: DataFrame, values: np.ndarray) -> np.ndarray:
+    """For each word, the sum of its neighbours' values. Each executor gets the values once, for this pass only."""
+    shipped = edges.sparkSession.sparkContext.broadcast(values)
+
     def add_up(batch: pa.RecordBatch) -> np.ndarray:
-        a, b = batch["a"].to_numpy(), batch["b"].to_numpy()
-        return np.bincount(a, values[b], len(values)) + np.bincount(b, values[a], len(values))
+        a, b, by_word = batch["a"].to_numpy(), batch["b"].to_numpy(), shipped.value
+        return np.bincount(a, by_word[b], len(by_word)) + np.bincount(b, by_word[a], len(by_word))
 
-    return sum_batches(edges, add_up, values.shape)
+    try:
+        return sum_batches(edges, add_up, values.shape)
+    finally:
+        shipped.destroy()

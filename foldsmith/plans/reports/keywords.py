@@ -1,4 +1,8 @@
-"""The words that mark good and bad reports, found by counting and by TextRank, and the features made of them."""
+"""The words that mark good and bad reports, found by counting and by TextRank, and the features made of them.
+
+The jobs that build on TextRank take `keywords_dir`, a saved result of `textrank_keywords`. They then solve no graph,
+and give later reports the same keywords as earlier ones.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -76,28 +80,29 @@ def textrank_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return textrank.top_keywords(read_reports(spark, data_dir), F.col("content"), read_lexicon(spark, data_dir))
 
 
-def exclusive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusive_keywords(spark: SparkSession, data_dir: str, keywords_dir: str | None = None) -> DataFrame:
     """The TextRank keywords of each label that are not also keywords of the other."""
-    return keywords.exclusive_words(textrank_keywords(spark, data_dir)).select("label", "word", "slot", "weight")
+    top_words = spark.read.parquet(keywords_dir) if keywords_dir else textrank_keywords(spark, data_dir)
+    return keywords.exclusive_words(top_words).select("label", "word", "slot", "weight")
 
 
-def report_keyword_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_keyword_flags(spark: SparkSession, data_dir: str, keywords_dir: str | None = None) -> DataFrame:
     """For each report, which of each label's exclusive keywords it contains, and how many."""
-    words = keywords_by_label(materialize(exclusive_keywords(spark, data_dir)))
+    words = keywords_by_label(materialize(exclusive_keywords(spark, data_dir, keywords_dir)))
     flagged = with_keyword_flags(read_reports(spark, data_dir), words)
     return flagged.select("id", "flags_0", "flags_1", "content_0_cnt", "content_1_cnt")
 
 
-def keyword_flag_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_flag_components(spark: SparkSession, data_dir: str, keywords_dir: str | None = None) -> DataFrame:
     """Each label's keyword flags compressed into the principal components that explain 80% of their variance."""
-    words = keywords_by_label(materialize(exclusive_keywords(spark, data_dir)))
+    words = keywords_by_label(materialize(exclusive_keywords(spark, data_dir, keywords_dir)))
     return _with_norms(with_flag_components(read_reports(spark, data_dir), words))
 
 
-def informative_keyword_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def informative_keyword_components(spark: SparkSession, data_dir: str, keywords_dir: str | None = None) -> DataFrame:
     """Like `keyword_flag_components`, for only those keywords whose information value is high enough."""
     reports = read_reports(spark, data_dir)
-    rated = _rated(reports, materialize(exclusive_keywords(spark, data_dir)))
+    rated = _rated(reports, materialize(exclusive_keywords(spark, data_dir, keywords_dir)))
     words = keywords_by_label(materialize(rated.where("selected")))
     components = _with_norms(with_flag_components(reports, words, SELECTED_FLAG_VARIANCE))
     sizes = [F.lit(len(words[label])).alias(f"n_selected_{label}") for label in LABELS]

@@ -10,10 +10,15 @@ from foldsmith.operators.segmentation import Lexicon
 from foldsmith.operators.tfidf import TfIdf
 from foldsmith.plans.reports.encodings import report_pair_embedding_features
 from foldsmith.plans.reports.features import report_feature_table, report_tfidf_svd
-from foldsmith.plans.reports.keywords import informative_keyword_components, keyword_flag_components
+from foldsmith.plans.reports.keywords import (
+    informative_keyword_components,
+    keyword_flag_components,
+    report_keyword_flags,
+    textrank_keywords,
+)
 from foldsmith.session import session_settings
 from foldsmith.specifications import specification
-from tests.support import AS_IF_LARGE, read_csv_folder, rows_of, run_sql
+from tests.support import AS_IF_LARGE, assert_same_table, read_csv_folder, rows_of, run_sql
 
 
 @pytest.fixture(params=["odd_dir", "tiny_dir", "unlabelled_dir"])
@@ -140,6 +145,17 @@ def test_keyword_components(spark, data_dir):
         np.testing.assert_allclose(found[f"norm_{label}"], np.linalg.norm(components, axis=1))
 
 
+def test_saved_keywords_take_the_place_of_solving_the_graph(spark, tiny_dir, tmp_path, monkeypatch):
+    saved = str(tmp_path / "keywords")
+    textrank_keywords(spark, tiny_dir).write.parquet(saved)
+    monkeypatch.setattr(textrank, "pagerank", lambda pairs: pytest.fail("the graph was solved again"))
+
+    expected = run_sql(specification("report_keyword_flags"), tiny_dir)
+    assert_same_table(report_keyword_flags(spark, tiny_dir, keywords_dir=saved), expected)
+    for job in (keyword_flag_components, informative_keyword_components):
+        assert job(spark, tiny_dir, keywords_dir=saved).count() == len(expected)
+
+
 def test_informative_components(spark, data_dir):
     found, flags = by_id(informative_keyword_components(spark, data_dir)), specified("report_keyword_flags", data_dir)
     rated = run_sql(f"""
