@@ -1,16 +1,18 @@
 """Gradient-boosted trees with a limit of leaves, penalties and early stopping by patience, none of which MLlib has.
 
 The features are binned once, and each row carries its current log-odds. MLlib searches candidate trees for a block of
-rounds on the residuals at the block's start. Each round then sums the residuals that the rounds before it have left,
-and chooses, prunes and weighs its tree by those. Several models, such as a cross-fit's, share these passes.
+rounds on a bounded draw of the residuals at the block's start. Each round then sums, over the whole table, the
+residuals that the rounds before it have left, and chooses, prunes and weighs its tree by those. The table is shuffled
+only once, and several models, such as a cross-fit's, share these passes.
 """
 
 import itertools
 import logging
 import math
+import operator
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -77,13 +79,13 @@ def cross_fitted_scores(rows: DataFrame, models: TreeModels) -> DataFrame:
 
 
 def fit_together(rows: DataFrame, requests: Sequence[tuple[Column, TreeSettings]]) -> list[BoostedTrees]:
-    """`fit_boosted_trees` for several pairs of held-out rows and settings, which must agree on the metric."""
-    if len({settings.metric for _, settings in requests}) != 1:
-        raise ValueError("models that are fitted together must share their metric")
+    """`fit_boosted_trees` for several pairs of held-out rows and settings with one `metric` and `search_rows`."""
+    if len({(settings.metric, settings.search_rows) for _, settings in requests}) != 1:
+        raise ValueError("models that are fitted together must share their metric and search_rows")
     spark, labelled = rows.sparkSession, rows.where(is_labelled())
     sizes = [F.count_if(~held_out & (F.col("label") == label)) for held_out, _ in requests for label in (0, 1)]
     total, *sizes = labelled.agg(F.count("*"), *sizes).first()
-    fits = [_Fit(settings, *sizes[2 * number : 2 * number + 2]) for number, (_, settings) in enumerate(requests)]
+    fits = [_Fit(settings, total, *classes) for (_, settings), *classes in zip(requests, sizes[::2], sizes[1::2])]
 
     draw = F.xxhash64(*rows.drop("label").columns)
     binning = Binning.fit(labelled, total, draw, BINS)
@@ -94,20 +96,20 @@ def fit_together(rows: DataFrame, requests: Sequence[tuple[Column, TreeSettings]
         binning.apply(F.col("features")).alias("bins"),
         F.lit([fit.prior for fit in fits]).alias("margins"),
     )
-    tasks = training_partitions(spark, total * len(binning.space.names))
     with RollingTable(spark) as table:
-        state = table.replace(start)
+        state = table.replace(_dealt(start, total * len(binning.space.names)))
         while any(fit.rounds_wanted for fit in fits):
-            # MLlib draws rows by their place, which would otherwise depend on the sizes of the stored files.
-            state = _grow_block(state.repartition(tasks, "draw").sortWithinPartitions("draw"), table, fits, binning)
+            state = _grow_block(state, table, fits, binning)
+            log.info("trees grown so far: %s", [len(fit.trees) for fit in fits])
     return [fit.result() for fit in fits]
 
 
 @dataclass
 class _Fit:
-    """A model in the making."""
+    """A model in the making. Of the `labelled` rows, `negatives` and `positives` are not held out."""
 
     settings: TreeSettings
+    labelled: int
     negatives: int
     positives: int
     trees: list[Tree] = field(default_factory=list)
@@ -133,6 +135,19 @@ class _Fit:
             return 0
         return min(self.settings.search_every, self.settings.patience, self.settings.num_trees - len(self.trees))
 
+    @property
+    def search_seed(self) -> int:
+        return self.settings.seed + len(self.trees)
+
+    @property
+    def searched_rows(self) -> int:
+        return min(self.settings.search_rows, self.labelled)
+
+    @property
+    def is_searched(self) -> Column:
+        """Whether a row is drawn for the next search."""
+        return F.pmod(F.xxhash64("draw", F.lit(self.search_seed)), F.lit(self.labelled or 1)) < self.searched_rows
+
     def result(self) -> BoostedTrees:
         kept = best_step(self.held_out_curve, self.settings.patience) + 1
         log.info("kept %d of %d trees, held-out quality %s", kept, len(self.trees), self.held_out_curve[kept - 1])
@@ -187,16 +202,22 @@ class _Progress:
         return per_model.flatten().to_numpy(zero_copy_only=False).reshape(len(per_model), -1)[:, self.number]
 
 
+def _dealt(rows: DataFrame, values: int) -> DataFrame:
+    """The rows in places that depend only on their content, since MLlib draws rows by their place."""
+    return rows.repartition(training_partitions(rows.sparkSession, values), "draw").sortWithinPartitions("draw")
+
+
 def _grow_block(state: DataFrame, table: RollingTable, fits: Sequence[_Fit], binning: Binning) -> DataFrame:
     """Add a block of rounds to each unfinished fit, and return the rows with their new log-odds."""
-    state = state.persist()
+    width, orders = len(binning.space.names), _category_orders(state, fits, binning.space)
+    is_searched = reduce(operator.or_, [fit.is_searched for fit in fits if fit.rounds_wanted])
+    searched = _dealt(state.where(is_searched), fits[0].searched_rows * width).persist()
     try:
-        orders = _category_orders(state, fits, binning.space)
-        searches = [partial(_search, state, number, fit, orders[number]) for number, fit in enumerate(fits)]
+        searches = [partial(_search, searched, number, fit, orders[number]) for number, fit in enumerate(fits)]
         candidates = concurrently(state.sparkSession, searches)
-        routed = table.replace(state.withColumn("leaves", _leaves(sum(candidates, []), len(binning.space.names))))
     finally:
-        state.unpersist()
+        searched.unpersist()
+    routed = table.replace(state.withColumn("leaves", _leaves(sum(candidates, []), width)))
 
     rounds, slots = [fit.rounds_wanted for fit in fits], itertools.count()
     block = [
@@ -261,7 +282,7 @@ def _search(state: DataFrame, number: int, fit: _Fit, orders: Mapping[int, np.nd
         features = F.concat(F.slice(features, 1, position), ordered, F.slice("bins", position + 2, F.size("bins")))
     chance = probability(F.col("margins")[number])
     curvature = F.greatest(chance * (1 - chance), F.lit(_MIN_CURVATURE))
-    residuals = state.where(~F.col("held_out")[number]).select(
+    residuals = state.where(fit.is_searched & ~F.col("held_out")[number]).select(
         array_to_vector(features).alias("features"),
         ((F.col("label") - chance) / curvature).alias("label"),
         (curvature * F.get(F.lit(list(fit.class_weights)), "label")).alias("weight"),
@@ -273,7 +294,8 @@ def _search(state: DataFrame, number: int, fit: _Fit, orders: Mapping[int, np.nd
         codes = np.flatnonzero(orders[node.feature] <= node.threshold)
         return Node(node.feature, left_categories=codes.astype(float).tolist())
 
-    found = search_trees(residuals, fit.settings, fit.settings.seed + len(fit.trees))
+    drawn_per_leaf = math.ceil(fit.settings.min_rows_per_leaf * fit.searched_rows / fit.labelled)
+    found = search_trees(residuals, replace(fit.settings, min_rows_per_leaf=drawn_per_leaf), fit.search_seed)
     return [{node_no: by_codes(node) for node_no, node in tree.items()} for tree in found]
 
 

@@ -30,6 +30,9 @@ class TreeSettings:
 
     A search finds `candidates` trees, from which the next `search_every` rounds, or `patience` if that is fewer, each
     take the one that gains most. With both at 1 every round has a search of its own, at many times the cost.
+
+    `search_rows` bounds the labelled rows that one search reads: about so many are drawn, afresh for each search.
+    Choosing among the candidates, pruning, the leaves' values and stopping are not bounded by it.
     """
 
     learning_rate: float = 0.1
@@ -44,6 +47,7 @@ class TreeSettings:
     min_leaf_share: float = 0.015
     candidates: int = 5
     search_every: int = 20
+    search_rows: int = 50_000
     balanced: bool = False
     metric: Metric = "auc"
     patience: int = 50
