@@ -1,11 +1,14 @@
-"""The operators as jobs on the tables `documents`, `labels` and `embeddings` of a data folder."""
+"""The operators as jobs on the tables `documents`, `labels`, `embeddings` and `conversations` of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.llm import sharding
-from foldsmith.llm.corpus import read_input
+from foldsmith.llm.alignment import TokenAligner
+from foldsmith.llm.conversation_repair import repair_conversations, repaired_turns, summarise_repairs
+from foldsmith.llm.corpus import read_input, stored
 from foldsmith.llm.exact_dedup import HashIndex
+from foldsmith.llm.exact_search import ApproximationFile, to_integers
 from foldsmith.llm.language import LanguageModel
 from foldsmith.llm.line_dedup import dedup_lines
 from foldsmith.llm.near_dedup import near_duplicates
@@ -19,6 +22,7 @@ from foldsmith.llm.tokenizer import Tokenizer, read_tokenizer_file
 from foldsmith.sources.folders import scratch_path
 
 __all__ = [
+    "align_document_tokens",
     "count_document_tokens",
     "encode_document_pieces",
     "find_exact_duplicates",
@@ -26,16 +30,20 @@ __all__ = [
     "identify_languages",
     "pack_documents",
     "remove_repeated_lines",
+    "repair_conversation_table",
     "score_document_quality",
     "search_embeddings",
+    "search_embeddings_exactly",
     "shard_documents",
 ]
 
 WORD_TOKENIZER, END_ID, PAD_ID = "word_bpe_49k.json", 2, 0
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 64
 TOKEN_LIMIT = 2048
 NEIGHBOURS, QUERY_EVERY = 5, 50
+INTEGER_SCALE = 256
 MIN_QUALITY = 0.3
 
 
@@ -120,6 +128,36 @@ def encode_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_pieces(read_input(spark, data_dir, "documents"), read_tokenizer_file(PIECE_MODEL))
 
 
+def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level BPE and SentencePiece tokens, and rate its links by their corpus-wide counts."""
+    aligner = TokenAligner(spark, Tokenizer.load(BYTE_TOKENIZER), Tokenizer.load(PIECE_MODEL))
+    return aligner.rate_links(aligner.link(read_input(spark, data_dir, "documents")))
+
+
+def repair_conversation_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Put every conversation's turns into a valid order by the cheapest edits, and report its faults and edits.
+
+    With an `output_dir`, the repaired turns themselves are written there.
+    """
+    turns = read_input(spark, data_dir, "conversations")
+    pieces = repair_conversations(turns)
+    if output_dir:
+        pieces = stored(pieces)
+        repaired_turns(pieces).write.parquet(output_dir)
+    return summarise_repairs(pieces, turns)
+
+
+def search_embeddings_exactly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the five highest inner products for every fiftieth id, among all embeddings in steps of 1/256.
+
+    With an `output_dir`, the approximation file is kept there for later searches.
+    """
+    integers = to_integers(F.col("embedding"), INTEGER_SCALE).alias("embedding")
+    vectors = read_input(spark, data_dir, "embeddings").select("vec_id", integers)
+    file = ApproximationFile.build(vectors, output_dir or scratch_path(spark))
+    return file.search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of the documents under the standard tokenizer, with a CRC-32 of each piece's ids."""
     pieces = pack(docs, Tokenizer.load(WORD_TOKENIZER), END_ID)

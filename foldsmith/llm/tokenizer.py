@@ -183,7 +183,8 @@ def _concatenated(ids: list[list[int]]) -> Encoded:
     return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(np.fromiter(map(len, ids), np.int64))
 
 
-def _load_json(source: bytes) -> tokenizers.Tokenizer:
+def load_json(source: bytes) -> tokenizers.Tokenizer:
+    """The library's tokenizer for a `.json` file, without truncation or padding."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     library = tokenizers.Tokenizer.from_buffer(source)
@@ -193,13 +194,13 @@ def _load_json(source: bytes) -> tokenizers.Tokenizer:
 
 
 def _json_encoder(source: bytes) -> EncodeStrings:
-    library = _load_json(source)
+    library = load_json(source)
     return lambda strings: [encoded.ids for encoded in library.encode_batch_fast(strings, add_special_tokens=False)]
 
 
 def _word_encoder(source: bytes) -> EncodeStrings:
     """For the chunks of a `WordCutter`. A plain word goes straight to the library's model, at a third of the cost."""
-    library = _load_json(source)
+    library = load_json(source)
     tokenize = library.model.tokenize
     spelling = {ord(letter): library.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in _PLAIN_LETTERS}
 
