@@ -1,22 +1,21 @@
 """Gradient-boosted trees with a limit of leaves, penalties and early stopping by patience, none of which MLlib has.
 
-The features are binned once, and each row carries its current log-odds. MLlib searches candidate trees for a block of
-rounds on a bounded draw of the residuals at the block's start. Each round then sums, over the whole table, the
-residuals that the rounds before it have left, and chooses, prunes and weighs its tree by those. The table is shuffled
-only once, and several models, such as a cross-fit's, share these passes.
+The features are binned once, and each row carries its log-odds. In every round MLlib searches the splits on that
+round's residuals. One pass over the whole table then sums the residuals by leaf, and the tree is pruned and weighed by
+those sums. The table is never shuffled, and several models, such as a cross-fit's, share the passes.
 """
 
-import itertools
 import logging
 import math
 import operator
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,33 +23,52 @@ from foldsmith.functions.binding import constant_array
 from foldsmith.functions.labels import is_labelled, probability
 from foldsmith.models.curves import measure_stages
 from foldsmith.models.features import Binning, FeatureSpace
+from foldsmith.models.residuals import Residuals
 from foldsmith.models.stopping import best_step, steps_to_go
 from foldsmith.models.training import training_partitions
-from foldsmith.models.tree_search import BINS, TreeSettings, search_trees, take_step
-from foldsmith.models.trees import Node, Tree, TreeModels, tree_outputs
-from foldsmith.operators.batches import as_lists, as_matrix, sum_batches
+from foldsmith.models.training_log import Progress, TrainingLog
+from foldsmith.models.tree_search import BINS, TreeSettings, search_tree, take_step
+from foldsmith.models.trees import Node, Tree, TreeModels
+from foldsmith.operators.batches import as_lists, sum_batches
 from foldsmith.operators.folds import FOLDS, own_fold
 from foldsmith.session import concurrently
 from foldsmith.sources.folders import RollingTable, materialize
 
 log = logging.getLogger(__name__)
 
-# A row that the model is sure of still has this much curvature, which keeps its residual's weight finite.
-_MIN_CURVATURE = 1e-6
+# A pass applies the newest trees afresh. After so many, the table is written again with them in its log-odds.
+_ROUNDS_PER_REWRITE = 20
 # The curvature added to each value of a category when the values are put in order, so rare ones land in the middle.
 _CATEGORY_SMOOTHING = 10.0
 
 
+@dataclass(frozen=True)
+class Monitor:
+    """How a fit is followed while it runs.
+
+    `training_curve` asks for the metric on the training rows too. An `evaluator` rates the held-out rows' `label` and
+    probability `score` after every round, and decides in the metric's place when to stop. A `log` gets every round as
+    it is finished, and a fit continues from whatever its log holds. `last_round` breaks the fit off after that round.
+    """
+
+    training_curve: bool = False
+    evaluator: Evaluator | None = None
+    log: TrainingLog | None = None
+    last_round: float = math.inf
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The trees up to the best one, and the metric on both sets of rows after every round that was grown.
+    """The trees up to the best one, and what was measured after every round that was grown.
 
-    A curve holds None where its rows do not define the metric.
+    The two curves are those of the settings' metric, and `ratings` are an evaluator's. Each is empty if it was not
+    asked for, and holds None where its rows do not define it.
     """
 
     trees: Mapping[int, Tree]
     training_curve: Sequence[float | None]
     held_out_curve: Sequence[float | None]
+    ratings: Sequence[float | None]
 
     @property
     def held_out_quality(self) -> float | None:
@@ -58,14 +76,21 @@ class BoostedTrees:
         return self.held_out_curve[len(self.trees) - 1]
 
 
-def fit_boosted_trees(rows: DataFrame, held_out: Column, settings: TreeSettings) -> BoostedTrees:
-    """Fit on the labelled rows of a stored, assembled table that are not `held_out`, and stop by those that are."""
-    return fit_together(rows, [(held_out, settings)])[0]
+def fit_boosted_trees(
+    rows: DataFrame, held_out: Column, settings: TreeSettings, monitor: Monitor = Monitor()
+) -> BoostedTrees:
+    """Fit on the labelled rows of a stored, assembled table that are not `held_out`, and stop by those that are.
+
+    Rows are drawn by a hash of the columns beside `label` and `features`, so those must include a key.
+    """
+    return fit_together(rows, [(held_out, settings)], monitor)[0]
 
 
-def cross_fit_trees(rows: DataFrame, settings: TreeSettings, folds: int = FOLDS) -> list[BoostedTrees]:
+def cross_fit_trees(
+    rows: DataFrame, settings: TreeSettings, monitor: Monitor = Monitor(), folds: int = FOLDS
+) -> list[BoostedTrees]:
     """Fit one model per `fold` of a stored, assembled table; that fold grows no tree and decides when to stop."""
-    return fit_together(rows, [(F.col("fold") == fold, settings) for fold in range(folds)])
+    return fit_together(rows, [(F.col("fold") == fold, settings) for fold in range(folds)], monitor)
 
 
 def as_models(rows: DataFrame, fits: Sequence[BoostedTrees]) -> TreeModels:
@@ -78,43 +103,57 @@ def cross_fitted_scores(rows: DataFrame, models: TreeModels) -> DataFrame:
     return materialize(rows.withColumn("score", own_fold(models.probabilities(F.col("features")))).drop("features"))
 
 
-def fit_together(rows: DataFrame, requests: Sequence[tuple[Column, TreeSettings]]) -> list[BoostedTrees]:
+def fit_together(
+    rows: DataFrame, requests: Sequence[tuple[Column, TreeSettings]], monitor: Monitor = Monitor()
+) -> list[BoostedTrees]:
     """`fit_boosted_trees` for several pairs of held-out rows and settings with one `metric` and `search_rows`."""
     if len({(settings.metric, settings.search_rows) for _, settings in requests}) != 1:
         raise ValueError("models that are fitted together must share their metric and search_rows")
-    spark, labelled = rows.sparkSession, rows.where(is_labelled())
-    sizes = [F.count_if(~held_out & (F.col("label") == label)) for held_out, _ in requests for label in (0, 1)]
-    total, *sizes = labelled.agg(F.count("*"), *sizes).first()
-    fits = [_Fit(settings, total, *classes) for (_, settings), *classes in zip(requests, sizes[::2], sizes[1::2])]
-
-    draw = F.xxhash64(*rows.drop("label").columns)
-    binning = Binning.fit(labelled, total, draw, BINS)
-    start = labelled.select(
+    labelled = rows.where(is_labelled()).select(
         F.col("label").cast("int"),
-        draw.alias("draw"),
+        F.xxhash64(*rows.drop("label", "features").columns).alias("draw"),
         F.array(*[held_out for held_out, _ in requests]).alias("held_out"),
-        binning.apply(F.col("features")).alias("bins"),
-        F.lit([fit.prior for fit in fits]).alias("margins"),
+        "features",
     )
-    with RollingTable(spark) as table:
-        state = table.replace(_dealt(start, total * len(binning.space.names)))
-        while any(fit.rounds_wanted for fit in fits):
-            state = _grow_block(state, table, fits, binning)
-            log.info("trees grown so far: %s", [len(fit.trees) for fit in fits])
-    return [fit.result() for fit in fits]
+    fits = _start(labelled, [settings for _, settings in requests], monitor)
+    binning = Binning.fit(labelled, fits[0].labelled, BINS)
+    binned = labelled.withColumns({"bins": binning.apply(F.col("features")), "margins": F.lit([0.0] * len(fits))})
+    tasks = training_partitions(rows.sparkSession, fits[0].labelled * len(binning.space.names))
+
+    def record() -> None:
+        if monitor.log:
+            monitor.log.append([fit.progress for fit in fits], [fit.best_round for fit in fits])
+
+    with RollingTable(rows.sparkSession) as table:
+        state = table.replace(binned.drop("features").coalesce(tasks))
+        while True:
+            _measure(state, fits, binning, monitor)
+            record()
+            growing = [fit for fit in fits if fit.rounds_wanted > 0]
+            if not growing:
+                return [fit.result() for fit in fits]
+            if any(len(fit.progress.trees) - fit.carried >= _ROUNDS_PER_REWRITE for fit in growing):
+                state = table.replace(_carry_margins(state, fits, binning))
+            for _ in range(min(fit.rounds_wanted for fit in growing)):
+                _grow(state, growing, binning)
+                record()
 
 
 @dataclass
 class _Fit:
-    """A model in the making. Of the `labelled` rows, `negatives` and `positives` are not held out."""
+    """A model in the making. Of the `labelled` rows, `negatives` and `positives` are not held out.
+
+    The table's log-odds include the first `carried` trees.
+    """
 
+    number: int
     settings: TreeSettings
+    monitor: Monitor
+    progress: Progress
     labelled: int
     negatives: int
     positives: int
-    trees: list[Tree] = field(default_factory=list)
-    training_curve: list[float | None] = field(default_factory=list)
-    held_out_curve: list[float | None] = field(default_factory=list)
+    carried: int = 0
 
     @property
     def class_weights(self) -> tuple[float, float]:
@@ -124,20 +163,34 @@ class _Fit:
 
     @property
     def prior(self) -> float:
-        """The initial log-odds, which become part of the first tree."""
+        """The initial log-odds, until they have become part of the first tree."""
         negatives, positives = np.multiply(self.class_weights, (self.negatives, self.positives))
-        return math.log((positives + 1) / (negatives + 1))
+        return 0.0 if self.progress.trees else math.log((positives + 1) / (negatives + 1))
+
+    @property
+    def deciding_curve(self) -> Sequence[float | None]:
+        if not self.monitor.evaluator:
+            return self.progress.held_out_curve
+        sign = 1 if self.monitor.evaluator.isLargerBetter() else -1
+        return [None if rating is None else sign * rating for rating in self.progress.ratings]
+
+    @property
+    def best_round(self) -> int:
+        return best_step(self.deciding_curve, self.settings.patience) + 1
 
     @property
     def rounds_wanted(self) -> int:
-        curve = self.held_out_curve
-        if curve and (curve[0] is None or not steps_to_go(curve, self.settings.patience)):
-            return 0
-        return min(self.settings.search_every, self.settings.patience, self.settings.num_trees - len(self.trees))
+        """How many rounds are sure to be needed, and can be grown before any of them is measured."""
+        curve = self.deciding_curve
+        if not curve:
+            return 1
+        to_go = 0 if curve[0] is None else steps_to_go(curve, self.settings.patience)
+        allowed = min(self.settings.num_trees, self.monitor.last_round) - len(curve)
+        return min(to_go, allowed, 1 if self.monitor.evaluator else _ROUNDS_PER_REWRITE)
 
     @property
     def search_seed(self) -> int:
-        return self.settings.seed + len(self.trees)
+        return self.settings.seed + len(self.progress.trees)
 
     @property
     def searched_rows(self) -> int:
@@ -146,200 +199,170 @@ class _Fit:
     @property
     def is_searched(self) -> Column:
         """Whether a row is drawn for the next search."""
-        return F.pmod(F.xxhash64("draw", F.lit(self.search_seed)), F.lit(self.labelled or 1)) < self.searched_rows
-
-    def result(self) -> BoostedTrees:
-        kept = best_step(self.held_out_curve, self.settings.patience) + 1
-        log.info("kept %d of %d trees, held-out quality %s", kept, len(self.trees), self.held_out_curve[kept - 1])
-        grown = slice(kept + self.settings.patience)
-        return BoostedTrees(dict(enumerate(self.trees[:kept])), self.training_curve[grown], self.held_out_curve[grown])
+        if self.searched_rows == self.labelled:
+            return F.lit(True)
+        return F.pmod(F.xxhash64("draw", F.lit(self.search_seed)), F.lit(self.labelled)) < self.searched_rows
 
+    def residuals(self, binning: Binning) -> Residuals:
+        trees, settings = self.progress.trees, self.settings
+        newest, bag = trees[self.carried :], (settings.seed, len(trees))
+        return Residuals(self.number, binning, newest, self.prior, self.class_weights, settings.row_share, bag)
 
-@dataclass(frozen=True)
-class _Progress:
-    """What a task needs to follow one model through a block.
+    def result(self) -> BoostedTrees:
+        trees, *curves = self.progress
+        log.info("model %d keeps %d of %d trees", self.number, self.best_round, len(trees))
+        return BoostedTrees(dict(enumerate(trees[: self.best_round])), *curves)
+
+
+def _start(labelled: DataFrame, all_settings: Sequence[TreeSettings], monitor: Monitor) -> list[_Fit]:
+    """The fits with their class sizes, and with whatever the log says that they have done already."""
+    is_training = [~F.col("held_out")[number] for number in range(len(all_settings))]
+    sizes = [F.struct(*[F.count_if(rows & (F.col("label") == label)) for label in (0, 1)]) for rows in is_training]
+    checksum = F.bit_xor(F.xxhash64(*labelled.columns)) if monitor.log else F.lit(0)
+    total, checksum, *sizes = labelled.agg(F.count("*"), checksum, *sizes).first()
+    done = [Progress.none() for _ in all_settings]
+    if monitor.log:
+        setup = {"rows": total, "checksum": checksum, "rated_by": type(monitor.evaluator).__name__}
+        done = monitor.log.resume(FeatureSpace.of_column(labelled).names, list(map(asdict, all_settings)), **setup)
+    return [
+        _Fit(number, settings, monitor, progress, total, *classes)
+        for number, (settings, progress, classes) in enumerate(zip(all_settings, done, sizes))
+    ]
 
-    `slots` are the places of the model's candidates in the column `leaves`, and `steps` holds each finished round's
-    slot and its values by leaf.
-    """
 
-    number: int
-    class_weights: tuple[float, float]
-    slots: Sequence[int] = ()
-    steps: list[tuple[int, np.ndarray]] = field(default_factory=list)
-
-    def leaves(self, batch: pa.RecordBatch) -> np.ndarray:
-        packed = batch["leaves"]
-        offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset :]
-        numbers = np.frombuffer(packed.buffers()[2][offsets[0] : offsets[len(packed)]], np.uint16)
-        return numbers.reshape(len(packed), -1).T
-
-    def margins(self, batch: pa.RecordBatch) -> list[np.ndarray]:
-        """The rows' log-odds before the block and after each finished round."""
-        margins = [self._own(batch["margins"])]
-        for slot, by_leaf in self.steps:
-            margins.append(margins[-1] + by_leaf[self.leaves(batch)[slot]])
-        return margins
-
-    def sums(
-        self, batch: pa.RecordBatch, groupings: np.ndarray, size: int, drawn: np.ndarray | bool = True
-    ) -> np.ndarray:
-        """For each grouping, the residual, curvature and number of the drawn training rows in its `size` groups."""
-        labels, chances = batch["label"].to_numpy(), np.exp(-np.logaddexp(0, -self.margins(batch)[-1]))
-        counts = ~self._own(batch["held_out"]) & drawn
-        weights = np.take(self.class_weights, labels) * counts
-        amounts = weights * (labels - chances), weights * np.maximum(chances * (1 - chances), _MIN_CURVATURE), counts
-        return np.array([[np.bincount(groups, each, size) for each in amounts] for groups in groupings]).swapaxes(1, 2)
-
-    def stages(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """After each round, the labels and log-odds of the training rows and then of the held-out ones."""
-        labels, held_out = batch["label"].to_numpy(), self._own(batch["held_out"])
-        for margins in self.margins(batch)[1:]:
-            yield labels[~held_out], margins[~held_out]
-            yield labels[held_out], margins[held_out]
-
-    def _own(self, per_model: pa.Array) -> np.ndarray:
-        return per_model.flatten().to_numpy(zero_copy_only=False).reshape(len(per_model), -1)[:, self.number]
-
-
-def _dealt(rows: DataFrame, values: int) -> DataFrame:
-    """The rows in places that depend only on their content, since MLlib draws rows by their place."""
-    return rows.repartition(training_partitions(rows.sparkSession, values), "draw").sortWithinPartitions("draw")
-
-
-def _grow_block(state: DataFrame, table: RollingTable, fits: Sequence[_Fit], binning: Binning) -> DataFrame:
-    """Add a block of rounds to each unfinished fit, and return the rows with their new log-odds."""
-    width, orders = len(binning.space.names), _category_orders(state, fits, binning.space)
-    is_searched = reduce(operator.or_, [fit.is_searched for fit in fits if fit.rounds_wanted])
-    searched = _dealt(state.where(is_searched), fits[0].searched_rows * width).persist()
+def _grow(state: DataFrame, fits: Sequence[_Fit], binning: Binning) -> None:
+    """Add one round to each fit."""
+    models = [fit.residuals(binning) for fit in fits]
+    orders, drawn = _category_orders(state, models, binning.space), _draw(state, fits, models, binning).persist()
     try:
-        searches = [partial(_search, searched, number, fit, orders[number]) for number, fit in enumerate(fits)]
+        searches = [partial(_search, drawn, fit, binning, own) for fit, own in zip(fits, orders)]
         candidates = concurrently(state.sparkSession, searches)
     finally:
-        searched.unpersist()
-    routed = table.replace(state.withColumn("leaves", _leaves(sum(candidates, []), width)))
+        drawn.unpersist()
 
-    rounds, slots = [fit.rounds_wanted for fit in fits], itertools.count()
-    block = [
-        _Progress(number, fit.class_weights, [next(slots) for _ in candidates[number]])
-        for number, fit in enumerate(fits)
-    ]
-    narrow, most_leaves = routed.drop("bins"), max(len(tree) for trees in candidates for tree in trees) // 2 + 1
-    for round_no in range(max(rounds)):
-        growing = [(fit, progress) for fit, progress in zip(fits, block) if round_no < rounds[progress.number]]
-        for (fit, progress), sums in zip(growing, _leaf_sums(narrow, growing, most_leaves), strict=True):
-            steps = [take_step(*offer, fit.settings) for offer in zip(candidates[progress.number], sums, strict=True)]
-            slot, step = max(zip(progress.slots, steps), key=lambda choice: choice[1].gain)
-            progress.steps.append((slot, step.by_leaf))
-            fit.trees.append(_in_raw_terms(step.tree, binning, 0.0 if fit.trees else fit.prior))
+    most_leaves = max(map(len, candidates)) // 2 + 1
 
-    def stages(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return (stage for progress in block for stage in progress.stages(batch))
+    def by_leaf(batch: pa.RecordBatch) -> np.ndarray:
+        leaves = binning.tree_outputs(batch["bins"], candidates).astype(np.intp)
+        return np.concatenate([model.sums(batch, [own], most_leaves) for model, own in zip(models, leaves)])
 
-    measured = iter(measure_stages(narrow, stages, 2 * sum(rounds), fits[0].settings.metric))
-    for fit, grown in zip(fits, rounds):
-        for _ in range(grown):
-            fit.training_curve.append(next(measured))
-            fit.held_out_curve.append(next(measured))
+    for fit, candidate, sums in zip(fits, candidates, sum_batches(state, by_leaf, (len(fits), most_leaves, 3))):
+        fit.progress.trees.append(take_step(candidate, sums, fit.settings, fit.prior))
 
-    @F.arrow_udf("array<double>")
-    def advance(margins: pa.Array, leaves: pa.Array) -> pa.Array:
-        batch = pa.record_batch({"margins": margins, "leaves": leaves})
-        return as_lists(np.column_stack([progress.margins(batch)[-1] for progress in block]))
 
-    return routed.withColumn("margins", advance("margins", "leaves")).drop("leaves")
+def _draw(state: DataFrame, fits: Sequence[_Fit], models: Sequence[Residuals], binning: Binning) -> DataFrame:
+    """The rows of this round's searches, with each model's residual and curvature; both are 0 outside its bag.
+
+    Their places depend only on their content, as MLlib's sums and draws go by place.
+    """
+    amounts = [f"{name}_{model.number}" for model in models for name in ("residual", "curvature")]
+
+    def with_residuals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = as_lists(binning.unpack(batch["bins"]).astype(np.int32))
+            columns = [column for model in models for column in model.in_bag(batch)[:2]]
+            yield pa.record_batch([batch["draw"], bins, *columns], ["draw", "features", *amounts])
+
+    schema = ", ".join(["draw bigint", "features array<int>", *[f"{name} double" for name in amounts]])
+    drawn = state.where(reduce(operator.or_, [fit.is_searched for fit in fits])).mapInArrow(with_residuals, schema)
+    tasks = training_partitions(state.sparkSession, fits[0].searched_rows * len(binning.space.names))
+    dealt = drawn.repartition(tasks, "draw").sortWithinPartitions("draw")
+    return dealt.withColumn("features", array_to_vector(F.col("features")))
 
 
-def _category_orders(state: DataFrame, fits: Sequence[_Fit], space: FeatureSpace) -> list[dict[int, np.ndarray]]:
+def _category_orders(state: DataFrame, models: Sequence[Residuals], space: FeatureSpace) -> list[dict[int, np.ndarray]]:
     """For each model and each unordered feature's position: the smoothed mean residual of every value.
 
     The best way to part a category's values in two is a cut in this order (Fisher, 1958).
     """
     positions = [space.names.index(name) for name in space.categories]
     if not positions:
-        return [{} for _ in fits]
-    size, width = max(space.categories.values()), len(space.names)
-    models = [_Progress(number, fit.class_weights) for number, fit in enumerate(fits)]
+        return [{} for _ in models]
+    size = max(space.categories.values())
 
     def summarise(batch: pa.RecordBatch) -> np.ndarray:
-        codes = as_matrix(batch["bins"], width)[:, positions].astype(np.intp)
+        codes = models[0].binning.unpack(batch["bins"])[:, positions].astype(np.intp)
         return np.array([model.sums(batch, codes.T, size) for model in models])
 
-    sums = sum_batches(state, summarise, (len(fits), len(positions), size, 3))
+    sums = sum_batches(state, summarise, (len(models), len(positions), size, 3))
     return [
         {position: means[:count] for position, means, count in zip(positions, by_feature, space.categories.values())}
         for by_feature in sums[..., 0] / (sums[..., 1] + _CATEGORY_SMOOTHING)
     ]
 
 
-def _search(state: DataFrame, number: int, fit: _Fit, orders: Mapping[int, np.ndarray]) -> list[Tree]:
-    """Candidates for a model's next rounds. Weighted by curvature, least squares ranks splits by their Newton gain."""
-    if not (fit.rounds_wanted and fit.negatives and fit.positives):
-        return [{1: Node(leaf_value=0)}]
-    features = F.col("bins").cast("array<double>")
-    for position, order in orders.items():
-        ordered = F.array(F.get(constant_array(order.tolist(), "double"), F.col("bins")[position]))
-        features = F.concat(F.slice(features, 1, position), ordered, F.slice("bins", position + 2, F.size("bins")))
-    chance = probability(F.col("margins")[number])
-    curvature = F.greatest(chance * (1 - chance), F.lit(_MIN_CURVATURE))
-    residuals = state.where(fit.is_searched & ~F.col("held_out")[number]).select(
-        array_to_vector(features).alias("features"),
-        ((F.col("label") - chance) / curvature).alias("label"),
-        (curvature * F.get(F.lit(list(fit.class_weights)), "label")).alias("weight"),
+def _search(drawn: DataFrame, fit: _Fit, binning: Binning, orders: Mapping[int, np.ndarray]) -> Tree:
+    """The splits for a model's next round. Weighted by curvature, least squares ranks them by their Newton gain."""
+    residual, curvature = F.col(f"residual_{fit.number}"), F.col(f"curvature_{fit.number}")
+    features = F.col("features")
+    if orders:
+        bins = values = vector_to_array(features)
+        for position, order in orders.items():
+            ordered = F.array(F.get(constant_array(order.tolist(), "double"), bins[position].cast("int")))
+            rest = F.slice(bins, position + 2, len(binning.space.names))
+            values = F.concat(F.slice(values, 1, position), ordered, rest)
+        features = array_to_vector(values)
+    residuals = drawn.where(fit.is_searched & (curvature > 0)).select(
+        features.alias("features"), (residual / curvature).alias("label"), curvature.alias("weight")
     )
 
-    def by_codes(node: Node) -> Node:
-        if node.feature not in orders:
+    def by_own_values(node: Node) -> Node:
+        if node.feature is None:
             return node
-        codes = np.flatnonzero(orders[node.feature] <= node.threshold)
-        return Node(node.feature, left_categories=codes.astype(float).tolist())
+        name = binning.space.names[node.feature]
+        if node.feature in orders:
+            codes = np.flatnonzero(orders[node.feature] <= node.threshold)
+            return Node(name, left_categories=codes.astype(float).tolist())
+        return Node(name, float(binning.edges[node.feature][math.floor(node.threshold)]))
 
+    is_splittable = fit.negatives + fit.positives >= 2 * fit.settings.min_rows_per_leaf
+    if not (fit.negatives and fit.positives and is_splittable):
+        return {1: Node(leaf_value=0)}
     drawn_per_leaf = math.ceil(fit.settings.min_rows_per_leaf * fit.searched_rows / fit.labelled)
-    found = search_trees(residuals, replace(fit.settings, min_rows_per_leaf=drawn_per_leaf), fit.search_seed)
-    return [{node_no: by_codes(node) for node_no, node in tree.items()} for tree in found]
+    found = search_tree(residuals, replace(fit.settings, min_rows_per_leaf=drawn_per_leaf), fit.search_seed)
+    return {node_no: by_own_values(node) for node_no, node in found.items()}
 
 
-def _leaves(candidates: Sequence[Tree], width: int) -> Column:
-    """The leaf of each row in each candidate, packed as 16-bit numbers."""
+def _measure(state: DataFrame, fits: Sequence[_Fit], binning: Binning, monitor: Monitor) -> None:
+    """Extend the fits' curves to their newest trees."""
+    due = [(fit, new) for fit in fits if (new := len(fit.progress.trees) - len(fit.progress.held_out_curve))]
+    if not due:
+        return
+    sides = (True, False) if monitor.training_curve else (True,)
+    models = [(fit.residuals(binning), new) for fit, new in due]
 
-    @F.arrow_udf("binary")
-    def route(bins: pa.Array) -> pa.Array:
-        columns = dict(enumerate(np.ascontiguousarray(as_matrix(bins, width).T)))
-        leaves = np.column_stack([tree_outputs(tree, columns, len(bins)) for tree in candidates]).astype(np.uint16)
-        buffers = [None, pa.py_buffer(leaves.tobytes())]
-        packed = pa.Array.from_buffers(pa.binary(2 * len(candidates)), len(bins), buffers)
-        return packed.cast(pa.binary())
-
-    return route("bins")
+    def stages(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return (stage for model, new in models for side in sides for stage in model.stages(batch, side)[-new:])
 
+    measured = iter(measure_stages(state, stages, len(sides) * sum(new for _, new in due), fits[0].settings.metric))
+    for (fit, new), (model, _) in zip(due, models):
+        done = fit.progress
+        for curve in (done.held_out_curve, done.training_curve)[: len(sides)]:
+            curve.extend(next(measured) for _ in range(new))
+        if monitor.evaluator:
+            done.ratings.extend(_rate(state, model, stage, monitor.evaluator) for stage in range(-new, 0))
+        figures = dict(zip([fit.settings.metric, "rating"], done.held_out_curve[-1:] + done.ratings[-1:]))
+        log.info("model %d after round %d, on the held-out rows: %s", fit.number, len(done.trees), figures)
 
-def _leaf_sums(rows: DataFrame, growing: Sequence[tuple[_Fit, _Progress]], size: int) -> list[np.ndarray]:
-    """Each model's sums by candidate and leaf for its next round, over the rows that a hash draws for it."""
-    rounds = []
-    for fit, progress in growing:
-        multiplier = np.random.default_rng([fit.settings.seed, len(fit.trees)]).integers(1 << 64, dtype=np.uint64) | 1
-        rounds.append((progress, multiplier, fit.settings.row_share))
 
-    def summarise(batch: pa.RecordBatch) -> np.ndarray:
-        draws = batch["draw"].to_numpy().view(np.uint64)
-        return np.concatenate([
-            progress.sums(batch, progress.leaves(batch)[progress.slots], size, draws * multiplier <= share * 2.0**64)
-            for progress, multiplier, share in rounds
-        ])
+def _rate(state: DataFrame, model: Residuals, stage: int, evaluator: Evaluator) -> float | None:
+    def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(model.stages(batch, True)[stage]), ["label", "margin"]) for batch in batches)
 
-    *cuts, total = np.cumsum([len(progress.slots) for _, progress in growing])
-    return np.split(sum_batches(rows, summarise, (total, size, 3)), cuts)
+    margins = state.mapInArrow(held_out, "label int, margin double")
+    rating = evaluator.evaluate(margins.select("label", probability(F.col("margin")).alias("score")))
+    return None if math.isnan(rating) else rating
 
 
-def _in_raw_terms(tree: Tree, binning: Binning, offset: float) -> Tree:
-    """A tree over bins as one over the named features' own values, with `offset` added to its leaves."""
+def _carry_margins(state: DataFrame, fits: Sequence[_Fit], binning: Binning) -> DataFrame:
+    """The rows with all trees so far in their log-odds."""
+    models = [fit.residuals(binning) for fit in fits]
+    for fit in fits:
+        fit.carried = len(fit.progress.trees)
 
-    def translate(node: Node) -> Node:
-        if node.feature is None:
-            return Node(leaf_value=offset + node.leaf_value)
-        name = binning.space.names[node.feature]
-        if node.left_categories is not None:
-            return node._replace(feature=name)
-        return Node(name, float(binning.edges[node.feature][math.floor(node.threshold)]))
+    @F.arrow_udf("array<double>")
+    def advance(margins: pa.Array, bins: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"margins": margins, "bins": bins})
+        return as_lists(np.column_stack([model.margins(batch)[-1] for model in models]))
 
-    return {node_no: translate(node) for node_no, node in tree.items()}
+    return state.withColumn("margins", advance("margins", "bins"))

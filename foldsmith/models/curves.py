@@ -1,12 +1,13 @@
 """The exact AUC or accuracy of many stages of a model, measured in one pass over the rows."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from foldsmith.operators.batches import sum_batches
 
@@ -17,6 +18,7 @@ Stages = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]]
 # A stage's log-odds are cut into ranges that each hold the rows of about this many tasks.
 _TASKS_PER_RANGE = 8
 _SAMPLE_PER_RANGE = 100
+_LARGEST_SAMPLE = 100_000
 
 
 def measure_stages(rows: DataFrame, stages: Stages, count: int, metric: Metric) -> list[float | None]:
@@ -35,39 +37,52 @@ def measure_stages(rows: DataFrame, stages: Stages, count: int, metric: Metric)
 def _ordered_pairs(rows: DataFrame, stages: Stages, count: int) -> np.ndarray:
     """For each stage, the pairs of a positive and a negative in the right order, ties counting half, and all of them.
 
-    Each batch sends only its tally of distinct log-odds, as one array per stage and range.
+    The ranges are counted and added up on the executors, so only two numbers per stage come back.
+    """
+
+    def count_range(tallies: pa.Table) -> pa.Table:
+        _, positives, negatives = _tally(*[each.combine_chunks().flatten().to_numpy() for each in tallies.columns[2:]])
+        figures = positives @ (np.cumsum(negatives) - negatives / 2), positives.sum(), negatives.sum()
+        place = tallies.select(["stage", "range"])[:1].columns
+        return pa.table([*place, *np.array([figures]).T], ["stage", "range", "wins", "positives", "negatives"])
+
+    counted = _tallies(rows, stages, _range_bounds(rows, stages, count)).groupBy("stage", "range").applyInArrow(
+        count_range, "stage bigint, range bigint, wins double, positives double, negatives double"
+    )
+    below = F.sum("negatives").over(Window.partitionBy("stage").orderBy("range")) - F.col("negatives")
+    totals = counted.withColumn("wins", F.col("wins") + F.col("positives") * below).groupBy("stage").agg(
+        F.sum("wins"), F.sum("positives") * F.sum("negatives")
+    )
+    pairs = np.zeros((count, 2))
+    for stage, *figures in totals.collect():
+        pairs[stage] = figures
+    return pairs
+
+
+def _tallies(rows: DataFrame, stages: Stages, bounds: Sequence[np.ndarray]) -> DataFrame:
+    """Each batch's distinct log-odds and their labels' counts, as arrays by stage and range.
+
+    Empty ranges are left out, so no more rows are shuffled than there are log-odds, however many ranges there are.
     """
-    bounds = _range_bounds(rows, stages, count)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for stage, (labels, margins) in enumerate(stages(batch)):
                 columns = _tally(margins, labels, 1 - labels)
-                cuts = pa.array([0, *np.searchsorted(columns[0], bounds[stage]), len(columns[0])], pa.int32())
-                place = [np.full(len(cuts) - 1, stage), np.arange(len(cuts) - 1)]
+                filled, starts = np.unique(np.searchsorted(bounds[stage], columns[0]), return_index=True)
+                cuts = pa.array([*starts, len(columns[0])], pa.int32())
                 lists = [pa.ListArray.from_arrays(cuts, column) for column in columns]
-                yield pa.record_batch([*place, *lists], ["stage", "range", "margins", "positives", "negatives"])
-
-    def count_range(tallies: pa.Table) -> pa.Table:
-        _, positives, negatives = _tally(*[each.combine_chunks().flatten().to_numpy() for each in tallies.columns[2:]])
-        wins = positives @ (np.cumsum(negatives) - negatives / 2)
-        figures = pa.array([[wins, positives.sum(), negatives.sum()]], pa.list_(pa.float64()))
-        return tallies.select(["stage", "range"])[:1].append_column("figures", figures)
+                names = ["stage", "range", "margins", "positives", "negatives"]
+                yield pa.record_batch([np.full(len(filled), stage), filled, *lists], names)
 
-    place = "stage bigint, range bigint"
     counts = "margins array<double>, positives array<double>, negatives array<double>"
-    tallies = rows.mapInArrow(tally, f"{place}, {counts}")
-    counted = tallies.groupBy("stage", "range").applyInArrow(count_range, f"{place}, figures array<double>")
-    totals = np.zeros((count, 3))
-    for stage, _, (wins, positives, negatives) in sorted(counted.collect()):
-        totals[stage] += wins + positives * totals[stage, 2], positives, negatives
-    return np.column_stack([totals[:, 0], totals[:, 1] * totals[:, 2]])
+    return rows.mapInArrow(tally, f"stage bigint, range bigint, {counts}")
 
 
 def _range_bounds(rows: DataFrame, stages: Stages, count: int) -> list[np.ndarray]:
     """Where to cut each stage's log-odds, judging by a few rows. The cuts balance the work and change no result."""
     ranges = math.ceil(rows.rdd.getNumPartitions() / _TASKS_PER_RANGE)
-    sample = rows.limit(_SAMPLE_PER_RANGE * ranges).toArrow() if ranges > 1 else ()
+    sample = rows.limit(min(_SAMPLE_PER_RANGE * ranges, _LARGEST_SAMPLE)).toArrow() if ranges > 1 else ()
     if not len(sample):
         return [np.empty(0)] * count
     ordered = [np.sort(margins) for _, margins in stages(sample.combine_chunks().to_batches()[0])]

@@ -3,26 +3,27 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Any, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from foldsmith.operators.batches import as_matrix, map_vectors
+from foldsmith.functions.labels import is_finite
+from foldsmith.models.trees import Tree, tree_outputs
+from foldsmith.operators.batches import as_matrix
 from foldsmith.operators.encoders import Encoding
 from foldsmith.operators.lookup import measure, require_small
-from foldsmith.operators.ordering import number_rows
+from foldsmith.operators.ordering import number_rows, running_totals
 from foldsmith.operators.profiling import melt
 from foldsmith.sources.folders import materialize
 
 # MLlib's trees reject missing values. One below every real value lets a tree split them off or keep them low.
 MISSING = -1e30
 
-# The bounds between a feature's bins are quantiles of about this many rows at most.
-BIN_SAMPLE_ROWS = 20_000
-
 
 @dataclass(frozen=True)
 class FeatureSpace:
@@ -59,32 +60,62 @@ class Binning:
     edges: Mapping[int, np.ndarray]
 
     @classmethod
-    def fit(cls, rows: DataFrame, n_rows: int, draw: Column, bins: int) -> Self:
-        """Find up to `bins` bins of even size per feature, in the rows that the hash `draw` picks."""
-        space = FeatureSpace.of_column(rows)
-        sample = rows.where(F.pmod(draw, F.lit(math.ceil(n_rows / BIN_SAMPLE_ROWS) or 1)) == 0).select("features")
-        edges = {}
-        for position, values in enumerate(as_matrix(sample.toArrow()[0].combine_chunks(), len(space.names)).T):
-            if space.names[position] not in space.categories:
-                distinct, counts = np.unique(values[np.isfinite(values)], return_counts=True)
-                # A very common value is given no more than one bin, which leaves the others to the rest.
-                filled = np.cumsum(np.minimum(counts, len(values) / bins))
-                cuts = np.arange(max(len(distinct) - 1, 0))
-                if len(distinct) > bins:
-                    cuts = np.intersect1d(cuts, np.searchsorted(filled, np.arange(1, bins) * filled[-1] / bins))
-                edges[position] = (distinct[cuts] + distinct[cuts + 1]) / 2
-        return cls(space, edges)
+    def fit(cls, rows: DataFrame, n_rows: int, bins: int) -> Self:
+        """Find up to `bins` bins of even size per feature, from the exact counts of its values in all rows.
+
+        If a feature has no more values than that, each gets a bin, however rare it is.
+        """
+        space, value = FeatureSpace.of_column(rows), F.col("value")
+        cells = rows.select(F.posexplode("features").alias("position", "value")).where(is_finite(value))
+        # A very common value is given no more than one bin, which leaves the others to the rest.
+        weight = F.least(F.count("*") * bins, F.lit(n_rows)).alias("weight")
+        counted = materialize(cells.groupBy("position", "value").agg(weight, F.lit(1).alias("values")))
+        ordered = running_totals(counted, ["position"], ["value"], ["weight", "values"])
+        by_weight = F.floor((F.col("running_weight") - F.col("weight") / 2) * bins / F.col("total_weight"))
+        number = F.when(F.col("total_values") > bins, by_weight).otherwise(F.col("running_values"))
+        spans = ordered.groupBy("position", number).agg(F.min(value), F.max(value))
+
+        found = {position: [] for position, name in enumerate(space.names) if name not in space.categories}
+        for (position, _, _, below), (next_position, _, above, _) in pairwise(sorted(spans.collect())):
+            if position == next_position and position in found:
+                # Between two neighbouring doubles, the middle may round up.
+                found[position].append(min(below / 2 + above / 2, math.nextafter(above, below)))
+        return cls(space, {position: np.array(edges) for position, edges in found.items()})
 
     def apply(self, features: Column) -> Column:
-        """The bin of each ordered feature; unordered ones keep their codes."""
+        """The bin of each ordered feature and the code of each unordered one, packed into as few bytes as they need."""
 
-        def to_bins(rows: np.ndarray) -> np.ndarray:
-            binned = rows.copy()
+        @F.arrow_udf("binary")
+        def pack(vectors: pa.Array) -> pa.Array:
+            binned = as_matrix(vectors, len(self.space.names)).copy()
             for position, edges in self.edges.items():
-                binned[:, position] = np.searchsorted(edges, rows[:, position])
-            return binned
+                binned[:, position] = np.searchsorted(edges, binned[:, position])
+            packed = binned.astype(self._bin_type)
+            kind = pa.binary(packed.itemsize * packed.shape[1])
+            return pa.Array.from_buffers(kind, len(packed), [None, pa.py_buffer(packed)]).cast(pa.binary())
+
+        return pack(features)
+
+    def unpack(self, packed: pa.Array) -> np.ndarray:
+        """A batch of what `apply` gives, as a matrix."""
+        _, offsets, data = packed.buffers()
+        start = np.frombuffer(offsets, np.int32)[packed.offset]
+        shape = len(packed), len(self.space.names)
+        return np.frombuffer(data, self._bin_type, math.prod(shape), start).reshape(shape)
+
+    def tree_outputs(self, packed: pa.Array, trees: Sequence[Tree]) -> np.ndarray:
+        """What each tree, whose thresholds must be edges, gives the rows. A bin's upper edge stands for its values."""
+        bins, used = self.unpack(packed), {node.feature for tree in trees for node in tree.values()}
+        columns = {
+            name: np.append(self.edges[position], np.inf)[own] if position in self.edges else own
+            for position, (name, own) in enumerate(zip(self.space.names, bins.T))
+            if name in used
+        }
+        return np.array([tree_outputs(tree, columns, len(packed)) for tree in trees])
 
-        return map_vectors(features, len(self.space.names), to_bins).cast("array<int>")
+    @property
+    def _bin_type(self) -> np.dtype:
+        return np.min_scalar_type(max([*map(len, self.edges.values()), *self.space.categories.values()]))
 
 
 def numbers(columns: Sequence[str]) -> Column:

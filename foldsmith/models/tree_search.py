@@ -5,9 +5,9 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
@@ -25,14 +25,10 @@ class TreeSettings:
     """How trees are grown. Trees, leaves and depth are upper limits.
 
     Growth ends after `patience` trees without a better held-out `metric`. `balanced` gives both classes the same total
-    weight. `l1` and `l2` are penalties on the leaf values. A leaf holds at least `min_rows_per_leaf` rows, and the
-    search considers none with less than `min_leaf_share` of the rows' weight.
+    weight. `l1` and `l2` are penalties on the leaf values. A leaf holds at least `min_rows_per_leaf` rows.
 
-    A search finds `candidates` trees, from which the next `search_every` rounds, or `patience` if that is fewer, each
-    take the one that gains most. With both at 1 every round has a search of its own, at many times the cost.
-
-    `search_rows` bounds the labelled rows that one search reads: about so many are drawn, afresh for each search.
-    Choosing among the candidates, pruning, the leaves' values and stopping are not bounded by it.
+    `search_rows` bounds the labelled rows that a round's search for splits reads: about so many are drawn, afresh in
+    each round. The bins, pruning, the leaves' values and stopping are not bounded by it.
     """
 
     learning_rate: float = 0.1
@@ -44,9 +40,6 @@ class TreeSettings:
     l1: float = 0.0
     l2: float = 0.0
     min_rows_per_leaf: int = 20
-    min_leaf_share: float = 0.015
-    candidates: int = 5
-    search_every: int = 20
     search_rows: int = 50_000
     balanced: bool = False
     metric: Metric = "auc"
@@ -54,42 +47,42 @@ class TreeSettings:
     seed: int = 0
 
 
-class Step(NamedTuple):
-    """A round's `tree`, what it adds to the rows in each leaf of the candidate that it was cut from, and its `gain`."""
-
-    tree: Tree
-    by_leaf: np.ndarray
-    gain: float
-
-
-def search_trees(residuals: DataFrame, settings: TreeSettings, seed: int) -> list[Tree]:
-    """Fit the candidates to `(features, label, weight)` in shared passes, each on its own draw of the rows.
+def search_tree(residuals: DataFrame, settings: TreeSettings, seed: int) -> Tree:
+    """Fit a regression tree to `(features, label, weight)`; without rows it has no split.
 
     A split names its feature by position, and a leaf's value is its number from left to right.
     """
+    # Of MLlib's learners, only the forest can draw columns.
     forest = RandomForestRegressor(
         weightCol="weight",
-        numTrees=settings.candidates,
+        numTrees=1,
+        bootstrap=False,
         # A tree of so many leaves cannot reach deeper than this.
         maxDepth=min(settings.max_depth, settings.num_leaves - 1),
         maxBins=BINS,
-        # Without replacement, trees that all get every row would all be the same.
-        bootstrap=settings.candidates > 1 and settings.row_share == 1,
-        subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.column_share)),
         minInstancesPerNode=settings.min_rows_per_leaf,
-        minWeightFractionPerNode=settings.min_leaf_share,
         seed=seed,
-    ).fit(residuals)
-    printed = _PRINTED_NODE.finditer(forest.toDebugString)
-    return [dict(_read_subtree(printed, 1, itertools.count())) for _ in range(settings.candidates)]
-
-
-def take_step(candidate: Tree, leaf_sums: np.ndarray, settings: TreeSettings) -> Step:
+    )
+    try:
+        fitted = forest.fit(residuals)
+    except IllegalArgumentException:
+        if not residuals.isEmpty():
+            raise
+        return {1: Node(leaf_value=0)}
+    # Saving the model to read its node table would cost several more jobs, so its printout is read, and checked.
+    printed = list(_PRINTED_NODE.finditer(fitted.toDebugString))
+    if len(printed) != fitted.totalNumNodes:
+        raise RuntimeError("this release of MLlib prints its trees in a form that is not understood")
+    return dict(_read_subtree(iter(printed), 1, itertools.count()))
+
+
+def take_step(candidate: Tree, leaf_sums: np.ndarray, settings: TreeSettings, offset: float) -> Tree:
     """Cut a searched tree down to a boosting step.
 
     `leaf_sums` holds each leaf's summed residual, curvature and rows. Splits are taken from the root down, the best
-    penalised gain first, until the limit of leaves is reached. A leaf adds the learning rate times its Newton step.
+    penalised gain first, until the limit of leaves is reached. A leaf adds `offset`, and the learning rate times its
+    Newton step.
     """
     sums = {}
     for node_no in sorted(candidate, reverse=True):
@@ -115,16 +108,7 @@ def take_step(candidate: Tree, leaf_sums: np.ndarray, settings: TreeSettings) ->
         del gains[best]
         tree[best] = candidate[best]
         gains |= {child: gain(child) for child in (2 * best, 2 * best + 1)}
-    values = {node_no: settings.learning_rate * newton(node_no)[0] for node_no in gains}
-    tree |= {node_no: Node(leaf_value=value) for node_no, value in values.items()}
-
-    by_leaf = np.zeros(len(leaf_sums))
-    for node_no, node in candidate.items():
-        if node.feature is None:
-            while node_no not in values:
-                node_no //= 2
-            by_leaf[node.leaf_value] = values[node_no]
-    return Step(tree, by_leaf, sum(newton(node_no)[1] for node_no in values))
+    return tree | {node_no: Node(leaf_value=offset + settings.learning_rate * newton(node_no)[0]) for node_no in gains}
 
 
 def _read_subtree(printed: Iterator[re.Match], node_no: int, leaf_numbers: Iterator[int]) -> Iterator[tuple[int, Node]]:
