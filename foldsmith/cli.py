@@ -67,7 +67,10 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
 
 
 def job_parameters(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
-    """Keyword arguments for a job from texts like `patience=20`. A value is JSON, or else a plain string."""
+    """Keyword arguments for a job from texts like `patience=20`. A value is JSON, or else a plain string.
+
+    A field of other settings than the job's main ones goes by both names, as in `embeddings.blocks=400`.
+    """
     optional = list(inspect.signature(job).parameters.values())[2:]
     defaults, chosen = {parameter.name: parameter.default for parameter in optional}, {}
     for assignment in assignments:
@@ -76,11 +79,12 @@ def job_parameters(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
             value = json.loads(text)
         except ValueError:
             value = text
-        settings = (defaults | chosen).get("settings")
+        owner, field = name.split(".", 1) if "." in name else ("settings", name)
+        settings = (defaults | chosen).get(owner)
         if name in defaults:
             chosen[name] = value
-        elif hasattr(settings, name):
-            chosen["settings"] = replace(settings, **{name: value})
+        elif hasattr(settings, field):
+            chosen[owner] = replace(settings, **{field: value})
         else:
             raise ValueError(f"{job.__name__} has no parameter or setting called {name}")
     return chosen
