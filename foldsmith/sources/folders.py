@@ -84,6 +84,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in one file."""
+    if is_folder(spark, path):
+        raise IsADirectoryError(f"expected one file, but {path} is a folder")
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of what lies directly under `parent`; none if it does not exist."""
     system, location = _locate(spark, parent)
@@ -116,9 +130,8 @@ def ship_file(spark: SparkSession, path: str) -> str:
     copy = new_path(scratch_path(spark), "file")
     hadoop = spark._jvm.org.apache.hadoop.fs
     hadoop.FileUtil.copy(*_locate(spark, path), *_locate(spark, copy), False, spark._jsc.hadoopConfiguration())
-    system, location = _locate(spark, copy)
-    spark.sparkContext.addFile(system.makeQualified(location).toString())
-    return location.getName()
+    spark.sparkContext.addFile(qualified(spark, copy))
+    return copy.rpartition("/")[2]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,14 +1,16 @@
 """Where a job puts its files. Nothing here overwrites or deletes: writing a name twice is an error."""
 
+import io
 import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from foldsmith.sources import csv_files, folders
+from foldsmith.sources import buckets, csv_files, folders
 
 log = logging.getLogger(__name__)
 
@@ -60,26 +62,42 @@ class JobFolder:
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and keep them as `<name>.json`."""
         log.info("%s: %s", name, figures)
-        text = json.dumps(figures, ensure_ascii=False, indent=2)
+        self.write_json(name, figures)
+
+    def write_json(self, name: str, content: Any) -> None:
+        """Keep some plain values as `<name>.json`."""
+        text = json.dumps(content, ensure_ascii=False, indent=2)
         folders.write_text(self.spark, self.path(f"{name}.json"), f"{text}\n")
 
-    def read_report(self, name: str) -> dict[str, Any]:
-        """The figures reported earlier under `name`."""
+    def read_report(self, name: str) -> Any:
+        """What was reported, or kept as JSON, under `name`."""
         return json.loads(folders.read_text(self.spark, self.path(f"{name}.json")))
 
-    def stage(self, name: str, run: Callable[["JobFolder"], DataFrame]) -> DataFrame:
+    def write_arrays(self, name: str, **arrays: np.ndarray | float) -> None:
+        """Keep a few numeric arrays as `<name>.npz`."""
+        archive = io.BytesIO()
+        np.savez(archive, **arrays)
+        folders.write_bytes(self.spark, self.path(f"{name}.npz"), archive.getvalue())
+
+    def read_arrays(self, name: str) -> dict[str, np.ndarray]:
+        """The arrays kept under `name`."""
+        return dict(np.load(io.BytesIO(folders.read_bytes(self.spark, self.path(f"{name}.npz")))))
+
+    def stage(self, name: str, run: Callable[["JobFolder"], DataFrame], key: str | None = None) -> DataFrame:
         """The written result of a stage, which is run only if no earlier attempt at it finished.
 
-        Every attempt gets a folder of its own, so the remains of an interrupted one are never read.
+        Every attempt gets a folder of its own, so the remains of an interrupted one are never read. With a `key`, the
+        result is stored in buckets.
         """
         finished = self.finished_stage(name)
         if finished:
             log.info("stage %s is already finished", name)
-            return finished.read_table("result")
+            return buckets.read_bucketed(self.spark, finished.path("result")) if key else finished.read_table("result")
         attempt = JobFolder(self.spark, folders.new_path(self.path(name), "attempt"))
-        result = attempt.write_table("result", run(attempt))
+        result, path = run(attempt), attempt.path("result")
+        written = buckets.write_bucketed(result, path, key) if key else folders.write_table(result, path)
         folders.mark_finished(self.spark, attempt.root)
-        return result
+        return written
 
     def finished_stage(self, name: str) -> "JobFolder | None":
         """The folder of the attempt that finished a stage, if there is one."""
