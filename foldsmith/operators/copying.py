@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.binding import once
 from foldsmith.functions.labels import share
-from foldsmith.functions.text import clause_count, has_letter, keep_script, longest_common_substring, text_of
+from foldsmith.functions.substrings import common_passage
+from foldsmith.functions.text import clause_count, has_letter, keep_script, text_of
 from foldsmith.operators.segmentation import Lexicon
 
 PAIR_FEATURES = (
@@ -36,12 +37,10 @@ def with_copied_passage(reports: DataFrame) -> DataFrame:
 
     Punctuation, digits and Latin letters are removed first, as they are often retyped.
     """
-    cleaned = reports.withColumn("_content", keep_script(text_of("content")))
-    matched = cleaned.withColumn(
-        "common_text", longest_common_substring(F.col("_content"), keep_script(text_of("level_4")))
-    )
+    texts = {"_content": keep_script(text_of("content")), "_standard": keep_script(text_of("level_4"))}
+    matched = reports.withColumns(texts).withColumn("common_text", common_passage(*map(F.col, texts)))
     is_copy = (F.col("common_text") == F.col("_content")).cast("int")
-    return matched.withColumn("content_in_level4", is_copy).drop("_content")
+    return matched.withColumn("content_in_level4", is_copy).drop(*texts)
 
 
 def with_length_ratios(reports: DataFrame) -> DataFrame:
