@@ -115,19 +115,31 @@ class TreeModels:
 
 
 def tree_outputs(tree: Tree, columns: Mapping[str | int, np.ndarray], n_rows: int) -> np.ndarray:
-    """What a tree gives each row. A missing node, an unknown feature or a null in the node gives 0."""
-    outputs, waiting = np.zeros(n_rows), [(1, np.arange(n_rows))]
+    """What a tree gives each row."""
+    outputs = np.zeros(n_rows)
+    for _, output, rows in walk_ends(tree, columns, n_rows):
+        outputs[rows] = output
+    return outputs
+
+
+def walk_ends(
+    tree: Tree, columns: Mapping[str | int, np.ndarray], n_rows: int
+) -> Iterator[tuple[int, float, np.ndarray]]:
+    """Each node at which a walk can end, in a fixed order, with what it gives and the rows that end there.
+
+    A missing node, an unknown feature or a null in the node ends the walk and gives 0.
+    """
+    waiting = [(1, np.arange(n_rows))]
     while waiting:
         node_no, rows = waiting.pop()
         node = tree.get(node_no, Node())
-        if node.feature is None:
-            outputs[rows] = node.leaf_value or 0.0
-        elif node.feature in columns and (node.threshold is not None or node.left_categories is not None):
+        if node.feature in columns and (node.threshold is not None or node.left_categories is not None):
             values = columns[node.feature][rows]
             codes = node.left_categories
             is_left = values <= node.threshold if codes is None else np.isin(values, codes)
             waiting += [(2 * node_no, rows.compress(is_left)), (2 * node_no + 1, rows.compress(~is_left))]
-    return outputs
+        else:
+            yield node_no, (node.leaf_value or 0.0) if node.feature is None else 0.0, rows
 
 
 def split_importance(nodes: DataFrame, features: Sequence[str] = ()) -> DataFrame:

@@ -1,18 +1,4 @@
 -- What each saved tree gives each report; 0 where the walk breaks off.
-WITH RECURSIVE report_values AS MATERIALIZED (
-    UNPIVOT (SELECT id, COLUMNS(* EXCLUDE (id))::DOUBLE FROM {{report_pair_features}})
-    ON COLUMNS(* EXCLUDE (id)) INTO NAME feature VALUE value
-), starts AS MATERIALIZED (
-    SELECT id, label, fold, tree_no FROM hazard_reports, (SELECT DISTINCT fold, tree_no FROM saved_trees)
-), walks AS (
-    SELECT id, fold, tree_no, 1::BIGINT AS node_no FROM starts
-    UNION ALL
-    SELECT id, fold, tree_no, 2 * walks.node_no + (value > threshold)::INT
-    FROM walks JOIN saved_trees USING (fold, tree_no, node_no) JOIN report_values USING (id, feature)
-), leaves AS (
-    SELECT id, fold, tree_no, leaf_value
-    FROM walks JOIN saved_trees USING (fold, tree_no, node_no)
-    WHERE feature IS NULL
-)
-SELECT starts.*, coalesce(leaf_value, 0) AS output
-FROM starts LEFT JOIN leaves USING (id, fold, tree_no)
+SELECT id, label, fold, tree_no, coalesce(sum(leaf_value) FILTER (feature IS NULL), 0) AS output
+FROM {{saved_tree_walks}} LEFT JOIN saved_trees USING (fold, tree_no, node_no)
+GROUP BY ALL

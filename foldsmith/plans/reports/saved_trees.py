@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.labels import apply_threshold, is_labelled
 from foldsmith.functions.vectors import mean
+from foldsmith.models.explanation import Explanation
 from foldsmith.models.features import numbers
 from foldsmith.models.stopping import best_step
 from foldsmith.models.trees import TreeModels, split_importance
 from foldsmith.operators.copying import PAIR_FEATURES
 from foldsmith.plans.reports.words import copying_features
+from foldsmith.sources.folders import materialize
+from foldsmith.sources.outputs import JobFolder
 from foldsmith.sources.tables import read_table, small_table
 
-__all__ = ["saved_tree_scores", "saved_tree_importance", "saved_tree_early_stop"]
+__all__ = ["saved_tree_scores", "saved_tree_importance", "saved_tree_early_stop", "explain_report_scores"]
 
 
 def saved_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +41,25 @@ def saved_tree_early_stop(spark: SparkSession, data_dir: str, patience: int = 10
     return small_table(spark, rows, "fold int, tree_no int, auc double, best_tree_no int")
 
 
+def explain_report_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each report's mean log-odds under the saved models, `margin`, as a common `base` plus one share per feature.
+
+    Writes the table `nodes` with every node's cover and gain, and the report `importance` with each feature's totals.
+    """
+    output = JobFolder.create(spark, output_dir, "explain_report_scores")
+    models, values = read_saved_trees(spark, data_dir), F.col("values")
+    rows = materialize(copying_features(spark, data_dir).select("id", numbers(PAIR_FEATURES).alias("values")))
+    explanation = Explanation.fit(models, rows, values)
+    output.write_table("nodes", explanation.node_table(spark))
+    output.report("importance", features=explanation.importance())
+    return rows.select(
+        "id",
+        F.lit(explanation.base).alias("base"),
+        explanation.contributions(values).alias("contributions"),
+        F.coalesce(mean(models.margins(values)), F.lit(0.0)).alias("margin"),
+    )
+
+
 def read_saved_trees(spark: SparkSession, data_dir: str) -> TreeModels:
     """The saved models, which read the twelve copying features."""
     return TreeModels.from_table(read_table(spark, data_dir, "saved_trees"), PAIR_FEATURES)
