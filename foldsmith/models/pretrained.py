@@ -27,12 +27,14 @@ Predict = Callable[[Sequence[str]], np.ndarray]
 class TextModel:
     """A model that gives one row of numbers per text: a sentence vector, or one output per class.
 
-    `cut` turns a text into the overlapping windows that cover it, each a string that fits the model. `load` runs once
-    in each Python worker and returns the function that predicts for a batch of such windows.
+    `cut` turns a text into the overlapping windows that cover it, each a string that fits the model, and `count` gives
+    the number of its tokens. `load` runs once in each Python worker and returns the function that predicts for a batch
+    of windows.
     """
 
     load: Callable[[], Predict]
     cut: Callable[[Column], Column]
+    count: Callable[[Column], Column]
     batch_size: int = 64
 
     @classmethod
@@ -40,28 +42,31 @@ class TextModel:
         """A model that reads plain text of `window` tokens at most; each character outside ASCII words is one."""
 
         def cut(text: Column) -> Column:
-            stretches = windows(plain_tokens(text), window, stride=max(window * 4 // 5, 1))
+            stretches = windows(plain_tokens(text), window, _stride(window))
             return F.transform(stretches, lambda tokens: F.array_join(tokens, ""))
 
-        return cls(load, cut)
+        return cls(load, cut, lambda text: F.size(plain_tokens(text)))
 
     @classmethod
     def from_onnx(cls, spark: SparkSession, model_file: str, tokenizer_file: str, window: int = WINDOW_LENGTH) -> Self:
         """An ONNX graph with its `tokenizers` JSON file, on any file system that Spark reads.
 
-        The model's own tokenizer cuts the windows, so none has more than `window` ids, special ones included. The graph
-        may take `input_ids`, `attention_mask` and `token_type_ids`. If its first output has one row per token, those
-        rows are averaged.
+        The model's own tokenizer cuts the windows, so none has more than `window` ids, special ones included. A text
+        that does not fit into one has a window at every four fifths of that length. The graph may take `input_ids`,
+        `attention_mask` and `token_type_ids`. If its first output has one row per token, those rows are averaged.
         """
         graph, vocabulary = ship_file(spark, model_file), ship_file(spark, tokenizer_file)
-        tokenizer = per_worker(spark, vocabulary, lambda name: _load_tokenizer(name, window))
+        cutter = per_worker(spark, vocabulary, lambda name: _WindowCutter(name, window))
 
         @F.arrow_udf("array<string>")
         def cut(texts: pa.Array) -> pa.Array:
-            encoded = (tokenizer()[0].encode(text) for text in texts.to_pylist())
-            return pa.array([[json.dumps(part.ids) for part in (first, *first.overflowing)] for first in encoded])
+            return pa.array([list(map(json.dumps, cutter().windows(text))) for text in texts.to_pylist()])
 
-        return cls(lambda: _load_graph(graph, pad_id=tokenizer()[1]), cut)
+        @F.arrow_udf("int")
+        def count(texts: pa.Array) -> pa.Array:
+            return pa.array([len(cutter().encode(text)[1]) for text in texts.to_pylist()], pa.int32())
+
+        return cls(lambda: _load_graph(graph, cutter().pad_id), cut, count)
 
     def apply(self, df: DataFrame, **texts: Column) -> DataFrame:
         """Add the model's outputs for each named text as an array, averaged over the text's windows.
@@ -89,16 +94,34 @@ class TextModel:
         return outputs.groupBy(*keys).agg(averaged.alias("_outputs"))
 
 
-def _load_tokenizer(name: str, window: int) -> tuple:
-    """A shipped tokenizer that hands on what overflows a window in further ones, and the id that it pads with."""
-    # This library and onnxruntime are optional, and only executors need them.
-    import tokenizers
+class _WindowCutter:
+    """A shipped tokenizer, which puts its special ids around every window of a text."""
+
+    def __init__(self, name: str, window: int) -> None:
+        # This library and onnxruntime are optional, and only executors need them.
+        import tokenizers
+
+        self._tokenizer, self._window = tokenizers.Tokenizer.from_file(SparkFiles.get(name)), window
+        self.pad_id = (self._tokenizer.padding or {}).get("pad_id", 0)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+
+    def encode(self, text: str) -> tuple[list[int], list[int], list[int]]:
+        """The special ids before the text, its own ids, and the special ids after it."""
+        encoded = self._tokenizer.encode(text)
+        own = [place for place, sequence in enumerate(encoded.sequence_ids) if sequence is not None]
+        ids, (start, stop) = encoded.ids, (own[0], own[-1] + 1) if own else (0, 0)
+        return ids[:start], ids[start:stop], ids[stop:]
+
+    def windows(self, text: str) -> list[list[int]]:
+        before, ids, after = self.encode(text)
+        length = self._window - len(before) - len(after)
+        starts = range(0, len(ids), min(_stride(self._window), length)) if len(ids) > length else [0]
+        return [before + ids[start : start + length] + after for start in starts]
+
 
-    tokenizer = tokenizers.Tokenizer.from_file(SparkFiles.get(name))
-    pad_id = (tokenizer.padding or {}).get("pad_id", 0)
-    tokenizer.no_padding()
-    tokenizer.enable_truncation(window, stride=(window - tokenizer.num_special_tokens_to_add(False)) // 5)
-    return tokenizer, pad_id
+def _stride(window: int) -> int:
+    return max(window * 4 // 5, 1)
 
 
 def _load_graph(name: str, pad_id: int) -> Predict:

@@ -1,39 +1,49 @@
 """Running a caller's pretrained text models over the reports and their standards."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.lists import WINDOW_LENGTH
+from foldsmith.functions.text import text_of
 from foldsmith.functions.vectors import cosine_similarity
 from foldsmith.models.pretrained import TextModel
+from foldsmith.operators.lookup import collect_small
+from foldsmith.sources import folders
 from foldsmith.sources.tables import read_table
 
 __all__ = ["apply_pretrained_models"]
 
+# The rows of the table `text_model_files`.
+MODEL_FILES = ("encoder.onnx", "classifier.onnx", "tokenizer.json")
+
 
 def apply_pretrained_models(
     spark: SparkSession,
     data_dir: str,
-    encoder_dir: str | None = None,
-    classifier_dir: str | None = None,
+    encoder_file: str | None = None,
+    classifier_file: str | None = None,
+    tokenizer_file: str | None = None,
     window: int = WINDOW_LENGTH,
 ) -> DataFrame:
     """Each report's vectors and cosine under your sentence encoder, its score under your classifier, or both.
 
-    Each folder holds `model.onnx` and `tokenizer.json`; `window` is the most ids that the models take at once.
+    The models are ONNX files that take `window` ids at most. Each uses the `tokenizer_file`, or else the
+    `tokenizer.json` beside it. If neither is named, all three files come from the table `text_model_files`.
+    `n_tokens` and `n_windows` are those of the report's text under the last model.
     """
-    if not (encoder_dir or classifier_dir):
-        raise ValueError("name an encoder_dir, a classifier_dir or both")
-
-    def load(folder: str) -> TextModel:
-        return TextModel.from_onnx(spark, f"{folder}/model.onnx", f"{folder}/tokenizer.json", window)
-
-    reports = read_table(spark, data_dir, "hazard_reports").select("id", "level_4", "content")
-    if encoder_dir:
-        reports = embed_reports(reports, load(encoder_dir))
-    if classifier_dir:
-        reports = score_reports(reports, load(classifier_dir))
-    return reports.drop("level_4", "content")
+    if not (encoder_file or classifier_file):
+        encoder_file, classifier_file, tokenizer_file = _unpack(read_table(spark, data_dir, "text_model_files"))
+    reports = inputs = read_table(spark, data_dir, "hazard_reports").select("id", "level_4", "content")
+    for file, apply in ((encoder_file, embed_reports), (classifier_file, score_reports)):
+        if file:
+            beside = posixpath.join(posixpath.dirname(file), MODEL_FILES[-1])
+            model = TextModel.from_onnx(spark, file, tokenizer_file or beside, window)
+            reports = apply(reports, model)
+    content = text_of("content")
+    sizes = model.count(content).alias("n_tokens"), F.size(model.cut(content)).alias("n_windows")
+    return reports.select("id", *sizes, *reports.drop(*inputs.columns).columns)
 
 
 def embed_reports(reports: DataFrame, encoder: TextModel) -> DataFrame:
@@ -45,3 +55,11 @@ def embed_reports(reports: DataFrame, encoder: TextModel) -> DataFrame:
 def score_reports(reports: DataFrame, classifier: TextModel) -> DataFrame:
     """Add `score`: a classifier's last output, that for a bad report, averaged over the report's windows."""
     return classifier.apply(reports, score=F.col("content")).withColumn("score", F.element_at("score", -1))
+
+
+def _unpack(files: DataFrame) -> list[str]:
+    """Write the `MODEL_FILES` into the shared folder, and return their paths."""
+    contents, folder = dict(collect_small(files, "the text models")), folders.scratch_path(files.sparkSession)
+    for name in MODEL_FILES:
+        folders.write_bytes(files.sparkSession, f"{folder}/{name}", bytes(contents[name]))
+    return [f"{folder}/{name}" for name in MODEL_FILES]

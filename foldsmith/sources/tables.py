@@ -29,6 +29,7 @@ SCHEMAS = {
     "word_vectors": "word string, vec array<float>",
     "tag_vectors": "tagid bigint, vec array<float>",
     "saved_trees": "fold int, tree_no int, node_no int, feature string, threshold double, leaf_value double",
+    "text_model_files": "file_name string, file_bytes binary",
 }
 
 WORD_VECTOR_WIDTH = 32
