@@ -141,16 +141,20 @@ def assemble(
     df, sizes = materialize(df), {}
     if categorical:
         df, sizes = _number_categories(df, categorical, category_codes(df, categorical) if codes is None else codes)
-    inputs = [each for each in df.schema if each.name not in keep]
-    scalars = [each.name for each in inputs if not isinstance(each.dataType, ArrayType)]
-    arrays = [each.name for each in inputs if isinstance(each.dataType, ArrayType)]
+    return df.select(*keep, feature_array(df, df.drop(*keep).columns, sizes))
+
+
+def feature_array(df: DataFrame, columns: Sequence[str], categories: Mapping[str, int] | None = None) -> Column:
+    """The column `features` for a stored table: first its single numbers in `columns`, then the entries of arrays."""
+    arrays = [name for name in columns if isinstance(df.schema[name].dataType, ArrayType)]
+    scalars = [name for name in columns if name not in arrays]
     widths = df.select(*map(F.size, arrays)).first() if arrays else None
 
     names = scalars + [f"{name}_{position}" for name, width in zip(arrays, widths or ()) for position in range(width)]
     filled = ", ".join(f"coalesce(CAST(`{name}` AS double), {MISSING}D)" for name in scalars)
     parts = [F.expr(f"array({filled})"), *map(F.col, arrays)]
     features = F.concat(*[part.cast("array<double>") for part in parts])
-    return df.select(*keep, features.alias("features", metadata=FeatureSpace(names, sizes).metadata))
+    return features.alias("features", metadata=FeatureSpace(names, categories or {}).metadata)
 
 
 def _categories(columns: Sequence[str]) -> dict[str, Column]:

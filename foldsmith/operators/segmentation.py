@@ -39,6 +39,11 @@ class Lexicon:
             tags = dict(zip(entries["word"], entries["pos_tag"]))
             self._shared = table.sparkSession.sparkContext.broadcast((tags, _lengths_by_initial(tags)))
 
+    @property
+    def table(self) -> DataFrame:
+        """The entries, for saving."""
+        return self._entries.table
+
     def tokenize(self, df: DataFrame, text: Column, name: str, *, tagged: bool = False) -> DataFrame:
         """Add the tokens of `text` as column `name`: strings, or with `tagged` structs `(word, pos_tag)`."""
         text = F.coalesce(text, F.lit(""))

@@ -1,22 +1,25 @@
 """Corpus-wide report features, and the table that brings all report features together."""
 
+from dataclasses import dataclass
+from typing import Self
+
+import pyarrow as pa
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.labels import is_labelled
 from foldsmith.functions.text import text_of
-from foldsmith.operators import copying, keywords, textrank
-from foldsmith.operators.decomposition import sparse_truncated_svd
-from foldsmith.operators.encoders import target_encoding
+from foldsmith.models.stages import SavedStage
+from foldsmith.operators import copying
+from foldsmith.operators.decomposition import Projection, sparse_truncated_svd
+from foldsmith.operators.encoders import Encoding, target_encoding
+from foldsmith.operators.lookup import measure
+from foldsmith.operators.profiling import named
 from foldsmith.operators.segmentation import Lexicon
 from foldsmith.operators.tfidf import TfIdf, terms_of
 from foldsmith.plans.reports.inputs import read_lexicon, read_reports
-from foldsmith.plans.reports.keywords import (
-    fit_flag_components,
-    keywords_by_label,
-    with_keyword_flags,
-    with_word_list_features,
-)
+from foldsmith.plans.reports.keywords import KeywordFlags, with_word_list_features
 from foldsmith.plans.reports.words import tokenized_reports, with_spaced_text
 from foldsmith.session import concurrently
 from foldsmith.sources.folders import materialize
@@ -29,8 +32,9 @@ TFIDF_COMPONENTS = 16
 
 LEVELS = ("level_1", "level_2", "level_3", "level_4")
 # Level 4 has no risk score: many standards have so few reports that it would give the row's own label away.
+RATED_LEVELS = LEVELS[:3]
 LEVEL_FEATURES = (
-    *[f"{level}_risk_score" for level in LEVELS[:3]],
+    *[f"{level}_risk_score" for level in RATED_LEVELS],
     *[f"{level}_strlen" for level in LEVELS],
     *[f"{level}_code" for level in LEVELS],
 )
@@ -57,13 +61,13 @@ def report_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_tfidf_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's TF-IDF vector reduced to 16 dense features."""
     documents = _documents(spark, data_dir)
-    weighted = materialize(documents.select("id", _fit_weights(documents)))
-    return weighted.select("id", _fit_tfidf_components(weighted).alias("content_tfidf"))
+    return TfIdfComponents().fit(documents).transform(documents).drop("terms")
 
 
 def report_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four inspection levels encoded by their rate of bad reports, their length and their sorted place."""
-    return _with_level_features(read_table(spark, data_dir, "hazard_reports")).select("id", *LEVEL_FEATURES)
+    reports = read_table(spark, data_dir, "hazard_reports")
+    return LevelEncoder().fit(reports).transform(reports).select("id", *LEVEL_FEATURES)
 
 
 def report_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,64 +77,115 @@ def report_feature_table(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     output = JobFolder.create(spark, output_dir, "report_feature_table")
     lists = read_table(spark, data_dir, "keyword_lists")
-    features = report_features(read_reports(spark, data_dir), read_lexicon(spark, data_dir), lists)
+    features = materialize(fit_report_features(read_reports(spark, data_dir), read_lexicon(spark, data_dir), lists)[1])
     output.write_table("train_features", features.where(is_labelled()))
     output.write_table("test_features", features.where(~is_labelled()))
     return features
 
 
-def report_features(reports: DataFrame, lexicon: Lexicon, keyword_lists: DataFrame) -> DataFrame:
-    """A stored table of `id`, `label` and the `REPORT_FEATURES`, fitted on both splits together.
+def fit_report_features(
+    reports: DataFrame, lexicon: Lexicon, keyword_lists: DataFrame
+) -> tuple[PipelineModel, DataFrame]:
+    """The four feature stages fitted on both splits together, and the reports' `id`, `label` and `REPORT_FEATURES`.
 
-    The work on single rows is done once and stored; the corpus-wide fits read only the columns that they need,
-    and what they find is applied by projection, so the reports themselves are not shuffled.
+    A plain `Pipeline` of the stages gives the same. Here the work on single rows is done once and stored, and the
+    keywords are found meanwhile. What is fitted is applied by projection, so the reports themselves are not shuffled.
     """
+    analyser = ReportAnalyser(lexicon, keyword_lists)
 
-    def exclusive_keywords() -> dict[int, list[str]]:
-        top_words = textrank.top_keywords(reports, F.col("content"), lexicon)
-        return keywords_by_label(materialize(keywords.exclusive_words(top_words)))
+    def fit_others() -> tuple[list[SavedStage], DataFrame]:
+        levels = LevelEncoder().fit(reports)
+        analysed = materialize(analyser.transform(levels.transform(reports)).drop(*LEVELS))
+        return [levels, analyser, TfIdfComponents().fit(analysed)], analysed
 
-    def other_features() -> tuple[DataFrame, Column]:
-        analysed = materialize(_row_features(reports, lexicon, keyword_lists))
-        return analysed, _fit_weights(analysed)
+    fits = [lambda: KeywordFlags(lexicon).fit(reports), fit_others]
+    flags, (stages, analysed) = concurrently(reports.sparkSession, fits)
+    featured = flags.transform(stages[-1].transform(analysed))
+    return PipelineModel([*stages, flags]), featured.select("id", "label", *REPORT_FEATURES)
 
-    spark = reports.sparkSession
-    words, (analysed, weights) = concurrently(spark, [exclusive_keywords, other_features])
-    vectors = materialize(with_keyword_flags(analysed, words).select("*", weights).drop("content", "terms"))
-    fits = [lambda: fit_flag_components(vectors, words), lambda: _fit_tfidf_components(vectors)]
-    flag_components, tfidf_components = concurrently(spark, fits)
-    featured = vectors.withColumns({**flag_components, "content_tfidf": tfidf_components})
-    return materialize(featured.select("id", "label", *REPORT_FEATURES))
 
+@dataclass(eq=False)
+class LevelEncoderModel(SavedStage):
+    """Adds the `LEVEL_FEATURES`. A value that the fitted reports lacked has a null risk score and the code -1."""
 
-def _row_features(reports: DataFrame, lexicon: Lexicon, keyword_lists: DataFrame) -> DataFrame:
-    tagged = lexicon.tokenize(_with_level_features(reports), F.col("content"), "tagged", tagged=True)
-    tokenized = lexicon.tokenize(tagged, F.col("level_4"), "standard_tokens").withColumn("tokens", F.col("tagged.word"))
-    compared = copying.with_own_words(copying.with_pair_features(tokenized), "tagged")
-    featured = with_spaced_text(with_word_list_features(compared, keyword_lists))
-    finished = [name for name in REPORT_FEATURES if name in featured.columns]
-    return featured.select("id", "label", "content", terms_of(F.col("tokens")).alias("terms"), *finished)
+    encoding: Encoding
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        encoded = self.encoding.renamed(rate="risk_score").apply(dataset)
+        lengths = {f"{level}_strlen": F.length(text_of(level)) for level in LEVELS}
+        return encoded.withColumns(lengths).fillna(-1, [f"{level}_code" for level in LEVELS])
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(tokenized_reports(spark, data_dir).select("id", terms_of(F.col("tokens")).alias("terms")))
+    def save_state(self, folder: JobFolder) -> None:
+        folder.write_table("levels", self.encoding.entries.table)
+
+    @classmethod
+    def load_state(cls, folder: JobFolder) -> Self:
+        return cls(Encoding(named(LEVELS), measure(folder.read_table("levels"))))
+
+
+class LevelEncoder(Estimator):
+    """Learns the rate of bad reports and the sorted place of every value of the four levels."""
+
+    def _fit(self, dataset: DataFrame) -> LevelEncoderModel:
+        return LevelEncoderModel(target_encoding(dataset, LEVELS))
+
+
+@dataclass(eq=False)
+class ReportAnalyser(SavedStage):
+    """Adds what needs only a report's own texts: the copying and word-list features, its word count and its `terms`."""
+
+    lexicon: Lexicon
+    keyword_lists: DataFrame
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        tagged = self.lexicon.tokenize(dataset, F.col("content"), "tagged", tagged=True)
+        tokenized = self.lexicon.tokenize(tagged, F.col("level_4"), "standard_tokens")
+        compared = copying.with_pair_features(tokenized.withColumn("tokens", F.col("tagged.word")))
+        listed = with_word_list_features(copying.with_own_words(compared, "tagged"), self.keyword_lists)
+        added = [*copying.PAIR_FEATURES, "bad_word_positions", "good_word_count", "content_word_cnt"]
+        return with_spaced_text(listed).select(*dataset.columns, *added, terms_of(F.col("tokens")).alias("terms"))
 
-def _fit_weights(documents: DataFrame) -> Column:
-    """Fit on the stored column `terms`, and return the sparse vector `weights`, whose metadata gives its width."""
-    tfidf = TfIdf.fit(documents, "terms")
-    cells = F.transform(tfidf.weights(F.col("terms")), lambda cell: F.struct(cell["index"], cell["weight"]))
-    weights = cells.cast("array<struct<index: int, weight: double>>")
-    return weights.alias("weights", metadata={"width": len(tfidf.terms)})
+    def save_state(self, folder: JobFolder) -> None:
+        folder.write_table("lexicon", self.lexicon.table)
+        folder.write_table("keyword_lists", self.keyword_lists)
 
+    @classmethod
+    def load_state(cls, folder: JobFolder) -> Self:
+        return cls(Lexicon(folder.read_table("lexicon")), folder.read_table("keyword_lists"))
 
-def _fit_tfidf_components(weighted: DataFrame) -> Column:
-    """Fit on the stored column `weights`, and return the expression that turns it into components."""
-    weights, width = F.col("weights"), weighted.schema["weights"].metadata["width"]
-    return sparse_truncated_svd(weighted, weights, width, TFIDF_COMPONENTS).of_sparse(weights)
 
+@dataclass(eq=False)
+class TfIdfComponentsModel(SavedStage):
+    """Adds `content_tfidf`, the components of the TF-IDF weights of `terms`. Unknown terms are left out."""
 
-def _with_level_features(reports: DataFrame) -> DataFrame:
-    encoded = target_encoding(reports, LEVELS).renamed(rate="risk_score").apply(reports)
-    lengths = {f"{level}_strlen": F.length(text_of(level)) for level in LEVELS}
-    return encoded.withColumns(lengths).fillna(-1, [f"{level}_code" for level in LEVELS])
+    tfidf: TfIdf
+    components: Projection
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("content_tfidf", self.components.of_sparse(self.tfidf.weights(F.col("terms"))))
+
+    def save_state(self, folder: JobFolder) -> None:
+        folder.write_json("terms", self.tfidf.terms.to_pylist())
+        folder.write_arrays("weights", idf=self.tfidf.idf, directions=self.components.directions)
+
+    @classmethod
+    def load_state(cls, folder: JobFolder) -> Self:
+        terms, weights = pa.array(folder.read_report("terms"), pa.string()), folder.read_arrays("weights")
+        return cls(TfIdf(terms, weights["idf"]), Projection(weights["directions"]))
+
+
+class TfIdfComponents(Estimator):
+    """Learns the vocabulary of the column `terms`, its weights, and their 16 leading directions."""
+
+    def _fit(self, dataset: DataFrame) -> TfIdfComponentsModel:
+        def cell(entry: Column) -> Column:
+            return F.struct(entry["index"].alias("index"), entry["weight"].alias("weight"))
+
+        tfidf = TfIdf.fit(dataset, "terms")
+        weighted = materialize(dataset.select(F.transform(tfidf.weights(F.col("terms")), cell).alias("weights")))
+        components = sparse_truncated_svd(weighted, F.col("weights"), len(tfidf.terms), TFIDF_COMPONENTS)
+        return TfIdfComponentsModel(tfidf, components)
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(tokenized_reports(spark, data_dir).select("id", terms_of(F.col("tokens")).alias("terms")))

@@ -5,14 +5,19 @@ and give later reports the same keywords as earlier ones.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.text import flag_count, keyword_flags, keyword_positions, listed_word_count, text_of
 from foldsmith.functions.vectors import norm
+from foldsmith.models.stages import SavedStage
 from foldsmith.operators import keywords, textrank
-from foldsmith.operators.decomposition import moments
+from foldsmith.operators.decomposition import Projection, moments
+from foldsmith.operators.segmentation import Lexicon
 from foldsmith.plans.reports.inputs import read_lexicon, read_reports
 from foldsmith.plans.reports.words import reports_with_own_words
 from foldsmith.sources.folders import materialize
@@ -96,7 +101,8 @@ def report_keyword_flags(spark: SparkSession, data_dir: str, keywords_dir: str |
 def keyword_flag_components(spark: SparkSession, data_dir: str, keywords_dir: str | None = None) -> DataFrame:
     """Each label's keyword flags compressed into the principal components that explain 80% of their variance."""
     words = keywords_by_label(materialize(exclusive_keywords(spark, data_dir, keywords_dir)))
-    return _with_norms(with_flag_components(read_reports(spark, data_dir), words))
+    reports = read_reports(spark, data_dir)
+    return _with_norms(fit_keyword_flags(reports, [words])[0].transform(reports))
 
 
 def informative_keyword_components(spark: SparkSession, data_dir: str, keywords_dir: str | None = None) -> DataFrame:
@@ -104,7 +110,7 @@ def informative_keyword_components(spark: SparkSession, data_dir: str, keywords_
     reports = read_reports(spark, data_dir)
     rated = _rated(reports, materialize(exclusive_keywords(spark, data_dir, keywords_dir)))
     words = keywords_by_label(materialize(rated.where("selected")))
-    components = _with_norms(with_flag_components(reports, words, SELECTED_FLAG_VARIANCE))
+    components = _with_norms(fit_keyword_flags(reports, [words], SELECTED_FLAG_VARIANCE)[0].transform(reports))
     sizes = [F.lit(len(words[label])).alias(f"n_selected_{label}") for label in LABELS]
     return components.select("id", *sizes, *components.columns[1:])
 
@@ -131,23 +137,51 @@ def with_keyword_flags(reports: DataFrame, words: Mapping[int, Sequence[str]]) -
     return flagged.withColumns({f"content_{label}_cnt": flag_count(F.col(f"flags_{label}")) for label in words})
 
 
-def with_flag_components(
-    reports: DataFrame, words: Mapping[int, Sequence[str]], variance: Mapping[int, float] = FLAG_VARIANCE
-) -> DataFrame:
-    """`id`, the keyword flags and their principal components, `content_pr<label>`, fitted on these reports."""
-    flagged = materialize(with_keyword_flags(reports.select("id", "content"), words).drop("content"))
-    return flagged.withColumns(fit_flag_components(flagged, words, variance))
+@dataclass(eq=False)
+class KeywordFlagsModel(SavedStage):
+    """Adds, from `content`, each label's keyword flags, their number and their components `content_pr<label>`."""
+
+    words: Mapping[int, Sequence[str]]
+    components: Mapping[int, Projection]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        projected = {f"content_pr{label}": own.of(F.col(f"flags_{label}")) for label, own in self.components.items()}
+        return with_keyword_flags(dataset, self.words).withColumns(projected)
+
+    def save_state(self, folder: JobFolder) -> None:
+        for label in LABELS:
+            folder.write_json(f"words_{label}", self.words[label])
+            folder.write_arrays(f"components_{label}", **asdict(self.components[label]))
+
+    @classmethod
+    def load_state(cls, folder: JobFolder) -> Self:
+        words = {label: folder.read_report(f"words_{label}") for label in LABELS}
+        return cls(words, {label: Projection(**folder.read_arrays(f"components_{label}")) for label in LABELS})
+
+
+class KeywordFlags(Estimator):
+    """Finds each label's exclusive TextRank keywords, and the principal components of their flags."""
+
+    def __init__(self, lexicon: Lexicon) -> None:
+        super().__init__()
+        self.lexicon = lexicon
+
+    def _fit(self, dataset: DataFrame) -> KeywordFlagsModel:
+        top_words = textrank.top_keywords(dataset, F.col("content"), self.lexicon)
+        return fit_keyword_flags(dataset, [keywords_by_label(materialize(keywords.exclusive_words(top_words)))])[0]
 
 
-def fit_flag_components(
-    flagged: DataFrame, words: Mapping[int, Sequence[str]], variance: Mapping[int, float] = FLAG_VARIANCE
-) -> dict[str, Column]:
-    """Fit on stored keyword flags, and return the expressions `content_pr<label>` that turn them into components."""
-    fitted = moments(flagged, {f"flags_{label}": len(words[label]) for label in words})
-    return {
-        f"content_pr{label}": fitted[f"flags_{label}"].principal_components(variance[label]).of(F.col(f"flags_{label}"))
-        for label in words
-    }
+def fit_keyword_flags(
+    reports: DataFrame, word_lists: Sequence[Mapping[int, Sequence[str]]], variance: Mapping[int, float] = FLAG_VARIANCE
+) -> list[KeywordFlagsModel]:
+    """A model for each choice of the labels' keywords, all from one pass over the reports."""
+    lists = {f"flags_{number}_{label}": words[label] for number, words in enumerate(word_lists) for label in LABELS}
+    flagged = reports.select(*[keyword_flags(text_of("content"), words).alias(name) for name, words in lists.items()])
+    fitted = iter(moments(flagged, {name: len(words) for name, words in lists.items()}).values())
+    return [
+        KeywordFlagsModel(words, {label: next(fitted).principal_components(variance[label]) for label in LABELS})
+        for words in word_lists
+    ]
 
 
 def _word_list_features(spark: SparkSession, data_dir: str, keyword_lists: DataFrame) -> DataFrame:
