@@ -20,94 +20,133 @@ from foldsmith.sources.folders import materialize
 # The word classes that can be keywords: adjectives, adverbs, time words, verbs and set phrases.
 KEYWORD_TAGS = ("a", "d", "t", "v", "l")
 
+REACH = 5
+KEYWORDS = 100
 DAMPING = 0.85
+TOLERANCE = 1e-10
 _TIE_DECIMALS = 9
 
 
 def cooccurrences(
-    df: DataFrame, text: Column, lexicon: Lexicon, tags: Sequence[str] = KEYWORD_TAGS, reach: int = 5
+    df: DataFrame, text: Column, lexicon: Lexicon, tags: Sequence[str] = KEYWORD_TAGS, reach: int = REACH
 ) -> DataFrame:
     """The distinct `(label, word_a, word_b)` of candidates at most `reach` words apart in a sentence.
 
     `word_a <= word_b`. Every candidate is also paired with itself, so that one without neighbours is not lost.
     Each position gives at most `reach + 1` pairs, so the work is linear in the text.
     """
-    split_up = df.where(is_labelled()).select("label", F.explode(sentences(text)).alias("sentence"))
-    tokenized = lexicon.tokenize(split_up.where(F.col("sentence") != ""), F.col("sentence"), "tokens", tagged=True)
-    # Words of other classes keep their position as nulls; punctuation takes none.
-    candidates = F.transform(
-        F.filter("tokens", lambda token: is_word(token.word)),
-        lambda token: F.when(token.pos_tag.isin(*tags), F.lower(token.word)),
-    )
-    ahead = [f"ahead_{steps}" for steps in range(reach + 1)]
-    lined_up = F.arrays_zip(*[shifted(F.col("words"), steps).alias(name) for steps, name in enumerate(ahead)])
-    positions = tokenized.select("label", candidates.alias("words")).select("label", F.inline(lined_up))
-    pairs = positions.where(F.isnotnull("ahead_0")).select("label", "ahead_0", F.explode(F.array(*ahead)).alias("near"))
-    return pairs.where(F.isnotnull("near")).select(
-        "label", F.least("ahead_0", "near").alias("word_a"), F.greatest("ahead_0", "near").alias("word_b")
-    ).distinct()
+    return _near_pairs(df, ["label"], text, lexicon, tags, reach).distinct()
+
 
+def pagerank(pairs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """`(label, word, weight)` for the graphs of `cooccurrences`; each label's weights sum to 1."""
+    return pagerank_of_variants(pairs.withColumn("variants", F.lit(1)), 1, tolerance).drop("variant")
 
-def pagerank(pairs: DataFrame, tolerance: float = 1e-10) -> DataFrame:
-    """`(label, word, weight)` for the graphs of `cooccurrences`; each label's weights sum to 1.
+
+def pagerank_of_variants(pairs: DataFrame, count: int, tolerance: float = TOLERANCE) -> DataFrame:
+    """`(label, word, variant, weight)` for `count` variants of the graphs. A pair's bits `variants` say which have it.
 
     The edges grow with the corpus and stay distributed. The words come from the dictionary, which bounds them, so
-    their ranks are one vector that each pass over the edges multiplies; the edges are never shuffled again.
-    Each weight's relative error is at most `tolerance`.
+    the ranks are one vector per variant, which each pass over the edges multiplies together; the edges are never
+    shuffled again. Each weight's relative error is at most `tolerance`.
     """
     pairs = materialize(pairs)
     alone = F.col("word_a") == F.col("word_b")
-    words = pairs.where(alone).select("label", F.col("word_a").alias("word"))
+    words = pairs.where(alone).select("label", F.col("word_a").alias("word"), "variants")
     vertices = store(number_rows(words, [], ["label", "word"], "vertex"))
-    sizes = [size for _, size in sorted(words.groupBy("label").count().collect())]
-    require_small(8 * sum(sizes), "the words' ranks")
+    require_small(8 * count * vertices.table.count(), "the words' ranks")
+    listed = vertices.table.drop("word").toArrow().sort_by("vertex")
+    is_member = _bits(listed["variants"].to_numpy(), count)
 
     edges = pairs.where(~alone)
     for end in "ab":
-        ends = replace(vertices, table=vertices.table.toDF("label", f"word_{end}", end))
+        ends = replace(vertices, table=vertices.table.drop("variants").toDF("label", f"word_{end}", end))
         edges = lookup(edges, ends, ["label", f"word_{end}"])
-    ranks = _solve_ranks(materialize(edges.select("a", "b")), sum(sizes), tolerance)
+    ranks = _solve_ranks(materialize(edges.select("a", "b", "variants")), is_member, tolerance)[is_member]
 
-    graph = np.repeat(np.arange(len(sizes)), sizes)
-    weights = pa.table({"vertex": np.arange(len(ranks)), "weight": ranks / np.bincount(graph, ranks)[graph]})
-    return vertices.table.join(pairs.sparkSession.createDataFrame(weights), "vertex").drop("vertex")
+    variant, vertex = np.nonzero(is_member)
+    graph = np.unique(listed["label"].to_numpy(), return_inverse=True)[1][vertex] * count + variant
+    weights = pa.table({"vertex": vertex, "variant": variant, "weight": ranks / np.bincount(graph, ranks)[graph]})
+    return vertices.table.join(pairs.sparkSession.createDataFrame(weights), "vertex").drop("vertex", "variants")
 
 
-def top_keywords(df: DataFrame, text: Column, lexicon: Lexicon, k: int = 100) -> DataFrame:
+def top_keywords(df: DataFrame, text: Column, lexicon: Lexicon, k: int = KEYWORDS) -> DataFrame:
     """`(label, word, word_rank, weight)` for each label's `k` heaviest words; equal weights go by code point."""
-    weights = pagerank(cooccurrences(df, text, lexicon))
-    ranked = top_rows(weights, k, F.round("weight", _TIE_DECIMALS), "word", "word_rank", by=["label"])
-    return ranked.select("label", "word", "word_rank", "weight")
+    return _heaviest(pagerank(cooccurrences(df, text, lexicon)), ["label"], k)
+
 
+def top_keywords_outside_folds(
+    df: DataFrame, text: Column, lexicon: Lexicon, folds: int, k: int = KEYWORDS
+) -> DataFrame:
+    """For each `fold`, the `top_keywords` of the rows that are not in it. The texts are read and cut only once."""
+    others = sum(F.when(F.col("fold") == fold, 0).otherwise(1 << fold) for fold in range(folds))
+    near = _near_pairs(df.withColumn("variants", others), ["label", "variants"], text, lexicon, KEYWORD_TAGS, REACH)
+    pairs = near.groupBy("label", "word_a", "word_b").agg(F.bit_or("variants").alias("variants"))
+    return _heaviest(pagerank_of_variants(pairs, folds).withColumnRenamed("variant", "fold"), ["fold", "label"], k)
 
-def _solve_ranks(edges: DataFrame, size: int, tolerance: float) -> np.ndarray:
-    """Solve `rank = 1 + DAMPING * (sum of the neighbours' rank / degree)`.
+
+def _near_pairs(
+    df: DataFrame, keep: Sequence[str], text: Column, lexicon: Lexicon, tags: Sequence[str], reach: int
+) -> DataFrame:
+    split_up = df.where(is_labelled()).select(*keep, F.explode(sentences(text)).alias("sentence"))
+    tokenized = lexicon.tokenize(split_up.where(F.col("sentence") != ""), F.col("sentence"), "tokens", tagged=True)
+    # Words of other classes keep their position as nulls; punctuation takes none.
+    candidates = F.transform(
+        F.filter("tokens", lambda token: is_word(token.word)),
+        lambda token: F.when(token.pos_tag.isin(*tags), F.lower(token.word)),
+    )
+    ahead = [f"ahead_{steps}" for steps in range(reach + 1)]
+    lined_up = F.arrays_zip(*[shifted(F.col("words"), steps).alias(name) for steps, name in enumerate(ahead)])
+    positions = tokenized.select(*keep, candidates.alias("words")).select(*keep, F.inline(lined_up))
+    pairs = positions.where(F.isnotnull("ahead_0")).select(*keep, "ahead_0", F.explode(F.array(*ahead)).alias("near"))
+    return pairs.where(F.isnotnull("near")).select(
+        *keep, F.least("ahead_0", "near").alias("word_a"), F.greatest("ahead_0", "near").alias("word_b")
+    )
+
+
+def _heaviest(weights: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    ranked = top_rows(weights, k, F.round("weight", _TIE_DECIMALS), "word", "word_rank", by=by)
+    return ranked.select(*by, "word", "word_rank", "weight")
+
+
+def _solve_ranks(edges: DataFrame, is_member: np.ndarray, tolerance: float) -> np.ndarray:
+    """Solve `rank = 1 + DAMPING * (sum of the neighbours' rank / degree)` for the members of each variant.
 
     That is PageRank up to scale, since the weight of words without neighbours is spread evenly. Divided by the root
     of the degree, the system of an undirected graph is symmetric, so conjugate gradients apply. They need about
-    30 passes where the power method may need 150.
+    30 passes where the power method may need 150. A variant that has converged stays as it is.
     """
-    root = np.sqrt(np.maximum(_neighbour_sums(edges, np.ones(size)), 1))
-    solution, residual = np.zeros(size), 1 / root
-    direction = residual
-    while np.abs(residual * root).max(initial=0.0) > tolerance:
-        image = direction - DAMPING * _neighbour_sums(edges, direction / root) / root
-        error = residual @ residual
-        step = error / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual + (residual @ residual) / error * direction
-    return solution * root
+    root = np.sqrt(np.maximum(_neighbour_sums(edges, np.ones(is_member.shape)), 1))
+    solutions, residuals = np.zeros(root.shape), is_member / root
+    directions = residuals.copy()
+    while len(unsolved := np.flatnonzero(np.abs(residuals * root).max(axis=1, initial=0.0) > tolerance)):
+        images = directions - DAMPING * _neighbour_sums(edges, directions / root) / root
+        for variant in unsolved:
+            residual, direction, image = residuals[variant], directions[variant], images[variant]
+            error = residual @ residual
+            step = error / (direction @ image)
+            solutions[variant] += step * direction
+            residual -= step * image
+            directions[variant] = residual + (residual @ residual) / error * direction
+    return solutions * root
 
 
 def _neighbour_sums(edges: DataFrame, values: np.ndarray) -> np.ndarray:
-    """For each word, the sum of its neighbours' values. Each executor gets the values once, for this pass only."""
+    """For each variant and word, the sum of its neighbours' values. An executor gets them once, for this pass only."""
     shipped = edges.sparkSession.sparkContext.broadcast(values)
 
     def add_up(batch: pa.RecordBatch) -> np.ndarray:
-        a, b, by_word = batch["a"].to_numpy(), batch["b"].to_numpy(), shipped.value
-        return np.bincount(a, by_word[b], len(by_word)) + np.bincount(b, by_word[a], len(by_word))
+        sums = []
+        for by_word, is_edge in zip(shipped.value, _bits(batch["variants"].to_numpy(), len(shipped.value))):
+            a, b = batch["a"].to_numpy()[is_edge], batch["b"].to_numpy()[is_edge]
+            sums.append(np.bincount(a, by_word[b], len(by_word)) + np.bincount(b, by_word[a], len(by_word)))
+        return np.array(sums)
 
     try:
         return sum_batches(edges, add_up, values.shape)
     finally:
         shipped.destroy()
+
+
+def _bits(masks: np.ndarray, count: int) -> np.ndarray:
+    return (masks >> np.arange(count)[:, None] & 1).astype(bool)
