@@ -2,6 +2,9 @@
 
 Filters of several widths slide over a window of fixed length, the largest response of each is kept, and a softmax
 layer turns those into chances of the languages. A text is covered by as many windows as it needs.
+
+A softmax picks a known language even for a text in none of them. So the model also remembers which byte trigrams it
+met in training, and says how much of a text consists of those.
 """
 
 from dataclasses import dataclass
@@ -23,6 +26,7 @@ from foldsmith.session import per_worker
 
 UNDETERMINED = "und"
 
+_PREDICTION_TYPE = "struct<lang_pred: string, score: double, familiarity: double>"
 # This byte occurs in no UTF-8 text, so it can fill the windows that reach beyond the end of one.
 _PADDING = 0xFF
 # The responses of this many windows stay in the processor's cache.
@@ -33,8 +37,8 @@ _WINDOWS_PER_BATCH = 512
 class LanguageSettings:
     """The shape of the network, and how it is trained by Adam on a bounded sample.
 
-    The sample is one excerpt of `excerpt_bytes` from each of about `examples_per_language` documents per language,
-    and never from more than `max_examples` documents in all.
+    The sample has about `examples_per_language` documents per language, and never more than `max_examples` in all.
+    Every step gets a batch of fresh windows, which start anywhere in those documents' whole texts.
     """
 
     widths: tuple[int, ...] = (2, 3, 4)
@@ -42,12 +46,16 @@ class LanguageSettings:
     window: int = 128
     examples_per_language: int = 1000
     max_examples: int = 50_000
-    excerpt_bytes: int = 512
     steps: int = 400
     batch_size: int = 64
     learning_rate: float = 0.02
     seed: int = 0
 
+    @property
+    def taps(self) -> int:
+        """The widest filter's width, rounded up to whole pairs of bytes."""
+        return max(self.widths) + max(self.widths) % 2
+
 
 @dataclass(frozen=True)
 class LanguageModel(SavedAsArrays):
@@ -55,35 +63,43 @@ class LanguageModel(SavedAsArrays):
 
     `filters[tap, byte, filter]` is what a byte adds to a filter's response when it stands `tap` places into the
     filter; a narrow filter has zeros at its last taps. `weights` has a row per filter, and then the biases.
+    `trigrams` are those of the training windows.
     """
 
     languages: tuple[str, ...]
     window: int
     filters: np.ndarray
     weights: np.ndarray
+    trigrams: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> Self:
         """Learn the column `lang` from `text`, in the rows that have a language and a letter.
 
-        The sample goes by hashes, so the model does not depend on how the table is laid out. Without any such row the
-        model knows no language, and finds every text undetermined.
+        The sample goes by hashes, so the model does not depend on how the table is laid out. A repeated row counts
+        once, and a copy under another id as another example. Without any row to learn from, as in an empty table, the
+        model knows no language and finds every text undetermined. Other columns are ignored.
         """
-        sample = _draw_excerpts(docs, settings)
+        sample = _draw_windows(docs, settings)
         languages, targets = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-        excerpts = sample["excerpt"].combine_chunks().cast(pa.large_binary())
-        return cls(tuple(languages), settings.window, *_train(excerpts, targets, len(languages), settings))
+        data, offsets = arrays.text_bytes(sample["window"].combine_chunks().cast(pa.large_binary()))
+        windows = cut_windows(data, offsets[:-1], np.diff(offsets), settings.window + settings.taps - 1)
+        trigrams = np.unique(_trigrams(windows)[windows[:, 2:] != _PADDING])
+        return cls(tuple(languages), settings.window, *_train(windows, targets, len(languages), settings), trigrams)
 
     def predict(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of the likeliest language, `lang_pred`, and its chance, `score`.
+        """A struct of the likeliest language, `lang_pred`, its chance, `score`, and the text's `familiarity`.
 
         The windows' chances are averaged over the whole text, each weighted by its bytes. Ties go to the language that
-        sorts first. A text that is null or has no letter is `UNDETERMINED`, with a score of 0.
+        sorts first. The familiarity is the share of the text's byte trigrams that training met, or 1 if it has none.
+        A text that is null or has no letter is `UNDETERMINED`, with 0 for both. A task's memory grows with its
+        longest text.
         """
         if not self.languages:
-            return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+            return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(_PREDICTION_TYPE)
         names, window, weights = [*self.languages, UNDETERMINED], self.window, self.weights
         tables = per_worker(spark, self.filters, pair_tables)
+        is_known = per_worker(spark, self.trigrams, _membership)
 
         def predict_slice(texts: pa.Array) -> pa.Array:
             data, offsets = arrays.text_bytes(texts)
@@ -98,9 +114,10 @@ class LanguageModel(SavedAsArrays):
             is_written = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
             winners = pa.array(names).take(np.where(is_written, chances.argmax(axis=1), len(names) - 1))
             scores = np.where(is_written, chances.max(axis=1) / chances.sum(axis=1), 0.0)
-            return pa.StructArray.from_arrays([winners, scores], ["lang_pred", "score"])
+            familiarity = np.where(is_written, _known_shares(is_known(), data, offsets), 0.0)
+            return pa.StructArray.from_arrays([winners, scores, familiarity], ["lang_pred", "score", "familiarity"])
 
-        return arrays.map_texts(predict_slice, "lang_pred string, score double", text)
+        return arrays.map_texts(predict_slice, _PREDICTION_TYPE, text)
 
 
 def cut_windows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
@@ -157,41 +174,65 @@ def _classify(pooled: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _draw_excerpts(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
-    """Each language's size sets the share of it that is drawn, so no task has to see a whole language."""
+def _trigrams(data: np.ndarray) -> np.ndarray:
+    """Each three bytes in a row, along the last axis, as one number."""
+    wide = data.astype(np.int32)
+    return wide[..., :-2] << 16 | wide[..., 1:-1] << 8 | wide[..., 2:]
+
+
+def _membership(trigrams: np.ndarray) -> np.ndarray:
+    is_known = np.zeros(1 << 24, bool)
+    is_known[trigrams] = True
+    return is_known
+
+
+def _known_shares(is_known: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    strangers, counts = np.flatnonzero(~is_known[_trigrams(data)]), np.maximum(np.diff(offsets) - 2, 0)
+    unknown = np.searchsorted(strangers, offsets[:-1] + counts) - np.searchsorted(strangers, offsets[:-1])
+    return 1 - unknown / np.maximum(counts, 1)
+
+
+def _draw_windows(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
+    """The `lang` and bytes of all training windows, shuffled. They are cut where the texts lie, so only they travel.
+
+    Each language's size sets the share of it that is drawn, so no task has to see a whole language.
+    """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", F.col("lang").cast("string"))
     sizes = stored(labelled.groupBy("lang").count().withColumn("size", F.col("count")))
     draw = F.xxhash64("doc_id", "text", F.lit(settings.seed))
     is_drawn = (F.pmod(draw, "size") < settings.examples_per_language) & has_letter(F.col("text"))
     drawn = lookup(labelled, measured(sizes), ["lang"], "inner", frequency="count").where(is_drawn)
 
-    starts = F.greatest(F.octet_length("text") - settings.excerpt_bytes, F.lit(0)) + 1
-    start = F.pmod(F.xxhash64(draw), starts).cast("int") + 1
-    excerpt = F.substring(F.col("text").cast("binary"), start, settings.excerpt_bytes)
-    excerpts = drawn.select(draw.alias("draw"), "lang", excerpt.alias("excerpt")).distinct()
-    return excerpts.orderBy(*excerpts.columns).limit(settings.max_examples).toArrow()
+    examples = stored(drawn.select(draw.alias("draw"), "lang", F.col("text").cast("binary")).distinct())
+    chosen = stored(examples.select("draw", "lang").orderBy("draw", "lang").limit(settings.max_examples))
+    each = -(-settings.steps * settings.batch_size // max(chosen.count(), 1))
+
+    # Windows start anywhere, so the network also meets the short, padded ones at the ends of texts.
+    def window(number: Column) -> Column:
+        place = F.xxhash64("draw", number)
+        start = F.pmod(place, F.octet_length("text")).cast("int") + 1
+        return F.struct(place, F.substring("text", start, settings.window + settings.taps - 1))
+
+    windows = F.inline(F.transform(F.sequence(F.lit(1), F.lit(each)), window)).alias("place", "window")
+    sample = examples.join(F.broadcast(chosen), ["draw", "lang"]).select("lang", windows).toArrow()
+    return sample.sort_by([("place", "ascending"), ("lang", "ascending")])
 
 
 def _train(
-    excerpts: pa.Array, targets: np.ndarray, n_languages: int, settings: LanguageSettings
+    windows: np.ndarray, targets: np.ndarray, n_languages: int, settings: LanguageSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    random = np.random.default_rng(settings.seed)
+    random, taps = np.random.default_rng(settings.seed), settings.taps
     widths = np.repeat(settings.widths, settings.filters_per_width)
-    taps = widths.max() + widths.max() % 2
     is_tap = np.arange(taps)[:, None, None] < widths
     filters = (random.normal(0, 0.1, (taps, 256, len(widths))) * is_tap).astype(np.float32)
     weights = random.normal(0, 0.1, (len(widths) + 1, n_languages))
     if not n_languages:
         return filters, weights
 
-    data, offsets = arrays.text_bytes(excerpts)
     moments = [np.zeros((2, *values.shape)) for values in (filters, weights)]
     for step in range(1, settings.steps + 1):
-        # Windows start anywhere, so the network also meets the short, padded ones at the ends of texts.
-        rows = random.integers(len(targets), size=settings.batch_size)
-        starts = random.integers(offsets[rows], offsets[rows + 1])
-        windows = cut_windows(data, starts, offsets[rows + 1] - starts, settings.window + taps - 1)
-        by_filter, by_weight = gradients(filters, weights, windows, targets[rows])
+        rows = slice((step - 1) * settings.batch_size, step * settings.batch_size)
+        by_filter, by_weight = gradients(filters, weights, windows[rows], targets[rows])
         rate = settings.learning_rate * (1 - (step - 1) / settings.steps)
         for values, gradient, (mean, square) in zip((filters, weights), (by_filter * is_tap, by_weight), moments):
             mean += 0.1 * (gradient - mean)
