@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before has kept, and the data folder. All but the last return
 documents with their columns unchanged; an empty table passes through. The two filters judge every row, repeated or
-not. From the first deduplication on, rows without a `doc_id` are gone and each id occurs once.
+not. From the first deduplication on, rows without a `doc_id` are gone and each id occurs once. Every stage reads whole
+texts, however long, and carries any further columns along untouched, whatever their names.
 """
 
 from collections.abc import Callable
@@ -19,17 +20,21 @@ from foldsmith.llm.near_dedup import near_duplicates
 
 # Low enough for a text that is evenly mixed from two known languages.
 MIN_LANGUAGE_SCORE = 0.4
+# A text in a known language is nearly all familiar; one in another script, or encoded data, hardly at all.
+MIN_FAMILIARITY = 0.5
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are recognisably in one of the languages that their `lang` column teaches.
 
-    A text that is null or has no letter goes. If no document names a language, all the others stay.
+    A text goes if it is null, has no letter, or is mostly unlike anything in those languages. If no document names a
+    language, all texts with a letter stay.
     """
     model, text = LanguageModel.fit(docs), F.col("text")
     if not model.languages:
         return docs.where(has_letter(text))
-    return docs.where(model.predict(spark, text)["score"] >= MIN_LANGUAGE_SCORE)
+    found = model.predict(spark, text)
+    return docs.where((found["score"] >= MIN_LANGUAGE_SCORE) & (found["familiarity"] >= MIN_FAMILIARITY))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
