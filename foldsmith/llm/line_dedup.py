@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from foldsmith.functions.binding import once
 from foldsmith.llm import edit_distance
 from foldsmith.llm.corpus import attach, measured, stored, unique_documents
+from foldsmith.llm.witnesses import CROWD, find_witnesses
 from foldsmith.operators.lookup import lookup
 from foldsmith.session import session_settings
 
 MAX_DISTANCE = 2
 MIN_LENGTH = 10
-# The lines that share a segment meet in pairs of blocks of about this many lines at most.
-BLOCK_ROWS = 4096
 
 _WHITE_SPACE = "\x20\x09\x0b\x0c\x0d"
 # The JVM does not compile longer methods than this, and Spark would fuse all of a line's keys into one.
@@ -24,7 +23,7 @@ _COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def dedup_lines(
-    docs: DataFrame, max_distance: int = MAX_DISTANCE, min_length: int = MIN_LENGTH, block_rows: int = BLOCK_ROWS
+    docs: DataFrame, max_distance: int = MAX_DISTANCE, min_length: int = MIN_LENGTH, crowd: int = CROWD
 ) -> DataFrame:
     """Per document: `doc_id`, the `text` without its repeated lines, `n_lines` before, `n_removed` and `links`.
 
@@ -32,9 +31,12 @@ def dedup_lines(
     an earlier one, or if both have at least `min_length` characters and are at most `max_distance` edits apart, whether
     or not the earlier one goes too. Blank lines stay.
 
-    `links` lists the reasons as (`line_no`, `other_doc_id`, `other_line_no`, `distance`): a copy is linked with its
-    first occurrence, and a first occurrence with every earlier similar one. A null text stays null and has no lines.
-    Rows without an id take no part, and rows that share one count as one document.
+    `links` gives each removed line one reason, as (`line_no`, `other_doc_id`, `other_line_no`, `distance`): a copy is
+    linked with its first occurrence, and a first occurrence with an earlier similar line.
+
+    A null text stays null and has no lines. Rows without an id take no part, and rows that share one count as one
+    document. Other columns are ignored, and an empty table gives an empty result. Lines are compared whole, so a task's
+    memory grows with its longest one.
     """
     if min_length <= max_distance:
         raise ValueError("lines must be longer than the distance that they may have")
@@ -46,9 +48,7 @@ def dedup_lines(
     with session_settings(docs.sparkSession, _COMPILABLE):
         distinct = stored(by_content.agg(*summary))
 
-    meetings = _meetings(distinct, max_distance)
-    lines = _read_lines(texts, meetings)
-    similar = _verify(_candidates(meetings, lines, max_distance, block_rows), lines, max_distance)
+    similar = find_witnesses(_read_lines(texts, _meeting_places(distinct, max_distance)), max_distance, crowd)
     link = F.struct(
         "place.line_no",
         F.col("other.doc_id").alias("other_doc_id"),
@@ -86,52 +86,20 @@ def _copies(occurrences: DataFrame, distinct: DataFrame) -> DataFrame:
     return found.where(F.col("place") != F.col("other")).select("place", "other", F.lit(0).alias("distance"))
 
 
-def _meetings(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Each `key` under which a line meets others, whether it `is_indexed` there, and the `crowd` of lines that do."""
-    entries = distinct.select("place", F.posexplode("keys").alias("number", "key")).select(
-        "key", "place", (F.col("number") <= max_distance).alias("is_indexed")
-    )
-    counted = entries.groupBy("key").agg(F.count("*").alias("crowd"), F.max("is_indexed").alias("is_indexed"))
-    shared = counted.where(F.col("is_indexed") & (F.col("crowd") > 1))
-    index = stored(shared.select("key", "crowd", F.col("crowd").alias("entries")))
-    return stored(lookup(entries, measured(index), ["key"], "inner", frequency="entries"))
+def _meeting_places(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """The `place` of a line, once for each key under which it meets another."""
+    entries = distinct.select("place", F.posexplode("keys").alias("number", "key"))
+    counted = entries.groupBy("key").agg(F.count("*").alias("entries"), F.min("number").alias("number"))
+    shared = stored(counted.where((F.col("number") <= max_distance) & (F.col("entries") > 1)).drop("number"))
+    return lookup(entries.drop("number"), measured(shared), ["key"], "inner", frequency="entries").select("place")
 
 
-def _read_lines(texts: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The `line`, `length` and bigram `parity` of each place that takes part in a meeting."""
-    wanted = stored(meetings.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("line_no")))
+def _read_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The `line` at each distinct `place`."""
+    wanted = stored(places.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("line_no")))
     chosen = attach(texts, wanted, "inner").withColumn("line", _pick(_lines(), F.col("line_no")))
-    lines = chosen.select("doc_id", F.inline(F.arrays_zip("line_no", "line"))).select(
-        F.struct("doc_id", "line_no").alias("place"),
-        "line",
-        F.length("line").alias("length"),
-        edit_distance.bigram_parity(F.col("line")).alias("parity"),
-    )
-    return stored(lines)
-
-
-def _candidates(meetings: DataFrame, lines: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
-    """The distinct pairs of a `longer` and a `shorter` line that share a segment and pass the parity bound."""
-    blocks = F.ceil(F.col("crowd") / block_rows)
-    own_block, every_block = F.pmod(F.xxhash64("place"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    entries = meetings.join(lines.select("place", "length", "parity"), "place")
-    probing = entries.select("*", own_block.alias("row"), every_block.alias("column")).alias("probing")
-    indexed = entries.where("is_indexed").select("*", every_block.alias("row"), own_block.alias("column"))
-
-    is_possible = edit_distance.may_be_within(F.col("probing.parity"), F.col("indexed.parity"), max_distance)
-    is_ordered = F.struct("indexed.length", "indexed.place") < F.struct("probing.length", "probing.place")
-    pairs = probing.join(indexed.alias("indexed"), ["key", "row", "column"]).where(is_possible & is_ordered)
-    return pairs.select(F.col("probing.place").alias("longer"), F.col("indexed.place").alias("shorter")).distinct()
-
-
-def _verify(pairs: DataFrame, lines: DataFrame, max_distance: int) -> DataFrame:
-    """Links from the later line to the earlier one, for the pairs that are close enough."""
-    for side in ("longer", "shorter"):
-        pairs = pairs.join(lines.select("place", "line").toDF(side, f"{side}_line"), side)
-    distance = edit_distance.banded_distance(F.col("longer_line"), F.col("shorter_line"), max_distance)
-    ends = [F.greatest("longer", "shorter").alias("place"), F.least("longer", "shorter").alias("other")]
-    # Filtering after the write keeps Spark from computing each distance twice.
-    return stored(pairs.select(*ends, distance.alias("distance"))).where(F.col("distance").isNotNull())
+    lines = chosen.select("doc_id", F.inline(F.arrays_zip("line_no", "line")))
+    return lines.select(F.struct("doc_id", "line_no").alias("place"), "line")
 
 
 def _remove(linked: DataFrame) -> DataFrame:
@@ -142,7 +110,7 @@ def _remove(linked: DataFrame) -> DataFrame:
         "doc_id",
         F.when(n_lines > 0, F.array_join(_pick(F.col("lines"), staying), "\n")).alias("text"),
         n_lines.alias("n_lines"),
-        F.array_size(F.array_distinct(links["line_no"])).alias("n_removed"),
+        F.array_size(links).alias("n_removed"),
         links.alias("links"),
     )
 

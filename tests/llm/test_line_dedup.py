@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from foldsmith.llm import edit_distance, jobs
+from foldsmith.llm import edit_distance, jobs, witnesses
 from foldsmith.llm.line_dedup import dedup_lines
 from foldsmith.sources import folders
 from foldsmith.sources.tables import small_table
@@ -50,6 +50,22 @@ def brute_force(texts, max_distance, min_length):
         yield doc_id, None if text is None else staying, len(lines), len(removed), links
 
 
+def assert_like_brute_force(found, texts, max_distance=2, min_length=10):
+    """The same cleaned texts, and for each removed line exactly one of the links that it has."""
+    plain = brute_force(texts, max_distance, min_length)
+    for (*row, links), (*expected, every_link) in zip(rows_of(found), plain, strict=True):
+        assert row == expected and set(links) <= set(every_link)
+        assert [link[0] for link in links] == sorted({link[0] for link in every_link})
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs that each level looks at."""
+    counts, verify = [], witnesses._verify
+    monkeypatch.setattr(witnesses, "_verify", lambda pairs, *rest: counts.append(pairs.count()) or verify(pairs, *rest))
+    return counts
+
+
 @pytest.mark.parametrize("limit", [0, 1, 2, 5])
 def test_the_band_gives_exact_distances_and_the_filters_lose_no_close_pair(spark, limit):
     draw = random.Random(limit)
@@ -76,8 +92,32 @@ def test_texts_and_links_equal_brute_force(spark, either_size, max_distance, min
     lines = ["", " ", *[edited(draw.choice(originals), draw, draw.randint(0, 5)) for _ in range(120)]]
     texts = ["\n".join([*draw.choices(lines, k=5), f"a shared footer, page {number}"]) for number in range(40)]
     rows = with_odd_rows(texts)
-    found = dedup_lines(documents(spark, rows), max_distance, min_length, block_rows=8)
-    assert rows_of(found) == list(brute_force(by_id(rows), max_distance, min_length))
+    found = dedup_lines(documents(spark, rows), max_distance, min_length, crowd=8)
+    assert_like_brute_force(found, by_id(rows), max_distance, min_length)
+
+
+def test_witnesses_are_found_deep_inside_crowds(spark, compared):
+    draw = random.Random(3)
+    fields = [["".join(draw.choices("abc", k=draw.randint(2, 4))) for _ in range(2)] for _ in range(220)]
+    texts = {number: edited("By {} on {}.".format(*own), draw, number % 3 // 2) for number, own in enumerate(fields)}
+    assert_like_brute_force(dedup_lines(documents(spark, list(texts.items())), crowd=2), texts)
+    assert len(compared) > 3
+
+
+def test_a_thousand_mutually_near_lines_give_one_link_each(spark, compared):
+    rows = [(number, f"The very same line but for {chr(0x4E00 + number)} here") for number in range(1000)]
+    assert [row.links for row in sorted(dedup_lines(documents(spark, rows)).collect())] == [[]] + [[(0, 0, 0, 1)]] * 999
+    assert sum(compared) < 3000
+
+
+def test_twice_the_templated_lines_cost_about_twice_the_comparisons(spark, compared):
+    totals = []
+    for size in (2000, 4000):
+        text = F.concat(F.lit("Posted by the site member "), F.md5(F.col("id").cast("string")).substr(1, 12))
+        cleaned = dedup_lines(spark.range(size).select(F.col("id").alias("doc_id"), text.alias("text")))
+        assert cleaned.where("n_removed > 0").isEmpty()
+        totals.append(sum(compared) - sum(totals))
+    assert totals[1] < 2.2 * totals[0] and totals[1] < 5 * 4000
 
 
 def test_very_long_lines_and_very_many_lines(spark):
