@@ -53,7 +53,8 @@ class ApproximationFile:
     @classmethod
     def build(cls, vectors: DataFrame, path: str, bits: int = CELL_BITS, numbers: int = SEGMENT_NUMBERS) -> Self:
         """Approximate every vector with so many `bits` per dimension, and write the file to a new path."""
-        return cls(write_table(pack_segments(_usable(vectors), numbers, partial(approximate, bits=bits)), path))
+        segments = pack_segments(_usable(vectors), _share_of(numbers), partial(approximate, bits=bits))
+        return cls(write_table(segments, path))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -65,7 +66,7 @@ class ApproximationFile:
 
         Its candidates are the vectors of its length under other ids. Ranks start at 1, and ties go to the smaller id.
         """
-        blocks = pack_segments(_usable(queries), numbers, _compact)
+        blocks = pack_segments(_usable(queries), _share_of(numbers), _compact)
         return search_segments(self.segments, blocks, lambda file: Segment(file, k).search, k, "bigint")
 
 
@@ -158,5 +159,9 @@ def _usable(table: DataFrame) -> DataFrame:
     return stored(one_per_id(integers.where(squared_length < _SQUARED_LENGTH_LIMIT)))
 
 
+def _share_of(numbers: int) -> Column:
+    return (F.size("embedding") + 1) / numbers
+
+
 def _compact(ids: np.ndarray, vectors: np.ndarray) -> Arrays:
     return {"ids": ids, "vectors": vectors.astype(np.min_scalar_type(-1 - np.abs(vectors).max(initial=0)))}

@@ -5,7 +5,7 @@ it lies inside a window centred on the query. Widening the windows takes the pla
 Vectors that collide often enough are verified by their exact cosine.
 
 The vectors are dealt into segments of bounded size and the queries into blocks. A task indexes one segment and
-searches it for one block, so neither side is ever held whole.
+searches it for one block after the other, so neither side is ever held whole.
 """
 
 import math
@@ -14,15 +14,12 @@ from itertools import accumulate
 from statistics import NormalDist
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.llm.corpus import stored
-from foldsmith.operators.batches import as_matrix
-from foldsmith.operators.ordering import top_rows
+from foldsmith.llm.segments import Arrays, Search, one_per_id, pack_segments, search_segments
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 # Each sorted array is divided into this many pages, and a window takes in every page that it touches.
 _PAGES = 128
 
@@ -60,14 +57,14 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`. Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the cosine in
     double precision; ties go to the smaller id. A query's candidates are the vectors of its length under other ids.
     Rows without an id, and vectors that are null, zero or hold a null or non-finite number, take no part. Of rows
-    that share an id, the greatest vector counts.
+    that share an id, the greatest vector counts. Other columns are ignored, and an empty table gives an empty result.
     """
-    vectors, waiting = _usable(vectors), _usable(queries)
-    near = stored(_search(vectors, waiting, k, settings, settings.near_radius))
+    segments, waiting = stored(pack_segments(_usable(vectors), F.lit(1 / settings.segment_rows))), _usable(queries)
+    near = stored(_search(segments, waiting, k, settings, settings.near_radius))
     is_settled = (F.col("rank") == k) & (F.col("score") >= 1 - settings.near_radius**2 / 2)
     settled = near.where(is_settled).select("query_id")
     waiting = waiting.join(settled.withColumnRenamed("query_id", "vec_id"), "vec_id", "left_anti")
-    found = near.join(settled, "query_id", "left_semi").unionByName(_search(vectors, waiting, k, settings, math.inf))
+    found = near.join(settled, "query_id", "left_semi").unionByName(_search(segments, waiting, k, settings, math.inf))
     return found.select("query_id", "rank", "vec_id", "score")
 
 
@@ -131,46 +128,23 @@ class SegmentIndex:
 
 def _usable(table: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
-    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda number: number != 0)
-    usable = table.where(is_usable).select(F.col("vec_id").cast("bigint"), "embedding")
-    return stored(usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
+    return stored(one_per_id(table.where(is_finite & F.exists("embedding", lambda number: number != 0))))
 
 
-def _search(vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings, reach: float) -> DataFrame:
+def _search(segments: DataFrame, queries: DataFrame, k: int, settings: SearchSettings, reach: float) -> DataFrame:
     """Search every segment for every query, and rank what the segments found."""
-    segments = max(math.ceil(vectors.count() / settings.segment_rows), 1)
-    blocks = max(math.ceil(queries.count() / settings.block_queries), 1)
 
-    def search_segment(segment: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(segment) and len(block)):
-            return _FOUND.empty_table()
-        index = SegmentIndex(*_unpack(segment), settings)
-        query_ids, matrix = _unpack(block)
-        ids, scores = zip(*(index.search(*query, k, reach) for query in zip(query_ids, matrix, strict=True)))
-        askers = np.repeat(query_ids, [len(found) for found in ids])
-        return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], _FOUND)
+    def open_segment(segment: Arrays) -> Search:
+        index = SegmentIndex(segment["ids"], segment["vectors"].astype(float), settings)
 
-    width = F.size("embedding").alias("width")
-    indexed = vectors.select("*", width, _own_part(segments).alias("segment"), _every_part(blocks).alias("block"))
-    asking = queries.select("*", width, _every_part(segments).alias("segment"), _own_part(blocks).alias("block"))
-    tile = ["width", "segment", "block"]
-    found = indexed.groupBy(*tile).cogroup(asking.groupBy(*tile)).applyInArrow(
-        search_segment, "query_id bigint, vec_id bigint, score double"
-    )
-    return top_rows(found, k, F.col("score"), "vec_id", "rank", by=["query_id"])
+        def search_block(query_ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            ids, scores = zip(*(index.search(*query, k, reach) for query in zip(query_ids, matrix.astype(float))))
+            return np.repeat(query_ids, [len(found) for found in ids]), np.concatenate(ids), np.concatenate(scores)
 
+        return search_block
 
-def _own_part(parts: int) -> Column:
-    """Dealing by id rather than by vector spreads the copies of a common vector evenly."""
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
-
-def _every_part(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-
-def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return table["vec_id"].to_numpy(), as_matrix(table["embedding"].combine_chunks(), table["width"][0].as_py())
+    blocks = pack_segments(queries, F.lit(1 / settings.block_queries))
+    return search_segments(segments, blocks, open_segment, k, "double")
 
 
 def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,7 @@
 """Searching a table of vectors segment by segment, for any number of queries.
 
 The vectors are dealt into segments of bounded size, each packed into one row. A task unpacks a segment once and lets
-the blocks of queries stream past it. So the vectors are never copied, and nothing passes through the session's own
-process.
+the blocks of queries stream past it. So the vectors are not copied, however many queries there are.
 """
 
 import io
@@ -11,7 +10,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.llm.arrays import limit_batches
@@ -28,14 +27,14 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
     return named.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
-def pack_segments(vectors: DataFrame, numbers: int, prepare: Callable[..., Arrays] = dict) -> DataFrame:
-    """Deal a stored table into rows of `width`, `segment` and `packed`, each for about so many `numbers`.
+def pack_segments(vectors: DataFrame, size: Column, prepare: Callable[..., Arrays] = dict) -> DataFrame:
+    """Deal a stored table into rows of `width`, `segment` and `packed`. `size` is the part of one that a vector fills.
 
     A row holds what `prepare` makes of the rising `ids` and the `vectors` of one length. Dealing by id spreads the
     copies of a common vector evenly.
     """
-    total = vectors.agg(F.sum(F.size("embedding") + 1)).first()[0] or 1
-    segment = F.pmod(F.xxhash64("vec_id"), F.lit(math.ceil(total / numbers))).cast("int")
+    count = math.ceil(vectors.agg(F.round(F.sum(size), 6)).first()[0] or 1)
+    segment = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
     def pack(rows: pa.Table) -> pa.Table:
         rows, archive = rows.sort_by("vec_id"), io.BytesIO()

@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from foldsmith.llm import jobs
 from foldsmith.llm.neighbours import SearchSettings, SegmentIndex, nearest_neighbours
+from foldsmith.llm.segments import pack_segments, search_segments
 from foldsmith.sources.tables import small_table
 from tests.support import rows_of
 
@@ -38,6 +40,18 @@ def test_recall_over_many_segments_and_blocks(spark):
     assert_mostly_nearest(found.toPandas(), vectors, range(0, 2000, 25), 5)
 
 
+def test_a_segment_is_opened_once_however_many_blocks_ask(spark):
+    table, opened = vector_table(spark, [(n, [float(n)]) for n in range(200)]), spark.sparkContext.accumulator(0)
+
+    def open_segment(segment):
+        opened.add(1)
+        return lambda ids, _: (ids, np.full(len(ids), segment["ids"][0]), np.zeros(len(ids)))
+
+    segments, blocks = (pack_segments(table, F.lit(1 / rows)) for rows in (50, 10))
+    assert len(search_segments(segments, blocks, open_segment, 9, "double").collect()) == 4 * 200
+    assert opened.value == 4
+
+
 def test_recall_of_the_job(spark, small_dir):
     vectors = np.stack(pd.read_parquet(f"{small_dir}/embeddings.parquet").sort_values("vec_id").embedding).astype(float)
     assert_mostly_nearest(jobs.search_embeddings(spark, small_dir).toPandas(), vectors, range(0, len(vectors), 50), 5)
