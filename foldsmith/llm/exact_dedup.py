@@ -126,9 +126,17 @@ class HashIndex:
         Texts are equal when they are identical without their ASCII white space, and that form is what is digested;
         null counts as empty. Of equal texts the longest in code points stays, then the one with the smallest id. A
         text that an earlier insert has kept stays kept, and `group_size` counts the documents of all inserts.
-        Rows without an id take no part, and rows that share one count as one document.
+        Documents that were inserted together before, as by a job that is run again, get the same verdicts again and
+        change nothing.
+
+        Rows without an id take no part, and rows that share one count as one document. Other columns are ignored, and
+        an empty table gives an empty result. A task holds a few copies of its longest text.
         """
         records = stored(_combine(unique_documents(docs.select("doc_id", "text")), self.key_bits), "zstd")
+        delivery = _delivery_id(records)
+        for folder in self._generations():
+            if self._settings(folder).get("delivery") == delivery:
+                return self.spark.read.parquet(f"{folder}/verdicts")
         offers, relays = self._relay_common_texts(records)
         generation, earlier = len(self._generations()), self.entries()
         directory = self._grow(self.directory(), offers, earlier, generation)
@@ -142,24 +150,27 @@ class HashIndex:
         folder = folders.new_path(self.path, f"generation-{generation:06d}")
         entries = folders.write_table(merged.withColumn("generation", F.lit(generation)), f"{folder}/buckets", "zstd")
         slots.coalesce(1).write.parquet(f"{folder}/directory")
-        folders.write_text(self.spark, f"{folder}/settings.json", json.dumps({"key_bits": self.key_bits}))
-        folders.mark_finished(self.spark, folder)
+        settings = {"key_bits": self.key_bits, "delivery": delivery}
+        folders.write_text(self.spark, f"{folder}/settings.json", json.dumps(settings))
 
         verdicts = entries.select(F.explode("records").alias("record"), "keep_id", "group_size")
         if relays is not None:
             relayed = F.explode(F.coalesce("records", F.array("record")))
             verdicts = verdicts.join(relays, "record", "left").withColumn("record", relayed).drop("records")
         members = records.select(F.col("keep_id").alias("record"), "text_sha256", "doc_ids").join(verdicts, "record")
-        return members.withColumn("doc_id", F.explode("doc_ids")).select(
+        by_document = members.withColumn("doc_id", F.explode("doc_ids")).select(
             "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
         )
+        written = folders.write_table(by_document, f"{folder}/verdicts")
+        folders.mark_finished(self.spark, folder)
+        return written
 
     def directory(self) -> Directory:
         """The current directory. A new index starts with at least one bucket for each task of a shuffle."""
         generations = self._generations()
         if not generations:
             return Directory.empty(min(shuffle_partitions(self.spark).bit_length(), MAX_DEPTH))
-        key_bits = json.loads(folders.read_text(self.spark, f"{generations[-1]}/settings.json"))["key_bits"]
+        key_bits = self._settings(generations[-1])["key_bits"]
         if key_bits != self.key_bits:
             raise ValueError(f"the index at {self.path} has keys of {key_bits} bits")
         slots = self.spark.read.parquet(f"{generations[-1]}/directory").toArrow().sort_by("slot")
@@ -178,6 +189,9 @@ class HashIndex:
         paths = [f"{self.path}/{name}" for name in folders.list_names(self.spark, self.path)]
         return [path for path in paths if folders.is_finished(self.spark, path)]
 
+    def _settings(self, generation: str) -> dict:
+        return json.loads(folders.read_text(self.spark, f"{generation}/settings.json"))
+
     def _relay_common_texts(self, records: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """What to offer the owners, and, if any were merged on the way, the `records` that each such `record` covers.
 
@@ -224,6 +238,13 @@ def _prefix(depth: int) -> Column:
     return F.shiftright("key", KEY_BITS - depth)
 
 
+def _delivery_id(records: DataFrame) -> str:
+    """Names a set of ids with their texts, in whatever order and batches they come."""
+    members = records.select("text_sha256", F.explode("doc_ids").alias("doc_id"))
+    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id", "text_sha256")) for seed in range(2)]
+    return " ".join(map(str, members.agg(F.count("*"), *checksums).first()))
+
+
 def _combine(docs: DataFrame, key_bits: int) -> DataFrame:
     """Normalise the texts and merge the equal ones of each batch, so that a common text travels once per batch."""
 

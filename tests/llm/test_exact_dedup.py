@@ -65,6 +65,14 @@ def test_later_inserts_grow_the_index_and_rewrite_only_the_buckets_they_touch(sp
     assert tuple(index.entries().selectExpr("count(*)", "sum(group_size)").first()) == (152, 452)
 
 
+def test_the_same_delivery_again_gets_the_same_verdicts_and_changes_nothing(spark, tmp_path):
+    index, rows = HashIndex(spark, str(tmp_path)), list(enumerate(TEXTS))
+    first = rows_of(index.insert(documents(spark, rows)))
+    index.insert(documents(spark, [(-1, TEXTS[0])]))
+    assert rows_of(index.insert(documents(spark, rows[::-1]).repartition(5))) == first
+    assert index.entries().selectExpr("sum(group_size)").first()[0] == len(rows) + 1
+
+
 def test_a_failed_insert_leaves_the_index_as_it_was(spark, tmp_path, monkeypatch):
     def stop(spark, folder):
         raise RuntimeError("stopped")
