@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.llm.corpus import measured, stored
-from foldsmith.operators.lookup import lookup
+from foldsmith.llm.corpus import measured
+from foldsmith.operators.lookup import Measured, lookup
+from foldsmith.sources.folders import RollingTable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,19 +15,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     moves on to the grandparent, and every other link to the parents of its ends. Paths halve and links never multiply,
     so a few steps leave one star per component. No task sees all the links of a hub.
     """
-    edges = _edges(links, *map(F.col, links.columns), moved=F.lit(True))
-    while not edges.where("moved").isEmpty():
-        parents = measured(stored(edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("links"))))
-        of_low = parents.part(F.lit(True), [F.col("high").alias("low"), F.col("parent").alias("low_parent")])
-        known = lookup(lookup(edges, of_low, ["low"]), parents, ["high"], frequency="links")
-        is_parent_link = F.col("low") == F.col("parent")
-        one, other = F.when(is_parent_link, F.col("high")).otherwise(F.col("parent")), F.coalesce("low_parent", "low")
-        edges = _edges(known, one, other, moved=~is_parent_link | F.col("low_parent").isNotNull())
+    # Each step frees the tables of the step before. The last edges are the result, so they stay.
+    edge_table = RollingTable(links.sparkSession)
+    edges = edge_table.replace(_edges(links, *map(F.col, links.columns), moved=F.lit(True)))
+    with RollingTable(links.sparkSession) as parent_table:
+        while not edges.where("moved").isEmpty():
+            parents = edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("links"))
+            edges = edge_table.replace(_step(edges, measured(parent_table.replace(parents))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def _step(edges: DataFrame, parents: Measured) -> DataFrame:
+    of_low = parents.part(F.lit(True), [F.col("high").alias("low"), F.col("parent").alias("low_parent")])
+    known = lookup(lookup(edges, of_low, ["low"]), parents, ["high"], frequency="links")
+    is_parent_link = F.col("low") == F.col("parent")
+    one, other = F.when(is_parent_link, F.col("high")).otherwise(F.col("parent")), F.coalesce("low_parent", "low")
+    return _edges(known, one, other, moved=~is_parent_link | F.col("low_parent").isNotNull())
+
+
 def _edges(table: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     ends = table.where(one != other).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), moved.alias("moved")
     )
-    return stored(ends.groupBy("high", "low").agg(F.max("moved").alias("moved")))
+    return ends.groupBy("high", "low").agg(F.max("moved").alias("moved"))

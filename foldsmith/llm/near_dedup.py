@@ -6,7 +6,7 @@ partners outside its own component, passing over those that the parity sketches
 hide further links are taken up again with a larger quota, until no proposal is held back.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,29 +63,36 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
 
     Similar documents are linked. The component is the smallest id reachable over links, and that document is kept.
     A text that is null or has no word is linked with nothing. Rows without an id take no part, and rows that share
-    one count as one document.
+    one count as one document. Other columns are ignored, and an empty table gives an empty result. Confirming a link
+    holds the full sets of its two texts in memory, however long they are.
     """
     texts = unique_documents(docs.select(F.col("doc_id").cast("bigint"), "text"))
     profile = map_texts(similarity.profile, PROFILE_TYPE, F.col("text"))
     profiles = stored(texts.select("doc_id", profile.alias("profile")).select("doc_id", "profile.*"))
-    sets = stored(
-        profiles.where(F.col("n_shingles") > 0).groupBy("set_digest").agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("copies"),
-            *[F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")],
-        )
-    )
+    copies = _equal_sets(profiles.where(F.col("n_shingles") > 0).select("doc_id", "set_digest"), texts, similarity)
+    sets = stored(attach(profiles.where(F.col("n_shingles") > 0).drop("set_digest"), copies, "left_anti"))
 
     components = _link(sets, texts, similarity, block_rows)
-    grouped = attach(sets, components, "left").where((F.col("copies") > 1) | F.col("component").isNotNull())
-    groups = stored(grouped.select("set_digest", "copies", _component()))
-    placed = lookup(
-        profiles.select("doc_id", "n_shingles", "set_digest"), measured(groups), ["set_digest"], frequency="copies"
-    )
+    followers = lookup(copies, measured(components.toDF("original", "component")), ["original"])
+    grouped = stored(components.union(followers.select("doc_id", F.coalesce("component", "original"))))
+    placed = attach(profiles.select("doc_id", "n_shingles"), grouped, "left")
     named = placed.select("doc_id", "n_shingles", _component().alias("component_id"))
     return named.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def _equal_sets(profiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `doc_id` whose full set is that of an earlier `original`. The digests only say which two to compare."""
+    digests = profiles.groupBy("set_digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+    shared = stored(digests.where(F.col("copies") > 1).withColumn("members", F.col("copies")))
+    claims = lookup(profiles, measured(shared), ["set_digest"], "inner", frequency="members")
+    claimants = stored(attach(texts, stored(claims.drop("set_digest")), "inner"))
+
+    is_original = F.col("doc_id") == F.col("original")
+    originals = measured(claimants.where(is_original).select("original", "copies", F.col("text").alias("partner_text")))
+    both = lookup(claimants.where(~is_original), originals, ["original"], "inner", frequency="copies")
+    return stored(both.where(_compared(similarity.is_equal)).select("doc_id", "original"))
+
+
 def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """`doc_id` and `component` of each distinct set that reaches one with a smaller id."""
     members = _bucket_members(sets)
@@ -250,14 +257,16 @@ def _closest_in_tile(members: pa.StructArray, similarity: Similarity, limit: int
 
 def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The proposed pairs whose full sets are similar. A document has few partners, but may be that of very many."""
-
-    @F.arrow_udf("boolean")
-    def are_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([similarity.holds(one.as_py(), other.as_py()) for one, other in zip(ones, others)], pa.bool_())
-
     ends = F.least("doc_id", "partner"), F.greatest("doc_id", "partner")
     pairs = proposals.groupBy(*ends).agg(*[F.max_by(name, "doc_id").alias(name) for name in ("doc_id", "partner")])
     partner_texts = measured(texts.toDF("partner", "partner_text"))
     both = lookup(pairs.select("doc_id", "partner"), partner_texts, ["partner"], "inner").join(texts, "doc_id")
-    is_link = are_similar(F.col("text").cast("binary"), F.col("partner_text").cast("binary"))
-    return stored(both.where(is_link).select("doc_id", "partner"))
+    return stored(both.where(_compared(similarity.holds)).select("doc_id", "partner"))
+
+
+def _compared(test: Callable[[bytes, bytes], bool]) -> Column:
+    @F.arrow_udf("boolean")
+    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([test(one.as_py(), other.as_py()) for one, other in zip(ones, others)], pa.bool_())
+
+    return compare(F.col("text").cast("binary"), F.col("partner_text").cast("binary"))

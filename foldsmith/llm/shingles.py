@@ -105,6 +105,10 @@ class Similarity:
         shared = len(first & second)
         return shared > 0 and 100 * shared >= self.percent * (len(first) + len(second) - shared)
 
+    def is_equal(self, one: bytes, other: bytes) -> bool:
+        """Whether two texts have the same full set."""
+        return one == other or self._full_set(one) == self._full_set(other)
+
     def _full_set(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[place:] for place in range(min(self.shingle_words, len(words))))))

@@ -62,6 +62,16 @@ def test_groups_equal_brute_force(spark, either_size):
     assert rows_of(found) == brute_force(by_id(rows), 85)
 
 
+def test_colliding_digests_link_nothing_by_themselves(spark):
+    class Colliding(Similarity):
+        def profile(self, texts):
+            sizes, _, *others = (profiles := super().profile(texts)).flatten()
+            return pa.StructArray.from_arrays([sizes, pa.array([b"same"] * len(texts)), *others], type=profiles.type)
+
+    rows = list(enumerate([prose(1, 50), prose(2, 50), prose(1, 50).upper(), prose(2, 50), prose(3, 50)]))
+    assert rows_of(near_duplicates(documents(spark, rows), Colliding())) == brute_force(dict(rows), 80)
+
+
 def test_links_behind_many_false_proposals_are_found(spark, monkeypatch):
     # With sketches that tell nothing, the last two texts propose every other one before each other.
     monkeypatch.setattr(near_dedup, "fold_sketches", lambda sketches: np.zeros((len(sketches), 1), np.uint64))
