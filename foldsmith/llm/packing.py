@@ -28,6 +28,8 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, end_id: int, sequence_length: in
 
     Documents follow each other as they are stored. Every row is packed, also one that is repeated or has no `doc_id`,
     and a null or empty text gives only the end id. The first pass is stored, so a retried task cannot move a cut.
+    Other columns are ignored, and an empty table gives no pieces. A text is encoded whole, however long, so a task's
+    memory grows with its longest one.
     """
     if sequence_length < 1:
         raise ValueError("a sequence must hold at least one id")

@@ -28,6 +28,8 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     `model` is the content of a model file. No begin or end id is added, and a null text has no ids. Every row is
     encoded, also one that is repeated or has no `doc_id`. A text fails the round trip if the model normalises it,
     has no bytes for its unknown characters, or finds its own mark for a space in it.
+
+    Other columns are ignored, and an empty table gives an empty result. A task's memory grows with its longest text.
     """
     codec = _codec(docs.sparkSession, model)
 

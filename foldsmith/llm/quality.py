@@ -88,7 +88,8 @@ class QualityModel(SavedAsArrays):
 
         Labels other than 0 and 1, and those without a document, are ignored; several labels of a document are
         averaged. The sample goes by a hash of the id, so the model does not depend on how the tables are laid out.
-        Without any label, every score is 0.5.
+        Rows that share an id are one example, and a copy under another id is another. Without any label, as for an
+        empty table, every score is 0.5.
         """
         docs = docs.select(*dict.fromkeys(["doc_id", "text", *metadata]))
         targets = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("target"))
@@ -113,7 +114,8 @@ class QualityModel(SavedAsArrays):
     def score(self, docs: DataFrame) -> Column:
         """A column for `docs`: the chance of label 1, from the whole text and the metadata.
 
-        Every row gets a score. A null text counts as empty, and null metadata is a value like any other.
+        Every row gets a score. A null text counts as empty, and null metadata is a value like any other. Other columns
+        are ignored. A task's memory grows with its longest text.
         """
         bias, parameters = self.bias, per_worker(docs.sparkSession, self.parameters, np.asarray)
 

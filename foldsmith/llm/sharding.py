@@ -44,7 +44,8 @@ def lookup_table(shards: int | Mapping[int, float], slots: int = DEFAULT_SLOTS)
 def assign_shards(rows: DataFrame, table: np.ndarray, key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add `slot`, a hash of the key columns, and that slot's `shard`; columns of these names are replaced.
 
-    Every row is placed, without a shuffle. Rows with equal keys, null ones included, land on the same shard.
+    Every row is placed, without a shuffle. Rows with equal keys, null ones included, land on the same shard. Texts
+    are not read, whatever their length, and an empty table stays empty.
     """
     slots = rows.sparkSession.createDataFrame(pa.table({"slot": np.arange(len(table)), "shard": table}))
     hashed = rows.withColumn("slot", F.pmod(F.xxhash64(*key), F.lit(len(table)))).drop("shard")

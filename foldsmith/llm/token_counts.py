@@ -49,7 +49,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: CountCache) -> Da
     """Per document: `doc_id`, `n_bytes` (UTF-8), `n_tokens`, and whether the count was `cached` before this call.
 
     Only one text per digest that the cache lacks is encoded, and its count is appended to the cache. A null text has
-    no bytes and no tokens. Rows without an id take no part, and rows that share one count as one document.
+    no bytes and no tokens. Rows without an id take no part, and rows that share one count as one document. Other
+    columns are ignored, and an empty table gives an empty result. A task's memory grows with its longest text.
     """
     texts = unique_documents(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")

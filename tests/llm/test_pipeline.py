@@ -1,11 +1,14 @@
 """The pipeline removes planted junk and copies, keeps clean documents, and packs what is left."""
 
+import base64
+import random
+
 import pandas as pd
 import pytest
 
 import corpus_pipeline
 from foldsmith.llm.corpus import read_input, stored
-from tests.llm.corpora import documents, with_odd_rows
+from tests.llm.corpora import documents, prose, with_odd_rows
 
 
 def test_each_stage_drops_what_it_should_and_leaves_clean_documents(spark, small_dir, library_ids, tmp_path):
@@ -38,6 +41,30 @@ def test_each_stage_drops_what_it_should_and_leaves_clean_documents(spark, small
     assert len(before) > 0.7 * len(sample)
 
 
+def test_the_language_stage_drops_other_scripts_and_encoded_data(spark, small_dir):
+    # Letters drawn at random from five scripts, and random bytes in base64, all made up for the test.
+    draw = random.Random(0)
+    scripts = [" ".join(map(chr, range(first, first + 20))) for first in (0x4E00, 0x3B1, 0x915, 0x627, 0x430)]
+    foreign = [*(prose(1, 80, letters) for letters in scripts), base64.b64encode(draw.randbytes(900)).decode()]
+    sample = read_input(spark, small_dir, "documents")
+    planted = documents(spark, list(enumerate(foreign, start=10_000))).select("doc_id", "text")
+    kept = corpus_pipeline.filter_language(spark, sample.unionByName(planted, allowMissingColumns=True), small_dir)
+    ids = [row.doc_id for row in kept.select("doc_id").collect()]
+    assert max(ids) < 10_000 and len(ids) >= 0.99 * sample.count()
+
+
+def test_trained_filters_take_odd_rows_and_leave_the_columns_alone(spark, tmp_path):
+    rows = with_odd_rows([prose(seed, 60) if seed % 2 else "kaka " * 60 for seed in range(40)])
+    docs = documents(spark, [(*row, "aa" if (row[0] or 0) < 40 else None) for row in rows], ", lang string")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(40)] + [(41, None)], "doc_id bigint, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stored(stage(spark, kept, str(tmp_path)))
+        assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.where("doc_id < 43").collect()) == list(range(1, 40, 2))
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"), [(with_odd_rows(["a b", "a  b", "A B"]), {1, 6, 7, 9, 10, 11, 12, 13}), ([], set())]
 )
