@@ -4,8 +4,7 @@ Each side's tokens end at rising byte offsets. The shorter list of ends gallops
 1976). The ends in both lists cut the tokens into groups that spell the same bytes, and the ranks found on the way tell
 which tokens overlap. The two tokens that close a group are a link.
 
-No text is shuffled. A task works on whole texts, in slices, and needs about a hundred bytes of memory per byte of its
-longest text.
+No text is shuffled. A task works on whole texts, in slices, so its memory grows only with its longest text.
 """
 
 import hashlib
@@ -30,6 +29,8 @@ ALIGNMENT_FIELDS = ("a_ids", "b_ids", "a_stops", "b_stops", "byte_stops", "overl
 # A list is searched in stretches of this many ends, which advance side by side, so one long text is no slower than
 # many short ones.
 _STRETCH = 64
+# A slice is encoded at once, which suits the caches of words, and aligned in parts of about this many of A's tokens.
+_PART_TOKENS = 1 << 18
 
 
 class TokenAligner:
@@ -53,7 +54,11 @@ class TokenAligner:
         shares bytes with B's tokens from `overlap_starts[i]` up to, but without, `overlap_stops[i]`.
         """
         encoders, result_type = self._encoders, ", ".join(f"{name} array<int>" for name in ALIGNMENT_FIELDS)
-        aligned = arrays.map_texts(lambda texts: align_texts(texts, *encoders()), result_type, F.col("text"))
+
+        def align_slice(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays(align_texts(texts, *encoders()))
+
+        aligned = arrays.map_texts(align_slice, result_type, F.col("text"))
         return docs.select("doc_id", aligned.alias("aligned")).select("doc_id", "aligned.*")
 
     def link(self, docs: DataFrame) -> DataFrame:
@@ -66,7 +71,8 @@ class TokenAligner:
         numerals = per_worker(docs.sparkSession, max(self._sizes), _numerals)
 
         def condense(texts: pa.Array) -> pa.Array:
-            return _condensed(align_texts(texts, *encoders()), numerals(), b_size, link_type)
+            parts = align_texts(texts, *encoders())
+            return pa.concat_arrays(_condensed(part, numerals(), b_size, link_type) for part in parts)
 
         result_type = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links binary"
         linked = docs.select("doc_id", arrays.map_texts(condense, result_type, F.col("text")).alias("linked"))
@@ -111,34 +117,41 @@ class TokenAligner:
         return rated.select("doc_id", "n_a", "n_b", "n_groups", "rated.*", "groups_sha256")
 
 
-def align_texts(texts: pa.Array, a: SpellingEncoder, b: SpellingEncoder) -> pa.StructArray:
-    """The `ALIGNMENT_FIELDS` of a slice of texts."""
+def align_texts(texts: pa.Array, a: SpellingEncoder, b: SpellingEncoder) -> Iterator[pa.StructArray]:
+    """The `ALIGNMENT_FIELDS` of a slice of texts, part by part."""
     spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
     words = cut_into_words(spaced)
     encoded = a.encode(spaced, words), b.encode(spaced, words)
-    is_spelled = a.spells(encoded[0], spaced) & b.spells(encoded[1], spaced)
+    cuts = np.flatnonzero(np.diff(encoded[0][1][:-1] // _PART_TOKENS)) + 1
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+        part = [(ids[at[start] : at[stop]], at[start : stop + 1] - at[start]) for ids, at in encoded]
+        yield _align_part(spaced[start:stop], part, a, b)
+
+
+def _align_part(texts: pa.Array, encoded: list[Encoded], a: SpellingEncoder, b: SpellingEncoder) -> pa.StructArray:
+    is_spelled = a.spells(encoded[0], texts) & b.spells(encoded[1], texts)
     (a_ids, a_offsets), (b_ids, b_offsets) = (_only(side, is_spelled) for side in encoded)
 
-    # Bytes are counted through the whole slice, and B's ends stand behind A's.
+    # Bytes are counted through all the texts, and B's ends stand behind A's.
     ends = np.concatenate([np.cumsum(a.lengths[a_ids]), np.cumsum(b.lengths[b_ids])])
     a_bounds, b_bounds = np.array([a_offsets[:-1], a_offsets[1:]]), np.array([b_offsets[:-1], b_offsets[1:]])
     n_a, n_b = np.diff(a_offsets), np.diff(b_offsets)
     shorter, longer = np.where(n_a <= n_b, [a_bounds, b_bounds + len(a_ids)], [b_bounds + len(a_ids), a_bounds])
-    drivers = arrays.ranges(shorter[0], shorter[1] - shorter[0])
-    ranks = gallop_lists(ends, shorter, longer)[drivers]
+    seekers = arrays.ranges(shorter[0], shorter[1] - shorter[0])
+    ranks = gallop_lists(ends, shorter, longer)[seekers]
 
-    is_common = ends[ranks] == ends[drivers]
-    closing = drivers[is_common], ranks[is_common]
+    is_common = ends[ranks] == ends[seekers]
+    closing = seekers[is_common], ranks[is_common]
     a_stops, b_stops = np.minimum(*closing) + 1, np.maximum(*closing) + 1 - len(a_ids)
     group_offsets = np.searchsorted(a_stops, a_offsets, "right")
     byte_stops = ends[a_stops - 1]
 
-    # How many of B's tokens end before each of A's does: where B drove, that is read off the ranks in reverse.
-    is_a = drivers < len(a_ids)
+    # How many of B's tokens end before each of A's does. Where B's ends were the seekers, their ranks are inverted.
+    is_a = seekers < len(a_ids)
     passed = np.zeros(len(a_ids) + 1, np.int64)
     passed[a_stops] = b_stops
-    np.maximum.at(passed, (ranks + is_common)[~is_a], drivers[~is_a] + 1 - len(a_ids))
-    passed[drivers[is_a]] = ranks[is_a] - len(a_ids)
+    np.maximum.at(passed, (ranks + is_common)[~is_a], seekers[~is_a] + 1 - len(a_ids))
+    passed[seekers[is_a]] = ranks[is_a] - len(a_ids)
     passed = np.maximum.accumulate(passed[:-1])
     overlap_starts = np.concatenate([[0], passed])
     overlap_starts[a_stops] = b_stops
@@ -155,15 +168,15 @@ def align_texts(texts: pa.Array, a: SpellingEncoder, b: SpellingEncoder) -> pa.S
     return pa.StructArray.from_arrays(fields, ALIGNMENT_FIELDS)
 
 
-def gallop_lists(values: np.ndarray, drivers: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """At the place of each driving value, the first place in its target list whose value is not smaller.
+def gallop_lists(values: np.ndarray, seekers: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """At the place of each seeking value, the first place in its target list whose value is not smaller.
 
-    `drivers` and `targets` hold the starts and the stops of pairs of rising lists in `values` that end alike. Each
+    `seekers` and `targets` hold the starts and the stops of pairs of rising lists in `values` that end alike. Each
     search sets out from where the one before it arrived.
     """
-    stretches = -(-(drivers[1] - drivers[0]) // _STRETCH)
-    places = np.repeat(drivers[0], stretches) + arrays.ranges(np.zeros_like(stretches), stretches) * _STRETCH
-    stops, cursors, lasts = (np.repeat(bound, stretches) for bound in (drivers[1], targets[0], targets[1] - 1))
+    stretches = -(-(seekers[1] - seekers[0]) // _STRETCH)
+    places = np.repeat(seekers[0], stretches) + arrays.ranges(np.zeros_like(stretches), stretches) * _STRETCH
+    stops, cursors, lasts = (np.repeat(bound, stretches) for bound in (seekers[1], targets[0], targets[1] - 1))
     ranks = np.zeros(len(values), np.int64)
     for _ in range(_STRETCH):
         is_open = places < stops
@@ -196,7 +209,7 @@ def _only(encoded: Encoded, is_kept: np.ndarray) -> Encoded:
 
 
 def _per_text(places: np.ndarray, offsets: np.ndarray, origins: np.ndarray) -> pa.Array:
-    """Places in the slice as one list per text, counted from that text's origin."""
+    """Places among all texts as one list per text, counted from that text's origin."""
     return arrays.as_runs((places - np.repeat(origins[:-1], np.diff(offsets))).astype(np.int32), offsets)
 
 

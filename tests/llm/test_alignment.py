@@ -101,7 +101,7 @@ FRAGMENTS = [*" \n\r\t\x1c\x85\xa0 　é消🙂▁.7\x00", " ", "  ", "the", "
 def test_groups_and_overlaps_of_awkward_texts_either_way_round(encoders, library_tokens, texts):
     column, tokens = pa.array(texts, pa.large_string()), [library_tokens(text) for text in texts]
     for order, expected in ((1, tokens), (-1, [(*each[2:], *each[:2]) for each in tokens])):
-        found = [list(row.values()) for row in align_texts(column, *encoders[::order]).to_pylist()]
+        found = [list(row.values()) for part in align_texts(column, *encoders[::order]) for row in part.to_pylist()]
         assert found == [plain_alignment(*each) for each in expected]
 
 
