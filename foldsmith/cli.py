@@ -40,6 +40,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
         "--set", action="append", default=[], metavar="NAME=VALUE", help="one of the job's parameters or settings"
     )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="one of Spark's settings")
     options = parser.parse_args(arguments)
 
     if options.job is None:
@@ -59,7 +60,8 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldsmith").setLevel(logging.INFO)
     outputs = {"output_dir": options.output_dir} if options.output_dir else {}
-    result = job(build_session(options.master), options.data_dir, **outputs, **parameters)
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    result = job(spark, options.data_dir, **outputs, **parameters)
     if options.result:
         result.write.parquet(options.result)
     else:

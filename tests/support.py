@@ -61,6 +61,13 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
         assert _same(found_row, wanted_row), f"{found_row} != {wanted_row}"
 
 
+def assert_close_by_key(actual: DataFrame, expected: DataFrame) -> None:
+    """The same columns of numbers or arrays of numbers, equal but for rounding. The first column is the key."""
+    assert actual.columns == expected.columns
+    for found, wanted in zip(*(table.toArrow().sort_by(table.columns[0]).columns for table in (actual, expected))):
+        np.testing.assert_allclose(np.array(found.to_pylist(), float), np.array(wanted.to_pylist(), float), atol=1e-8)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
@@ -78,6 +85,13 @@ def read_csv_folder(folder: Path) -> tuple[list[str], list[list[str]]]:
     return list(headers.pop()), records
 
 
+def assert_written(folder: Path, header: list[str], rows: pd.DataFrame) -> None:
+    """A folder of CSV files holds this header and, in any order, these sorted rows of numbers."""
+    found_header, records = read_csv_folder(folder)
+    assert found_header == header
+    assert sorted([float(field) for field in record] for record in records) == rows.to_numpy(float).tolist()
+
+
 def read_report(folder: Path, name: str) -> dict:
     return json.loads((folder / f"{name}.json").read_text(encoding="utf-8"))
 

@@ -25,6 +25,7 @@ def test_a_job_writes_its_files_and_its_result(spark, odd_dir, tmp_path):
 def test_parameters_and_settings_can_be_set():
     chosen = job_parameters(find_jobs()["score_new_users"], ["patience=7", "model_dir=/models/a=b", "metric=auc"])
     assert (chosen["model_dir"], chosen["settings"].patience, chosen["settings"].metric) == ("/models/a=b", 7, "auc")
+    assert job_parameters(find_jobs()["propensity_from_profile"], ["embeddings.blocks=40"])["embeddings"].blocks == 40
     with pytest.raises(ValueError, match="misspelt"):
         job_parameters(find_jobs()["score_new_users"], ["misspelt=1"])
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from foldsmith.models.pretrained import TextModel
 from foldsmith.plans.reports.inference import apply_pretrained_models, embed_reports, score_reports
-from tests.support import rows_of, write_tables
+from tests.odd_tables import HAZARD_REPORTS
+from tests.support import rows_of, run_sql, write_tables
 
 
 def counting_model(window):
@@ -95,8 +96,8 @@ def subword_models(tmp_path):
 
 def test_the_job_runs_two_models_with_equal_file_names(spark, subword_models, tmp_path):
     data_dir = write_tables(tmp_path / "data", hazard_reports=[(1, None, None, None, "aaa", "abb", None)])
-    found = apply_pretrained_models(spark, data_dir, *subword_models)
-    assert rows_of(found) == [(1, [3, 0], [1, 2], pytest.approx(5**-0.5), 4)]
+    found = apply_pretrained_models(spark, data_dir, *[f"{folder}/model.onnx" for folder in subword_models])
+    assert rows_of(found) == [(1, 3, 1, [3, 0], [1, 2], pytest.approx(5**-0.5), 4)]
 
 
 def test_the_windows_of_a_long_word_fit_the_model_and_cover_it(spark, subword_models):
@@ -105,3 +106,25 @@ def test_the_windows_of_a_long_word_fit_the_model_and_cover_it(spark, subword_mo
     cut = [json.loads(ids) for ids in spark.range(1).select(model.cut(F.lit("a" * 500 + "b"))).first()[0]]
     assert all(len(ids) <= 11 and ids[0] == 0 for ids in cut)
     assert cut[0][1:3] + [number for ids in cut for number in ids[3:]] == [1] * 500 + [2]
+
+
+def test_the_stored_models_give_what_they_do_for_one_window_at_a_time(spark, tiny_dir, tmp_path):
+    onnxruntime, tokenizers = pytest.importorskip("onnxruntime"), pytest.importorskip("tokenizers")
+    files = dict(zip(*run_sql("SELECT file_name, file_bytes FROM text_model_files", tiny_dir).to_pydict().values()))
+    tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
+    encoder, classifier = (onnxruntime.InferenceSession(files[f"{name}.onnx"]) for name in ("encoder", "classifier"))
+
+    def plainly(session, text):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        windows = [np.array([[2, *ids[at : at + 126], 3]]) for at in (range(0, len(ids), 102) if ids[126:] else [0])]
+        outputs = [session.run(None, {"input_ids": own, "attention_mask": np.ones_like(own)})[0][0] for own in windows]
+        return len(ids), len(windows), np.mean(outputs, axis=0, dtype=float)
+
+    at_the_edges = [(-size, None, None, None, "无", ("检查通道" * 60)[:size], 0) for size in (126, 127, 204, 205)]
+    reports = sorted(HAZARD_REPORTS + at_the_edges)
+    data_dir = write_tables(tmp_path, hazard_reports=reports, text_model_files=list(files.items()))
+    for row, (*_, standard, content, _) in zip(sorted(apply_pretrained_models(spark, data_dir).collect()), reports):
+        *sizes, logits = plainly(classifier, content)
+        assert [row.n_tokens, row.n_windows, row.score] == [*sizes, pytest.approx(logits[1], abs=1e-5)]
+        vectors = [plainly(encoder, text)[2] for text in (standard, content)]
+        np.testing.assert_allclose([row.l4_vec, row.ct_vec], vectors, atol=1e-5)
