@@ -25,8 +25,19 @@ BLOCK_NUMBERS = 1 << 18
 
 # The bounds of this many pairs of a query and a vector are held at once.
 _PAIRS_PER_SCAN = 1 << 20
-# Vectors whose squared lengths are below this have inner products that fit into 64 bits.
-_SQUARED_LENGTH_LIMIT = 9e18
+
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS numbers FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           list_sum([pair[1] * pair[2] FOR pair IN list_zip(query.numbers, other.numbers)])::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
 
 
 def to_integers(vector: Column, scale: int) -> Column:
@@ -44,8 +55,8 @@ class ApproximationFile:
     """Stored segments of vectors with their approximations. It is built once, and can be searched by any session.
 
     Vectors and queries have `vec_id` and an `embedding` of integers. Rows without an id take no part, nor do vectors
-    that are null, hold a null, or are so long that a score might not fit into 64 bits. Of rows that share an id, the
-    greatest vector counts. Other columns are ignored, and an empty table on either side gives an empty result.
+    that are null or hold a null. Of rows that share an id, the greatest vector counts. Other columns are ignored, and
+    an empty table on either side gives an empty result.
     """
 
     segments: DataFrame
@@ -65,6 +76,7 @@ class ApproximationFile:
         """Each query's `k` highest inner products, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
 
         Its candidates are the vectors of its length under other ids. Ranks start at 1, and ties go to the smaller id.
+        A score beyond 64 bits is an error, as in Spark's own arithmetic.
         """
         blocks = pack_segments(_usable(queries), _share_of(numbers), _compact)
         return search_segments(self.segments, blocks, lambda file: Segment(file, k).search, k, "bigint")
@@ -137,7 +149,7 @@ class Segment:
         while len(unsure):
             sizes = np.minimum(step, stops[unsure] - cursors[unsure])
             due = arrays.ranges(cursors[unsure], sizes)
-            scores = np.einsum("ij,ij->i", queries[askers[due]], self._vectors[self._rows[rows[due]]])
+            scores = _inner_products(queries[askers[due]], self._vectors[self._rows[rows[due]]])
             self.reads += len(due)
 
             best = np.hstack([best, [askers[due], rows[due], scores]])
@@ -153,10 +165,16 @@ class Segment:
         return best
 
 
+def _inner_products(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Integer sums wrap around, which keeps them exact as long as the total fits."""
+    if np.abs(np.einsum("ij,ij->i", ones, others, dtype=float)).max() >= 2.0**63:
+        raise OverflowError("an inner product does not fit into 64 bits")
+    return np.einsum("ij,ij->i", ones, others)
+
+
 def _usable(table: DataFrame) -> DataFrame:
     integers = table.select("vec_id", F.col("embedding").cast("array<bigint>"))
-    squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, number: total + number.cast("double") * number)
-    return stored(one_per_id(integers.where(squared_length < _SQUARED_LENGTH_LIMIT)))
+    return stored(one_per_id(integers.where(F.forall("embedding", F.isnotnull))))
 
 
 def _share_of(numbers: int) -> Column:

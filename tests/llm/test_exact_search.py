@@ -2,6 +2,7 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,10 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from foldsmith.llm import jobs
-from foldsmith.llm.exact_search import ApproximationFile, Segment, approximate, to_integers
+from foldsmith.llm.exact_search import HIGHEST_INNER_PRODUCTS_SQL, ApproximationFile, Segment, approximate, to_integers
 from foldsmith.sources.tables import small_table
 from tests.llm.corpora import CLASHING_COLUMNS
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of
 
 
 def brute_force(vectors, query_ids, k):
@@ -51,6 +52,11 @@ def test_scores_that_differ_only_beyond_53_bits_are_told_apart():
     search_segment(np.column_stack([np.full(50, 2**31), np.random.default_rng(0).integers(-3, 4, 50)]), 50, 3, 6)
 
 
+def test_a_score_beyond_64_bits_is_an_error():
+    with pytest.raises(OverflowError):
+        search_segment(np.full((2, 2), 2**31), 2, 1, 6)
+
+
 def test_few_exact_vectors_are_read_even_if_a_third_are_copies():
     matrix = np.random.default_rng(1).normal(0, 32, (6000, 32)).astype(np.int64)
     matrix[::3] = matrix[0]
@@ -61,8 +67,8 @@ def test_odd_rows_over_many_segments_and_blocks_from_a_reopened_file(spark, tmp_
     random = np.random.default_rng(2)
     usable = {key: random.normal(0, 0.01, 3).tolist() for key in range(-20, 150)}
     usable |= {key: [0.5, -0.5, 0.25] for key in range(150, 230)}
-    usable |= {230: [0.0, 0.0, 0.0], 231: [1.0], 232: [-1e-9], 233: [], 234: [], 235: [1.0, 2.0]}
-    faulty = [None, [1.0, None, 1.0], [math.nan, 1.0, 1.0], [-math.inf, 1.0, 1.0], [1e300, 0.0, 0.0], [1e9, 0.0, 0.0]]
+    usable |= {230: [0.0, 0.0, 0.0], 231: [1.0], 232: [-1e-9], 233: [], 234: [], 235: [1.0, 2.0], 236: [1e12, 0.0, 1.0]}
+    faulty = [None, [1.0, None, 1.0], [math.nan, 1.0, 1.0], [-math.inf, 1.0, 1.0], [1e300, 0.0, 0.0]]
     rows = [*usable.items(), *enumerate(faulty, start=300), (None, [9.0] * 3), (7, usable[7]), (8, [-5.0] * 3)]
     table, path = table_of(spark, rows), str(tmp_path / "file")
     assert ApproximationFile.build(table, path, bits=3, numbers=150).segments.count() > 6
@@ -77,9 +83,11 @@ def test_without_candidates_or_queries_nothing_is_found(spark, tmp_path, vectors
     assert file.search(table_of(spark, queries), 5).collect() == []
 
 
-def test_the_job_equals_brute_force(spark, small_dir):
+def test_the_job_equals_brute_force_and_its_sql(spark, small_dir):
     table = pd.read_parquet(f"{small_dir}/embeddings.parquet")
     vectors = {key: [math.floor(256 * float(x)) for x in vector] for key, vector in zip(table.vec_id, table.embedding)}
     found = jobs.search_embeddings_exactly(spark, small_dir)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert rows_of(found) == brute_force(vectors, [key for key in vectors if key % 50 == 0], 5)
+    expected = duckdb.read_parquet(f"{small_dir}/embeddings.parquet").query("embeddings", HIGHEST_INNER_PRODUCTS_SQL)
+    assert_same_table(found, expected.to_arrow_table())
