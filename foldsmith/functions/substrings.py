@@ -6,30 +6,23 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldsmith.functions.text import longest_common_substring
-
-# Up to this many characters in the shorter text, searching the longer one once for each of them is the cheaper way.
-SHORT_TEXT = 64
-
 
 def common_passage(text: Column, source: Column) -> Column:
-    """What `longest_common_substring` gives, in time that is linear in the two lengths. Both should be plain columns.
+    """The longest passage in both texts, with the ties of `longest_common_substring`; null if either is null.
 
-    Only pairs of two long texts leave the JVM. Many texts share a `source`, so a batch builds its automaton once.
+    Many texts share a `source`, so a batch builds each one's automaton once, and a text then costs only its own length.
     """
 
     @F.arrow_udf("string")
-    def by_automaton(texts: pa.Array, sources: pa.Array) -> pa.Array:
-        found, pairs = [None] * len(texts), zip(sources.to_pylist(), texts.to_pylist(), range(len(texts)))
-        for shared, group in groupby(sorted(pair for pair in pairs if pair[0] is not None), lambda pair: pair[0]):
+    def match_batch(texts: pa.Array, sources: pa.Array) -> pa.Array:
+        found, pairs = [None] * len(texts), zip(sources.to_pylist(), range(len(texts)), texts.to_pylist())
+        for shared, group in groupby(sorted(pair for pair in pairs if None not in pair), lambda pair: pair[0]):
             automaton = SuffixAutomaton(shared)
-            for _, own, row in group:
+            for _, row, own in group:
                 found[row] = automaton.longest_match(own)
         return pa.array(found, pa.string())
 
-    is_long = (F.length(text) > SHORT_TEXT) & (F.length(source) > SHORT_TEXT)
-    linear = by_automaton(F.when(is_long, text), F.when(is_long, source))
-    return F.when(is_long, linear).otherwise(longest_common_substring(text, source))
+    return match_batch(text, source)
 
 
 class SuffixAutomaton:

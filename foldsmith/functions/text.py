@@ -63,7 +63,8 @@ def longest_common_substring(first: Column, second: Column) -> Column:
     """The longest passage in both texts. Ties go to the earliest in the shorter text, or in `first` at equal length.
 
     A match that ends one character further on is at most one character longer than the best so far, so a single
-    walk over the shorter text, trying one candidate per step, finds it.
+    walk over the shorter text, trying one candidate per step, finds it. This needs no Python, but its time grows with
+    the product of the lengths; `substrings.common_passage` suits long texts.
     """
 
     def walk(shorter: Column, longer: Column) -> Column:

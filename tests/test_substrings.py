@@ -43,10 +43,11 @@ def test_twice_the_length_takes_twice_the_steps():
 
 def test_short_and_long_pairs_get_what_the_built_in_expression_gives(spark):
     draw = random.Random(3)
-    texts = [None, *["".join(draw.choices("甲乙丙𠀀", k=length)) for length in (0, 9, 64, 65, 65, 90, 90, 300)]]
+    texts = [None, *["".join(draw.choices("甲乙丙𠀀", k=length)) for length in (0, 1, 9, 65, 65, 90, 90, 300)]]
     table = small_table(spark, [(a, b) for a in texts for b in texts], "a string, b string").coalesce(2)
-    found = table.select(*[function(F.col("a"), F.col("b")) for function in (common_passage, longest_common_substring)])
-    assert all(linear == plain for linear, plain in found.collect())
+    a, b = F.col("a"), F.col("b")
+    for *pair, linear, plain in table.select(a, b, common_passage(a, b), longest_common_substring(a, b)).collect():
+        assert linear == (None if None in pair else plain)
 
 
 def test_the_job_finds_a_passage_in_two_very_long_texts(spark, tmp_path):
