@@ -265,7 +265,7 @@ def _draw(state: DataFrame, fits: Sequence[_Fit], models: Sequence[Residuals], b
 
     schema = ", ".join(["draw bigint", "features array<int>", *[f"{name} double" for name in amounts]])
     drawn = state.where(reduce(operator.or_, [fit.is_searched for fit in fits])).mapInArrow(with_residuals, schema)
-    tasks = training_partitions(state.sparkSession, fits[0].searched_rows * len(binning.space.names))
+    tasks = training_partitions(state.sparkSession, fits[0].searched_rows * len(binning.space.names), at_least=1)
     dealt = drawn.repartition(tasks, "draw").sortWithinPartitions("draw")
     return dealt.withColumn("features", array_to_vector(F.col("features")))
 

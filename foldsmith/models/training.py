@@ -9,12 +9,12 @@ from foldsmith.sources.tables import small_table
 _VALUES_PER_TASK = 2_000_000
 
 
-def training_partitions(spark: SparkSession, values: int) -> int:
+def training_partitions(spark: SparkSession, values: int, at_least: int = 2) -> int:
     """How many tasks should share a table of so many values that is passed over hundreds of times.
 
     The count grows with the data. Beyond it, starting a task would take longer than the task's work.
     """
-    return max(math.ceil(values / _VALUES_PER_TASK), 2)
+    return max(math.ceil(values / _VALUES_PER_TASK), at_least)
 
 
 def prior_examples(spark: SparkSession) -> DataFrame:
