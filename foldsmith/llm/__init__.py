@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training a language model: filtering, deduplication, tokenizing, packing and sharding.
+"""Preparing a text corpus for training a language model: filters, deduplication, search, tokens and packing.
 
 A table of documents has an integer `doc_id` and a string `text`. Unless an operator says otherwise, a null text counts
 as empty, texts of any length are processed whole, an empty table gives an empty result, and further columns are

@@ -50,6 +50,11 @@ def test_every_row_is_placed_by_its_key_and_written_once(spark, tmp_path, rows):
         assert (slot, shard) == (int.from_bytes(digest, signed=True) % 101, table[slot])
 
 
+def test_an_existing_shard_column_is_replaced(spark):
+    table, docs = lookup_table(3, 101), documents(spark, [(1, "text"), (2, "more")])
+    assert rows_of(assign_shards(docs.selectExpr("*", "'old' AS shard"), table)) == rows_of(assign_shards(docs, table))
+
+
 def test_the_job_lists_what_it_wrote(spark, tiny_dir, tmp_path):
     listed = jobs.shard_documents(spark, tiny_dir, str(tmp_path / "shards")).select("doc_id", "shard", "n_bytes")
     written = pd.read_parquet(tmp_path / "shards")
