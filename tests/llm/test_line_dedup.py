@@ -62,7 +62,12 @@ def assert_like_brute_force(found, texts, max_distance=2, min_length=10):
 def compared(monkeypatch):
     """The number of pairs that each level looks at."""
     counts, verify = [], witnesses._verify
-    monkeypatch.setattr(witnesses, "_verify", lambda pairs, *rest: counts.append(pairs.count()) or verify(pairs, *rest))
+
+    def counted(candidates, *others):
+        counts.append(candidates.select(F.explode("answers")).count())
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(witnesses, "_verify", counted)
     return counts
 
 
