@@ -19,6 +19,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "8g",
         # The tests run thousands of small, similar queries, whose cost is mostly compiling and fresh memory.
         "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.broadcast.blockSize": "128k",
+        "spark.buffer.pageSize": "1m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=512m",
     })
     session.sparkContext.setLogLevel("ERROR")
