@@ -60,11 +60,11 @@ def assert_like_brute_force(found, texts, max_distance=2, min_length=10):
 
 @pytest.fixture
 def compared(monkeypatch):
-    """The number of pairs that each level looks at."""
+    """For each level, the pairs of a line and an earlier one that it looks at, before any filter."""
     counts, verify = [], witnesses._verify
 
     def counted(candidates, *others):
-        counts.append(candidates.select(F.explode("answers")).count())
+        counts.append(candidates.withColumn("answer", F.explode("answers")).where("answer.place < place").count())
         return verify(candidates, *others)
 
     monkeypatch.setattr(witnesses, "_verify", counted)
