@@ -1,5 +1,6 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
+import multiprocessing
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -7,28 +8,30 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from foldsmith.session import build_session, session_settings
+from foldsmith.session import session_settings
 from tests.odd_tables import ODD_TABLES
-from tests.support import AS_IF_LARGE, write_tables
+from tests.support import AS_IF_LARGE, session_for_tests, write_tables
+from tests.training_runs import run_training_jobs
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        # The tests run thousands of small, similar queries, whose cost is mostly compiling and fresh memory.
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.broadcast.blockSize": "128k",
-        "spark.buffer.pageSize": "1m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=512m",
-    })
-    session.sparkContext.setLogLevel("ERROR")
+    session = session_for_tests()
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_training(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[tuple | None]:
+    """Training on the sample tables takes many minutes. If a test needs it, it starts at once in another process."""
+    if not any("runs" in item.fixturenames and "small_dir" in item.name for item in request.session.items):
+        yield None
+        return
+    root, data_dir = tmp_path_factory.mktemp("runs"), request.getfixturevalue("small_dir")
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield root, pool.apply_async(run_training_jobs, (data_dir, root, True))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

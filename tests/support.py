@@ -13,11 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldsmith.operators.lookup import BROADCAST_LIMIT_SETTING
+from foldsmith.session import build_session
 from foldsmith.sources.tables import SCHEMAS
 
 # Under these settings, small tables take the paths that large ones would: no broadcasts, and many buckets.
@@ -28,6 +29,22 @@ AS_IF_LARGE = {
 }
 
 
+def session_for_tests() -> SparkSession:
+    """This process's Spark session."""
+    session = build_session("local[*]", {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        # The tests run thousands of small, similar queries, whose cost is mostly compiling and fresh memory.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.broadcast.blockSize": "128k",
+        "spark.buffer.pageSize": "1m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=512m",
+    })
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def write_rows(path: Path, table: str, rows: Sequence[Sequence]) -> None:
     """Write one Parquet file with the schema of an input table. A Spark session must exist."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
