@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# For each overridden setting of a session: its own value under None, then those of the open blocks, oldest first.
+_OVERRIDES: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Without `master`, the one given to `spark-submit` applies."""
@@ -25,18 +30,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, and then put the earlier ones back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply settings for the length of a block, and then put the earlier ones back.
+
+    Blocks in several threads may end in any order: the newest open one decides, and the last to end restores.
+    """
+    block = object()
     try:
+        with _SETTINGS_LOCK:
+            for name, value in settings.items():
+                _OVERRIDES.setdefault((spark, name), {None: spark.conf.get(name, None)})[block] = value
+            for name, value in settings.items():
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _SETTINGS_LOCK:
+            for name in settings:
+                _withdraw(spark, name, block)
+
+
+def _withdraw(spark: SparkSession, name: str, block: object) -> None:
+    values = _OVERRIDES[spark, name]
+    del values[block]
+    if len(values) == 1:
+        del _OVERRIDES[spark, name]
+    if (newest := next(reversed(values.values()))) is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, newest)
 
 
 def per_worker(spark: SparkSession, source: Any, build: Callable[[Any], Any]) -> Callable[[], Any]:
