@@ -36,6 +36,12 @@ class CountCache:
         finished = [path for path in appends if folders.is_finished(self.spark, path)]
         return self.spark.read.schema(_ENTRY_SCHEMA).parquet(*finished)
 
+    def find(self, tokenizer: Tokenizer, digests: DataFrame) -> DataFrame:
+        """One count for each stored, distinct `digest` that the cache knows. If they are few, it is only scanned."""
+        wanted = F.broadcast(digests) if measured(digests).fits else digests.hint("shuffle_hash")
+        hits = self.read(tokenizer).join(wanted, "digest", "left_semi")
+        return hits.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+
     def append(self, tokenizer: Tokenizer, counts: DataFrame) -> DataFrame:
         """Store new counts and return the stored copy."""
         path = folders.new_path(self._folder(tokenizer), "counts")
@@ -56,8 +62,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: CountCache) -> Da
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
     digests = stored(texts.select("doc_id", n_bytes, content_digest(F.col("text"), tokenizer).alias("digest")))
 
-    known = cache.read(tokenizer).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-    distinct = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    distinct = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    known = cache.find(tokenizer, distinct.select("digest"))
     contents = stored(distinct.join(known, "digest", "left").withColumn("cached", F.col("n_tokens").isNotNull()))
 
     counts = contents.where("cached")

@@ -115,6 +115,16 @@ class TestCounts:
         (Path(planted.inputFiles()[0].removeprefix("file:")).parent / "_SUCCESS").unlink()
         assert count_tokens(docs, tokenizer, cache).first().n_tokens == 2
 
+    def test_only_the_wanted_entries_of_a_large_cache_are_shuffled(self, spark, tokenizer, tmp_path):
+        cache = CountCache(spark, str(tmp_path))
+        entries = spark.range(5000).selectExpr("unhex(sha2(string(id), 256)) AS digest", "id AS n_tokens")
+        cache.append(tokenizer, entries.union(entries))
+        found = cache.find(tokenizer, entries.where("n_tokens IN (3, 7)").select("digest"))
+        plan = plan_of(found)
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+        assert rows_of(found.select("n_tokens")) == [(3,), (7,)]
+
     def test_each_tokenizer_has_its_own_counts_and_white_space_may_matter(self, spark, tmp_path):
         texts = ["a b", "a   b\n", *ODD_TEXTS[1:]]
         by_bytes, by_pieces = Tokenizer.load("byte_bpe_50k.json"), Tokenizer.load(jobs.PIECE_MODEL)
