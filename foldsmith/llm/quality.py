@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldsmith.llm import arrays
-from foldsmith.llm.corpus import SavedAsArrays, unique_documents
+from foldsmith.llm.corpus import SavedAsArrays, stored, unique_documents
 from foldsmith.session import per_worker
 
 # The feature vector holds these blocks, in this order.
@@ -26,6 +26,8 @@ WORD_FEATURES = 1 << 17
 METADATA_FEATURES = 1 << 12
 STATISTICS, BINS = 12, 12
 FEATURES = WORD_FEATURES + METADATA_FEATURES + STATISTICS * BINS
+# An entry of a sparse vector is a 32-bit column and a 32-bit value.
+_ENTRY_BYTES = 8
 
 # Classes of bytes whose shares of a text are statistics: capitals, digits, sentence marks, other symbols, line
 # breaks, and the first bytes of characters beyond ASCII.
@@ -41,9 +43,14 @@ _BYTE_CLASSES = [
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """How the machine is fitted: by Adagrad on the log loss, over a sample of at most `max_examples` documents."""
+    """How the machine is fitted: by Adagrad on the log loss, over a sample of at most `max_examples` documents.
+
+    If their feature vectors would take more than `max_sample_bytes`, the sample ends with the last whole document in
+    drawing order that fits; the first always takes part.
+    """
 
     max_examples: int = 10_000
+    max_sample_bytes: int = 128 << 20
     rank: int = 8
     passes: int = 3
     # A small sample is passed over more often, until this many steps are taken.
@@ -96,16 +103,17 @@ class QualityModel(SavedAsArrays):
         present = targets.join(docs.select("doc_id"), "doc_id", "left_semi")
         draw = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(present.count() or 1))
         drawn = present.where(draw < settings.max_examples).orderBy(draw, "doc_id").limit(settings.max_examples)
-        sample = drawn.toArrow().sort_by("doc_id")
+        sample = drawn.toArrow()
         if not len(sample):
             return cls(0.0, np.zeros((FEATURES, 1 + settings.rank), np.float32), tuple(metadata))
 
-        ids = F.broadcast(docs.sparkSession.createDataFrame(sample.select(["doc_id"])))
-        chosen = unique_documents(docs.join(ids, "doc_id", "left_semi"))
+        chosen = unique_documents(_of_sample(docs, sample))
         features = arrays.map_texts(
             _feature_lists, "columns array<int>, values array<float>", F.col("text"), _metadata_hashes(docs, metadata)
         )
-        examples = chosen.select("doc_id", features.alias("features")).select("doc_id", "features.*").toArrow()
+        vectors = stored(chosen.select("doc_id", features.alias("features")).select("doc_id", "features.*"))
+        sample = _within_bytes(sample, vectors, settings.max_sample_bytes).sort_by("doc_id")
+        examples = _of_sample(vectors, sample).toArrow()
         columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
         rows = SparseRows(columns.values.to_numpy(), values.values.to_numpy(), columns.offsets.to_numpy())
         order = np.argsort(examples["doc_id"].to_numpy())
@@ -204,6 +212,18 @@ def _metadata_hashes(docs: DataFrame, names: Sequence[str]) -> Column:
     return F.array(*[F.xxhash64(F.lit(name), category(name)) for name in names]).cast("array<bigint>")
 
 
+def _of_sample(table: DataFrame, sample: pa.Table) -> DataFrame:
+    ids = table.sparkSession.createDataFrame(sample.select(["doc_id"]))
+    return table.join(F.broadcast(ids), "doc_id", "left_semi")
+
+
+def _within_bytes(sample: pa.Table, vectors: DataFrame, limit: int) -> pa.Table:
+    """The first rows of the sample, at least one, whose stored vectors together fit into `limit` bytes."""
+    sizes = vectors.select("doc_id", F.size("columns").alias("entries")).toArrow()
+    entries = sizes["entries"].take(pc.index_in(sample["doc_id"], sizes["doc_id"])).to_numpy()
+    return sample[: max(np.count_nonzero(arrays.offsets_of(entries)[1:] * _ENTRY_BYTES <= limit), 1)]
+
+
 def _feature_lists(texts: pa.Array, metadata: pa.Array) -> pa.Array:
     columns, values, offsets = document_features(texts, metadata)
     lists = [arrays.as_runs(columns, offsets), arrays.as_runs(values, offsets)]
