@@ -22,6 +22,10 @@ from foldsmith.llm.segments import Arrays, Search, one_per_id, pack_segments, se
 
 # Each sorted array is divided into this many pages, and a window takes in every page that it touches.
 _PAGES = 128
+# The collisions of this many pairs of a query and a vector are counted at once, which suits the processor's cache.
+_PAIRS_PER_STEP = 1 << 17
+
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,10 @@ class SearchSettings:
     block_queries: int = 4096
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.first_radius, self.near_radius) <= 0 or self.growth <= 1:
+            raise ValueError("the radii must be above 0 and their growth above 1, or a search would never end")
+
     @property
     def threshold(self) -> int:
         """The most collisions that can be asked for without exceeding `miss_chance`."""
@@ -60,12 +68,13 @@ def nearest_neighbours(
     that share an id, the greatest vector counts. Other columns are ignored, and an empty table gives an empty result.
     """
     segments, waiting = stored(pack_segments(_usable(vectors), F.lit(1 / settings.segment_rows))), _usable(queries)
-    near = stored(_search(segments, waiting, k, settings, settings.near_radius))
+    near = stored(_search(segments, waiting, k, settings, settings.first_radius, settings.near_radius))
     is_settled = (F.col("rank") == k) & (F.col("score") >= 1 - settings.near_radius**2 / 2)
     settled = near.where(is_settled).select("query_id")
     waiting = waiting.join(settled.withColumnRenamed("query_id", "vec_id"), "vec_id", "left_anti")
-    found = near.join(settled, "query_id", "left_semi").unionByName(_search(segments, waiting, k, settings, math.inf))
-    return found.select("query_id", "rank", "vec_id", "score")
+    # Wider windows hold the narrower ones, so the second pass need not go through the first one's radii again.
+    far = _search(segments, waiting, k, settings, settings.near_radius * settings.growth, math.inf)
+    return near.join(settled, "query_id", "left_semi").unionByName(far).select("query_id", "rank", "vec_id", "score")
 
 
 class SegmentIndex:
@@ -94,36 +103,79 @@ class SegmentIndex:
             np.add.at(bitmaps.ravel(), words, np.uint64(1) << (rows % 64).astype(np.uint64))
         self._before = np.bitwise_xor.accumulate(bitmaps, out=bitmaps)
 
-    def search(self, query_id: int, query: np.ndarray, k: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of the best vectors found once `k` lie within the radius, or that has grown to `reach`."""
-        (query,), (norm,) = _rescaled(query[None])
-        centres = self._directions @ (query / norm) + self._origins
-        unverified = self._ids != query_id
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        radius = min(self._settings.first_radius, reach)
-        while unverified.any():
-            collisions = self._collisions(centres, min(self._settings.window * radius, self._widest))
-            rows = np.flatnonzero(unverified & (collisions >= self._threshold))
-            unverified[rows] = False
-            # Unlike a BLAS product, this gives equal vectors equal cosines wherever they stand.
-            cosines = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query) / (self._norms[rows] * norm)
-            ids, scores = np.concatenate([ids, self._ids[rows]]), np.concatenate([scores, cosines])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-
-            needed = min(math.sqrt(max(2 - 2 * scores[-1], 0)), reach) if len(best) == k else reach
-            if radius >= needed:
-                break
-            radius = min(radius * self._settings.growth, needed)
-        return ids, scores
-
-    def _collisions(self, centres: np.ndarray, half_width: float) -> np.ndarray:
-        """In how many of the windows each vector lies."""
-        first = np.searchsorted(self._page_highs, centres - half_width)
-        beyond = np.searchsorted(self._page_lows, centres + half_width, "right")
-        windows = (self._before[first] ^ self._before[beyond]).view(np.uint8)
-        inside = np.unpackbits(windows, axis=1, count=len(self._ids), bitorder="little")
-        return inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, start: float, reach: float) -> Found:
+        """The queries' ids, the ids of their best vectors, and the cosines.
+
+        Each query's radius grows from `start` until `k` of the vectors found lie within it, or it equals `reach`.
+        """
+        step = max(_PAIRS_PER_STEP // len(self._ids), 1)
+        parts = (slice(first, first + step) for first in range(0, len(query_ids), step))
+        found = [self._search_together(query_ids[part], queries[part], k, start, reach) for part in parts]
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _search_together(self, query_ids: np.ndarray, queries: np.ndarray, k: int, start: float, reach: float) -> Found:
+        queries, norms = _rescaled(queries)
+        centres = self._directions @ (queries / norms[:, None]).T + self._origins[:, None]
+        unverified = query_ids[:, None] != self._ids
+        ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -math.inf)
+        unsure, radii = np.arange(len(queries)), np.full(len(queries), min(start, reach))
+        while len(unsure):
+            half_widths = np.minimum(self._settings.window * radii, self._widest)
+            is_due = self._colliding(centres[:, unsure], half_widths) & unverified[unsure]
+            unverified[unsure] ^= is_due
+            for place in np.flatnonzero(is_due.any(axis=1)):
+                own, rows = unsure[place], np.flatnonzero(is_due[place])
+                # Unlike a BLAS product, this gives equal vectors equal cosines wherever they stand.
+                products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), queries[own])
+                cosines = np.concatenate([scores[own], products / (self._norms[rows] * norms[own])])
+                ids[own], scores[own] = _best(np.concatenate([ids[own], self._ids[rows]]), cosines, k)
+
+            needed = np.minimum(np.sqrt(np.maximum(2 - 2 * scores[unsure, -1], 0)), reach)
+            goes_on = (radii < needed) & unverified[unsure].any(axis=1)
+            unsure, radii = unsure[goes_on], np.minimum(radii * self._settings.growth, needed)[goes_on]
+        is_found = scores > -math.inf
+        return np.repeat(query_ids, is_found.sum(axis=1)), ids[is_found], scores[is_found]
+
+    def _colliding(self, centres: np.ndarray, half_widths: np.ndarray) -> np.ndarray:
+        """For each query and vector, whether the vector lies in enough of the query's windows."""
+        windows = self._before.take(np.searchsorted(self._page_highs, centres - half_widths), axis=0)
+        windows ^= self._before.take(np.searchsorted(self._page_lows, centres + half_widths, "right"), axis=0)
+        often = set_in_at_least(windows, self._threshold).view(np.uint8)
+        return np.unpackbits(often, axis=1, count=len(self._ids), bitorder="little").view(bool)
+
+
+def set_in_at_least(bitmaps: np.ndarray, threshold: int) -> np.ndarray:
+    """The bits that are set in at least `threshold` of the `bitmaps`, which are used up.
+
+    The counts are never unpacked. Full adders turn three bitmaps into one of sums and one of carries, until the one
+    that is left holds every count's last binary digit. The carries give the next digit in the same way.
+    """
+    empty = np.zeros_like(bitmaps[:1])
+    enough = ~empty[0]
+    for digit in range(max(len(bitmaps), threshold).bit_length()):
+        carries = []
+        while len(bitmaps) > 1:
+            if len(bitmaps) == 2:
+                bitmaps = np.concatenate([bitmaps, empty])
+            third = len(bitmaps) // 3
+            ones, others, bitmaps = bitmaps[:third], bitmaps[third : 2 * third], bitmaps[2 * third :]
+            ones ^= others
+            others ^= bitmaps[:third]
+            others |= ones
+            bitmaps[:third] ^= ones
+            # Where the three differ, the carry is the opposite of the sum; elsewhere it is the same.
+            others ^= bitmaps[:third]
+            carries.append(others)
+        enough = enough & bitmaps[0] if threshold >> digit & 1 else enough | bitmaps[0]
+        bitmaps = np.concatenate(carries or [empty])
+    return enough
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `k` highest scores in order, with their ids; ties go to the smaller id."""
+    contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+    best = contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]
+    return ids[best], scores[best]
 
 
 def _usable(table: DataFrame) -> DataFrame:
@@ -131,17 +183,14 @@ def _usable(table: DataFrame) -> DataFrame:
     return stored(one_per_id(table.where(is_finite & F.exists("embedding", lambda number: number != 0))))
 
 
-def _search(segments: DataFrame, queries: DataFrame, k: int, settings: SearchSettings, reach: float) -> DataFrame:
-    """Search every segment for every query, and rank what the segments found."""
+def _search(
+    segments: DataFrame, queries: DataFrame, k: int, settings: SearchSettings, start: float, reach: float
+) -> DataFrame:
+    """Search every segment for every query, from one radius up to another, and rank what the segments found."""
 
     def open_segment(segment: Arrays) -> Search:
         index = SegmentIndex(segment["ids"], segment["vectors"].astype(float), settings)
-
-        def search_block(query_ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            ids, scores = zip(*(index.search(*query, k, reach) for query in zip(query_ids, matrix.astype(float))))
-            return np.repeat(query_ids, [len(found) for found in ids]), np.concatenate(ids), np.concatenate(scores)
-
-        return search_block
+        return lambda query_ids, matrix: index.search(query_ids, matrix.astype(float), k, start, reach)
 
     blocks = pack_segments(queries, F.lit(1 / settings.block_queries))
     return search_segments(segments, blocks, open_segment, k, "double")

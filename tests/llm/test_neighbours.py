@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from foldsmith.llm import jobs
-from foldsmith.llm.neighbours import SearchSettings, SegmentIndex, nearest_neighbours
+from foldsmith.llm.neighbours import SearchSettings, SegmentIndex, nearest_neighbours, set_in_at_least
 from foldsmith.llm.segments import pack_segments, search_segments
 from foldsmith.sources.tables import small_table
 from tests.support import rows_of
@@ -60,8 +61,30 @@ def test_recall_of_the_job(spark, small_dir):
 def test_vectors_that_collide_too_rarely_are_not_verified():
     vectors = np.random.default_rng(2).normal(size=(500, 64))
     vectors[7] = vectors[0] + 0.01
-    ids, _ = SegmentIndex(np.arange(500), vectors, SearchSettings()).search(0, vectors[0], k=500, reach=0.5)
-    assert ids.tolist() == [7]
+    index = SegmentIndex(np.arange(500), vectors, SearchSettings())
+    assert index.search(np.array([0]), vectors[:1], k=500, start=0.125, reach=0.5)[1].tolist() == [7]
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 4, 7, 8, 100, 128])
+def test_counting_in_bitmaps_equals_counting_the_bits(count):
+    bits = np.random.default_rng(count).random((count, 3, 128)) < np.linspace(0, 1, 128)
+    for threshold in range(count + 2):
+        found = set_in_at_least(np.packbits(bits, axis=2).view(np.uint64), threshold)
+        np.testing.assert_array_equal(np.unpackbits(found.view(np.uint8), axis=1), bits.sum(axis=0) >= threshold)
+
+
+def test_a_query_finds_the_same_alone_and_in_a_block():
+    random, ids = np.random.default_rng(3), np.arange(3000)
+    vectors = random.normal(size=(500, 16)).repeat(6, axis=0) + random.normal(size=(3000, 16)) * (ids[:, None] / 1000)
+    index, asking = SegmentIndex(ids, vectors, SearchSettings()), ids[::25]
+    alone = [index.search(own, vectors[own], 5, 0.125, math.inf) for own in asking[:, None]]
+    np.testing.assert_array_equal(index.search(asking, vectors[asking], 5, 0.125, math.inf), np.hstack(alone))
+
+
+@pytest.mark.parametrize("change", [{"first_radius": 0}, {"near_radius": 0}, {"growth": 1}])
+def test_a_radius_that_cannot_grow_is_refused(change):
+    with pytest.raises(ValueError, match="never end"):
+        SearchSettings(**change)
 
 
 def test_odd_vectors_ties_and_few_candidates(spark):
