@@ -27,7 +27,7 @@ from foldsmith.models.residuals import Residuals
 from foldsmith.models.stopping import best_step, steps_to_go
 from foldsmith.models.training import training_partitions
 from foldsmith.models.training_log import Progress, TrainingLog
-from foldsmith.models.tree_search import BINS, TreeSettings, search_tree, take_step
+from foldsmith.models.tree_search import BINS, TreeSettings, depth_of, search_tree, take_step
 from foldsmith.models.trees import Node, Tree, TreeModels
 from foldsmith.operators.batches import as_lists, sum_batches
 from foldsmith.operators.folds import FOLDS, own_fold
@@ -40,6 +40,8 @@ log = logging.getLogger(__name__)
 _ROUNDS_PER_REWRITE = 20
 # The curvature added to each value of a category when the values are put in order, so rare ones land in the middle.
 _CATEGORY_SMOOTHING = 10.0
+# A search first goes so many levels below the deepest of so many latest trees. This bears on speed alone.
+_SPARE_LEVELS, _LATEST_TREES = 3, 5
 
 
 @dataclass(frozen=True)
@@ -188,6 +190,12 @@ class _Fit:
         allowed = min(self.settings.num_trees, self.monitor.last_round) - len(curve)
         return min(to_go, allowed, 1 if self.monitor.evaluator else _ROUNDS_PER_REWRITE)
 
+    @property
+    def likely_depth(self) -> int:
+        """A depth that the next tree will hardly reach."""
+        latest = max(map(depth_of, self.progress.trees[-_LATEST_TREES:]), default=self.settings.reach)
+        return min(latest + _SPARE_LEVELS, self.settings.reach)
+
     @property
     def search_seed(self) -> int:
         return self.settings.seed + len(self.progress.trees)
@@ -231,23 +239,41 @@ def _start(labelled: DataFrame, all_settings: Sequence[TreeSettings], monitor: M
 
 
 def _grow(state: DataFrame, fits: Sequence[_Fit], binning: Binning) -> None:
-    """Add one round to each fit."""
+    """Add one round to each fit.
+
+    Each level of a search is a job, and pruning keeps little of the deep ones. So a search goes only as deep as the
+    tree is likely to be. If a kept leaf lies at that depth it might have been split too, and the search is made again
+    without the guess. Either way the tree is the one that a search to the full depth gives.
+    """
     models = [fit.residuals(binning) for fit in fits]
     orders, drawn = _category_orders(state, models, binning.space), _draw(state, fits, models, binning).persist()
-    try:
-        searches = [partial(_search, drawn, fit, binning, own) for fit, own in zip(fits, orders)]
+
+    def steps(depths: Mapping[int, int]) -> dict[int, Tree]:
+        searches = [partial(_search, drawn, fits[n], binning, orders[n], depth) for n, depth in depths.items()]
         candidates = concurrently(state.sparkSession, searches)
+        found = zip(depths, candidates, _leaf_sums(state, [models[n] for n in depths], candidates, binning))
+        return {n: take_step(candidate, sums, fits[n].settings, fits[n].prior) for n, candidate, sums in found}
+
+    try:
+        trees = steps({n: fit.likely_depth for n, fit in enumerate(fits)})
+        cut_short = [n for n, fit in enumerate(fits) if depth_of(trees[n]) == fit.likely_depth < fit.settings.reach]
+        if cut_short:
+            trees |= steps({n: fits[n].settings.reach for n in cut_short})
     finally:
         drawn.unpersist()
+    for n, fit in enumerate(fits):
+        fit.progress.trees.append(trees[n])
+
 
-    most_leaves = max(map(len, candidates)) // 2 + 1
+def _leaf_sums(state: DataFrame, models: Sequence[Residuals], trees: Sequence[Tree], binning: Binning) -> np.ndarray:
+    """For each model, the residual, curvature and rows of the whole table in each leaf of its searched tree."""
+    most_leaves = max(map(len, trees)) // 2 + 1
 
     def by_leaf(batch: pa.RecordBatch) -> np.ndarray:
-        leaves = binning.tree_outputs(batch["bins"], candidates).astype(np.intp)
+        leaves = binning.tree_outputs(batch["bins"], trees).astype(np.intp)
         return np.concatenate([model.sums(batch, [own], most_leaves) for model, own in zip(models, leaves)])
 
-    for fit, candidate, sums in zip(fits, candidates, sum_batches(state, by_leaf, (len(fits), most_leaves, 3))):
-        fit.progress.trees.append(take_step(candidate, sums, fit.settings, fit.prior))
+    return sum_batches(state, by_leaf, (len(models), most_leaves, 3))
 
 
 def _draw(state: DataFrame, fits: Sequence[_Fit], models: Sequence[Residuals], binning: Binning) -> DataFrame:
@@ -291,7 +317,7 @@ def _category_orders(state: DataFrame, models: Sequence[Residuals], space: Featu
     ]
 
 
-def _search(drawn: DataFrame, fit: _Fit, binning: Binning, orders: Mapping[int, np.ndarray]) -> Tree:
+def _search(drawn: DataFrame, fit: _Fit, binning: Binning, orders: Mapping[int, np.ndarray], depth: int) -> Tree:
     """The splits for a model's next round. Weighted by curvature, least squares ranks them by their Newton gain."""
     residual, curvature = F.col(f"residual_{fit.number}"), F.col(f"curvature_{fit.number}")
     features = F.col("features")
@@ -319,7 +345,8 @@ def _search(drawn: DataFrame, fit: _Fit, binning: Binning, orders: Mapping[int,
     if not (fit.negatives and fit.positives and is_splittable):
         return {1: Node(leaf_value=0)}
     drawn_per_leaf = math.ceil(fit.settings.min_rows_per_leaf * fit.searched_rows / fit.labelled)
-    found = search_tree(residuals, replace(fit.settings, min_rows_per_leaf=drawn_per_leaf), fit.search_seed)
+    settings = replace(fit.settings, max_depth=depth, min_rows_per_leaf=drawn_per_leaf)
+    found = search_tree(residuals, settings, fit.search_seed)
     return {node_no: by_own_values(node) for node_no, node in found.items()}
 
 

@@ -46,6 +46,16 @@ class TreeSettings:
     patience: int = 50
     seed: int = 0
 
+    @property
+    def reach(self) -> int:
+        """The greatest depth that both the limit of depth and that of leaves allow."""
+        return min(self.max_depth, self.num_leaves - 1)
+
+
+def depth_of(tree: Tree) -> int:
+    """The most splits on the way from the root to a leaf."""
+    return max(tree).bit_length() - 1
+
 
 def search_tree(residuals: DataFrame, settings: TreeSettings, seed: int) -> Tree:
     """Fit a regression tree to `(features, label, weight)`; without rows it has no split.
@@ -57,8 +67,7 @@ def search_tree(residuals: DataFrame, settings: TreeSettings, seed: int) -> Tree
         weightCol="weight",
         numTrees=1,
         bootstrap=False,
-        # A tree of so many leaves cannot reach deeper than this.
-        maxDepth=min(settings.max_depth, settings.num_leaves - 1),
+        maxDepth=settings.reach,
         maxBins=BINS,
         featureSubsetStrategy=str(float(settings.column_share)),
         minInstancesPerNode=settings.min_rows_per_leaf,
