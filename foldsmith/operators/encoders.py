@@ -89,12 +89,29 @@ def category_text(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(OTHER))
 
 
-def mask_unshared(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace nulls, and values that only one split holds, by `OTHER`, so training and scoring see the same values."""
+def category_pairs(columns: Sequence[str]) -> dict[str, Column]:
+    """Every two columns as one category, named `<later>_<earlier>`."""
+    return {
+        f"{later}_{earlier}": F.struct(F.col(later).alias("later"), F.col(earlier).alias("earlier"))
+        for position, later in reversed(list(enumerate(columns)))
+        for earlier in columns[:position]
+    }
+
+
+def overlap_encoding(df: DataFrame, columns: Sequence[str]) -> Encoding:
+    """The `status` of each category, which is 'shared' if both splits hold it."""
     overlap = split_overlap(df, named(columns))
     entries = overlap.select(*_ENTRY, (F.col("train_rows") + F.col("test_rows")).alias("n_rows"), "status")
+    return Encoding(named(columns), store(entries))
+
+
+def mask_unshared(df: DataFrame, columns: Sequence[str], overlap: Encoding | None = None) -> DataFrame:
+    """Replace nulls, and values that only one split holds, by `OTHER`, so training and scoring see the same values.
+
+    The splits are this table's own, unless the `overlap_encoding` of another is given.
+    """
     masked = {name: F.when(F.col(f"{name}_status") == "shared", F.col(name)).otherwise(OTHER) for name in columns}
-    return Encoding(named(columns), store(entries)).apply(df).withColumns(masked).select(*df.columns)
+    return (overlap or overlap_encoding(df, columns)).apply(df).withColumns(masked).select(*df.columns)
 
 
 def ordinal_encoding(df: DataFrame, columns: Sequence[str], **statistics: Column) -> Encoding:
@@ -120,11 +137,7 @@ def pair_encoding(df: DataFrame, columns: Sequence[str]) -> Encoding:
 
     The code is that of the two values joined by '_', so ('a_b', 'c') and ('a', 'b_c') share it but not their counts.
     """
-    pairs = {
-        f"{later}_{earlier}": F.struct(F.col(later).alias("later"), F.col(earlier).alias("earlier"))
-        for position, later in reversed(list(enumerate(columns)))
-        for earlier in columns[:position]
-    }
+    pairs = category_pairs(columns)
     text = F.concat_ws("_", "category.later", "category.earlier").alias("category")
     # A text has at most as many readings as it has underscores.
     readings = F.collect_list(F.struct("category", "n_rows", "count")).alias("readings")
