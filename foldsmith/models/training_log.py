@@ -41,11 +41,7 @@ class TrainingLog:
 
         A log that was begun with other features, settings or further facts is refused.
         """
-        setup = {"features": list(features), "settings": list(settings), **more}
-        self._publish("setup", setup)
-        changed = [name for name, value in self._folder.read_report("setup").items() if setup.get(name) != value]
-        if changed:
-            raise ValueError(f"the fit in {self._folder.root} was begun with other {' and '.join(changed)}")
+        self._folder.pin("setup", features=list(features), settings=list(settings), **more)
         done = self.read()[0]
         self._entries, self._lengths = len(self._entry_names()), _lengths(done)
         return done

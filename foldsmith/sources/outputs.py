@@ -59,6 +59,14 @@ class JobFolder:
             write(draft.rpartition("/")[2])
             folders.rename(self.spark, draft, self.path(name))
 
+    def pin(self, name: str, **setup: Any) -> None:
+        """Keep what a resumable job was begun with as `<name>.json`, and refuse to continue with anything else."""
+        text = json.dumps(setup)
+        self.publish(f"{name}.json", lambda draft: folders.write_text(self.spark, self.path(draft), text))
+        changed = [key for key, value in self.read_report(name).items() if setup.get(key) != value]
+        if changed:
+            raise ValueError(f"the work in {self.root} was begun with other {' and '.join(changed)}")
+
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and keep them as `<name>.json`."""
         log.info("%s: %s", name, figures)
