@@ -48,13 +48,23 @@ def with_segments(rows: DataFrame, text: Column, probes: Column, max_distance: i
     start, size = start + F.col("shift"), stop - start
     segment = F.xxhash64(target, "part", F.substring(text, start + 1, size))
     inside = placed.where((target >= 0) & (start >= 0) & (start + size <= F.col("length")))
-    return inside.select(*rows.columns, start.alias("start"), size.alias("size"), segment.alias("segment"))
+    # The first segment of a text too short for all its parts is empty. Every probe finds that, so it needs no other.
+    needed = inside.where((target >= parts) | (F.col("part") == 0))
+    return needed.select(*rows.columns, start.alias("start"), size.alias("size"), segment.alias("segment"))
 
 
 def common_prefix_length(one: Column, other: Column) -> Column:
-    """How many characters two strings begin with alike."""
-    agreement = F.zip_with(_characters(one), _characters(other), lambda a, b: a.eqNullSafe(b))
-    return (F.array_position(F.array_append(agreement, False), False) - 1).cast("int")
+    """How many characters two strings begin with alike, found by comparing stretches of halving length."""
+
+    def search(one: Column, other: Column, shortest: Column) -> Column:
+        def extend(known: Column, size: Column) -> Column:
+            is_alike = F.substring(one, known + 1, size) == F.substring(other, known + 1, size)
+            return F.when((size <= shortest - known) & is_alike, known + size).otherwise(known)
+
+        powers = F.sequence(F.log2(shortest + 1).cast("int"), F.lit(0))
+        return F.aggregate(F.transform(powers, lambda power: _bit(power).cast("int")), F.lit(0), extend)
+
+    return once(search, one, other, F.least(F.length(one), F.length(other)))
 
 
 def bigram_parity(line: Column) -> Column:
@@ -77,6 +87,7 @@ def banded_distance(longer: Column, shorter: Column, max_distance: int) -> Colum
 
     Only the diagonals within `max_distance` of the main one can matter. One word holds the differences between
     vertically adjacent cells along that band, and moves down a row with each character of `shorter` (Hyyrö, 2003).
+    The beginning and the end that the strings share cost no edit, and are skipped.
     """
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"the distance must lie between 0 and {LARGEST_DISTANCE}")
@@ -112,8 +123,14 @@ def banded_distance(longer: Column, shorter: Column, max_distance: int) -> Colum
             lambda state: F.when(state["edits"] <= max_distance, state["edits"]),
         )
 
-    gap = F.length(longer) - F.length(shorter)
-    return F.when(gap.between(0, max_distance), once(distance, _characters(longer), _characters(shorter), gap))
+    def between(longer: Column, shorter: Column, head: Column, tail: Column) -> Column:
+        shared = F.least(head + tail, F.length(shorter))
+        middles = [_characters(F.substring(line, head + 1, F.length(line) - shared)) for line in (longer, shorter)]
+        return once(distance, *middles, F.length(longer) - F.length(shorter))
+
+    ends = common_prefix_length(longer, shorter), common_prefix_length(F.reverse(longer), F.reverse(shorter))
+    is_in_band = (F.length(longer) - F.length(shorter)).between(0, max_distance)
+    return F.when(is_in_band, once(between, longer, shorter, *ends))
 
 
 def _probe_places(max_distance: int) -> list[tuple[int, int, int]]:

@@ -1,9 +1,9 @@
-"""For every line that is within a few edits of some earlier line, one such line: its witness.
+"""For every line, all the earlier lines that are within a few edits of it: its witnesses.
 
 Each line asks with its probes and answers with its segments. Where few lines answer under a key, an asker is compared
-with them all. Where a crowd does, as under a template, it is compared only with the earliest, which settles a group of
-near copies at once. Those still unsettled lose the segment that they share, and what is left of them is segmented and
-joined again. Two similar lines keep meeting through every level, so no witness is missed, but crowds are never paired.
+with them all. Where a crowd does, as under a template, its lines lose the segment that they share, and what is left of
+them is segmented and joined again. Two similar lines keep meeting through every level until they are compared, so no
+link is missed, while lines that share only a template are never paired.
 """
 
 from functools import reduce
@@ -22,7 +22,7 @@ _MEMBER = ["place", "asks", "variant"]
 
 
 def find_witnesses(lines: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:
-    """Of distinct lines with a sortable `place`: each one that has a witness, that `other`, and their `distance`."""
+    """Of distinct lines with a sortable `place`: each with every earlier `other` close to it, and their `distance`."""
     lines = stored(lines.withColumn("parity", edit_distance.bigram_parity(F.col("line"))))
     roles = F.explode(F.array(F.lit(True), F.lit(False))).alias("asks")
     members, found = lines.select("place", "parity", roles, F.lit(0).alias("group"), F.col("line").alias("rest")), []
@@ -31,12 +31,12 @@ def find_witnesses(lines: DataFrame, max_distance: int, crowd: int = CROWD) -> D
         entries = _meet(members, max_distance, crowd)
         found.append(_verify(_candidates(entries, crowd), lines, max_distance))
 
-        settled = found[-1].select("place", F.lit(True).alias("asks"))
-        unsettled = stored(entries.where("is_crowded").join(settled, ["place", "asks"], "left_anti"))
-        if unsettled.where("asks").isEmpty():
-            return reduce(DataFrame.union, found)
+        crowded = entries.where("is_crowded")
+        if crowded.where("asks").isEmpty():
+            # Two lines that share several segments may be compared at several levels.
+            return reduce(DataFrame.union, found).distinct()
         rest = F.overlay("rest", F.lit(""), F.col("start") + 1, "size").alias("rest")
-        shortened = unsettled.join(members.select(*_MEMBER, "rest"), _MEMBER)
+        shortened = crowded.join(members.select(*_MEMBER, "rest"), _MEMBER)
         shortened = shortened.select("place", "parity", "asks", F.col("key").alias("group"), rest)
         members = _without_common_ends(stored(shortened.distinct()))
 
@@ -61,19 +61,16 @@ def _meet(members: DataFrame, max_distance: int, crowd: int) -> DataFrame:
 
 def _candidates(entries: DataFrame, crowd: int) -> DataFrame:
     """Each asker's `place` and `parity`, with lists of the `answers` that it is compared with at this level."""
-    asks, is_crowded, blocks = F.col("asks"), F.col("is_crowded"), F.ceil(F.col("answerers") / crowd)
+    entries, asks, blocks = entries.where(~F.col("is_crowded")), F.col("asks"), F.ceil(F.col("answerers") / crowd)
     answers = F.collect_list(F.struct("place", "parity")).alias("answers")
     own_block, every_block = F.pmod(F.xxhash64("place"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    listed = stored(entries.where(~asks & ~is_crowded).groupBy("key", own_block.alias("block")).agg(answers))
-    asking = entries.where(asks & ~is_crowded).select("place", "parity", "key", every_block.alias("block"))
-    # The earliest line of a crowd is always worth comparing, so it is given the asker's own parity.
-    earliest = F.array(F.struct(F.col("first").alias("place"), "parity"))
-    with_earliest = entries.where(asks & is_crowded).select("place", "parity", earliest)
-    return lookup(asking, measured(listed), ["key", "block"], "inner").drop("key", "block").union(with_earliest)
+    listed = stored(entries.where(~asks).groupBy("key", own_block.alias("block")).agg(answers))
+    asking = entries.where(asks).select("place", "parity", "key", every_block.alias("block"))
+    return lookup(asking, measured(listed), ["key", "block"], "inner").drop("key", "block")
 
 
 def _verify(candidates: DataFrame, lines: DataFrame, max_distance: int) -> DataFrame:
-    """For each asker, the earliest of its answers that is close enough. Only those that may be are made into pairs."""
+    """Each asker with all of its answers that are close enough. Only those that may be are made into pairs."""
 
     def is_possible(answer: Column) -> Column:
         is_near = edit_distance.may_be_within(F.col("parity"), answer["parity"], max_distance)
@@ -86,8 +83,7 @@ def _verify(candidates: DataFrame, lines: DataFrame, max_distance: int) -> DataF
     sides = [F.struct(F.length(name).alias("length"), F.col(name).alias("line")) for name in ("line", "other_line")]
     distance = edit_distance.banded_distance(F.greatest(*sides)["line"], F.least(*sides)["line"], max_distance)
     # Filtering after the write keeps Spark from computing each distance twice.
-    close = stored(both.select("place", "other", distance.alias("distance"))).dropna()
-    return close.groupBy("place").agg(F.min("other").alias("other"), F.min_by("distance", "other").alias("distance"))
+    return stored(both.select("place", "other", distance.alias("distance"))).dropna()
 
 
 def _without_common_ends(members: DataFrame) -> DataFrame:

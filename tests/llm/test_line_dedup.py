@@ -51,11 +51,10 @@ def brute_force(texts, max_distance, min_length):
 
 
 def assert_like_brute_force(found, texts, max_distance=2, min_length=10):
-    """The same cleaned texts, and for each removed line exactly one of the links that it has."""
+    """The same cleaned texts, and for each removed line all the links that it has."""
     plain = brute_force(texts, max_distance, min_length)
     for (*row, links), (*expected, every_link) in zip(rows_of(found), plain, strict=True):
-        assert row == expected and set(links) <= set(every_link)
-        assert [link[0] for link in links] == sorted({link[0] for link in every_link})
+        assert row == expected and links == sorted(every_link)
 
 
 @pytest.fixture
@@ -111,8 +110,16 @@ def test_witnesses_are_found_deep_inside_crowds(spark, compared):
 
 def test_a_thousand_mutually_near_lines_give_one_link_each(spark, compared):
     rows = [(number, f"The very same line but for {chr(0x4E00 + number)} here") for number in range(1000)]
-    assert [row.links for row in sorted(dedup_lines(documents(spark, rows)).collect())] == [[]] + [[(0, 0, 0, 1)]] * 999
-    assert sum(compared) < 3000
+    found = dedup_lines(documents(spark, rows)).toArrow().sort_by("doc_id")["links"].to_pylist()
+    one_per_pair = [[(0, other, 0, 1) for other in range(number)] for number in range(1000)]
+    assert [[tuple(link.values()) for link in links] for links in found] == one_per_pair
+    assert sum(compared) < 3 * 499_500
+
+
+def test_a_line_between_two_distant_ones_is_linked_with_both(spark):
+    rows = list(enumerate(["the line ends in aaaa", "the line ends in bbbb", *["the line ends in aabb"] * 2]))
+    links = [row.links for row in sorted(dedup_lines(documents(spark, rows)).collect())]
+    assert links == [[], [], [(0, 0, 0, 2), (0, 1, 0, 2)], [(0, 2, 0, 0)]]
 
 
 def test_twice_the_templated_lines_cost_about_twice_the_comparisons(spark, compared):
