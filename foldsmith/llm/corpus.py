@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from foldsmith.operators.lookup import Measured, measure
 from foldsmith.session import session_settings
-from foldsmith.sources.folders import materialize, read_bytes, write_bytes
+from foldsmith.sources.folders import FREE_SHUFFLE_FILES, materialize, read_bytes, write_bytes
 
 # Facts about documents grow with the corpus, so they are broadcast only while they measure at most this many bytes.
 FACT_BROADCAST_LIMIT = 8 << 20
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 class SavedAsArrays:
     """Saving and loading for a dataclass whose fields are numbers, numeric arrays and tuples of names."""
@@ -42,7 +40,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a table once into the shared folder, and free the shuffle files that went into it."""
-    with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_settings(df.sparkSession, FREE_SHUFFLE_FILES):
         return materialize(df, compression)
 
 
