@@ -5,6 +5,7 @@ Events arrive days late and are delivered again at any time, and none may be dro
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,11 @@ _TIME_STATS = (
     "time_mean double, time_var double"
 )
 _RECENT_TAGS = "pid bigint, recent_tags array<bigint>, last_ms bigint"
-# An event's fields in the order in which events are sorted; the state holds a list of each.
-_EVENT = ["event_ms", "event_id", "tagid"]
+# An event's fields in the order in which events are sorted; the state holds a row of them per event.
+_EVENT = ["pid", "event_ms", "event_id", "tagid"]
+# Users are hashed into so many groups of state, as a call into Python costs far more than one user's events do.
+# A checkpoint holds only for the number that it was started with.
+_USER_GROUPS = 8192
 
 
 def stream_user_time_stats(
@@ -56,12 +60,13 @@ def stream_recent_tags(
     """Each user's ten most recent tags by event time, latest first, kept in the table `recent_tags`.
 
     Those ten events are all the state there is: a copy of one of them is recognised, and a copy of an older one loses
-    again. A micro-batch touches only the users in it, and commits only those whose ten have changed.
+    again. A micro-batch touches only its users' groups, and commits only the users whose ten have changed.
     """
-    events = stream_table(spark, data_dir, "tag_log", files_per_batch).select("pid", *_EVENT).dropna()
-    state = ", ".join(f"{name} array<bigint>" for name in _EVENT)
-    changed = events.mapInPandas(_latest_per_batch, events.schema).groupBy("pid").applyInPandasWithState(
-        _update_recent, _RECENT_TAGS, state, "update", GroupStateTimeout.NoTimeout
+    events = stream_table(spark, data_dir, "tag_log", files_per_batch).select(*_EVENT).dropna()
+    group = F.pmod(F.xxhash64("pid"), F.lit(_USER_GROUPS))
+    grouped = events.mapInPandas(_latest_per_batch, events.schema).withColumn("group", group).groupBy("group")
+    changed = grouped.applyInPandasWithState(
+        _update_recent, _RECENT_TAGS, "events binary", "update", GroupStateTimeout.NoTimeout
     )
     output = JobFolder.open(spark, output_dir, "stream_recent_tags")
     table = StoredTable(spark, output.path("recent_tags"), _RECENT_TAGS, ["pid"])
@@ -69,18 +74,33 @@ def stream_recent_tags(
     return table.read()
 
 
+def _latest(events: np.ndarray) -> np.ndarray:
+    """The positions of each user's ten latest events, by user and latest first. Of copies, the first one counts."""
+    order = np.lexsort(~events.T[::-1])
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = np.diff(events[order], axis=0).any(axis=1)
+    order = order[is_first]
+    users, is_recent = events[order, 0], np.ones(len(order), bool)
+    is_recent[RECENT_TAGS:] = users[RECENT_TAGS:] != users[:-RECENT_TAGS]
+    return order[is_recent]
+
+
 def _latest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keep ten events per user before the shuffle by user, so that a busy account sends few rows."""
     for events in batches:
-        yield events.drop_duplicates().sort_values(_EVENT).groupby("pid").tail(RECENT_TAGS)
+        yield events.iloc[_latest(events.to_numpy(np.int64))]
 
 
-def _update_recent(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = latest = list(zip(*state.get)) if state.exists else []
+def _update_recent(_: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    latest = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_EVENT))
+    is_new = np.zeros(len(latest), bool)
     for events in batches:
-        arrived = zip(*(events[name].tolist() for name in _EVENT))
-        latest = sorted({*latest, *arrived}, reverse=True)[:RECENT_TAGS]
-    if latest != before:
-        times, ids, tags = map(list, zip(*latest))
-        state.update((times, ids, tags))
-        yield pd.DataFrame({"pid": key, "recent_tags": [tags], "last_ms": times[:1]})
+        both = np.concatenate([latest, np.column_stack([events[name].to_numpy(np.int64) for name in _EVENT])])
+        kept = _latest(both)
+        latest, is_new = both[kept], np.append(is_new, np.ones(len(events), bool))[kept]
+    if is_new.any():
+        state.update((latest.astype("<i8").tobytes(),))
+        users, times, _, tags = latest[np.isin(latest[:, 0], latest[is_new, 0])].T
+        starts = np.flatnonzero(np.append(True, users[1:] != users[:-1]))
+        lists = [own.tolist() for own in np.split(tags, starts[1:])]
+        yield pd.DataFrame({"pid": users[starts], "recent_tags": lists, "last_ms": times[starts]})

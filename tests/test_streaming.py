@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from foldsmith.session import session_settings
 from foldsmith.sources.stored_table import StoredTable
 from foldsmith.specifications import specification
 from foldsmith.streaming.reports import stream_level_bad_rates, stream_report_scoring
@@ -71,6 +72,17 @@ def test_a_micro_batch_of_recent_tags_commits_only_the_users_that_it_changes(spa
     assert len(reads) == len(deliveries)
 
 
+def test_many_users_share_few_rows_of_state_and_keep_their_own_tags(spark, tmp_path):
+    events = [(12 * pid + step, pid, step, 1_000 - step // 2, None) for pid in range(9_000) for step in range(12)]
+    for number, delivery in enumerate([events[::2], events[1::2] + events[::5]]):
+        write_rows(tmp_path / "tag_log.parquet" / f"{number}.parquet", "tag_log", delivery)
+    found = stream_recent_tags(spark, str(tmp_path), str(tmp_path / "output"), files_per_batch=1)
+    assert sorted(found.collect()) == [(pid, [1, 0, 3, 2, 5, 4, 7, 6, 9, 8], 1_000) for pid in range(9_000)]
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        assert spark.read.format("statestore").load(str(tmp_path / "output" / "checkpoint")).count() < 6_000
+
+
 def test_bad_records_are_quarantined(spark, odd_dir, tmp_path):
     stream_report_scoring(spark, odd_dir, str(tmp_path))
     expected = run_sql(f"""
