@@ -16,9 +16,9 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from foldsmith.functions.lists import WINDOW_LENGTH, windows
 from foldsmith.functions.text import plain_tokens
-from foldsmith.operators.lookup import lookup, store
+from foldsmith.operators.lookup import lookup, measure
 from foldsmith.session import per_worker, shuffle_partitions
-from foldsmith.sources.folders import ship_file
+from foldsmith.sources.folders import materialize, ship_file
 
 Predict = Callable[[Sequence[str]], np.ndarray]
 
@@ -60,11 +60,12 @@ class TextModel:
 
         @F.arrow_udf("array<string>")
         def cut(texts: pa.Array) -> pa.Array:
-            return pa.array([list(map(json.dumps, cutter().windows(text))) for text in texts.to_pylist()])
+            own = cutter()
+            return pa.array([list(map(json.dumps, own.windows(*parts))) for parts in own.encode_all(texts)])
 
         @F.arrow_udf("int")
         def count(texts: pa.Array) -> pa.Array:
-            return pa.array([len(cutter().encode(text)[1]) for text in texts.to_pylist()], pa.int32())
+            return pa.array([len(ids) for _, ids, _ in cutter().encode_all(texts)], pa.int32())
 
         return cls(lambda: _load_graph(graph, cutter().pad_id), cut, count)
 
@@ -75,23 +76,29 @@ class TextModel:
         """
         texts = {name: F.coalesce(text, F.lit("")) for name, text in texts.items()}
         distinct = df.select(F.explode(F.array(*texts.values())).alias("text")).groupBy("text").count()
-        outputs = store(self._outputs(distinct.withColumn("_digest", F.sha2("text", 256)), ["_digest", "count"]))
+        outputs = measure(self._outputs(distinct.withColumn("_digest", F.sha2("text", 256)), ["_digest", "count"]))
         for name, text in texts.items():
             df = lookup(df.withColumn("_digest", F.sha2(text, 256)), outputs, ["_digest"], frequency="count")
             df = df.withColumnRenamed("_outputs", name).drop("_digest")
         return df
 
     def _outputs(self, texts: DataFrame, keys: list[str]) -> DataFrame:
-        """The windows are dealt out evenly, so that a very long text does not hold up one task."""
+        """A stored table. The windows are dealt out evenly, so that a very long text does not hold up one task.
+
+        A batch is padded to its longest window, so each task takes its windows by length. Most texts have a single
+        window, and only the others are shuffled again to be averaged.
+        """
         spark = texts.sparkSession
-        pieces = texts.withColumn("_windows", self.cut(F.col("text")))
-        pieces = pieces.select(*keys, F.posexplode_outer("_windows").alias("window_no", "piece"))
+        pieces = texts.withColumn("_windows", self.cut(F.col("text"))).withColumn("is_alone", F.size("_windows") == 1)
+        pieces = pieces.select(*keys, "is_alone", F.posexplode_outer("_windows").alias("window_no", "piece"))
         tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        dealt = pieces.repartition(tasks, *keys, "window_no").sortWithinPartitions(F.length("piece"))
 
         predict = predict_batch_udf(self.load, return_type=ArrayType(DoubleType()), batch_size=self.batch_size)
-        outputs = pieces.repartition(tasks, *keys, "window_no").withColumn("_outputs", predict("piece"))
+        outputs = materialize(dealt.select(*keys, predict("piece").alias("_outputs"), "is_alone"))
         averaged = vector_to_array(Summarizer.mean(array_to_vector(F.col("_outputs"))))
-        return outputs.groupBy(*keys).agg(averaged.alias("_outputs"))
+        longer = materialize(outputs.where(~F.col("is_alone")).groupBy(*keys).agg(averaged.alias("_outputs")))
+        return outputs.where("is_alone").drop("is_alone").union(longer)
 
 
 class _WindowCutter:
@@ -105,6 +112,13 @@ class _WindowCutter:
         self.pad_id = (self._tokenizer.padding or {}).get("pad_id", 0)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._latest = [], []
+
+    def encode_all(self, texts: pa.Array) -> list[tuple[list[int], list[int], list[int]]]:
+        """`encode` for a batch. The latest is remembered, as its windows and its counts are asked for in turn."""
+        if (listed := texts.to_pylist()) != self._latest[0]:
+            self._latest = listed, list(map(self.encode, listed))
+        return self._latest[1]
 
     def encode(self, text: str) -> tuple[list[int], list[int], list[int]]:
         """The special ids before the text, its own ids, and the special ids after it."""
@@ -113,8 +127,7 @@ class _WindowCutter:
         ids, (start, stop) = encoded.ids, (own[0], own[-1] + 1) if own else (0, 0)
         return ids[:start], ids[start:stop], ids[stop:]
 
-    def windows(self, text: str) -> list[list[int]]:
-        before, ids, after = self.encode(text)
+    def windows(self, before: list[int], ids: list[int], after: list[int]) -> list[list[int]]:
         length = self._window - len(before) - len(after)
         starts = range(0, len(ids), min(_stride(self._window), length)) if len(ids) > length else [0]
         return [before + ids[start : start + length] + after for start in starts]

@@ -128,3 +128,13 @@ def test_the_stored_models_give_what_they_do_for_one_window_at_a_time(spark, tin
         assert [row.n_tokens, row.n_windows, row.score] == [*sizes, pytest.approx(logits[1], abs=1e-5)]
         vectors = [plainly(encoder, text)[2] for text in (standard, content)]
         np.testing.assert_allclose([row.l4_vec, row.ct_vec], vectors, atol=1e-5)
+
+
+def test_a_batch_holds_windows_of_like_length(spark):
+    def padded_lengths(texts):
+        return np.full((len(texts), 1), float(max(map(len, texts))))
+
+    # One text in twenty is long, so nearly every batch of unsorted windows would be padded to that length.
+    texts = spark.range(20_000).selectExpr("concat(repeat('a', IF(id % 20 = 0, 95, 5)), lpad(id, 5, '0')) AS text")
+    padded = TextModel.from_function(lambda: padded_lengths).apply(texts, padded=F.col("text"))
+    assert padded.agg(F.avg(F.col("padded")[0])).first()[0] < 50
