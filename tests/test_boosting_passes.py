@@ -64,3 +64,13 @@ def test_a_tree_of_many_leaves_reads_bins_as_it_reads_values():
     values = np.column_stack([random.integers(0, 32, 2_000), random.integers(0, 300, 2_000)]).astype(float)
     found = BinnedTree.of(tree, binning).outputs(binning.bins(pa.array(values.tolist())))
     assert found.tolist() == tree_outputs(tree, dict(zip(binning.space.names, values.T)), len(values)).tolist()
+
+
+def test_rounds_and_models_share_the_pass_that_draws_their_rows(rows, monkeypatch):
+    passes, draw = [], boosting._draw
+    monkeypatch.setattr(boosting, "_draw", lambda *request: passes.append(request[1]) or draw(*request))
+    requests = [(F.col("id") % 5 == fold, SETTINGS) for fold in range(2)]
+    shared = boosting.fit_together(rows, requests)
+    assert passes == [[0], [1, 2]]
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_DRAW", 1)
+    assert boosting.fit_together(rows, requests) == shared
