@@ -74,3 +74,16 @@ def test_rounds_and_models_share_the_pass_that_draws_their_rows(rows, monkeypatc
     assert passes == [[0], [1, 2]]
     monkeypatch.setattr(boosting, "_ROUNDS_PER_DRAW", 1)
     assert boosting.fit_together(rows, requests) == shared
+
+
+def test_a_search_that_fell_short_widens_those_of_later_rounds(rows, monkeypatch):
+    first_tries = {}
+
+    def recorded(draw, settings, seed):
+        first_tries.setdefault(seed, draw.guide.followed)
+        return search_tree(draw, settings, seed)
+
+    monkeypatch.setattr(boosting, "_FOLLOWED_PER_LEAF", 1 / SETTINGS.num_leaves)
+    monkeypatch.setattr(boosting, "search_tree", recorded)
+    fit_boosted_trees(rows, F.expr(HELD_OUT), SETTINGS)
+    assert first_tries[0] == 1 < min(first_tries[1], first_tries[2])
