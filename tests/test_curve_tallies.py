@@ -10,3 +10,15 @@ def test_a_tally_holds_each_score_once_with_narrow_whole_counts(spark):
     tallies = curves._tallies(rows, lambda batch: [(batch[0].to_numpy(), batch[1].to_numpy())], [np.empty(0)])
     assert [tuple(row) for row in tallies.collect()] == [(0, 0, [0, 1, 2], [1, 1, 2], [3, 3, 2])]
     assert [kind for _, kind in tallies.dtypes[-2:]] == ["array<int>"] * 2
+
+
+def test_stages_of_one_range_each_take_a_single_shuffle(spark):
+    rows = spark.range(0, 12, numPartitions=2).selectExpr("int(id < 4) AS label", "double(2 - id % 3) AS score")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "one range")
+    try:
+        measured = curves.measure_stages(rows, lambda batch: [(batch[0].to_numpy(), batch[1].to_numpy())], 1, "auc")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert measured == [20 / 32]
+    assert len(context.statusTracker().getJobIdsForGroup("one range")) == 2
