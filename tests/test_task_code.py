@@ -1,5 +1,6 @@
 """Code that many jobs send is pickled once, and their data every time."""
 
+import gc
 from functools import partial
 
 import numpy as np
@@ -16,3 +17,9 @@ def test_later_jobs_reuse_the_pickled_code_with_their_own_data(spark):
         (found,) = spark.sparkContext.parallelize([values], 1).map(packed).collect()
         assert found.tolist() == seeded_hash(values, seed).tolist()
     assert task_code._pickled.cache_info().misses == 1
+
+
+def test_a_worker_does_not_sweep_its_libraries_after_every_short_task(spark):
+    swept_objects = task_code.prepacked(gc.get_objects)
+    counts = spark.sparkContext.parallelize(range(4), 4).map(lambda _: len(swept_objects())).collect()
+    assert max(counts) < 21_000
