@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -87,3 +88,30 @@ def test_a_search_that_fell_short_widens_those_of_later_rounds(rows, monkeypatch
     monkeypatch.setattr(boosting, "search_tree", recorded)
     fit_boosted_trees(rows, F.expr(HELD_OUT), SETTINGS)
     assert first_tries[0] == 1 < min(first_tries[1], first_tries[2])
+
+
+def test_a_model_that_searches_again_does_not_hold_the_others_up(rows, monkeypatch):
+    def likely_depth(fit):
+        """Too shallow once for each model, in different rounds."""
+        return 1 if len(fit.progress.trees) == fit.number + 1 else SETTINGS.reach
+
+    requests = [(F.col("id") % 5 == fold, SETTINGS) for fold in range(2)]
+    expected, passes, leaf_sums = boosting.fit_together(rows, requests), [], boosting._leaf_sums
+    monkeypatch.setattr(boosting, "_FOLLOWED_PER_LEAF", math.inf)
+    monkeypatch.setattr(boosting._Fit, "likely_depth", property(likely_depth))
+    monkeypatch.setattr(boosting, "_leaf_sums", lambda *request: passes.append(len(request[1])) or leaf_sums(*request))
+    assert boosting.fit_together(rows, requests) == expected
+    assert passes == [2, 2, 2, 2]
+
+
+def test_the_next_rows_are_drawn_while_a_round_is_searched(rows, monkeypatch):
+    is_drawn, draw = {seed: Event() for seed in range(SETTINGS.num_trees)}, boosting._draw
+
+    def waiting(residuals, settings, seed):
+        assert seed != 1 or is_drawn[2].wait(30)
+        return search_tree(residuals, settings, seed)
+
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_DRAW", 1)
+    monkeypatch.setattr(boosting, "_draw", lambda *request: is_drawn[request[1][0]].set() or draw(*request))
+    monkeypatch.setattr(boosting, "search_tree", waiting)
+    assert len(fit_boosted_trees(rows, F.expr(HELD_OUT), SETTINGS).held_out_curve) == SETTINGS.num_trees
