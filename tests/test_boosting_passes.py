@@ -115,3 +115,13 @@ def test_the_next_rows_are_drawn_while_a_round_is_searched(rows, monkeypatch):
     monkeypatch.setattr(boosting, "_draw", lambda *request: is_drawn[request[1][0]].set() or draw(*request))
     monkeypatch.setattr(boosting, "search_tree", waiting)
     assert len(fit_boosted_trees(rows, F.expr(HELD_OUT), SETTINGS).held_out_curve) == SETTINGS.num_trees
+
+
+def test_a_model_of_some_features_is_that_of_a_table_with_only_those(spark):
+    features = [f"pmod(hash(id, {seed}), 20) AS x{seed}" for seed in range(3)]
+    table = spark.range(2_000).selectExpr("id", "string(id % 11) AS city", *features)
+    table = table.withColumn("label", F.expr("int(x0 + x1 + x2 + 15 * (id % 11 % 2) > 35)"))
+    request, inputs = (F.expr(HELD_OUT), replace(SETTINGS, column_share=0.6)), [["x2", "x0", "city"], ["x1", "x0"]]
+    together = boosting.fit_together(assemble(table, ["id", "label"], ["city"]), [request] * 2, inputs=inputs)
+    for fit, own in zip(together, inputs):
+        assert fit == fit_boosted_trees(assemble(table.select("id", "label", *own), ["id", "label"], own[2:]), *request)
